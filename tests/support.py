@@ -4,8 +4,10 @@ import math
 from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
@@ -41,6 +43,22 @@ def flat_bars(symbol, prices, first=date(2024, 1, 1)):
     return [(symbol, first + timedelta(n), *[price] * 6) for n, price in enumerate(prices)]
 
 
+def bars_from_returns(returns, start_price=1000):
+    """Flat bars whose prices make the given daily returns, from a mapping of symbol to returns."""
+    return [
+        bar
+        for symbol, series in returns.items()
+        for bar in flat_bars(symbol, np.round(np.cumprod([start_price, *np.add(series, 1)]), 8))
+    ]
+
+
+def data_files(warehouse, folder=""):
+    """The Parquet files of a warehouse or of one of its folders. Every write makes new names."""
+    files = set(Path(warehouse.location, folder).rglob("*.parquet"))
+    assert files
+    return files
+
+
 def rows_of(result, *columns):
     """The rows as sorted tuples."""
     return _sorted(tuple(row) for row in (result.select(*columns) if columns else result).collect())
@@ -59,6 +77,17 @@ def sql_pandas(data_dir, select):
     return sql_table(data_dir, with_relations(select)).to_pandas()
 
 
+def return_matrix(data_dir):
+    """Clipped returns by symbol and date, of the symbols that have at least sixty."""
+    select = "SELECT * FROM clipped_returns QUALIFY count(*) OVER (PARTITION BY symbol) >= 60"
+    return sql_pandas(data_dir, select).pivot(index="symbol", columns="date", values="r")
+
+
+def assert_matches_select(result, data_dir, select):
+    """:func:`assert_matches_sql` for a statement that may use the shared relations."""
+    assert_matches_sql(result, data_dir, with_relations(select))
+
+
 def assert_matches_sql(result, data_dir, statement):
     """The same columns and rows: exactly, except for rounding noise in doubles."""
     expected = sql_table(data_dir, statement)
