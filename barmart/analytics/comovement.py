@@ -50,9 +50,10 @@ def comovement_clusters(
     """
     series = _industry_series(bars, profiles, min_days)
     forest = partial(_spanning_links, min_days=min_days, threshold=threshold)
-    links = map_tiles(series, ["industry"], "symbol", forest, "source string, target string", block_size)
+    edge = "source string, target string"
+    links = map_tiles(series, ["industry"], "symbol", forest, edge, block_size)
     clusters = connected_components(series.select("symbol", "industry"), links, "symbol")
-    return clusters.withColumnsRenamed({"component_id": "cluster_id", "component_size": "cluster_size"})
+    return clusters.toDF("symbol", "industry", "cluster_id", "cluster_size")
 
 
 def _industry_series(bars: DataFrame, profiles: DataFrame, min_days: int) -> DataFrame:
@@ -84,7 +85,7 @@ def _spanning_links(tile: Tile, min_days: int, threshold: float) -> pa.Table:
 
 
 def _correlate(tile: Tile, min_days: int) -> tuple[np.ndarray, ...]:
-    """Row, column, shared days and correlation of the tile's pairs; NaN where a side is constant."""
+    """Row, column, shared days and correlation of each pair; NaN where a side is constant."""
     points = Points.of(tile.members["series"])
     returns = points.by_day(np.unique(points.days), missing=np.nan)
     values, present = np.nan_to_num(returns), np.isfinite(returns).astype(float)

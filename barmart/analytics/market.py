@@ -25,20 +25,23 @@ def top_movers(bars: DataFrame, listings: DataFrame, count: int = TOP_MOVERS) ->
     its candidates.
     """
     change = F.col("change_pct")
-    by_size = Window.partitionBy("date", "exchange", "side").orderBy(F.abs(change).desc(), "symbol")
+    # The double sorts the same way as the decimal and far faster; the decimal settles its ties.
+    sizes = {"rough_size": F.abs(change).cast("double"), "size": F.abs(change)}
+    by_size = Window.partitionBy("date", "exchange", "gains").orderBy(*map(F.desc, sizes), "symbol")
     return (
         bars.where("open > 0 AND close > 0")
-        .withColumn("change_pct", rounded_growth(F.col("close"), F.col("open")))
         .join(_on_an_exchange(listings), "symbol")
-        .withColumn("side", F.when(change > 0, "gainer").when(change < 0, "loser"))
+        .withColumn("change_pct", rounded_growth(F.col("close"), F.col("open")))
+        .withColumns({"gains": change > 0, **sizes})
         .withColumn("rank", F.row_number().over(by_size))
         .where((F.col("rank") <= count) & (change != 0))
+        .withColumn("side", F.when(F.col("gains"), "gainer").otherwise("loser"))
         .select("date", "exchange", "side", "rank", "symbol", "name", "close", "change_pct")
     )
 
 
 def market_breadth(bars: DataFrame, listings: DataFrame, frame: int = BREADTH_FRAME) -> DataFrame:
-    """Advancing and declining symbols per exchange and day, with the running advance-decline line."""
+    """Advancing and declining symbols per exchange and day, with their running difference."""
     close, last = F.col("close"), F.col("last_close")
     closes = bars.where(close > 0).withColumn("last_close", previous(close))
     above_mean = close * F.col(f"count_{frame}").cast("int") > F.col(f"sum_{frame}")
@@ -105,7 +108,7 @@ def turnover_rollup(
 ) -> DataFrame:
     """Traded value by exchange, sector, year and quarter; ``level`` counts the columns kept.
 
-    Bars shrink to one row per symbol and quarter before the joins and before the rollup copies them.
+    Bars shrink to one row per symbol and quarter before they are joined or copied by the rollup.
     """
     day = F.col("date")
     quarters = (

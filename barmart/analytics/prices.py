@@ -50,7 +50,7 @@ def period_bars(bars: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
 
 
 def fill_trading_days(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """A row for every trading day between a symbol's first and last close, carrying it over gaps."""
+    """A row per trading day between a symbol's first and last close, carrying it over gaps."""
     day, source = F.col("date"), F.col("source_date")
     holds_through = F.coalesce(F.date_sub(F.lead(day).over(by_date()), 1), day)
     is_filled = source < day
@@ -81,14 +81,15 @@ def adjustment_events(bars: DataFrame) -> DataFrame:
     return (
         bars.where("close > 0 AND adjclose > 0")
         .select("symbol", "date", factor.alias("factor"))
-        .withColumns({"previous_date": previous("date"), "step": F.col("factor") / previous("factor")})
+        .withColumn("previous_date", previous("date"))
+        .withColumn("step", F.col("factor") / previous("factor"))
         .where(~step.between(*_ROUNDING_BAND))
         .select("symbol", "date", "previous_date", "step", kind.alias("kind"))
     )
 
 
 def range_52_week(bars: DataFrame, span_days: int = YEAR_SPAN_DAYS) -> DataFrame:
-    """The extreme positive prices of the ``span_days`` days that end with each bar, and new records.
+    """The extreme positive prices of the ``span_days`` that end with each bar, and new records.
 
     A sliding frame would rescan a year of bars for every row. Instead time is cut into blocks of
     one span (van Herk, 1992): a bar's span is the tail of the block before plus the head of its
@@ -98,7 +99,10 @@ def range_52_week(bars: DataFrame, span_days: int = YEAR_SPAN_DAYS) -> DataFrame
     day = F.unix_date("date")
     copies = (
         bars.select(
-            "symbol", "date", F.when(high > 0, high).alias("high"), F.when(low > 0, low).alias("low")
+            "symbol",
+            "date",
+            F.when(high > 0, high).alias("high"),
+            F.when(low > 0, low).alias("low"),
         )
         .repartition("symbol")
         .withColumn("carried", F.explode(F.lit([False, True])))

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.analytics import comovement, issuers, market, prices, risk, sectors, signals, similarity
+from barmart.analytics import (
+    comovement,
+    issuers,
+    market,
+    prices,
+    risk,
+    sectors,
+    signals,
+    similarity,
+)
 from barmart.operators.dedup import daily_bars
 from barmart.sources.catalog import Sources
 

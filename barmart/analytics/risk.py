@@ -6,7 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmart.analytics.series import MIN_RETURNS, adjusted_prices, clipped_returns, with_daily_return
+from barmart.analytics.series import (
+    MIN_RETURNS,
+    adjusted_prices,
+    clipped_returns,
+    with_daily_return,
+)
 from barmart.functions.decimals import exact_difference, rounded_quotient
 from barmart.operators.dedup import sole_rows
 from barmart.operators.metrics import FRAME_SIZES, by_date, previous, to_date
@@ -39,7 +44,8 @@ def rolling_volatility(bars: DataFrame, sizes: Sequence[int] = FRAME_SIZES) -> D
         earlier_blocks = range(rows, size, rows)
         shifts = [previous(mean, back) - mean for back in earlier_blocks]
         within = sum((previous(variance, back) for back in earlier_blocks), variance)
-        between = sum(shift**2 for shift in shifts) - sum(shifts) ** 2 * rows / size
+        drift = sum(shifts)
+        between = sum(shift * shift for shift in shifts) - drift * drift * rows / size
         deviation = F.sqrt((within + between) * rows / (size - 1))
         return F.when(F.col("returns") >= size, deviation * math.sqrt(TRADING_DAYS_PER_YEAR))
 

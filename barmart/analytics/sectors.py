@@ -97,14 +97,15 @@ def calendar_seasonality(
             (F.count_if(change > 0) / F.count("*")).alias("up_share"),
         )
         .join(exact_median(by_period, group, "change"), group)
-        .select(*group, "bar_count", "mean_return", F.col("median").alias("median_return"), "up_share")
+        .withColumnRenamed("median", "median_return")
+        .select(*group, "bar_count", "mean_return", "median_return", "up_share")
     )
 
 
 def return_quantiles(
     bars: DataFrame, profiles: DataFrame, quantiles: Mapping[str, float] = QUANTILES
 ) -> DataFrame:
-    """Estimated quantiles of open-to-close returns per sector and year. No sector is a group too."""
+    """Estimated quantiles of open-to-close returns per sector, null included, and year."""
     estimates = F.percentile_approx("change", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         _intraday_returns(bars)
@@ -120,7 +121,7 @@ def return_quantiles(
 def company_screen(
     bars: DataFrame, profiles: DataFrame, horizons: Sequence[int] = RETURN_HORIZONS
 ) -> DataFrame:
-    """Per company: the latest price, trailing returns, dividend yield and rank by valuation upside."""
+    """Per company: the latest price, trailing returns, dividend yield and valuation rank."""
     day, close = F.col("date"), F.col("close")
 
     def price_at(days_back: int) -> Column:
@@ -128,7 +129,7 @@ def company_screen(
         return F.max_by(F.col("adjclose").cast("double"), F.when(old_enough, day))
 
     trailing = {f"return_{days}d": growth(price_at(0), price_at(days)) for days in horizons}
-    companies = (
+    companies = materialize(
         bars.where("close > 0 AND adjclose > 0")
         .withColumn("last_date", F.max(day).over(Window.partitionBy("symbol")))
         .groupBy("symbol", "last_date")

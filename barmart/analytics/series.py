@@ -29,7 +29,7 @@ def adjusted_prices(bars: DataFrame) -> DataFrame:
 
 
 def with_daily_return(prices: DataFrame) -> DataFrame:
-    """Add ``daily_return`` since the symbol's previous price, however long ago; null on the first."""
+    """Add ``daily_return`` since the symbol's previous price, however old; null on its first."""
     return prices.withColumn("daily_return", growth(F.col("price"), previous("price")))
 
 

@@ -52,7 +52,9 @@ def moving_average_crossovers(
     )
 
 
-def volume_surges(bars: DataFrame, frame: int = SURGE_BARS, factor: int = SURGE_FACTOR) -> DataFrame:
+def volume_surges(
+    bars: DataFrame, frame: int = SURGE_BARS, factor: int = SURGE_FACTOR
+) -> DataFrame:
     """The bars whose volume exceeds ``factor`` times the median of the ``frame`` before them.
 
     Spark has no sliding median, so frames are sliced from each symbol's series. A pass in floating
@@ -70,7 +72,7 @@ def volume_surges(bars: DataFrame, frame: int = SURGE_BARS, factor: int = SURGE_
     return (
         as_series(traded, "volume")
         .where(F.size("series") > frame)
-        .withColumn("rough", volumes.cast("array<double>"))
+        .withColumn("rough", F.array_compact(volumes.cast("array<double>")))
         .withColumn("exact", volumes.cast("array<decimal(32,8)>"))
         .withColumn("position", F.explode(F.sequence(F.lit(frame), F.size(rough) - 1)))
         .where(rough[position] * 2.000001 > twice_median(rough) * factor)

@@ -5,15 +5,13 @@ meet in a bucket, where whole signatures are compared; only the pairs that pass
 cosine computed. The series themselves are never copied per band.
 """
 
-import json
 import math
 from collections.abc import Iterator
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.analytics.series import Points, pieces, return_series
@@ -25,9 +23,10 @@ MISS_RATE = 0.005
 BUCKET_SIZE = 128
 
 _SIGNATURE_BITS = 1024
-_WORD_BITS = 64
 _SEED = 20_020_519
-_PAIR = ["symbol_a", "symbol_b"]
+
+_SIGNED = "symbol string, signature binary, buckets array<bigint>"
+_PAIR = "symbol_a string, symbol_b string"
 
 # How many standard deviations a true pair's signatures may lie further apart than expected.
 _DISTANCE_SLACK = 4
@@ -46,31 +45,25 @@ def similar_symbols(
     holds ``bucket_size`` symbols on average; fuller ones are split into tiles, never cut short.
     """
     series = materialize(return_series(bars))
-    signatures = materialize(series.mapInArrow(_sign, "symbol string, signature array<bigint>"))
     flip_chance = math.acos(threshold) / math.pi
-
-    bands = choose_bands(signatures.count() / bucket_size, flip_chance, miss_rate)
-    bucket = F.aggregate(F.col("bits"), F.lit(0).cast("long"), lambda key, at: key * 2 + _bit(at))
-    bucketed = signatures.select("*", F.posexplode(_nested_literal(bands)).alias("band", "bits"))
-    bucketed = bucketed.withColumn("bucket", bucket).drop("bits")
+    bands = choose_bands(series.count() / bucket_size, flip_chance, miss_rate)
+    signed = materialize(series.mapInArrow(partial(_sign, bands=bands), _SIGNED))
+    bucketed = signed.select("symbol", "signature", F.posexplode("buckets").alias("band", "bucket"))
 
     flips = _SIGNATURE_BITS * flip_chance
-    close_pairs = partial(
-        _close_pairs, max_flips=flips + _DISTANCE_SLACK * math.sqrt(flips * (1 - flip_chance))
-    )
-    pair_columns = "symbol_a string, symbol_b string"
+    max_flips = flips + _DISTANCE_SLACK * math.sqrt(flips * (1 - flip_chance))
+    close_pairs = partial(_close_pairs, bands=bands, max_flips=max_flips)
     return (
-        map_tiles(bucketed, ["band", "bucket"], "symbol", close_pairs, pair_columns)
-        .distinct()
-        .join(series.toDF("symbol_a", "series_a").hint("merge"), "symbol_a")
-        .join(series.toDF("symbol_b", "series_b").hint("merge"), "symbol_b")
-        .mapInArrow(_cosines, f"{pair_columns}, similarity double")
+        map_tiles(bucketed, ["band", "bucket"], "symbol", close_pairs, _PAIR)
+        .join(series.toDF("symbol_a", "series_a"), "symbol_a")
+        .join(series.toDF("symbol_b", "series_b"), "symbol_b")
+        .mapInArrow(_cosines, f"{_PAIR}, similarity double")
         .where(F.col("similarity") >= threshold)
     )
 
 
-def choose_bands(buckets: float, flip_chance: float, miss_rate: float) -> list[list[int]]:
-    """The signature positions of each band.
+def choose_bands(buckets: float, flip_chance: float, miss_rate: float) -> np.ndarray:
+    """The signature positions of each band, one band per row.
 
     A band is wide enough to make ``buckets`` buckets, and there are enough bands that a pair whose
     bits each differ with ``flip_chance`` agrees on none of them only at ``miss_rate``.
@@ -79,20 +72,11 @@ def choose_bands(buckets: float, flip_chance: float, miss_rate: float) -> list[l
     splits_pair = 1 - (1 - flip_chance) ** width
     count = math.ceil(math.log(miss_rate, splits_pair)) if splits_pair else 1
     random = np.random.default_rng(_SEED)
-    return [random.choice(_SIGNATURE_BITS, width, replace=False).tolist() for _ in range(count)]
-
-
-def _nested_literal(lists: list[list[int]]) -> Column:
-    return F.from_json(F.lit(json.dumps(lists)), "array<array<int>>")
+    return np.array([random.choice(_SIGNATURE_BITS, width, replace=False) for _ in range(count)])
 
 
-def _bit(position: Column) -> Column:
-    word = F.col("signature")[(position / _WORD_BITS).cast("int")]
-    return F.getbit(word, position % _WORD_BITS)
-
-
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of the series that move at all. A day seeds its own weights, so tasks agree."""
+def _sign(batches: Iterator[pa.RecordBatch], bands: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sign the series that move at all. A day seeds its own weights, so all tasks agree on them."""
 
     @cache
     def weights(day: int) -> np.ndarray:
@@ -102,19 +86,35 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = Points.of(piece["series"])
         days = np.unique(points.days)
         returns = points.by_day(days).astype("f4")
-        sides = returns @ np.stack([weights(day) for day in days.tolist()]) > 0
-        words = np.packbits(sides, axis=1).view(np.int64)
-        signatures = pa.FixedSizeListArray.from_arrays(words.ravel(), words.shape[1])
-        signed = {"symbol": piece["symbol"], "signature": signatures.cast(pa.list_(pa.int64()))}
+        bits = returns @ np.stack([weights(day) for day in days.tolist()]) > 0
+        signed = {
+            "symbol": piece["symbol"],
+            "signature": [row.tobytes() for row in np.packbits(bits, axis=1)],
+            "buckets": list(_buckets(bits, bands)),
+        }
         yield pa.record_batch(signed).filter(returns.any(axis=1))
 
 
-def _close_pairs(tile: Tile, max_flips: float) -> pa.Table:
-    flat = pc.list_flatten(tile.members["signature"]).to_numpy().view(np.uint64)
+def _buckets(bits: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """Each signature's bucket in each band."""
+    return bits[:, bands] @ (1 << np.arange(bands.shape[1]))
+
+
+def _close_pairs(tile: Tile, bands: np.ndarray, max_flips: float) -> pa.Table:
+    """The tile's pairs with close signatures, except those that already met in an earlier band."""
+    signatures = np.frombuffer(b"".join(tile.members["signature"].to_pylist()), np.uint8)
+    signatures = signatures.reshape(tile.members.num_rows, -1)
     flips = np.zeros((len(tile.left), len(tile.right)), np.uint16)
-    for word in flat.reshape(tile.members.num_rows, -1).T:
+    for word in signatures.view(np.uint64).T:
         flips += np.bitwise_count(word[tile.left, None] ^ word[tile.right])
-    return pa.table(list(tile.names("symbol", *tile.pairs(flips <= max_flips))), _PAIR)
+
+    rows, columns = tile.pairs(flips <= max_flips)
+    earlier_bands = bands[: tile.members["band"][0].as_py()]
+    for bucket in _buckets(np.unpackbits(signatures, axis=1), earlier_bands).T:
+        apart = bucket[tile.left[rows]] != bucket[tile.right[columns]]
+        rows, columns = rows[apart], columns[apart]
+    lesser, greater = tile.names("symbol", rows, columns)
+    return pa.table({"symbol_a": lesser, "symbol_b": greater})
 
 
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,5 +122,6 @@ def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = Points.of(piece["series_a"]), Points.of(piece["series_b"])
         days = np.union1d(first.days, second.days)
         a, b = first.by_day(days), second.by_day(days)
-        cosines = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
-        yield piece.select(_PAIR).append_column("similarity", pa.array(np.minimum(cosines, 1)))
+        cosines = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+        pairs = piece.select(["symbol_a", "symbol_b"])
+        yield pairs.append_column("similarity", pa.array(np.minimum(cosines, 1)))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from barmart.functions.dates import audit_timestamp, calendar_parts, date_key, date_parts
 from barmart.functions.decimals import round_cast
 from barmart.functions.keys import surrogate_key
 from barmart.functions.prices import intraday_change, intraday_return
 from barmart.sample_runs import FIRST_RUN
-from barmart.schemas import BAR_KEY
+from barmart.schemas import BAR_KEY, CENTS
 from barmart.sources.catalog import Sources
 
 
@@ -63,7 +62,7 @@ def intraday_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closes_in_cents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two closes of every raw bar, rounded half away from zero to two places."""
-    closes = (round_cast(F.col(name), DecimalType(38, 2)).alias(name) for name in ("close", "adjclose"))
+    closes = (round_cast(F.col(name), CENTS).alias(name) for name in ("close", "adjclose"))
     return _raw(spark, data_dir).select(*BAR_KEY, *closes)
 
 

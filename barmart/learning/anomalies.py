@@ -46,7 +46,7 @@ def bar_anomaly_scores(
     distances = {name: _distance(name) for name in _LEAST_SPREAD}
     score = F.col("score")
     reason = F.coalesce(*(F.when(F.col(name) == score, name) for name in distances))
-    unusual = (
+    unusual = materialize(
         join_summary(described, normal, _KIND, "inner")
         .withColumns(distances)
         .withColumn("score", F.greatest(*distances))

@@ -77,7 +77,7 @@ def _leading_vectors(
 
 
 def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``X.T @ X @ basis``. Each task multiplies its own symbols; a shuffle by row sums the parts."""
+    """``X.T @ X @ basis``. Each task multiplies its own symbols; a shuffle sums the parts."""
     shape = basis.shape
     shared_basis = series.sparkSession.sparkContext.broadcast(basis)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barmart.analytics.series import clipped_returns
 from barmart.functions.prices import clipped
 from barmart.operators.metrics import by_date, previous
+from barmart.runtime import materialize
 
 TEST_FROM = date(2025, 10, 1)
 
@@ -28,8 +29,8 @@ _GREATEST_EDGE = 0.49
 def fit_least_squares(examples: DataFrame, features: Sequence[str], target: Column) -> Column:
     """Fit a linear model with an intercept and return its prediction as an expression.
 
-    One aggregate sums the normal equations, so the examples are read once and never cached. With
-    no examples the prediction is 0, and features that repeat each other share their weight.
+    One aggregate sums the normal equations, so the examples are read just once. With no
+    examples the prediction is 0, and features that repeat each other share their weight.
     """
     inputs = [F.lit(1.0), *(F.col(name) for name in features)]
     terms = [*inputs, target]
@@ -49,13 +50,10 @@ def volume_forecast(bars: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """
     day, baseline = F.col("date"), F.col("baseline")
     pulls = [f"pull_{size}" for size in _VOLUME_FRAMES]
-    training = _volume_examples(bars.where(day < test_from))
-    step = fit_least_squares(training, pulls, F.col("actual") - baseline)
-    return (
-        _volume_examples(bars)
-        .where(day >= test_from)
-        .select("symbol", "date", "actual", "baseline", (baseline + step).alias("predicted"))
-    )
+    examples = materialize(_volume_examples(bars))
+    step = fit_least_squares(examples.where(day < test_from), pulls, F.col("actual") - baseline)
+    predicted = (baseline + step).alias("predicted")
+    return examples.where(day >= test_from).select("symbol", day, "actual", baseline, predicted)
 
 
 def _volume_examples(bars: DataFrame) -> DataFrame:
@@ -72,6 +70,7 @@ def _volume_examples(bars: DataFrame) -> DataFrame:
         .withColumns(history)
         .withColumns(pulls)
         .dropna(subset=list(pulls))
+        .drop(total)
     )
 
 
@@ -81,16 +80,11 @@ def next_bar_direction(bars: DataFrame, test_from: date = TEST_FROM) -> DataFram
     A linear probability model: it minimises the squared error of the chances directly, and daily
     odds lie so near even that a logistic curve would be straight there.
     """
-    day = F.col("date")
-    training = _direction_examples(bars.where(day < test_from))
-    edge = fit_least_squares(training, ["last", "second_last"], F.col("went_up").cast("double") - 0.5)
-    return (
-        _direction_examples(bars)
-        .where(day >= test_from)
-        .select(
-            "symbol", "date", "went_up", (clipped(edge, _GREATEST_EDGE) + 0.5).alias("up_probability")
-        )
-    )
+    day, surprise = F.col("date"), F.col("went_up").cast("double") - 0.5
+    examples = materialize(_direction_examples(bars))
+    edge = fit_least_squares(examples.where(day < test_from), ["last", "second_last"], surprise)
+    chance = (clipped(edge, _GREATEST_EDGE) + 0.5).alias("up_probability")
+    return examples.where(day >= test_from).select("symbol", day, "went_up", chance)
 
 
 def _direction_examples(bars: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def sector_classifier(profiles: DataFrame) -> DataFrame:
     companies = materialize(
         sole_rows(profiles)
         .where(is_filled("description"))
-        .select("symbol", split.alias("split"), "sector", F.array_append(words, _ANY_TEXT).alias("words"))
+        .withColumns({"split": split, "words": F.array_append(words, _ANY_TEXT)})
+        .select("symbol", "split", "sector", "words")
     )
     columns = ["symbol", "split", "sector"]
     train = companies.where(F.col("split") == "train")
@@ -74,10 +75,10 @@ def symbol_risk_clusters(
 
     points = symbols.withColumn("features", array_to_vector(F.array(*varying)))
     starts = (
-        partial(KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=0.01, seed=seed).fit, points)
+        KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=0.01, seed=seed)
         for seed in range(_KMEANS_STARTS)
     )
-    models = concurrently(bars.sparkSession, *starts)
+    models = concurrently(bars.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

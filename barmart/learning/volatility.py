@@ -16,7 +16,7 @@ _GRID = 20
 
 
 def volatility_model(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """The likeliest ``alpha`` and ``beta`` of each symbol that moves, and its next bar's volatility.
+    """The likeliest ``alpha`` and ``beta`` of each symbol that moves, and its next volatility.
 
     The variance starts at the mean squared return v. After a return r it becomes
     ``v * (1 - alpha - beta) + alpha * r**2 + beta * variance``.

@@ -15,7 +15,7 @@ from barmart.schemas import BAR_KEY, MEASURES
 
 
 def dedup_max(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key with the greatest non-null value of each column; it may match no input row."""
+    """One row per key with each column's greatest non-null value; it may equal no input row."""
     return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
 
 
@@ -41,7 +41,7 @@ def sole_rows(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
 
 
 def conflicting_rows(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Every row of the non-null keys whose rows disagree: those that :func:`sole_rows` leaves out."""
+    """Every row of the non-null keys whose rows disagree, which :func:`sole_rows` leaves out."""
     conflicts = _state_range(rows, keys).where(F.col("least") != F.col("greatest"))
     return null_safe_join(rows, conflicts.select(*keys), keys, "left_semi")
 

@@ -16,7 +16,7 @@ from barmart.schemas import TIME
 
 
 def versions_of(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Keep the states, timed by ``valid_from``, that differ from the one before; add ``valid_to``."""
+    """Keep the states that differ from the one before by ``valid_from``, and add ``valid_to``."""
     in_time = Window.partitionBy(key).orderBy("valid_from")
     state = F.struct(*tracked)
     return (
@@ -70,7 +70,7 @@ def scd2_close(
 
 
 def scd2_insert(dimension: DataFrame, states: DataFrame, key: str, run_time: datetime) -> DataFrame:
-    """The dimension plus a version from ``run_time`` for each state whose key has no current one."""
+    """The dimension plus a version from ``run_time`` for each key that has no current one."""
     unversioned = states.join(dimension.where("is_current"), key, "left_anti")
     return dimension.unionByName(first_versions(unversioned, run_time))
 

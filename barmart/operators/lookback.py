@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.dates import date_key, first_date_from
 from barmart.operators.dedup import daily_bars
-from barmart.operators.metrics import CONTEXT_ROWS, by_date, with_close_metrics
+from barmart.operators.metrics import CONTEXT_ROWS, with_close_metrics, with_context_from
 
 RESTATEMENT_DAYS = 89
 
@@ -66,8 +66,7 @@ class Lookback:
         bars = daily_bars(raw.where(day >= start)).unionByName(
             daily_bars(earlier, ["close"]), allowMissingColumns=True
         )
-        too_early = F.lead(day, CONTEXT_ROWS).over(by_date()) < start
-        return bars.withColumn("_early", too_early).where("_early IS NOT TRUE").drop("_early")
+        return with_context_from(bars, start)
 
     def restated_bars(self, raw: DataFrame, mark: int) -> DataFrame:
         """The bars that a load merges, with their metrics."""

@@ -6,6 +6,7 @@ and all windows here share one shuffle and one sort.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from barmart.functions.decimals import exact_difference, rounded_quotient
 from barmart.functions.prices import close_change, close_change_pct
-from barmart.schemas import PRICE
+from barmart.schemas import CENTS, PRICE
 
 FRAME_SIZES = (7, 30, 90)
 
@@ -24,8 +25,6 @@ CLOSE_AVERAGES = {size: f"moving_avg_{size}_day" for size in FRAME_SIZES}
 ADJCLOSE_AVERAGES = {size: f"moving_avg_{size}_days" for size in FRAME_SIZES}
 CLOSE_METRICS = ("daily_change", "daily_change_pct", *CLOSE_AVERAGES.values())
 
-_CENTS = DecimalType(38, 2)
-
 
 def by_date() -> WindowSpec:
     """A symbol's bars in date order."""
@@ -42,21 +41,26 @@ def previous(column: Column | str, rows: int = 1) -> Column:
     return F.lag(column, rows).over(by_date())
 
 
+def with_context_from(bars: DataFrame, start: date) -> DataFrame:
+    """The bars from ``start`` on, and only those earlier ones that their metrics can depend on."""
+    too_early = F.lead("date", CONTEXT_ROWS).over(by_date()) < start
+    return bars.withColumn("_early", too_early).where("_early IS NOT TRUE").drop("_early")
+
+
 def with_trailing_totals(bars: DataFrame, column: str, sizes: Sequence[int]) -> DataFrame:
     """Add ``sum_N`` and ``count_N`` of the non-null decimals in the last N bars.
 
     Spark adds up a sliding frame anew for every row. The difference of two running totals is just
     as exact in decimals and costs the same for any N.
     """
-    total, count = F.col("_total"), F.col("_count")
-    running = {
-        "_total": F.sum(F.coalesce(column, F.lit(0))).over(to_date()),
-        "_count": F.count(column).over(to_date()),
-    }
+    running = {"_total": F.sum(column).over(to_date()), "_count": F.count(column).over(to_date())}
+    zero = F.lit(0)
+    total, count = F.coalesce("_total", zero), F.col("_count")
     trailing = {}
     for size in sizes:
-        trailing[f"sum_{size}"] = exact_difference(total, F.lag(total, size, 0).over(by_date()))
-        trailing[f"count_{size}"] = count - F.lag(count, size, 0).over(by_date())
+        total_before, count_before = (F.coalesce(previous(name, size), zero) for name in running)
+        trailing[f"sum_{size}"] = exact_difference(total, total_before)
+        trailing[f"count_{size}"] = count - count_before
     return bars.withColumns(running).withColumns(trailing).drop(*running)
 
 
@@ -73,7 +77,7 @@ def with_moving_averages(
 
 def with_adjclose_averages(bars: DataFrame) -> DataFrame:
     """Add the rebuilt fact's moving averages: of the adjusted close, to two places."""
-    return with_moving_averages(bars, "adjclose", ADJCLOSE_AVERAGES, _CENTS)
+    return with_moving_averages(bars, "adjclose", ADJCLOSE_AVERAGES, CENTS)
 
 
 def with_close_metrics(bars: DataFrame) -> DataFrame:

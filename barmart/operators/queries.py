@@ -75,7 +75,8 @@ def restated_bars_by_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restated(spark: SparkSession, data_dir: str, mode: lookback.Mode) -> DataFrame:
     mark = high_water_mark(spark, data_dir).first()[0]
-    bars = lookback.Lookback(mode).restated_bars(Sources.in_folder(spark, data_dir).all_bars(), mark)
+    raw = Sources.in_folder(spark, data_dir).all_bars()
+    bars = lookback.Lookback(mode).restated_bars(raw, mark)
     return bars.select(*BAR_KEY, *MEASURES, *metrics.CLOSE_METRICS)
 
 

@@ -74,7 +74,8 @@ def exact_median(rows: DataFrame, groups: Sequence[str], column: str) -> DataFra
         *groups, value, F.floor(F.signum(value) * size).alias("_bucket")
     )
 
-    histogram = _with_totals(bucketed.groupBy(*groups, "_bucket").count(), groups, "_bucket", "count")
+    bucket = [*groups, "_bucket"]
+    histogram = _with_totals(bucketed.groupBy(bucket).count(), groups, "_bucket", "count")
     middle_buckets = histogram.select(
         *groups,
         "_bucket",
@@ -83,7 +84,6 @@ def exact_median(rows: DataFrame, groups: Sequence[str], column: str) -> DataFra
         (F.floor(F.col("group_rows") / 2) - F.col("rows_before")).alias("_upper"),
     ).where(_holds_a_middle(F.lit(0)))
 
-    bucket = [*groups, "_bucket"]
     candidates = join_summary(bucketed, middle_buckets.drop("count"), bucket, "inner")
     distinct_values = candidates.groupBy(*bucket, "_lower", "_upper", column).count()
     return (
@@ -95,7 +95,7 @@ def exact_median(rows: DataFrame, groups: Sequence[str], column: str) -> DataFra
 
 
 def _holds_a_middle(first_position: Column) -> Column:
-    """Whether ``count`` rows from ``first_position`` on include position ``_lower`` or ``_upper``."""
+    """Whether the ``count`` positions from ``first_position`` include ``_lower`` or ``_upper``."""
     return (F.col("_upper") >= first_position) & (F.col("_lower") < first_position + F.col("count"))
 
 

@@ -11,17 +11,16 @@ from barmart.operators.dedup import sole_rows
 from barmart.operators.history import scd2_close, scd2_insert
 from barmart.operators.lookback import Mode
 from barmart.operators.merge import merge_insert_only, scd1_upsert
+from barmart.plans.marts import company_attributes
 from barmart.plans.staging import set_aside, set_aside_conflicts
 from barmart.plans.tables import COMPANY_ATTRIBUTES, DIM_COMPANY, DIM_DATE, DIM_SYMBOL
 from barmart.runtime import concurrently
-from barmart.schemas import TRACKED
 from barmart.sources.warehouse import Warehouse
 
 
 def company_rows(profiles: DataFrame) -> DataFrame:
     """Profiles in the company dimension's columns. The id is the symbol, in every version."""
-    attributes = (F.col(name).alias(alias) for name, alias in zip(TRACKED, COMPANY_ATTRIBUTES))
-    return profiles.select(F.col("symbol").alias("company_id"), "symbol", *attributes)
+    return profiles.select(F.col("symbol").alias("company_id"), "symbol", *company_attributes())
 
 
 def observed_dates(raw: DataFrame) -> DataFrame:
@@ -80,9 +79,10 @@ def conform_companies(
     """
     conformed = conform_rows(company_rows(profiles), DIM_COMPANY, run_time)
     fits = F.isnull("rejected_for")
+    fitting = conformed.where(fits).drop("rejected_for")
     accepted, rejected = concurrently(
         warehouse.spark,
-        lambda: warehouse.replace("conformed_companies", conformed.where(fits).drop("rejected_for")),
+        lambda: warehouse.replace("conformed_companies", fitting),
         lambda: set_aside(warehouse, "rejected_companies", conformed.where(~fits), run_time).read(),
     )
     return accepted, rejected

@@ -11,7 +11,7 @@ from barmart.operators.lookback import Lookback
 from barmart.operators.merge import is_change, merge_changed
 from barmart.operators.metrics import CONTEXT_ROWS, previous, to_date, with_close_metrics
 from barmart.plans.tables import FACT, FACT_FIGURES, FACT_KEY
-from barmart.runtime import materialize
+from barmart.runtime import materialize, materialized
 from barmart.schemas import BAR_KEY, MEASURES
 from barmart.sources.warehouse import Table, Warehouse
 
@@ -20,7 +20,7 @@ _LAST_RUN = "barmart.last_run"
 
 def with_profile(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``company_id`` and today's figures; nulls unless the symbol has exactly one profile."""
-    figures = sole_rows(profiles).select("symbol", F.col("symbol").alias("company_id"), *FACT_FIGURES)
+    figures = sole_rows(profiles).selectExpr("symbol", "symbol AS company_id", *FACT_FIGURES)
     return bars.join(figures, "symbol", "left")
 
 
@@ -51,15 +51,19 @@ def load_fact(
 ) -> None:
     """Merge the bars of the restatement window into the fact; into an empty one, all bars.
 
-    Only the window's months are read from the table and rewritten, in one pass.
+    Only the window's months are read from the table and rewritten.
     """
     mark = _mark_of_run(fact, run_time)
     restated = fact_rows(lookback.restated_bars(raw, mark), profiles)
-    months = fact.partitions(since=month_of(lookback.restated_from(mark)))
+    _merge(fact, restated, fact.partitions(since=month_of(lookback.restated_from(mark))), run_time)
+
+
+def _merge(fact: Table, rows: DataFrame, months: list[int], run_time: datetime) -> None:
+    """Merge ``rows`` in one pass; ``months`` must include every stored month that they reach."""
     if months:
-        fact.overwrite_partitions(merge_changed(fact.read(months), restated, FACT_KEY, run_time))
+        fact.overwrite_partitions(merge_changed(fact.read(months), rows, FACT_KEY, run_time))
     else:
-        fact.overwrite_partitions(restated.withColumn("load_time", audit_timestamp(run_time)))
+        fact.overwrite_partitions(rows.withColumn("load_time", audit_timestamp(run_time)))
 
 
 def _mark_of_run(fact: Table, run_time: datetime) -> int:
@@ -85,10 +89,37 @@ def append_bars(fact: Table, raw: DataFrame, run_time: datetime) -> None:
     fact.append(fact_rows(new, None).withColumn("load_time", audit_timestamp(run_time)))
 
 
-def late_bar_changes(
+def absorb_late_bars(
     fact: Table, late: DataFrame, profiles: DataFrame | None, run_time: datetime
+) -> None:
+    """Merge raw bars of any age into the fact, rewriting only the months that they can affect."""
+    with materialized(fact_rows(_restated_by(late, fact), profiles)) as restated:
+        _merge(fact, restated, fact.partitions_of(restated), run_time)
+
+
+def backfill(
+    fact: Table,
+    raw: DataFrame,
+    first: date,
+    last: date,
+    run_time: datetime,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
-    """The facts that raw bars of any age insert or update, each with its ``action``.
+    """Admit the raw bars dated ``first`` through ``last`` and repair the later metrics they affect.
+
+    Returns the inserted and updated facts with their ``action``. Only their months are rewritten.
+    """
+    late = raw.where(F.col("date").between(first, last))
+    restated = fact_rows(_restated_by(late, fact), profiles)
+    stored = fact.read(fact.partitions(since=month_of(first)))
+    merged = merge_changed(stored, restated, FACT_KEY, run_time, keep_absent=False)
+    changes = materialize(merged.where(is_change()))
+    fact.upsert(changes)
+    return changes
+
+
+def _restated_by(late: DataFrame, fact: Table) -> DataFrame:
+    """The bars whose measures or metrics the late raw bars can change, with their new values.
 
     A stored measure is the maximum of all earlier deliveries, so the fact itself stands in for the
     raw history. Only the late bars' symbols are recomputed, and only from each late bar through the
@@ -107,24 +138,4 @@ def late_bar_changes(
     last_arrival = F.max("arrived").over(to_date())
     affected = last_arrival >= F.coalesce(previous("date", CONTEXT_ROWS), last_arrival)
     restated = with_close_metrics(bars.withColumn("affected", affected)).where("affected")
-    rows = fact_rows(restated.drop("arrived", "affected"), profiles)
-    merged = merge_changed(fact.read(), rows, FACT_KEY, run_time, keep_absent=False)
-    return merged.where(is_change())
-
-
-def backfill(
-    fact: Table,
-    raw: DataFrame,
-    first: date,
-    last: date,
-    run_time: datetime,
-    profiles: DataFrame | None = None,
-) -> DataFrame:
-    """Admit the raw bars dated ``first`` through ``last`` and repair the later metrics they affect.
-
-    Returns the inserted and updated facts. Only their months are rewritten.
-    """
-    late = raw.where(F.col("date").between(first, last))
-    changes = materialize(late_bar_changes(fact, late, profiles, run_time))
-    fact.upsert(changes)
-    return changes
+    return restated.drop("arrived", "affected")

@@ -22,7 +22,7 @@ from barmart.plans.staging import set_aside_conflicts, stage_sources
 from barmart.plans.tables import COMPANY_SNAPSHOT
 from barmart.quality.checks import run_checks
 from barmart.quality.declared import MART_CHECKS, SOURCE_CHECKS
-from barmart.runtime import concurrently
+from barmart.runtime import concurrently, materialized
 from barmart.schemas import TRACKED
 from barmart.sources.catalog import Sources
 from barmart.sources.specs import BY_YEAR
@@ -43,8 +43,8 @@ def refresh_full(
 ) -> Rebuild:
     """Check and stage the sources, snapshot the companies, replace the marts and check them.
 
-    By default failed checks are only reported. If ``strict``, both the sources and the marts they
-    would give are checked before anything is written, so the last good tables stay in place.
+    By default failed checks are only reported. If ``strict``, the marts are built aside and
+    published only once they and the sources have passed, so the last good tables stay in place.
 
     Raises:
         ChecksFailed: If ``strict`` and a check failed. The message names every such check.
@@ -54,14 +54,17 @@ def refresh_full(
     check_sources = partial(run_checks, SOURCE_CHECKS, sources.vendor_tables(), strict)
     publish = partial(_publish, warehouse, staged, calendar, run_time)
 
-    if strict:
-        source_checks = check_sources()
-        snapshot = _next_snapshot(warehouse, company_states(staged["company_profile"], run_time))
-        mart_checks = run_checks(MART_CHECKS, build_marts(staged, snapshot, calendar), strict)
-        return Rebuild(publish(), source_checks, mart_checks)
+    if not strict:
+        marts, source_checks = concurrently(warehouse.spark, publish, check_sources)
+        return Rebuild(marts, source_checks, run_checks(MART_CHECKS, marts))
 
-    marts, source_checks = concurrently(warehouse.spark, publish, check_sources)
-    return Rebuild(marts, source_checks, run_checks(MART_CHECKS, marts))
+    source_checks = check_sources()
+    snapshot = _next_snapshot(warehouse, company_states(staged["company_profile"], run_time))
+    with materialized(snapshot) as history:
+        candidates = build_marts(staged, history, calendar)
+        with materialized(candidates[FACT_NAME]) as fact:
+            mart_checks = run_checks(MART_CHECKS, candidates | {FACT_NAME: fact}, strict)
+            return Rebuild(publish(checked_fact=fact), source_checks, mart_checks)
 
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -100,9 +103,12 @@ def _publish(
     staged: Mapping[str, DataFrame],
     calendar: TradingCalendar,
     run_time: datetime,
+    checked_fact: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     snapshot = snapshot_companies(warehouse, company_states(staged["company_profile"], run_time))
     marts = build_marts(staged, snapshot, calendar)
+    if checked_fact is not None:
+        marts[FACT_NAME] = checked_fact
     writes = [
         partial(warehouse.replace, name, rows, BY_YEAR if name == FACT_NAME else None)
         for name, rows in marts.items()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmart.functions.dates import audit_timestamp, calendar_parts, date_key, timestamp_text
@@ -53,6 +53,11 @@ def dim_symbols(listings: DataFrame) -> DataFrame:
     return listings.select("symbol", "name", "exchange")
 
 
+def company_attributes() -> list[Column]:
+    """A profile's tracked columns under the company dimension's names."""
+    return [F.col(name).alias(alias) for name, alias in zip(TRACKED, COMPANY_ATTRIBUTES)]
+
+
 def company_states(profiles: DataFrame, run_time: datetime) -> DataFrame:
     """The tracked state, as of ``run_time``, of each symbol that has exactly one."""
     states = sole_rows(profiles.select("symbol", *TRACKED))
@@ -76,7 +81,7 @@ def dim_company_profile(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(
         surrogate_key(F.col("symbol"), timestamp_text(since)).alias("company_id"),
         "symbol",
-        *(F.col(name).alias(alias) for name, alias in zip(TRACKED, COMPANY_ATTRIBUTES)),
+        *company_attributes(),
         F.isnull("valid_to").alias("is_current"),
         since.alias("effective_date"),
         F.col("valid_to").alias("end_date"),
@@ -89,7 +94,11 @@ def profile_figures(profiles: DataFrame) -> DataFrame:
 
 
 def star_join(
-    bars: DataFrame, listings: DataFrame, companies: DataFrame, dates: DataFrame, profiles: DataFrame
+    bars: DataFrame,
+    listings: DataFrame,
+    companies: DataFrame,
+    dates: DataFrame,
+    profiles: DataFrame,
 ) -> DataFrame:
     """The trading-day bars of symbols with one listing, one profile and a current company version.
 
@@ -100,7 +109,11 @@ def star_join(
 
 
 def fact_full(
-    bars: DataFrame, listings: DataFrame, companies: DataFrame, dates: DataFrame, profiles: DataFrame
+    bars: DataFrame,
+    listings: DataFrame,
+    companies: DataFrame,
+    dates: DataFrame,
+    profiles: DataFrame,
 ) -> DataFrame:
     """The rebuilt fact: :func:`star_join` with intraday changes and mean adjusted closes.
 
@@ -132,7 +145,7 @@ def build_marts(
 
 
 def _on_trading_days(bars: DataFrame, dates: DataFrame) -> DataFrame:
-    trading_days = dates.where("is_trading_day").select(F.col("full_date").alias("date"), "date_key")
+    trading_days = dates.where("is_trading_day").selectExpr("full_date AS date", "date_key")
     return bars.join(F.broadcast(trading_days), "date")
 
 

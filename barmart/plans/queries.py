@@ -253,7 +253,7 @@ def conform_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bars after merging the feed's twice over, with what the first merge did to each."""
+    """The stored bars after merging the feed twice over, with what the first merge did to each."""
     sources, warehouse = _open(spark, data_dir)
     delivered = daily_bars(sources["bar_feed"])
     deliveries.store_stamped_bars(warehouse, daily_bars(sources["stock_history"]), FIRST_RUN)

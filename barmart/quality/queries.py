@@ -20,6 +20,7 @@ from barmart.quality import (
 )
 from barmart.quality.checks import AcceptedRange, AcceptedValues, NotNull, RowCheck, check_report
 from barmart.quality.declared import BAR_CHECKS, MART_CHECKS, SOURCE_CHECKS
+from barmart.runtime import materialize
 from barmart.sample_runs import FIRST_RUN
 from barmart.schemas import TRACKED
 from barmart.sources.catalog import Sources
@@ -34,9 +35,11 @@ def check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the declared checks on the marts of a first rebuild."""
     sources = Sources.in_folder(spark, data_dir)
-    snapshot = marts.first_snapshot(sources["company_profile"], FIRST_RUN)
+    snapshot = materialize(marts.first_snapshot(sources["company_profile"], FIRST_RUN))
     built = marts.build_marts(stage_sources(sources), snapshot, sources.calendar())
-    return check_report(MART_CHECKS, built)
+    checked = sorted({check.column for check in MART_CHECKS if check.table == marts.FACT_NAME})
+    fact = materialize(built[marts.FACT_NAME].select(checked))
+    return check_report(MART_CHECKS, built | {marts.FACT_NAME: fact})
 
 
 def bars_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from barmart.functions.keys import any_of
 from barmart.functions.trading_days import TradingCalendar
 from barmart.operators.dedup import daily_bars, keyed, sole_rows
 from barmart.operators.lookback import Lookback, Mode, high_water_mark
-from barmart.operators.metrics import previous, with_moving_averages
+from barmart.operators.metrics import previous, with_context_from, with_moving_averages
 from barmart.schemas import PRICE
 
 _DRIFT_FRAMES = (30, 90)
@@ -60,22 +60,20 @@ def lookback_drift(raw: DataFrame) -> DataFrame:
     """The exact metrics that loading ``raw`` again in date-key mode would replace with cut ones."""
     mark = high_water_mark(keyed(raw)).first()[0]
     lookback = Lookback(Mode.DATE_KEY)
-    day = F.col("date")
-    bars = daily_bars(raw, ["close"]).select(
-        "symbol",
-        "date",
-        F.col("close").alias("exact"),
-        F.when(day >= lookback.seen_from(mark), F.col("close")).alias("cut"),
-    )
-    sides = ("exact", "cut")
+    day, start = F.col("date"), lookback.restated_from(mark)
+    sides = {
+        "exact": F.col("close"),
+        "cut": F.when(day >= lookback.seen_from(mark), F.col("close")),
+    }
+    bars = with_context_from(daily_bars(raw, ["close"]), start).withColumns(sides)
     for side in sides:
         averages = {size: f"{side}_avg_{size}" for size in _DRIFT_FRAMES}
-        bars = bars.withColumn(f"{side}_change", F.col(side) - previous(side))
         bars = with_moving_averages(bars, side, averages, PRICE)
+    bars = bars.withColumns({f"{side}_change": F.col(side) - previous(side) for side in sides})
 
     metrics = ["change", *(f"avg_{size}" for size in _DRIFT_FRAMES)]
     drifts = any_of(~F.col(f"exact_{name}").eqNullSafe(F.col(f"cut_{name}")) for name in metrics)
-    return bars.where((day >= lookback.restated_from(mark)) & drifts).select(
+    return bars.where((day >= start) & drifts).select(
         "symbol",
         date_key(day).alias("date_key"),
         *(f"{side}_{name}" for name in metrics for side in sides),

@@ -2,15 +2,16 @@
 
 import atexit
 import functools
-import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from py4j.protocol import Py4JError
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,35 +37,42 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a local session falls back to a
-    temporary folder.
+    A cluster must name it in ``spark.checkpoint.dir``. Only a local session falls back to the
+    machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.startswith("local"):
-        return _temporary_folder()
+    if context.master.partition("[")[0] == "local":
+        return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
+def fresh_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for data that is needed until this process ends."""
+    return f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 @functools.cache
-def _temporary_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="barmart-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+def _own_folder(context: SparkContext, parent: str) -> str:
+    """Make a folder for this process alone, and remove just that folder when the process ends."""
+    path = f"{parent}/barmart-{uuid.uuid4().hex}"
+    file_system, folder = _resolve(context, path)
+    file_system.mkdirs(folder)
 
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, ConnectionError):
+            file_system.delete(folder, True)
 
-def fresh_path(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/barmart-{uuid.uuid4().hex}"
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This cuts the lineage, survives the loss of executors and tells the planner the true size. The
-    files back a lazy result, so like Spark's checkpoints they are left to the folder's retention.
+    This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     return _write_and_read(rows, fresh_path(rows.sparkSession))
 
@@ -77,7 +85,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield copy
     finally:
-        file_system, folder = _resolve(rows.sparkSession, path)
+        file_system, folder = _resolve(rows.sparkSession.sparkContext, path)
         file_system.delete(folder, True)
 
 
@@ -86,15 +94,15 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on whichever file system it names."""
-    file_system, resolved = _resolve(spark, path)
-    return file_system.exists(resolved)
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Create a folder on whichever file system ``path`` names; false if it was there already."""
+    file_system, folder = _resolve(spark.sparkContext, path)
+    return not file_system.exists(folder) and file_system.mkdirs(folder)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+def _resolve(context: SparkContext, path: str) -> tuple[Any, Any]:
+    resolved = context._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(context._jsc.hadoopConfiguration()), resolved
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

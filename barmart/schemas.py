@@ -23,6 +23,7 @@ DATE = DateType()
 TIME = TimestampNTZType()
 PRICE = DecimalType(18, 8)
 QUANTITY = DecimalType(38, 8)
+CENTS = DecimalType(38, 2)
 WHOLE_NUMBER = DecimalType(38, 0)
 
 

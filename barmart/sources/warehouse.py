@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from barmart.runtime import fresh_path, path_exists
+from barmart.runtime import fresh_path, make_folder
 from barmart.schemas import LONG
 from barmart.sources.specs import Partitioning, TableSpec
 
@@ -44,7 +44,7 @@ class Warehouse:
                 f"PARTITIONED BY ({_identifier(partition.name)}) LOCATION {_literal(folder)}"
             )
             # Without a metastore the catalog starts empty in every session, but the files remain.
-            if path_exists(self.spark, folder):
+            if not make_folder(self.spark, folder):
                 self.spark.catalog.recoverPartitions(name)
         return Table(self.spark, name, spec)
 

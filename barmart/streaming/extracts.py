@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from barmart.functions.dates import date_key
 from barmart.operators.history import versions_of
+from barmart.plans.marts import company_attributes
 from barmart.plans.tables import COMPANY_ATTRIBUTES
-from barmart.schemas import TRACKED
 from barmart.sources.warehouse import Table
 from barmart.streaming import tables
 from barmart.streaming.job import StreamJob, fold_into
@@ -29,7 +29,7 @@ class CompanyHistoryStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         observations = self.warehouse.table(tables.COMPANY_OBSERVATIONS)
-        state = F.struct(*(F.col(name).alias(alias) for name, alias in zip(TRACKED, COMPANY_ATTRIBUTES)))
+        state = F.struct(*company_attributes())
         days = _observe(observations, batch, batch_id, state)
         if not days:
             return
@@ -101,11 +101,12 @@ def _observe(observations: Table, batch: DataFrame, batch_id: int, state: Column
 
 
 def _agreed(observations: Table, days: list[int] | None = None) -> DataFrame:
-    return observations.read(days).where("NOT conflicted").select("symbol", "extracted_at", "state.*")
+    agreed = observations.read(days).where("NOT conflicted")
+    return agreed.select("symbol", "extracted_at", "state.*")
 
 
 def _publish(table: Table, rows: DataFrame, observations: Table) -> None:
-    """Store a result. If every observation was taken back there are no rows to overwrite it with."""
+    """Store a result. If every observation was taken back, no row is left to overwrite with."""
     if _agreed(observations).isEmpty():
         table.clear()
     else:

@@ -1,4 +1,4 @@
-"""Small source tables full of hard cases. All rows, corrupted ones too, are made up for the tests."""
+"""Small source tables of hard cases. All rows, corrupted ones too, are made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -39,7 +39,10 @@ LINES = [
     "A" * 17 + ",x,x,1,1,1,1,1",
     *(
         f"A,{day},1,1,1,1,1,1"
-        for day in ("2025-02-29", "2026-2-03", "0000-01-01", "1582-10-10", "2026-02-03\n", "٢٠٢٦-02-03")
+        for day in (
+            *("2025-02-29", "2026-2-03", "0000-01-01"),
+            *("1582-10-10", "2026-02-03\n", "٢٠٢٦-02-03"),
+        )
     ),
     *(
         f" a ,2026-02-03,{number},,,,,"
@@ -115,7 +118,8 @@ def _bar(rng, symbol, day):
 
 
 def _listing(rng, symbol):
-    return symbol, rng.choice([f"{symbol} plc"] * 5 + ["", None]), rng.choice([*"XXXXXXY", "", None])
+    name = rng.choice([f"{symbol} plc"] * 5 + ["", None])
+    return symbol, name, rng.choice([*"XXXXXXY", "", None])
 
 
 def _profile(rng, symbol):
@@ -127,7 +131,7 @@ def _profile(rng, symbol):
         "description": rng.choice(['Makes "nails".\nAnd pins.'] * 12 + ["😀" * 2048, "", None]),
         "sector": rng.choice(["Metal"] * 12 + ["metal", "", None]),
         "beta": rng.choice([Decimal("1.5"), None]),
-        "mktcap": rng.choice([Decimal(10**30), Decimal(7), Decimal(7), Decimal(9), Decimal(-1), None]),
+        "mktcap": rng.choice([*map(Decimal, (10**30, 7, 7, 9, -1)), None]),
         "lastdiv": rng.choice([Decimal("0.25"), None]),
         "dcf": rng.choice([Decimal(0), Decimal(0), Decimal("5.13"), Decimal(-9_000_000_000), None]),
     }

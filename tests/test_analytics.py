@@ -5,8 +5,8 @@ import pandas as pd
 import pytest
 
 from barmart.analytics import comovement, queries
-from barmart.analytics.sectors import capped_index_weights
 from barmart.analytics.risk import rolling_volatility
+from barmart.analytics.sectors import capped_index_weights
 from barmart.analytics.signals import exponential_indicators
 from barmart.operators.dedup import daily_bars
 from barmart.sources.catalog import Sources
@@ -28,7 +28,8 @@ def indicators_of(prices):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_exponential_indicators_match_pandas(spark, request, folder):
     data_dir, key = request.getfixturevalue(folder), ["symbol", "date"]
-    prices = sql_pandas(data_dir, "SELECT symbol, date, adjclose::DOUBLE AS p FROM bars WHERE p > 0")
+    select = "SELECT symbol, date, adjclose::DOUBLE AS p FROM bars WHERE p > 0"
+    prices = sql_pandas(data_dir, select)
     prices = prices.set_index(key).sort_index().p
     result = queries.exponential_indicators(spark, data_dir).toArrow().to_pandas()
     result = result.set_index(key).sort_index()
@@ -80,6 +81,6 @@ def test_capped_weights_match_passing_on_the_excess_step_by_step(spark):
     while weights.max() > 0.05 + 1e-15:
         free = weights < 0.05
         weights = np.where(free, weights * (1 - 0.05 * (~free).sum()) / weights[free].sum(), 0.05)
-    profiles = [{"symbol": f"S{n:02}", "sector": "Metal", "mktcap": v} for n, v in enumerate(values)]
+    profiles = [{"symbol": f"S{n:02}", "sector": "Ore", "mktcap": v} for n, v in enumerate(values)]
     result = rows_of(capped_index_weights(frame(spark, "company_profile", profiles)))
     np.testing.assert_allclose([row[-1] for row in result], weights, rtol=1e-9)

@@ -24,7 +24,8 @@ def is_near(estimate, truth):
 
 
 def test_source_profile_counts_nulls_exactly_and_distinct_values_nearly(spark, data_dir):
-    profile = {row.column_name: row for row in quality.approx_source_profile(spark, data_dir).collect()}
+    rows = quality.approx_source_profile(spark, data_dir).collect()
+    profile = {row.column_name: row for row in rows}
     raw = sql_pandas(data_dir, "SELECT * FROM stock_history")
     assert set(profile) == {*raw.columns, "symbol+date"}
     for name, row in profile.items():
@@ -72,7 +73,8 @@ def test_return_quantiles_lie_within_their_rank_error(spark, data_dir):
         """SELECT sector, year(date) AS year, list_sort(list((close - open) / open)) AS returns
            FROM bars LEFT JOIN profiles USING (symbol) WHERE open > 0 AND close > 0 GROUP BY ALL""",
     )
-    result = {(r.sector, r.year): r for r in analytics.approx_return_quantiles(spark, data_dir).collect()}
+    rows = analytics.approx_return_quantiles(spark, data_dir).collect()
+    result = {(row.sector, row.year): row for row in rows}
     assert len(result) == len(exact)
     for sector, year, returns in exact.itertuples(index=False):
         row, n = result[sector, year], len(returns)
@@ -87,7 +89,8 @@ def assert_finds_similar_pairs(result, symbols, returns):
     lengths = np.linalg.norm(returns, axis=1, keepdims=True)
     units = np.divide(returns, lengths, out=np.zeros_like(returns), where=lengths > 0)
     cosines = units @ units.T
-    exact = {(symbols[a], symbols[b]): cosines[a, b] for a, b in np.argwhere(np.triu(cosines, 1) >= 0.8)}
+    similar = np.argwhere(np.triu(cosines, 1) >= 0.8)
+    exact = {(symbols[a], symbols[b]): cosines[a, b] for a, b in similar}
     found = rows_of(result)
     assert len({row[:2] for row in found}) == len(found)
     for first, second, similarity in found:

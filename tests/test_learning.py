@@ -80,15 +80,18 @@ def test_risk_clusters_are_about_as_tight_as_the_best_of_ten_runs(spark, request
     assert_matches_select(
         result.drop("cluster"),
         data_dir,
-        """SELECT symbol, stddev_samp(greatest(-0.2, least(0.2, (close - open) / open))) AS volatility,
+        """SELECT symbol,
+                  stddev_samp(greatest(-0.2, least(0.2, (close - open) / open))) AS volatility,
                   avg(ln(volume)) AS log_volume, avg(ln(close)) AS log_price
-           FROM bars WHERE open > 0 AND close > 0 AND volume > 0 GROUP BY symbol HAVING count(*) >= 30""",
+           FROM bars WHERE open > 0 AND close > 0 AND volume > 0
+           GROUP BY symbol HAVING count(*) >= 30""",
     )
     rows = as_pandas(result)
     points, cluster = rows[list(RISK_FEATURES)].to_numpy(), rows.cluster.to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(cluster) == set(range(5))
-    distances = squared_distances(points, np.array([points[cluster == k].mean(axis=0) for k in range(5)]))
+    centres = np.array([points[cluster == k].mean(axis=0) for k in range(5)])
+    distances = squared_distances(points, centres)
     assert (distances.argmin(axis=1) == cluster).mean() >= 0.95
     best = min(converged_kmeans_cost(points, seed) for seed in range(10))
     assert distances[np.arange(len(points)), cluster].sum() <= 1.3 * best
@@ -110,7 +113,7 @@ def test_volume_forecast_beats_the_previous_volume(spark, large_dir):
     )
     rows = as_pandas(result)
     assert np.isfinite(rows.predicted).all()
-    model, baseline = (np.linalg.norm(rows[name] - rows.actual) for name in ("predicted", "baseline"))
+    model, baseline = (np.linalg.norm(rows[c] - rows.actual) for c in ("predicted", "baseline"))
     assert model <= 0.92 * baseline
 
 
@@ -120,9 +123,11 @@ def area_under_curve(scores, outcomes):
 
 
 def test_next_bar_direction_ranks_like_reversal_and_is_calibrated(spark, large_dir):
-    examples = """SELECT symbol, date, r > 0 AS went_up, lag(r) OVER (PARTITION BY symbol ORDER BY date) AS last
+    examples = """SELECT symbol, date, r > 0 AS went_up,
+                         lag(r) OVER (PARTITION BY symbol ORDER BY date) AS last
                   FROM clipped_returns QUALIFY last IS NOT NULL AND date >= '2025-10-01'"""
-    result, expected = as_pandas(queries.next_bar_direction(spark, large_dir)), sql_pandas(large_dir, examples)
+    result = as_pandas(queries.next_bar_direction(spark, large_dir))
+    expected = sql_pandas(large_dir, examples)
     rows = result.merge(expected, on=["symbol", "date", "went_up"])
     assert len(rows) == len(result) == len(expected)
     assert rows.up_probability.between(0, 1).all()
@@ -138,7 +143,9 @@ def test_forecasts_never_look_at_their_own_or_later_bars(spark, sample_dir, fore
     bars = daily_bars(Sources.in_folder(spark, sample_dir)["stock_history"])
     day, first_test_day = F.col("date"), date(2025, 10, 1)
     shock = F.when(day >= first_test_day, 3).otherwise(1)
-    shocked = bars.withColumns({name: F.col(name).cast("decimal(26,8)") * shock for name in ("volume", "adjclose")})
+    shocked = bars.withColumns(
+        {name: F.col(name).cast("decimal(26,8)") * shock for name in ("volume", "adjclose")}
+    )
     before, after = (
         dict(rows_of(forecast(given).where(day == first_test_day), "symbol", column))
         for given in (bars, shocked)
@@ -215,7 +222,7 @@ def test_a_move_is_an_anomaly_only_for_the_kind_of_symbol_that_rarely_makes_it(s
     flooded = bars[100]
     flooded[6] *= 100_000
     profiles = [{"symbol": symbol, "sector": symbol[:4]} for symbol in returns]
-    odd_bars = [("Lone", date(2024, 1, 1), None, 0, -1, 5, None, None), *flat_bars("Void", [None, 0])]
+    odd_bars = [("Lone", date(2024, 1, 1), None, 0, -1, 5), *flat_bars("Void", [None, 0])]
 
     result = bar_anomaly_scores(
         frame(spark, "stock_history", bars + odd_bars), frame(spark, "company_profile", profiles)

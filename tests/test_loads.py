@@ -81,9 +81,9 @@ def test_a_rejected_strict_rebuild_changes_no_file(spark, warehouse):
     published = data_files(warehouse)
     with pytest.raises(ChecksFailed, match="stock_history.volume accepted_range"):
         refresh_full(vendor(spark), warehouse, T2, strict=True)
-    unlisted = {"symbol": "CCC", "companyname": "Gamma"}
+    orphaned = vendor(spark, BARS[:7], profiles=[ALPHA, {"symbol": "CCC", "companyname": "Gamma"}])
     with pytest.raises(ChecksFailed, match="dim_company_profile.symbol relationships"):
-        refresh_full(vendor(spark, BARS[:7], profiles=[ALPHA, unlisted]), warehouse, T2, strict=True)
+        refresh_full(orphaned, warehouse, T2, strict=True)
     assert data_files(warehouse) == published
     assert stored_marts(warehouse)["fact_stock_history"].count() == 3
 
@@ -94,8 +94,9 @@ def test_conflicting_rows_are_set_aside_once_per_run(spark, warehouse, load):
     sources = vendor(spark, listings=[*LISTINGS, moved], profiles=[ALPHA, ALPHA | {"beta": 2}])
     for _ in range(2):
         load(sources, warehouse, T1)
-    listings, profiles = (warehouse.read(f"conflicting_{n}") for n in ("symbols", "company_profile"))
-    assert rows_of(listings, "symbol", "exchange", "run_time") == [("BBB", "X", T1), ("BBB", "Y", T1)]
+    listings = warehouse.read("conflicting_symbols").select("symbol", "exchange", "run_time")
+    profiles = warehouse.read("conflicting_company_profile")
+    assert rows_of(listings) == [("BBB", "X", T1), ("BBB", "Y", T1)]
     assert rows_of(profiles, "beta") == [(1,), (2,)]
     assert rows_of(warehouse.read("dim_company_profile"), "symbol", "is_current") == [("AAA", True)]
 
@@ -217,8 +218,10 @@ def test_appended_bars_get_their_metrics_from_the_next_load(spark, warehouse):
 def test_a_delivery_rewrites_only_the_months_it_changes(spark, warehouse):
     warehouse.table(tables.BARS).append(frame(spark, "stock_history", RISING))
     october = data_files(warehouse, "bars/month=202310")
-    lower, higher = flat_bars("AAA", [0], date(2023, 10, 9)), flat_bars("AAA", [999], date(2024, 1, 9))
-    assert deliveries.absorb_delivery(warehouse, frame(spark, "stock_history", lower + higher)) == [202401]
+    lower = flat_bars("AAA", [0], date(2023, 10, 9))
+    higher = flat_bars("AAA", [999], date(2024, 1, 9))
+    delivery = frame(spark, "stock_history", lower + higher)
+    assert deliveries.absorb_delivery(warehouse, delivery) == [202401]
     assert data_files(warehouse, "bars/month=202310") == october
     assert warehouse.table(tables.BARS).read().count() == len(RISING)
 
@@ -251,7 +254,8 @@ def test_lines_are_loaded_once_and_quarantined_with_their_origin(spark, warehous
     # The malformed line is made up for the test.
     lines = [(1, "a.csv", "A,2026-02-03,1,1,1,1,1,1"), (2, "a.csv", "oops")]
     staging.load_bar_lines(warehouse, frame(spark, "bar_lines", lines))
-    staging.load_bar_lines(warehouse, frame(spark, "bar_lines", [*lines, (3, "b.csv", lines[0][2])]))
+    lines.append((3, "b.csv", lines[0][2]))
+    staging.load_bar_lines(warehouse, frame(spark, "bar_lines", lines))
     assert rows_of(warehouse.table(tables.PARSED_BARS).read(), "line_id") == [(1,), (3,)]
     quarantined = warehouse.table(tables.QUARANTINED_LINES).read()
     assert rows_of(quarantined) == [(2, "a.csv", "oops", "field_count")]

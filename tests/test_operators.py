@@ -67,7 +67,9 @@ def test_merge_changed_restamps_only_real_changes_and_keeps_ids(spark):
     ]
 
 
-@pytest.mark.parametrize("operator", [merge.merge_changed, merge.merge_insert_only, merge.scd1_upsert])
+@pytest.mark.parametrize(
+    "operator", [merge.merge_changed, merge.merge_insert_only, merge.scd1_upsert]
+)
 def test_merges_refuse_a_source_that_repeats_a_key(spark, operator):
     source = frame(spark, KEY_VALUE, [("twin", 1), ("twin", 1)])
     with pytest.raises(SparkRuntimeException, match="repeats the key .twin"):
@@ -88,13 +90,16 @@ VERSIONS = [
 ]
 
 
-@pytest.mark.parametrize("loads", [[[T1], [T2], [T3]], [[T1, T2, T3]], [[T1], [T2, T3], [T3], [T1, T2]]])
+@pytest.mark.parametrize(
+    "loads", [[[T1], [T2], [T3]], [[T1, T2, T3]], [[T1], [T2, T3], [T3], [T1, T2]]]
+)
 def test_snapshots_give_the_same_history_however_extracts_are_batched(spark, loads):
     stored = frame(spark, f"{KEY_VALUE}, valid_from timestamp_ntz, valid_to timestamp_ntz", [])
     for times in loads:
         seen = [(*state, time) for time in times for state in RUNS[time]]
         states = frame(spark, f"{KEY_VALUE}, valid_from timestamp_ntz", seen)
-        stored = frame(spark, stored.schema, rows_of(history.scd2_snapshot(stored, states, "k", ["v"])))
+        continued = history.scd2_snapshot(stored, states, "k", ["v"])
+        stored = frame(spark, stored.schema, rows_of(continued))
     assert rows_of(stored) == VERSIONS
 
 
@@ -190,7 +195,8 @@ def test_components_of_a_chain_a_hub_and_loners(spark, task_edge_limit):
         task_edge_limit,
     )
     groups = [chain, star, *([name] for name in loners)]
-    assert rows_of(components) == sorted((n, min(group), len(group)) for group in groups for n in group)
+    expected = [(name, min(group), len(group)) for group in groups for name in group]
+    assert rows_of(components) == sorted(expected)
 
 
 def test_every_pair_of_a_group_meets_in_exactly_one_small_tile(spark):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from barmart.quality.audits import audit_null_keys, audit_orphans, check_declared_keys
 from barmart.quality.checks import (
     WARN,
     AcceptedRange,
@@ -12,7 +13,6 @@ from barmart.quality.checks import (
     Unique,
     run_checks,
 )
-from barmart.quality.audits import audit_null_keys, audit_orphans, check_declared_keys
 from barmart.quality.declared import SOURCE_CHECKS
 from barmart.quality.plausibility import implausible_bars
 from barmart.quality.quarantine import clean_sources, quarantine_bars
@@ -97,5 +97,5 @@ def test_cleaned_sources_pass_every_check(spark, sample_dir):
 def test_spikes_and_frozen_runs_skip_over_bars_without_a_positive_close(spark):
     closes = [2, 2, None, 2, 0, 2, 2, 11, -1, 2, 2, 2, 2, 10, 2]
     flagged = implausible_bars(frame(spark, "stock_history", flat_bars("A", closes)))
-    days = [(day.day, spike, stale) for day, spike, stale in rows_of(flagged, "date", "is_spike", "is_stale")]
+    days = rows_of(flagged.selectExpr("day(date)", "is_spike", "is_stale"))
     assert days == [*((day, False, True) for day in (1, 2, 4, 6, 7)), (8, True, False)]

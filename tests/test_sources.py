@@ -82,7 +82,8 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     table = warehouse.table(BARS)
     table.append(frame(spark, "stock_history", flat_bars("A", [1] * 60)))
     january = data_files(warehouse, "bars/month=202401")
-    assert table.upsert(frame(spark, "stock_history", flat_bars("A", [7], date(2024, 2, 9)))) == [202402]
+    correction = frame(spark, "stock_history", flat_bars("A", [7], date(2024, 2, 9)))
+    assert table.upsert(correction) == [202402]
     assert data_files(warehouse, "bars/month=202401") == january
     assert rows_of(table.read().groupBy("close").count()) == [(1, 59), (7, 1)]
 
@@ -99,12 +100,14 @@ def test_replacing_drops_stale_partitions_whatever_the_sessions_overwrite_mode(s
     old, new = (flat_bars("A", [1], date(year, 1, 1)) for year in (2023, 2024))
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         warehouse.replace("bars", frame(spark, "stock_history", old), BY_YEAR)
-        assert rows_of(warehouse.replace("bars", frame(spark, "stock_history", new), BY_YEAR)) == new
+        replaced = warehouse.replace("bars", frame(spark, "stock_history", new), BY_YEAR)
+    assert rows_of(replaced) == new
 
 
 def test_a_new_catalog_finds_the_tables_of_an_earlier_session(spark, tmp_path):
     location = str(tmp_path / "the team's warehouse")
-    Warehouse(spark, "earlier", location).table(NOTES).append(frame(spark, NOTES.schema, [("a", 1)]))
+    earlier = Warehouse(spark, "earlier", location)
+    earlier.table(NOTES).append(frame(spark, NOTES.schema, [("a", 1)]))
     assert rows_of(Warehouse(spark, "later", location).table(NOTES).read()) == [("a", 1)]
 
 

@@ -8,7 +8,7 @@ from tests.support import assert_matches_sql, assert_unique_ids
 
 QUERIES = ready_made_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
-STATED_BUT_FOR_IDS = [name for name, query in QUERIES.items() if statement_of(query, "_without_ids")]
+STATED_BUT_FOR_IDS = [name for name in QUERIES if statement_of(QUERIES[name], "_without_ids")]
 UNSTATED = [name for name in QUERIES if name not in STATED + STATED_BUT_FOR_IDS]
 
 
@@ -32,7 +32,7 @@ def test_fact_matches_its_statement_and_has_unique_ids(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_estimate_keeps_its_columns_on_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
+def test_estimate_runs_on_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
     awkward, empty = (QUERIES[name](spark, folder) for folder in (awkward_dir, empty_dir))
     assert awkward.dtypes == empty.dtypes
     assert len(awkward.collect()) >= len(empty.collect())

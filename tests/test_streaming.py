@@ -75,7 +75,9 @@ def test_latest_metrics_need_no_more_state_than_the_longest_frame(
     assert warehouse.table(tables.LATEST_METRICS).read().where("size(recent) > 90").isEmpty()
 
 
-def test_the_warehouse_stream_lands_rows_once_and_keeps_ids(sources, warehouse, tmp_path, awkward_dir):
+def test_the_warehouse_stream_lands_rows_once_and_keeps_ids(
+    sources, warehouse, tmp_path, awkward_dir
+):
     job, identity = bars.WarehouseStream(sources, warehouse), ("symbol", "date_key", "fact_id")
     load_fact(open_fact(warehouse), sources["stock_history"], sources["company_profile"], T1)
     ids = rows_of(job.result(), *identity)
@@ -90,7 +92,8 @@ def test_the_warehouse_stream_lands_rows_once_and_keeps_ids(sources, warehouse,
 
 
 @pytest.mark.parametrize(
-    ("job_class", "column"), [(extracts.CompanyHistoryStream, "ceo"), (extracts.SymbolStream, "name")]
+    ("job_class", "column"),
+    [(extracts.CompanyHistoryStream, "ceo"), (extracts.SymbolStream, "name")],
 )
 def test_a_late_conflict_takes_an_observation_back(spark, warehouse, job_class, column):
     job = job_class(sources_of(spark), warehouse)
