@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barmart.functions.keys import is_filled, loose_key
 from barmart.operators.components import connected_components
-from barmart.operators.joins import null_safe_join
+from barmart.operators.joins import join_lookup
+from barmart.runtime import materialize
 
 LINKING_ATTRIBUTES = ("companyname", "website")
 
@@ -19,12 +20,12 @@ def issuer_groups(profiles: DataFrame) -> DataFrame:
     named = profiles.dropna(subset=["symbol"])
     clue = ["attribute", "value"]
     values = F.array(*(loose_key(F.col(name)) for name in LINKING_ATTRIBUTES))
-    holders = (
+    holders = materialize(
         named.select(F.col("symbol").alias("source"), F.posexplode(values).alias(*clue))
         .where(is_filled("value"))
         .distinct()
     )
     first_holders = holders.groupBy(clue).agg(F.min("source").alias("target"))
-    links = null_safe_join(holders, first_holders, clue, "inner")
+    links = join_lookup(holders, first_holders, clue, "inner")
     groups = connected_components(named.select("symbol").distinct(), links, "symbol")
     return groups.withColumnsRenamed({"component_id": "issuer_id", "component_size": "group_size"})

@@ -16,7 +16,7 @@ from barmart.functions.keys import is_filled
 from barmart.functions.prices import growth, intraday_return
 from barmart.functions.trading_days import TradingCalendar
 from barmart.operators.dedup import sole_rows
-from barmart.operators.joins import null_safe_join
+from barmart.operators.joins import join_lookup
 from barmart.operators.ranking import exact_median, with_running_count
 from barmart.runtime import materialize
 
@@ -53,7 +53,7 @@ def capped_index_weights(profiles: DataFrame, cap: float = WEIGHT_CAP) -> DataFr
     members leaves ``1 - m * cap`` for the rest of the value, and the true scale is the greatest of
     those ratios. Fewer than ``1 / cap`` members can be capped, so only that many are ever ranked.
     """
-    members = _index_members(profiles)
+    members = materialize(_index_members(profiles))
     value, rank, size = F.col("mktcap"), F.col("rank"), F.col("size")
     totals = members.groupBy("sector").agg(F.sum(value).alias("total"), F.count("*").alias("size"))
 
@@ -69,7 +69,7 @@ def capped_index_weights(profiles: DataFrame, cap: float = WEIGHT_CAP) -> DataFr
         .agg(F.max(scale).alias("scale"))
     )
     capped = F.least(F.lit(cap), F.col("scale") * value.cast("double"))
-    return null_safe_join(members, scales, ["sector"], "inner").select(
+    return join_lookup(members, scales, ["sector"], "inner").select(
         "symbol",
         "sector",
         (value.cast("double") / F.col("total").cast("double")).alias("raw_weight"),
@@ -141,14 +141,12 @@ def company_screen(
             rounded_growth(F.col("dcf"), close).alias("dcf_upside"),
         )
     )
-    ordered = with_running_count(companies, ["sector"], [F.desc("dcf_upside"), "symbol"])
     tie = ["sector", "dcf_upside"]
-    ranks = (
-        ordered.where(is_filled("sector") & F.isnotnull("dcf_upside"))
-        .groupBy(tie)
-        .agg((F.min("rows_before") + 1).cast("int").alias("upside_rank"))
+    ties = companies.where(is_filled("sector") & F.isnotnull("dcf_upside")).groupBy(tie).count()
+    ranks = with_running_count(ties, ["sector"], [F.desc("dcf_upside")], F.col("count")).select(
+        *tie, (F.col("rows_before") + 1).cast("int").alias("upside_rank")
     )
-    return null_safe_join(ordered, ranks, tie, "left").select(*companies.columns, "upside_rank")
+    return join_lookup(companies, ranks, tie, "left")
 
 
 def _index_members(profiles: DataFrame) -> DataFrame:

@@ -92,8 +92,9 @@ def _query(arguments: argparse.Namespace) -> None:
 def _open(arguments: argparse.Namespace) -> tuple[Sources, Warehouse]:
     spark = build_session("barmart")
     sources = Sources.in_folder(spark, arguments.folder) if arguments.folder else Sources(spark, {})
+    sources = sources.replacing(**dict(arguments.source))
     warehouse = Warehouse(spark, arguments.namespace, arguments.location)
-    return sources.replacing(**dict(arguments.source)), warehouse
+    return sources.caught_up() if arguments.caught_up else sources, warehouse
 
 
 def _source(text: str) -> tuple[str, str]:
@@ -114,6 +115,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=LOCATION",
         help="path or catalog table of one source; repeat as needed",
     )
+    places.add_argument(
+        "--caught-up",
+        action="store_true",
+        help="add the feed to the history, and use the latest extracts as listings and profiles",
+    )
     places.add_argument("--namespace", required=True, help="catalog namespace of the tables")
     places.add_argument("--location", help="folder of the tables; by default the catalog's")
 

@@ -30,6 +30,11 @@ def key_date(key: Column) -> Column:
     return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
 
 
+def date_literal(day: date) -> Column:
+    """A Python date as a literal. ``lit`` fails on years before 1000, as in ``date.min``."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_of(day: date) -> int:
     """:func:`month_key` of a Python date."""
     return day.year * 100 + day.month

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.keys import is_filled
 from barmart.operators.dedup import sole_rows
-from barmart.operators.joins import join_summary
+from barmart.operators.joins import join_lookup
 from barmart.operators.metrics import previous
 from barmart.operators.ranking import with_running_count
 from barmart.runtime import materialize
@@ -47,7 +47,7 @@ def bar_anomaly_scores(
     score = F.col("score")
     reason = F.coalesce(*(F.when(F.col(name) == score, name) for name in distances))
     unusual = materialize(
-        join_summary(described, normal, _KIND, "inner")
+        join_lookup(described, normal, _KIND, "inner")
         .withColumns(distances)
         .withColumn("score", F.greatest(*distances))
         .where(score >= review_score)

@@ -75,14 +75,15 @@ def _volume_examples(bars: DataFrame) -> DataFrame:
 
 
 def next_bar_direction(bars: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """The chance that each bar from ``test_from`` on closes higher, from the two returns before it.
+    """The chance that each bar from ``test_from`` on closes higher, from the return before it.
 
-    A linear probability model: it minimises the squared error of the chances directly, and daily
-    odds lie so near even that a logistic curve would be straight there.
+    It learns how far moves reverse and how far a price that stood still stays so. The model is
+    linear: that minimises the squared error of the chances directly, and daily odds lie so near
+    even that a logistic curve would be straight there.
     """
     day, surprise = F.col("date"), F.col("went_up").cast("double") - 0.5
     examples = materialize(_direction_examples(bars))
-    edge = fit_least_squares(examples.where(day < test_from), ["last", "second_last"], surprise)
+    edge = fit_least_squares(examples.where(day < test_from), ["last", "was_flat"], surprise)
     chance = (clipped(edge, _GREATEST_EDGE) + 0.5).alias("up_probability")
     return examples.where(day >= test_from).select("symbol", day, "went_up", chance)
 
@@ -97,7 +98,7 @@ def _direction_examples(bars: DataFrame) -> DataFrame:
             "date",
             (change > 0).alias("went_up"),
             previous("move").alias("last"),
-            F.coalesce(previous("move", 2), F.lit(0.0)).alias("second_last"),
+            (previous("move") == 0).cast("double").alias("was_flat"),
         )
         .dropna(subset=["last"])
     )

@@ -23,20 +23,26 @@ RISK_FEATURES = ("volatility", "log_volume", "log_price")
 # A symbol is held out for testing if the hex MD5 of its name starts with one of these.
 _HELD_OUT_DIGITS = ("0", "1", "2")
 
-# The model keeps this many of the commonest words, which bounds its size.
+# The model keeps this many of the commonest words, which bounds its size. Words found in hardly any
+# descriptions are names and say nothing about a sector.
 _VOCABULARY = 20_000
+_MIN_DESCRIPTIONS = 3
 
 # Put in every description, so that the vocabulary is never empty.
 _ANY_TEXT = "<text>"
 
 _KMEANS_STARTS = 4
 
+# A feature that spreads no more than this is constant.
+_ROUNDING_NOISE = 1e-12
+
 
 def sector_classifier(profiles: DataFrame) -> DataFrame:
-    """Learn sectors from the words of whole descriptions by naive Bayes, and predict one for each.
+    """Learn sectors from the words of whole descriptions, and predict one for each.
 
     ``split`` is ``unlabelled`` for a company without a sector, else ``train`` or ``test`` by a hash
-    of its symbol. Only train rows are learnt from.
+    of its symbol. Only train rows are learnt from. The model is complement naive Bayes (Rennie et
+    al., 2003), which unlike the plain kind does not favour the large sectors.
     """
     held_out = F.substring(F.md5("symbol"), 1, 1).isin(*_HELD_OUT_DIGITS)
     split = F.when(~is_filled("sector"), "unlabelled").when(held_out, "test").otherwise("train")
@@ -49,12 +55,19 @@ def sector_classifier(profiles: DataFrame) -> DataFrame:
     )
     columns = ["symbol", "split", "sector"]
     train = companies.where(F.col("split") == "train")
-    if train.isEmpty():
+    examples = train.count()
+    if not examples:
         return companies.select(*columns, F.lit(None).cast(TEXT).alias("predicted_sector"))
 
     sectors = StringIndexer(inputCol="sector", outputCol="label").fit(train)
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY)
-    model = Pipeline(stages=[counts, NaiveBayes()]).fit(sectors.transform(train))
+    counts = CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        vocabSize=_VOCABULARY,
+        minDF=min(_MIN_DESCRIPTIONS, examples),
+    )
+    pipeline = Pipeline(stages=[counts, NaiveBayes(modelType="complement")])
+    model = pipeline.fit(sectors.transform(train))
     predicted = F.lit(list(sectors.labelsArray[0]))[F.col("prediction").cast("int")]
     return model.transform(companies).select(*columns, predicted.alias("predicted_sector"))
 
@@ -69,7 +82,11 @@ def symbol_risk_clusters(
     symbols = materialize(risk_features(bars, min_bars))
     statistics = (F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in RISK_FEATURES)
     scales = symbols.agg(*statistics).first().asDict()
-    varying = [(F.col(name) - mean) / spread for name, (mean, spread) in scales.items() if spread]
+    varying = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in scales.items()
+        if spread and spread > _ROUNDING_NOISE
+    ]
     if not varying:
         return symbols.withColumn("cluster", F.lit(0))
 

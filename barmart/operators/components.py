@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.joins import null_safe_join
+from barmart.operators.joins import join_lookup
 from barmart.runtime import materialize
 
 # A graph is contracted across the cluster until it has this few edges; one task labels the rest.
@@ -33,13 +33,13 @@ def connected_components(
 
     roots = edges.repartition(1).mapInArrow(_label_remainder, "node string, root string")
     for step in reversed(steps):
-        roots = materialize(_renamed(step, "root", roots))
+        roots = _renamed(step, "root", roots)
 
     labelled = materialize(_renamed(nodes.withColumn("_root", F.col(key)), "_root", roots))
     components = labelled.groupBy("_root").agg(
         F.min(key).alias("component_id"), F.count("*").alias("component_size")
     )
-    return null_safe_join(labelled, components, ["_root"], "inner").drop("_root")
+    return join_lookup(labelled, components, ["_root"], "inner").drop("_root")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with their roots, where they have one."""
     mapping = roots.select(F.col("node").alias(column), F.col("root").alias("_renamed"))
     return (
-        null_safe_join(rows, mapping, [column], "left")
+        join_lookup(rows, mapping, [column], "left")
         .withColumn(column, F.coalesce("_renamed", column))
         .drop("_renamed")
     )

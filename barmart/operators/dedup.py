@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.joins import null_safe_join
+from barmart.operators.joins import join_lookup
 from barmart.schemas import BAR_KEY, MEASURES
 
 
@@ -43,7 +43,7 @@ def sole_rows(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
 def conflicting_rows(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Every row of the non-null keys whose rows disagree, which :func:`sole_rows` leaves out."""
     conflicts = _state_range(rows, keys).where(F.col("least") != F.col("greatest"))
-    return null_safe_join(rows, conflicts.select(*keys), keys, "left_semi")
+    return join_lookup(rows, conflicts.select(*keys), keys, "left_semi")
 
 
 def _state_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

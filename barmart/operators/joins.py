@@ -7,26 +7,50 @@ from pyspark.sql import functions as F
 
 from barmart.runtime import materialize
 
+# A lookup is broadcast only if it measures at most this many bytes.
+BROADCAST_BYTES = 32 * 2**20
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on ``keys`` in which null matches null.
+_ROW_OVERHEAD_BYTES = 64
 
-    This is also the way to join a per-key summary back to rows with hot keys. A plain join would
-    reuse the summary's own shuffle, and adaptive execution splits a skewed partition only when both
-    sides are shuffled for the join itself, as they are here.
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows, in which any key may be hot, to a lookup with one row per key. Null matches null.
+
+    The lookup is written out and measured first. A small one is broadcast, which leaves the rows
+    where they are; a large one goes through :func:`salted_join`. ``how`` is inner or a left join.
     """
-    aliases = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    lookup = materialize(lookup)
+    row_bytes = F.octet_length(F.struct(*lookup.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        return _null_safe_join(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a summary that is usually small to rows that are too many to shuffle needlessly.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled join that spreads each hot key over as many tasks as its share of the rows needs.
 
-    The summary is written out first, so Spark plans with its true size: it is broadcast if under
-    the session's threshold, and otherwise both sides shuffle and hot keys are split.
+    A key is hot if it has more than one task's share, so there are fewer hot keys than tasks. Only
+    their lookup rows are copied.
     """
-    return null_safe_join(rows, materialize(summary), keys, how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.ceil(F.count("*") * tasks / max(rows.count(), 1))
+    hot_keys = materialize(rows.groupBy(*keys).agg(shares.alias("_salts")).where("_salts > 1"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = _null_safe_join(side, F.broadcast(hot_keys), keys, "left")
+        return counted.withColumn("_salt", salt).drop("_salts")
+
+    # The partition parts exact copies of a row, and unlike a random salt it is the same on a retry.
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _null_safe_join(spread, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def join_current_version(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

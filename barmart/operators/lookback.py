@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import date_key, first_date_from
+from barmart.functions.dates import date_key, date_literal, first_date_from
 from barmart.operators.dedup import daily_bars
 from barmart.operators.metrics import CONTEXT_ROWS, with_close_metrics, with_context_from
 
@@ -60,10 +60,10 @@ class Lookback:
         if not mark:
             return daily_bars(raw)
         day, start = F.col("date"), self.restated_from(mark)
-        earlier = raw.where(day < start)
+        earlier = raw.where(day < date_literal(start))
         if self.mode == Mode.DATE_KEY:
-            earlier = earlier.where(day >= self.seen_from(mark))
-        bars = daily_bars(raw.where(day >= start)).unionByName(
+            earlier = earlier.where(day >= date_literal(self.seen_from(mark)))
+        bars = daily_bars(raw.where(day >= date_literal(start))).unionByName(
             daily_bars(earlier, ["close"]), allowMissingColumns=True
         )
         return with_context_from(bars, start)
@@ -71,7 +71,12 @@ class Lookback:
     def restated_bars(self, raw: DataFrame, mark: int) -> DataFrame:
         """The bars that a load merges, with their metrics."""
         bars = with_close_metrics(self.bars_in_reach(raw, mark))
-        return bars.where(F.col("date") >= self.restated_from(mark)) if mark else bars
+        return bars.where(F.col("date") >= date_literal(self.restated_from(mark)))
+
+
+def above_mark(raw: DataFrame, mark: int) -> DataFrame:
+    """The rows whose date key is above ``mark``, by a bound that reaches the scan."""
+    return raw.where(F.col("date") >= date_literal(first_date_from(mark + 1)))
 
 
 def high_water_mark(rows: DataFrame, column: str = "date") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from barmart.functions.dates import date_literal
 from barmart.functions.decimals import exact_difference, rounded_quotient
 from barmart.functions.prices import close_change, close_change_pct
 from barmart.schemas import CENTS, PRICE
@@ -43,7 +44,7 @@ def previous(column: Column | str, rows: int = 1) -> Column:
 
 def with_context_from(bars: DataFrame, start: date) -> DataFrame:
     """The bars from ``start`` on, and only those earlier ones that their metrics can depend on."""
-    too_early = F.lead("date", CONTEXT_ROWS).over(by_date()) < start
+    too_early = F.lead("date", CONTEXT_ROWS).over(by_date()) < date_literal(start)
     return bars.withColumn("_early", too_early).where("_early IS NOT TRUE").drop("_early")
 
 

@@ -48,8 +48,8 @@ def trading_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars whose symbol has no listing."""
-    listings = Sources.in_folder(spark, data_dir)["symbols"]
-    return collapsed_bars(spark, data_dir).join(listings, "symbol", "left_anti")
+    listed = Sources.in_folder(spark, data_dir)["symbols"].select("symbol").distinct()
+    return collapsed_bars(spark, data_dir).join(listed, "symbol", "left_anti")
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmart.operators.joins import join_summary
+from barmart.operators.joins import join_lookup
 from barmart.operators.metrics import by_date
 from barmart.runtime import materialize
 
@@ -84,7 +84,7 @@ def exact_median(rows: DataFrame, groups: Sequence[str], column: str) -> DataFra
         (F.floor(F.col("group_rows") / 2) - F.col("rows_before")).alias("_upper"),
     ).where(_holds_a_middle(F.lit(0)))
 
-    candidates = join_summary(bucketed, middle_buckets.drop("count"), bucket, "inner")
+    candidates = join_lookup(bucketed, middle_buckets.drop("count"), bucket, "inner")
     distinct_values = candidates.groupBy(*bucket, "_lower", "_upper", column).count()
     return (
         with_running_count(distinct_values, bucket, [column], F.col("count"))

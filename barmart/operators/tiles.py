@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.joins import join_summary
+from barmart.operators.joins import join_lookup
 
 BLOCK_SIZE = 512
 
@@ -57,7 +57,7 @@ def map_tiles(
     )
     blocks = F.coalesce("_blocks", F.lit(1))
     placed = (
-        join_summary(rows, large_groups, groups, "left")
+        join_lookup(rows, large_groups, groups, "left")
         .withColumn("_block", F.pmod(F.xxhash64(member), blocks))
         .withColumn("_partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("_left", F.least("_block", "_partner"))

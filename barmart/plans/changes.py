@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmart.operators.dedup import sole_rows
-from barmart.operators.joins import join_as_of, join_summary
+from barmart.operators.joins import join_as_of, join_lookup
 from barmart.plans.marts import extract_states
 from barmart.schemas import TEXT, TIME, TRACKED
 
@@ -68,7 +68,7 @@ def listing_changes(extracts: DataFrame) -> DataFrame:
     return (
         sightings.withColumns(_neighbours(now, of_symbol, "sighting"))
         .withColumn("before", F.lag("listing").over(of_symbol))
-        .transform(join_summary, schedule, ["extracted_at"], "inner")
+        .transform(join_lookup, schedule, ["extracted_at"], "inner")
         .select("symbol", F.inline(F.array_compact(changes)))
     )
 

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import date_key, date_parts, first_date_from
+from barmart.functions.dates import date_key, date_parts
 from barmart.operators.conform import conform_rows
 from barmart.operators.dedup import sole_rows
 from barmart.operators.history import scd2_close, scd2_insert
-from barmart.operators.lookback import Mode
+from barmart.operators.lookback import Mode, above_mark
 from barmart.operators.merge import merge_insert_only, scd1_upsert
 from barmart.plans.marts import company_attributes
 from barmart.plans.staging import set_aside, set_aside_conflicts
@@ -64,9 +64,8 @@ def load_companies(warehouse: Warehouse, profiles: DataFrame, run_time: datetime
 def load_dates(warehouse: Warehouse, raw: DataFrame, mode: Mode = Mode.ROWS) -> None:
     """Append the bars' unseen dates; in date-key mode only those above the table's own mark."""
     table = warehouse.table(DIM_DATE)
-    mark = table.highest("date_key") if mode == Mode.DATE_KEY else 0
-    if mark:
-        raw = raw.where(F.col("date") > first_date_from(mark))
+    if mode == Mode.DATE_KEY:
+        raw = above_mark(raw, table.highest("date_key"))
     table.append(merge_insert_only(table.read(), observed_dates(raw), ["full_date"]))
 
 

@@ -5,9 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import audit_timestamp, date_key, first_date_from, key_date, month_of
+from barmart.functions.dates import audit_timestamp, date_key, key_date, month_of
 from barmart.operators.dedup import daily_bars, dedup_max, sole_rows
-from barmart.operators.lookback import Lookback
+from barmart.operators.lookback import Lookback, above_mark
 from barmart.operators.merge import is_change, merge_changed
 from barmart.operators.metrics import CONTEXT_ROWS, previous, to_date, with_close_metrics
 from barmart.plans.tables import FACT, FACT_FIGURES, FACT_KEY
@@ -85,7 +85,7 @@ def append_bars(fact: Table, raw: DataFrame, run_time: datetime) -> None:
 
     This makes new prices readable at once; the next daily load fills in their other columns.
     """
-    new = daily_bars(raw.where(F.col("date") >= first_date_from(stored_mark(fact) + 1)))
+    new = daily_bars(above_mark(raw, stored_mark(fact)))
     fact.append(fact_rows(new, None).withColumn("load_time", audit_timestamp(run_time)))
 
 

@@ -6,7 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import audit_timestamp, calendar_parts, date_key, timestamp_text
+from barmart.functions.dates import (
+    audit_timestamp,
+    calendar_parts,
+    date_key,
+    date_literal,
+    timestamp_text,
+)
 from barmart.functions.keys import surrogate_key
 from barmart.functions.prices import intraday_change, intraday_return
 from barmart.functions.trading_days import TradingCalendar
@@ -35,7 +41,7 @@ FIGURE_NAMES = {
 def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
     """One ``full_date`` for each day from ``start`` up to but excluding ``end``."""
     days = spark.range((end - start).days, numPartitions=1)
-    return days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("full_date"))
+    return days.select(F.date_add(date_literal(start), F.col("id").cast("int")).alias("full_date"))
 
 
 def dim_date_calendar(spark: SparkSession, calendar: TradingCalendar) -> DataFrame:

@@ -121,7 +121,7 @@ class Relationships(ValueCheck):
 
     def offenders(self, values: DataFrame, tables: Tables) -> DataFrame:
         known = F.col(self.parent_column or self.column).alias(self.column)
-        return values.join(tables[self.parent].select(known), self.column, "left_anti")
+        return values.join(tables[self.parent].select(known).distinct(), self.column, "left_anti")
 
     def failure_count(self) -> Column:
         return F.coalesce(F.sum("row_count"), F.lit(0))

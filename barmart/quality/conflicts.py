@@ -51,7 +51,7 @@ def orphan_symbols(children: Tables, listings: DataFrame) -> DataFrame:
     spelling = loose_key(F.col("symbol")).alias("spelling")
     likely = listings.groupBy(spelling).agg(F.min("symbol").alias("likely_symbol"))
     return (
-        used.join(listings, "symbol", "left_anti")
+        used.join(listings.select("symbol").distinct(), "symbol", "left_anti")
         .select("*", spelling)
         .join(likely, "spelling", "left")
         .select(*used.columns, "likely_symbol")

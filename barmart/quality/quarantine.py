@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.joins import join_summary
+from barmart.operators.joins import join_lookup
 from barmart.quality.checks import Check, Relationships, RowCheck, Tables
 from barmart.quality.declared import BAR_CHECKS, LISTING_CHECKS, PROFILE_CHECKS
 from barmart.runtime import concurrently
@@ -27,7 +27,7 @@ def with_reasons(table: str, checks: Sequence[Check], tables: Tables) -> DataFra
         else:
             flag = f"_broken_{len(broken)}"
             offenders = check.failing(tables).select(check.column, F.lit(True).alias(flag))
-            rows = join_summary(rows, offenders, [check.column], "left")
+            rows = join_lookup(rows, offenders, [check.column], "left")
             broken[reason] = F.col(flag)
     reasons = F.concat_ws(",", *(F.when(broken[reason], reason) for reason in sorted(broken)))
     return rows.select(*tables[table].columns, reasons.alias("reasons"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import date_key
+from barmart.functions.dates import date_key, date_literal
 from barmart.functions.keys import any_of
 from barmart.functions.trading_days import TradingCalendar
 from barmart.operators.dedup import daily_bars, keyed, sole_rows
@@ -63,7 +63,7 @@ def lookback_drift(raw: DataFrame) -> DataFrame:
     day, start = F.col("date"), lookback.restated_from(mark)
     sides = {
         "exact": F.col("close"),
-        "cut": F.when(day >= lookback.seen_from(mark), F.col("close")),
+        "cut": F.when(day >= date_literal(lookback.seen_from(mark)), F.col("close")),
     }
     bars = with_context_from(daily_bars(raw, ["close"]), start).withColumns(sides)
     for side in sides:
@@ -73,7 +73,7 @@ def lookback_drift(raw: DataFrame) -> DataFrame:
 
     metrics = ["change", *(f"avg_{size}" for size in _DRIFT_FRAMES)]
     drifts = any_of(~F.col(f"exact_{name}").eqNullSafe(F.col(f"cut_{name}")) for name in metrics)
-    return bars.where((day >= start) & drifts).select(
+    return bars.where((day >= date_literal(start)) & drifts).select(
         "symbol",
         date_key(day).alias("date_key"),
         *(f"{side}_{name}" for name in metrics for side in sides),

@@ -37,6 +37,7 @@ class Warehouse:
         """Open a maintained table, creating it if absent. An existing one is left as it is."""
         name, folder = self._qualified(spec.name), f"{self.location}/{spec.name}"
         if not self.spark.catalog.tableExists(name):
+            is_new = make_folder(self.spark, folder)
             partition = StructField(spec.partitioning.column, LONG)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({_declarations([*spec.schema, partition])}) "
@@ -44,7 +45,7 @@ class Warehouse:
                 f"PARTITIONED BY ({_identifier(partition.name)}) LOCATION {_literal(folder)}"
             )
             # Without a metastore the catalog starts empty in every session, but the files remain.
-            if not make_folder(self.spark, folder):
+            if not is_new:
                 self.spark.catalog.recoverPartitions(name)
         return Table(self.spark, name, spec)
 

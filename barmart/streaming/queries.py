@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.plans.incremental import refresh_incremental
-from barmart.sample_runs import FIRST_RUN
 from barmart.sources.catalog import Sources
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming import bars, extracts
@@ -16,9 +14,7 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Sources, Warehouse]:
 
 def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history, stream the feed into the warehouse, and return the final fact."""
-    sources, warehouse = _open(spark, data_dir)
-    refresh_incremental(sources, warehouse, FIRST_RUN)
-    return replay(bars.WarehouseStream(sources, warehouse), "arrived_at")
+    return replay(bars.WarehouseStream(*_open(spark, data_dir)), "arrived_at")
 
 
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +29,7 @@ def stream_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest metrics after starting from the history and streaming the feed."""
-    job = bars.LatestMetricsStream(*_open(spark, data_dir))
-    job.absorb(job.sources["stock_history"])
-    return replay(job, "arrived_at")
+    return replay(bars.LatestMetricsStream(*_open(spark, data_dir)), "arrived_at")
 
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

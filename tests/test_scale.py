@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barmart.analytics import queries as analytics
 from barmart.analytics.sectors import capped_index_weights
+from barmart.operators import joins
 from barmart.operators import queries as operators
 from barmart.operators.dedup import conflicting_rows
 from barmart.plans import queries as plans
@@ -16,21 +17,21 @@ from barmart.quality import queries as quality
 from barmart.quality.checks import Relationships
 from barmart.quality.quarantine import with_reasons
 from barmart.schemas import STOCK_HISTORY
-from tests.support import executed_plan, flat_bars, frame, settings
+from barmart.statements import statement_of
+from tests.support import assert_matches_sql, executed_plan, flat_bars, frame, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
-def cluster_like(spark):
-    """Nothing is small enough to broadcast, and a few kilobytes already count as skew."""
-    thresholds = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+def cluster_like(spark, monkeypatch):
+    """No lookup is small enough to broadcast, and small shuffles keep all their tasks."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, NO_BROADCAST | thresholds):
+    with settings(spark, NO_BROADCAST | many_tasks):
         yield
 
 
@@ -103,19 +104,41 @@ def test_top_movers_are_cut_down_before_their_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def assert_spread_evenly(result, rows):
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows
+    assert max(sizes) < rows / 6
+
+
 @pytest.mark.usefixtures("cluster_like")
-def test_a_hot_symbol_is_split_in_the_quarantine(spark, lopsided):
-    tables = {"rows": lopsided, "known": frame(spark, "key string", [("1",)])}
+def test_exact_copies_of_one_row_are_split_in_the_quarantine(spark, lopsided):
+    tables = {"rows": lopsided.select("key"), "known": frame(spark, "key string", [("hot",)])}
     flagged = with_reasons("rows", [Relationships("rows", "key", "known")], tables)
-    assert "skew=true" in executed_plan(flagged)
+    assert_spread_evenly(flagged.where("(key = 'hot') = (reasons = '')"), 60_000)
 
 
 @pytest.mark.usefixtures("cluster_like")
 def test_a_hot_symbol_is_split_among_conflicting_rows(lopsided):
-    assert "skew=true" in executed_plan(conflicting_rows(lopsided, ["key"]))
+    assert_spread_evenly(conflicting_rows(lopsided, ["key"]), 60_000)
 
 
 @pytest.mark.usefixtures("cluster_like")
 def test_a_hot_sector_is_split_when_weights_are_joined_back(lopsided):
     profiles = lopsided.selectExpr("text AS symbol", "key AS sector", "7BD AS mktcap")
-    assert "skew=true" in executed_plan(capped_index_weights(profiles))
+    assert_spread_evenly(capped_index_weights(profiles), 60_000)
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.calendar_seasonality,
+        analytics.company_screen,
+        analytics.issuer_groups,
+        analytics.momentum_deciles,
+        plans.listing_changes,
+        quality.quarantine_bars,
+    ],
+)
+def test_results_are_the_same_without_broadcasts(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement_of(query))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmart.plans.tables import BARS
-from barmart.runtime import concurrently, materialized, shared_folder
+from barmart.runtime import concurrently, fresh_path, materialize, materialized, shared_folder
 from barmart.schemas import INT, LONG, TEXT, schema
 from barmart.sources.catalog import Sources
 from barmart.sources.lines import parse_bar_lines
@@ -112,7 +112,9 @@ def test_a_new_catalog_finds_the_tables_of_an_earlier_session(spark, tmp_path):
 
 
 def test_a_materialized_block_removes_its_own_copy_and_nothing_else(spark):
-    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    folder = Path(fresh_path(spark)).parent
+    assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    materialize(spark.range(1))
     before = set(folder.iterdir())
     with materialized(spark.range(3)) as copy:
         assert copy.count() == 3

@@ -68,9 +68,7 @@ def test_staged_bars_count_each_delivery_once_and_keep_the_unkeyed(
 def test_latest_metrics_need_no_more_state_than_the_longest_frame(
     sources, warehouse, tmp_path, awkward_dir
 ):
-    job = bars.LatestMetricsStream(sources, warehouse)
-    job.absorb(sources["stock_history"])
-    result = run_roughly(job, tmp_path)
+    result = run_roughly(bars.LatestMetricsStream(sources, warehouse), tmp_path)
     assert_matches_sql(result, awkward_dir, statement_of(queries.stream_latest_metrics))
     assert warehouse.table(tables.LATEST_METRICS).read().where("size(recent) > 90").isEmpty()
 
