@@ -70,10 +70,8 @@ def merge_changed(
     new_values = {old: F.col(new) for old, new in incoming.items()}
     if "load_time" in target.columns:
         new_values["load_time"] = audit_timestamp(run_time)
-    merged = {
-        name: F.when(is_change(), value).otherwise(F.col(name))
-        for name, value in new_values.items()
-    }
+    is_new = is_change()
+    merged = {name: F.when(is_new, new).otherwise(F.col(name)) for name, new in new_values.items()}
     return (
         stored.join(sent, list(keys), "full" if keep_absent else "right")
         .withColumn("action", action)

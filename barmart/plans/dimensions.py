@@ -14,7 +14,7 @@ from barmart.operators.merge import merge_insert_only, scd1_upsert
 from barmart.plans.marts import company_attributes
 from barmart.plans.staging import set_aside, set_aside_conflicts
 from barmart.plans.tables import COMPANY_ATTRIBUTES, DIM_COMPANY, DIM_DATE, DIM_SYMBOL
-from barmart.runtime import concurrently
+from barmart.runtime import concurrently, materialized
 from barmart.sources.warehouse import Warehouse
 
 
@@ -52,11 +52,15 @@ def load_companies(warehouse: Warehouse, profiles: DataFrame, run_time: datetime
     Both steps go into one write, so no reader finds a company without a current version.
     """
     table = warehouse.table(DIM_COMPANY)
-    states = sole_rows(company_rows(profiles))
-    closed = scd2_close(table.read(), states, "symbol", COMPANY_ATTRIBUTES, run_time)
+
+    def close_and_open() -> None:
+        with materialized(sole_rows(company_rows(profiles))) as states:
+            closed = scd2_close(table.read(), states, "symbol", COMPANY_ATTRIBUTES, run_time)
+            table.overwrite_partitions(scd2_insert(closed, states, "symbol", run_time))
+
     concurrently(
         warehouse.spark,
-        lambda: table.overwrite_partitions(scd2_insert(closed, states, "symbol", run_time)),
+        close_and_open,
         lambda: set_aside_conflicts(warehouse, "company_profile", profiles, run_time),
     )
 

@@ -70,6 +70,7 @@ DIM_COMPANY = TableSpec(
         "description": 2048,
         "ceo": 64,
         "sector": 64,
+        "company_id": 32,
     },
     defaults={"is_current": lambda run_time: F.lit(True), "effective_date": audit_timestamp},
 )
@@ -92,6 +93,7 @@ DIM_DATE = TableSpec(
     ),
     key=("date_key",),
     required=("date_key", "full_date"),
+    defaults={"is_trading_day": lambda run_time: F.lit(True)},
 )
 
 FACT = TableSpec(
@@ -110,6 +112,8 @@ FACT = TableSpec(
     partitioning=BY_MONTH_OF_KEY,
     identity="fact_id",
     required=FACT_KEY,
+    widths={"symbol": 16, "company_id": 64, "range": 64},
+    defaults={"load_time": audit_timestamp},
 )
 
 FACT_IDS = TableSpec(

@@ -166,17 +166,15 @@ def run_checks(checks: Sequence[Check], tables: Tables, strict: bool = False) ->
 
 
 def _results(rows: DataFrame, failure_counts: Mapping[Check, Column]) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.kind).alias("check_name"),
-            F.lit(check.severity).alias("severity"),
-            count.alias("failures"),
-        )
+    results = (
+        F.struct(*map(F.lit, (check.table, check.column, check.kind, check.severity)), count)
         for check, count in failure_counts.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    )
+    return (
+        rows.agg(F.array(*results).alias("results"))
+        .select(F.inline("results"))
+        .toDF("table_name", "column_name", "check_name", "severity", "failures")
+    )
 
 
 def _describe(result: Row) -> str:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.functions.keys import any_of
 from barmart.operators.joins import join_lookup
 from barmart.quality.checks import Check, Relationships, RowCheck, Tables
 from barmart.quality.declared import BAR_CHECKS, LISTING_CHECKS, PROFILE_CHECKS
-from barmart.runtime import concurrently
+from barmart.runtime import concurrently, materialize
 from barmart.sources.catalog import Sources
 from barmart.sources.warehouse import Warehouse
 
@@ -16,9 +17,12 @@ CLEAN_BARS = "clean_stock_history"
 QUARANTINED_BARS = "quarantined_stock_history"
 
 
-def with_reasons(table: str, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """The table's rows with ``reasons``: each failed ``column:check``, sorted; empty if none."""
-    rows = tables[table]
+def split_rows(table: str, checks: Sequence[Check], tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The table's rows that pass all the checks, and the others with their ``reasons``.
+
+    The reasons name each failed check as ``column:check``, sorted and joined by commas.
+    """
+    rows, columns = tables[table], tables[table].columns
     broken = {}
     for check in checks:
         reason = f"{check.column}:{check.kind}"
@@ -29,23 +33,20 @@ def with_reasons(table: str, checks: Sequence[Check], tables: Tables) -> DataFra
             offenders = check.failing(tables).select(check.column, F.lit(True).alias(flag))
             rows = join_lookup(rows, offenders, [check.column], "left")
             broken[reason] = F.col(flag)
+    fails = any_of(broken.values())
     reasons = F.concat_ws(",", *(F.when(broken[reason], reason) for reason in sorted(broken)))
-    return rows.select(*tables[table].columns, reasons.alias("reasons"))
-
-
-def passing_rows(table: str, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """The table's rows that fail none of the checks."""
-    return _passing(with_reasons(table, checks, tables))
+    failing = rows.where(fails).select(*columns, reasons.alias("reasons"))
+    return rows.where(~fails).select(columns), failing
 
 
 def quarantine_bars(sources: Sources, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Store the raw bars as a clean table and a quarantine with reasons, and return the two."""
     tables = {name: sources[name] for name in ("stock_history", "symbols")}
-    bars = with_reasons("stock_history", BAR_CHECKS, tables)
+    passing, failing = split_rows("stock_history", BAR_CHECKS, tables)
     clean, quarantined = concurrently(
         sources.spark,
-        lambda: warehouse.replace(CLEAN_BARS, _passing(bars)),
-        lambda: warehouse.replace(QUARANTINED_BARS, bars.where(F.col("reasons") != "")),
+        lambda: warehouse.replace(CLEAN_BARS, passing),
+        lambda: warehouse.replace(QUARANTINED_BARS, failing),
     )
     return clean, quarantined
 
@@ -56,17 +57,14 @@ def clean_sources(sources: Sources) -> Sources:
     Listings are cleaned first, so that the bars and profiles of a dropped listing go with it.
     """
     tables = sources.vendor_tables()
-    tables["symbols"] = passing_rows("symbols", LISTING_CHECKS, tables)
+    listings, _ = split_rows("symbols", LISTING_CHECKS, tables)
+    tables["symbols"] = materialize(listings)
     is_listed = Relationships("company_profile", "symbol", parent="symbols")
-    bars, profiles = concurrently(
+    (bars, _), (profiles, _) = concurrently(
         sources.spark,
-        lambda: passing_rows("stock_history", BAR_CHECKS, tables),
-        lambda: passing_rows("company_profile", [*PROFILE_CHECKS, is_listed], tables),
+        lambda: split_rows("stock_history", BAR_CHECKS, tables),
+        lambda: split_rows("company_profile", [*PROFILE_CHECKS, is_listed], tables),
     )
     return sources.replacing(
-        stock_history=bars, symbols=tables["symbols"], company_profile=profiles
+        stock_history=bars, symbols=tables["symbols"], company_profile=materialize(profiles)
     )
-
-
-def _passing(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("reasons") == "").drop("reasons")

@@ -55,7 +55,8 @@ def bars_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bars_failing(kind: type[RowCheck], sources: Sources) -> DataFrame:
     checks = [check for check in BAR_CHECKS if isinstance(check, kind)]
     tables = {"stock_history": sources["stock_history"]}
-    return quarantine.with_reasons("stock_history", checks, tables).where("reasons != ''")
+    _, failing = quarantine.split_rows("stock_history", checks, tables)
+    return failing
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,13 +59,17 @@ def _own_folder(context: SparkContext, parent: str) -> str:
     path = f"{parent}/barmart-{uuid.uuid4().hex}"
     file_system, folder = _resolve(context, path)
     file_system.mkdirs(folder)
+    at_exit(file_system.delete, folder, True)
+    return path
+
+
+def at_exit(tidy_up: Callable[..., Any], *arguments: Any) -> None:
+    """Make a call into Spark when the process ends, unless the JVM has ended first."""
 
     @atexit.register
-    def remove() -> None:
+    def call() -> None:
         with suppress(Py4JError, ConnectionError):
-            file_system.delete(folder, True)
-
-    return path
+            tidy_up(*arguments)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class Sources:
         if isinstance(location, str) and "/" in location:
             return self.spark.read.load(location, self.file_format, declared, **self.options)
         rows = self.spark.table(location) if isinstance(location, str) else location
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in declared))
+        return rows.to(declared)
 
     def replacing(self, **locations: Location) -> "Sources":
         """The same sources, with some of them taken from elsewhere."""

@@ -9,14 +9,21 @@ were. The swap of several partitions is not atomic, and a table takes one writer
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from barmart.runtime import fresh_path, make_folder
+from barmart.runtime import at_exit, fresh_path, make_folder
 from barmart.schemas import LONG
 from barmart.sources.specs import Partitioning, TableSpec
 
+# The table property that marks a maintained table. It holds the name of the partition column.
+_MAINTAINED_BY = "barmart.partitioning"
+
+
+class WrongTableKind(Exception):
+    """A table of that name exists, but writing to it this way could destroy rows."""
+
 
 class Warehouse:
     """A catalog namespace whose tables lie under ``location``, by default the catalog's choice."""
@@ -30,8 +37,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, f"barmart_{uuid.uuid4().hex}", fresh_path(spark))
+        """An empty warehouse in the cluster's shared folder that lasts as long as this process."""
+        warehouse = cls(spark, f"barmart_{uuid.uuid4().hex}", fresh_path(spark))
+        at_exit(_drop_scratch_namespace, warehouse.namespace)
+        return warehouse
 
     def table(self, spec: TableSpec) -> "Table":
         """Open a maintained table, creating it if absent. An existing one is left as it is."""
@@ -42,7 +51,8 @@ class Warehouse:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({_declarations([*spec.schema, partition])}) "
                 "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-                f"PARTITIONED BY ({_identifier(partition.name)}) LOCATION {_literal(folder)}"
+                f"PARTITIONED BY ({_identifier(partition.name)}) LOCATION {_literal(folder)} "
+                f"TBLPROPERTIES ({_literal(_MAINTAINED_BY)} = {_literal(partition.name)})"
             )
             # Without a metastore the catalog starts empty in every session, but the files remain.
             if not is_new:
@@ -59,10 +69,16 @@ class Warehouse:
         """Replace a whole table, schema included, with ``rows`` and read it back.
 
         The old files go first, so this is for tables that can be built again from others.
+
+        Raises:
+            WrongTableKind: If the name belongs to a maintained table.
         """
+        table = self._qualified(name)
+        if self.spark.catalog.tableExists(table) and _property(self.spark, table, _MAINTAINED_BY):
+            raise WrongTableKind(f"{table} is maintained by a load; use another namespace")
         partitions = {partitioning.column: partitioning.value()} if partitioning else {}
         rows.withColumns(partitions).write.saveAsTable(
-            self._qualified(name),
+            table,
             format="parquet",
             mode="overwrite",
             partitionBy=list(partitions),
@@ -165,7 +181,7 @@ class Table:
 
     def get_property(self, key: str) -> str | None:
         """A table property from the catalog."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+        return _property(self.spark, self.name, key)
 
     def set_property(self, key: str, value: str) -> None:
         """Keep a table property in the catalog."""
@@ -174,21 +190,21 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored columns and types, grouped into well-sized, sorted files."""
-        stored = self.spark.table(self.name).drop(self._partition).schema
-        given = set(rows.columns)
-        rows = rows.select(*(self._stored_value(column, given) for column in stored))
+        if self.get_property(_MAINTAINED_BY) != self._partition:
+            raise WrongTableKind(f"{self.name} was not created to be loaded by {self._partition}")
+        stored, given = self.spark.table(self.name).drop(self._partition).schema, set(rows.columns)
+        omitted = {c.name: F.lit(None).cast(c.dataType) for c in stored if c.name not in given}
+        required = {
+            name: F.coalesce(name, F.raise_error(f"{self.spec.name}.{name} is required"))
+            for name in self.spec.required
+        }
+        rows = rows.withColumns(omitted).to(stored).withColumns(required)
         rows = rows.withColumn(self._partition, self.spec.partitioning.value().cast(LONG))
         if self.spec.partitioning.spans_many:
             rows = rows.hint("rebalance", self._partition)
         rows = rows.sortWithinPartitions(self._partition, *self.spec.key)
         return self._with_identity(rows) if self.spec.identity else rows
 
-    def _stored_value(self, column: StructField, given: set[str]) -> Column:
-        value = (F.col(column.name) if column.name in given else F.lit(None)).cast(column.dataType)
-        if column.name in self.spec.required:
-            value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{column.name} is required"))
-        return value.alias(column.name)
-
     def _with_identity(self, rows: DataFrame) -> DataFrame:
         """Give each writing task its own range of ids above all stored ones.
 
@@ -200,6 +216,16 @@ class Table:
         return rows.withColumn(identity, F.coalesce(identity, fresh))
 
 
+def _drop_scratch_namespace(namespace: str) -> None:
+    """Keep a shared metastore free of namespaces whose files are about to go."""
+    if spark := SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS {_identifier(namespace)} CASCADE")
+
+
+def _property(spark: SparkSession, name: str, key: str) -> str | None:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key)
+
+
 def _current(spark: SparkSession, name: str) -> DataFrame:
     """Read a table afresh: a stream's session or another job may have replaced its files."""
     spark.catalog.refreshTable(name)

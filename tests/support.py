@@ -98,11 +98,11 @@ def assert_matches_sql(result, data_dir, statement):
         _sorted(zip(*(table[name].to_pylist() for name in columns)))
         for table in (result.toArrow(), expected)
     )
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"row counts differ on {data_dir}"
     for actual, wanted in zip(actual_rows, expected_rows):
         if actual != wanted:
             wrong = {c: (a, w) for c, a, w in zip(columns, actual, wanted) if not _same(a, w)}
-            assert not wrong, f"{wrong} in {actual}"
+            assert not wrong, f"{wrong} in {actual} on {data_dir}"
 
 
 def assert_unique_ids(result):

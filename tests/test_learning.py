@@ -47,6 +47,22 @@ def test_sector_classifier_beats_the_commonest_sector_on_held_out_companies(spar
     assert (test.sector == test.predicted_sector).mean() >= commonest + 0.25
 
 
+def test_sector_classifier_reads_descriptions_to_their_end(spark):
+    goods, filler = {"Metal": "NAILS", "Food": "crêpes"}, "The firm has many offices. " * 800
+    profiles = [
+        {"symbol": f"{sector}{number}", "sector": sector, "description": f"Sells {good}."}
+        for sector, good in goods.items()
+        for number in range(20)
+    ]
+    unlabelled = [{"symbol": f"{s}?", "description": filler + good} for s, good in goods.items()]
+    unusable = [{"symbol": "Blank", "description": ""}, {"description": "Sells nails."}]
+    conflicting = [{"symbol": "Twin", "description": text} for text in goods.values()]
+    given = frame(spark, "company_profile", profiles + unlabelled + unusable + conflicting)
+    rows = sector_classifier(given).collect()
+    assert len(rows) == 42 and {row.split for row in rows} == {"train", "test", "unlabelled"}
+    assert all(row.symbol.startswith(row.predicted_sector) for row in rows)
+
+
 @pytest.mark.parametrize(("sector", "predicted"), [("Metal", "Metal"), ("", None)])
 def test_sector_classifier_copes_with_no_words_and_no_labels(spark, sector, predicted):
     profiles = [
@@ -97,6 +113,16 @@ def test_risk_clusters_are_about_as_tight_as_the_best_of_ten_runs(spark, request
     assert distances[np.arange(len(points)), cluster].sum() <= 1.3 * best
 
 
+def test_risk_clusters_recover_well_separated_price_levels(spark):
+    prices = {f"{level}{n}": 10**level + n / 100 for level in range(5) for n in range(6)}
+    bars = [bar for name, p in prices.items() for bar in flat_bars(name, [p] * 30 + [None, 0, -1])]
+    bars += flat_bars("too short", [1] * 29)
+    rows = symbol_risk_clusters(frame(spark, "stock_history", bars)).collect()
+    assert len(rows) == len(prices)
+    assert len({(row.symbol[0], row.cluster) for row in rows}) == 5
+    assert len({row.cluster for row in rows}) == 5
+
+
 def test_identical_symbols_share_one_risk_cluster(spark):
     bars = frame(spark, "stock_history", flat_bars("A", [2] * 30) + flat_bars("B", [2] * 30))
     assert rows_of(symbol_risk_clusters(bars), "symbol", "cluster") == [("A", 0), ("B", 0)]
@@ -117,6 +143,17 @@ def test_volume_forecast_beats_the_previous_volume(spark, large_dir):
     assert model <= 0.92 * baseline
 
 
+def test_forecasts_learn_a_seesaw_across_unusable_bars(spark):
+    seesaw = [100, 102, None, 100, 0, 102, -5] * 40
+    bars = frame(spark, "stock_history", flat_bars("A", seesaw) + flat_bars("new", [1, 2]))
+    held_out = date(2024, 8, 1)
+    volumes = as_pandas(volume_forecast(bars, held_out))
+    directions = as_pandas(next_bar_direction(bars, held_out))
+    assert len(volumes) == len(directions) == 38
+    np.testing.assert_allclose(volumes.predicted, volumes.actual, atol=1e-6)
+    np.testing.assert_allclose(directions.up_probability, directions.went_up, atol=0.02)
+
+
 def area_under_curve(scores, outcomes):
     ups, downs = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - ups * (ups + 1) / 2) / (ups * downs)

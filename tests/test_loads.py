@@ -158,6 +158,12 @@ def test_a_load_leaves_everything_before_its_window_and_a_backfill_repairs_it(sp
     assert data_files(warehouse, "fact_stock_history") == repaired
 
 
+def test_a_backfill_may_not_raise_the_mark(spark, warehouse):
+    facts.load_fact(facts.open_fact(warehouse), frame(spark, "stock_history", RISING[:5]), None, T1)
+    with pytest.raises(ValueError, match="loaded through 20231005"):
+        refresh_range(vendor(spark, RISING), warehouse, date(2023, 10, 1), date(2023, 10, 6))
+
+
 def test_a_load_that_died_before_its_fact_is_retried_and_then_repeats_without_change(
     spark, warehouse, monkeypatch
 ):

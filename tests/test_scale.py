@@ -15,7 +15,7 @@ from barmart.plans import queries as plans
 from barmart.plans.tables import BARS
 from barmart.quality import queries as quality
 from barmart.quality.checks import Relationships
-from barmart.quality.quarantine import with_reasons
+from barmart.quality.quarantine import split_rows
 from barmart.schemas import STOCK_HISTORY
 from barmart.statements import statement_of
 from tests.support import assert_matches_sql, executed_plan, flat_bars, frame, settings
@@ -105,16 +105,18 @@ def test_top_movers_are_cut_down_before_their_shuffle(spark, sample_dir):
 
 
 def assert_spread_evenly(result, rows):
+    """All rows are there, and no task holds as many as half of the hot key's."""
     sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == rows
-    assert max(sizes) < rows / 6
+    assert max(sizes) < 10_000
 
 
 @pytest.mark.usefixtures("cluster_like")
 def test_exact_copies_of_one_row_are_split_in_the_quarantine(spark, lopsided):
     tables = {"rows": lopsided.select("key"), "known": frame(spark, "key string", [("hot",)])}
-    flagged = with_reasons("rows", [Relationships("rows", "key", "known")], tables)
-    assert_spread_evenly(flagged.where("(key = 'hot') = (reasons = '')"), 60_000)
+    passing, failing = split_rows("rows", [Relationships("rows", "key", "known")], tables)
+    assert_spread_evenly(passing, 20_000)
+    assert_spread_evenly(failing, 40_000)
 
 
 @pytest.mark.usefixtures("cluster_like")

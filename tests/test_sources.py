@@ -15,7 +15,7 @@ from barmart.schemas import INT, LONG, TEXT, schema
 from barmart.sources.catalog import Sources
 from barmart.sources.lines import parse_bar_lines
 from barmart.sources.specs import BY_YEAR, TableSpec
-from barmart.sources.warehouse import Warehouse
+from barmart.sources.warehouse import Warehouse, WrongTableKind
 from tests.support import data_files, flat_bars, frame, rows_of, settings
 
 NOTES = TableSpec("notes", schema(k=TEXT, v=INT), key=("k",), required=("k",))
@@ -88,6 +88,16 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     assert rows_of(table.read().groupBy("close").count()) == [(1, 59), (7, 1)]
 
 
+def test_replaced_and_maintained_tables_cannot_overwrite_each_other(spark, warehouse):
+    rows = frame(spark, NOTES.schema, [("a", 1)])
+    warehouse.table(NOTES).append(rows)
+    with pytest.raises(WrongTableKind, match="maintained by a load"):
+        warehouse.replace("notes", rows)
+    warehouse.replace("report", rows)
+    with pytest.raises(WrongTableKind, match="not created to be loaded"):
+        warehouse.table(replace(NOTES, name="report")).overwrite_partitions(rows)
+
+
 def test_a_cleared_table_stays_usable(spark, warehouse):
     table = warehouse.table(NOTES)
     table.append(frame(spark, NOTES.schema, [("a", 1)]))

@@ -1,34 +1,51 @@
 """Every ready-made query against its SQL statement, on ordinary, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from barmart.registry import ready_made_queries
+from barmart.runtime import concurrently
 from barmart.statements import statement_of
 from tests.support import assert_matches_sql, assert_unique_ids
 
 QUERIES = ready_made_queries()
-STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+STATED = [name for name in QUERIES if statement_of(QUERIES[name])]
 STATED_BUT_FOR_IDS = [name for name in QUERIES if statement_of(QUERIES[name], "_without_ids")]
 UNSTATED = [name for name in QUERIES if name not in STATED + STATED_BUT_FOR_IDS]
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module")
+def on_every_folder(spark, sample_dir, awkward_dir, empty_dir):
+    """Run a check of a session and a folder on all three folders side by side."""
+    sessions = {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
+
+    def run(check):
+        concurrently(spark, *(partial(check, sessions[folder], folder) for folder in sessions))
+
+    return run
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(QUERIES[name]))
+def test_query_matches_its_statement(on_every_folder, name):
+    def check(spark, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, statement_of(QUERIES[name]))
+
+    on_every_folder(check)
 
 
 @pytest.mark.parametrize("name", STATED_BUT_FOR_IDS)
-def test_fact_matches_its_statement_and_has_unique_ids(spark, data_dir, name):
-    fact = QUERIES[name](spark, data_dir)
-    assert_unique_ids(fact)
-    assert fact.where("load_time IS NULL").isEmpty()
+def test_fact_matches_its_statement_and_has_unique_ids(on_every_folder, name):
     arbitrary = ["fact_id", "load_time"] if name == "refresh_stream" else ["fact_id"]
-    assert_matches_sql(fact.drop(*arbitrary), data_dir, statement_of(QUERIES[name], "_without_ids"))
+    statement = statement_of(QUERIES[name], "_without_ids")
+
+    def check(spark, folder):
+        fact = QUERIES[name](spark, folder)
+        assert_unique_ids(fact)
+        assert fact.where("load_time IS NULL").isEmpty()
+        assert_matches_sql(fact.drop(*arbitrary), folder, statement)
+
+    on_every_folder(check)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
