@@ -43,6 +43,11 @@ class TradingCalendar:
         days = in_span.agg(F.collect_set(day)).first()[0]
         return cls(tuple(sorted(days)), start, end)
 
+    @property
+    def last_day(self) -> date:
+        """The last day of the span."""
+        return self.end - timedelta(days=1)
+
     def is_trading_day(self, day: Column) -> Column:
         """Whether the market is open on ``day``; null for a null day."""
         in_span = (day >= self.start) & (day < self.end)
@@ -57,7 +62,7 @@ class TradingCalendar:
         """A counter that goes up by one on every trading day."""
         eve = self.start - timedelta(days=1)
         monday = eve - timedelta(days=eve.weekday())
-        day = F.least(F.greatest(day, F.lit(eve)), F.lit(self.end - timedelta(days=1)))
+        day = F.least(F.greatest(day, F.lit(eve)), F.lit(self.last_day))
         whole_weeks = F.floor(F.datediff(day, F.lit(monday)) / 7)
         weekdays = whole_weeks * _WEEKDAYS + F.least(F.weekday(day) + 1, F.lit(_WEEKDAYS))
         shut = {h for h in self.holidays if self.start <= h < self.end and h.weekday() < _WEEKDAYS}

@@ -78,7 +78,7 @@ def _describe(bars: DataFrame, profiles: DataFrame) -> DataFrame:
         .withColumns(usual)
         .join(sectors, "symbol", "left")
         .select(
-            *("symbol", "date", "close", "sector", "price_move"),
+            "symbol", "date", "close", "sector", "price_move",
             price_tier.alias("price_tier"),
             liquidity.alias("liquidity"),
             (F.col("price") - F.col("open")).alias("intraday_move"),

@@ -76,7 +76,8 @@ class Lookback:
 
 def above_mark(raw: DataFrame, mark: int) -> DataFrame:
     """The rows whose date key is above ``mark``, by a bound that reaches the scan."""
-    return raw.where(F.col("date") >= date_literal(first_date_from(mark + 1)))
+    day = F.col("date")
+    return raw.where(day > date_literal(first_date_from(mark)) if mark else day.isNotNull())
 
 
 def high_water_mark(rows: DataFrame, column: str = "date") -> DataFrame:

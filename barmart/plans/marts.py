@@ -38,17 +38,17 @@ FIGURE_NAMES = {
 }
 
 
-def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
-    """One ``full_date`` for each day from ``start`` up to but excluding ``end``."""
-    days = spark.range((end - start).days, numPartitions=1)
-    return days.select(F.date_add(date_literal(start), F.col("id").cast("int")).alias("full_date"))
+def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """One ``full_date`` for each day from ``first`` through ``last``."""
+    days = spark.range((last - first).days + 1, numPartitions=1)
+    return days.select(F.date_add(date_literal(first), F.col("id").cast("int")).alias("full_date"))
 
 
 def dim_date_calendar(spark: SparkSession, calendar: TradingCalendar) -> DataFrame:
     """Every day of the calendar's span, with its attributes and whether the market is open."""
     day = F.col("full_date")
     return (
-        date_spine(spark, calendar.start, calendar.end)
+        date_spine(spark, calendar.start, calendar.last_day)
         .select(date_key(day).alias("date_key"), day)
         .withColumns(calendar_parts(day) | {"is_trading_day": calendar.is_trading_day(day)})
     )
@@ -130,8 +130,8 @@ def fact_full(
     open_price, close = F.col("open"), F.col("close")
     return _with_company(averaged, listings, companies, profiles).select(
         surrogate_key(F.col("symbol"), F.col("date_key"), F.col("company_id")).alias("fact_id"),
-        *("symbol", "company_id", "date_key", "date"),
-        *("open", "close", "high", "low", "volume", "adjclose"),
+        "symbol", "company_id", "date_key", "date",
+        "open", "close", "high", "low", "volume", "adjclose",
         *FIGURE_NAMES.values(),
         intraday_change(open_price, close).alias("daily_change"),
         intraday_return(open_price, close).alias("daily_change_pct"),

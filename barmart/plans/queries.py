@@ -76,10 +76,10 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first bar's through the last one's, with its number of raw rows."""
     raw = Sources.in_folder(spark, data_dir)["stock_history"].dropna(subset=["date"])
     counts = raw.groupBy(F.col("date").alias("full_date")).agg(F.count("*").alias("row_count"))
-    first, end = raw.agg(F.min("date"), F.date_add(F.max("date"), 1)).first()
+    first, last = raw.agg(F.min("date"), F.max("date")).first()
     if first is None:
         return counts
-    return marts.date_spine(spark, first, end).join(counts, "full_date", "left").fillna(0)
+    return marts.date_spine(spark, first, last).join(counts, "full_date", "left").fillna(0)
 
 
 def dim_company_profile(spark: SparkSession, data_dir: str) -> DataFrame:

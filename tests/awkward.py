@@ -40,8 +40,8 @@ LINES = [
     *(
         f"A,{day},1,1,1,1,1,1"
         for day in (
-            *("2025-02-29", "2026-2-03", "0000-01-01"),
-            *("1582-10-10", "2026-02-03\n", "٢٠٢٦-02-03"),
+            "2025-02-29", "2026-2-03", "0000-01-01",
+            "1582-10-10", "2026-02-03\n", "٢٠٢٦-02-03",
         )
     ),
     *(
@@ -49,7 +49,7 @@ LINES = [
         for number in (
             *("1.", ".5", "+1", "1e3", "NaN", "١", "1\n", "-0", "0" * 50 + "1"),
             *("0.000000005", "-0.000000005", "0.00000000" + "4" + "9" * 60),
-            *("9999999999.999999994", "9999999999.999999995", "-10000000000"),
+            "9999999999.999999994", "9999999999.999999995", "-10000000000",
         )
     ),
     "A,2026-02-03,,,,," + "9" * 30 + ".5,",

@@ -44,8 +44,8 @@ def test_a_load_a_backfill_and_a_stream_share_one_warehouse(run, warehouse, fold
 def test_staging_commands_create_their_tables(run, warehouse):
     assert (run("bootstrap"), run("load-lines")) == (0, 0)
     assert stored_names(warehouse) == {
-        *("stg_stock_history", "stg_symbols", "stg_company_profile"),
-        *("stg_bar_lines", "quarantined_bar_lines"),
+        "stg_stock_history", "stg_symbols", "stg_company_profile",
+        "stg_bar_lines", "quarantined_bar_lines",
     }
 
 

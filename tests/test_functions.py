@@ -110,12 +110,12 @@ def test_a_date_survives_its_key(spark):
 def test_the_two_date_conventions(spark):
     sunday, monday = F.lit(date(2024, 12, 29)), F.lit(date(2024, 12, 30))
     assert tuple(value_of(spark, F.struct(*dates.calendar_parts(sunday).values()))) == (
-        *(1, "Sunday", 29, 364, 52),
-        *(12, "December", 4, 2024),
+        1, "Sunday", 29, 364, 52,
+        12, "December", 4, 2024,
     )
     assert tuple(value_of(spark, F.struct(*dates.date_parts(monday).values()))) == (
-        *(1, "Mon", 30, 365, 1),
-        *(12, "Dec", 4, 2024),
+        1, "Mon", 30, 365, 1,
+        12, "Dec", 4, 2024,
     )
 
 
