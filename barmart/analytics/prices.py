@@ -61,7 +61,11 @@ def fill_trading_days(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
         .withColumn("date", F.date_add(source, F.col("offset")))
         .where(calendar.is_trading_day(day))
         .select(
-            "symbol", "date", "source_date", "close", "adjclose",
+            "symbol",
+            "date",
+            "source_date",
+            "close",
+            "adjclose",
             F.when(is_filled, F.lit(0).cast(QUANTITY)).otherwise(F.col("volume")).alias("volume"),
             is_filled.alias("is_filled"),
         )

@@ -53,7 +53,9 @@ def rolling_volatility(bars: DataFrame, sizes: Sequence[int] = FRAME_SIZES) -> D
         with_daily_return(adjusted_prices(bars))
         .withColumns(moments)
         .select(
-            "symbol", "date", "daily_return",
+            "symbol",
+            "date",
+            "daily_return",
             *(volatility(size, rows).alias(f"volatility_{size}") for size, rows in blocks.items()),
         )
     )

@@ -136,7 +136,11 @@ def company_screen(
         .agg(F.max_by(close, day).alias("close"), *(r.alias(name) for name, r in trailing.items()))
         .join(sole_rows(profiles), "symbol")
         .select(
-            "symbol", "sector", "last_date", "close", *trailing,
+            "symbol",
+            "sector",
+            "last_date",
+            "close",
+            *trailing,
             (F.col("lastdiv").cast("double") / close.cast("double")).alias("dividend_yield"),
             rounded_growth(F.col("dcf"), close).alias("dcf_upside"),
         )

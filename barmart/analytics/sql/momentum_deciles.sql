@@ -3,7 +3,8 @@ WITH prices AS (
     FROM bars WHERE adjclose > 0 GROUP BY ALL
 ), scored AS (
     SELECT p.symbol, p.month, later.price / p.price - 1 AS next_return,
-           sign(p.price - past.price) * ((2 * abs(p.price - past.price) * 100000000 + past.price) // (2 * past.price)) AS units,
+           p.price - past.price AS gain,
+           sign(gain) * ((2 * abs(gain) * 100000000 + past.price) // (2 * past.price)) AS units,
            units::DECIMAL(29, 0) * 0.00000001 AS score
     FROM prices p
     JOIN prices past ON past.symbol = p.symbol AND past.month = p.month - INTERVAL 3 MONTHS

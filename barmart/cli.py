@@ -89,6 +89,12 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _list_queries(arguments: argparse.Namespace) -> None:
+    """List the ready-made queries with what each returns."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:32}{query.__doc__}")
+
+
 def _open(arguments: argparse.Namespace) -> tuple[Sources, Warehouse]:
     spark = build_session("barmart")
     sources = Sources.in_folder(spark, arguments.folder) if arguments.folder else Sources(spark, {})
@@ -157,9 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--max-files-per-batch", type=int)
 
+    command("queries", _list_queries)
+
     query = command("query", _query)
-    names = sorted(ready_made_queries())
-    query.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.add_argument("--folder", required=True, help="folder of the source tables")
     query.add_argument("--output", help="new folder for the result; without it, rows are shown")
     return parser

@@ -69,7 +69,7 @@ def _describe(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     liquidity = F.when(F.exp("usual_volume") >= _THIN_VOLUME, "liquid").otherwise("thin")
 
     # A split moves the traded close but not the adjusted one; a misprint usually moves both.
-    price_move = F.coalesce(*(F.col(name) - previous(name) for name in ("adjclose", "price")))
+    price_move = F.coalesce(_move("adjclose"), _move("price"))
     sectors = sole_rows(profiles).where(is_filled("sector")).select("symbol", "sector")
     return (
         bars.where("close > 0")
@@ -78,7 +78,11 @@ def _describe(bars: DataFrame, profiles: DataFrame) -> DataFrame:
         .withColumns(usual)
         .join(sectors, "symbol", "left")
         .select(
-            "symbol", "date", "close", "sector", "price_move",
+            "symbol",
+            "date",
+            "close",
+            "sector",
+            "price_move",
             price_tier.alias("price_tier"),
             liquidity.alias("liquidity"),
             (F.col("price") - F.col("open")).alias("intraday_move"),
@@ -88,6 +92,12 @@ def _describe(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _move(price: str) -> Column:
+    """The smaller of the moves from the last two bars, so the return from a spike is no move."""
+    from_last, from_second_last = (F.col(price) - previous(price, back) for back in (1, 2))
+    return F.when(F.abs(from_second_last) < F.abs(from_last), from_second_last).otherwise(from_last)
+
+
 def _distance(feature: str) -> Column:
     lower, median, upper = (F.col(f"normal_{feature}")[index] for index in range(3))
     spread = F.greatest((upper - lower) / _NORMAL_IQR, F.lit(_LEAST_SPREAD[feature]))

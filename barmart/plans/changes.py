@@ -79,7 +79,9 @@ def bars_as_of_profile(bars: DataFrame, extracts: DataFrame) -> DataFrame:
         "symbol",
         "extracted_at",
         F.col("companyname").alias("company_name"),
-        "sector", "industry", "mktcap",
+        "sector",
+        "industry",
+        "mktcap",
     )
     return join_as_of(bars, known, "symbol", F.col("date").cast(TIME), "extracted_at")
 

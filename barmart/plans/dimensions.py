@@ -12,7 +12,7 @@ from barmart.operators.history import scd2_close, scd2_insert
 from barmart.operators.lookback import Mode, above_mark
 from barmart.operators.merge import merge_insert_only, scd1_upsert
 from barmart.plans.marts import company_attributes
-from barmart.plans.staging import set_aside, set_aside_conflicts
+from barmart.plans.records import record, set_aside_conflicts
 from barmart.plans.tables import COMPANY_ATTRIBUTES, DIM_COMPANY, DIM_DATE, DIM_SYMBOL
 from barmart.runtime import concurrently, materialized
 from barmart.sources.warehouse import Warehouse
@@ -86,6 +86,6 @@ def conform_companies(
     accepted, rejected = concurrently(
         warehouse.spark,
         lambda: warehouse.replace("conformed_companies", fitting),
-        lambda: set_aside(warehouse, "rejected_companies", conformed.where(~fits), run_time).read(),
+        lambda: record(warehouse, "rejected_companies", conformed.where(~fits), run_time).read(),
     )
     return accepted, rejected

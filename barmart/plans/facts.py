@@ -13,7 +13,8 @@ from barmart.operators.metrics import CONTEXT_ROWS, previous, to_date, with_clos
 from barmart.plans.tables import FACT, FACT_FIGURES, FACT_KEY
 from barmart.runtime import materialize, materialized
 from barmart.schemas import BAR_KEY, MEASURES
-from barmart.sources.warehouse import Table, Warehouse
+from barmart.sources.table import Table
+from barmart.sources.warehouse import Warehouse
 
 _LAST_RUN = "barmart.last_run"
 

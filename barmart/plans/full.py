@@ -1,6 +1,7 @@
 """The daily full rebuild. Only the company snapshot carries over from one run to the next."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -18,7 +19,8 @@ from barmart.plans.marts import (
     dim_company_profile,
     extract_states,
 )
-from barmart.plans.staging import set_aside_conflicts, stage_sources
+from barmart.plans.records import record_report, set_aside_conflicts
+from barmart.plans.staging import stage_sources
 from barmart.plans.tables import COMPANY_SNAPSHOT
 from barmart.quality.checks import run_checks
 from barmart.quality.declared import MART_CHECKS, SOURCE_CHECKS
@@ -43,8 +45,9 @@ def refresh_full(
 ) -> Rebuild:
     """Check and stage the sources, snapshot the companies, replace the marts and check them.
 
-    By default failed checks are only reported. If ``strict``, the marts are built aside and
-    published only once they and the sources have passed, so the last good tables stay in place.
+    By default failed checks are only logged and kept in ``check_results``. If ``strict``, the marts
+    are built aside and published only once they and the sources have passed, so the last good
+    tables stay in place.
 
     Raises:
         ChecksFailed: If ``strict`` and a check failed. The message names every such check.
@@ -54,17 +57,16 @@ def refresh_full(
     check_sources = partial(run_checks, SOURCE_CHECKS, sources.vendor_tables(), strict)
     publish = partial(_publish, warehouse, staged, calendar, run_time)
 
-    if not strict:
+    if strict:
+        source_checks = check_sources()
+        with _built_aside(warehouse, staged, calendar, run_time) as candidates:
+            mart_checks = run_checks(MART_CHECKS, candidates, strict)
+            marts = publish(checked_fact=candidates[FACT_NAME])
+    else:
         marts, source_checks = concurrently(warehouse.spark, publish, check_sources)
-        return Rebuild(marts, source_checks, run_checks(MART_CHECKS, marts))
-
-    source_checks = check_sources()
-    snapshot = _next_snapshot(warehouse, company_states(staged["company_profile"], run_time))
-    with materialized(snapshot) as history:
-        candidates = build_marts(staged, history, calendar)
-        with materialized(candidates[FACT_NAME]) as fact:
-            mart_checks = run_checks(MART_CHECKS, candidates | {FACT_NAME: fact}, strict)
-            return Rebuild(publish(checked_fact=fact), source_checks, mart_checks)
+        mart_checks = run_checks(MART_CHECKS, marts)
+    record_report(warehouse, "check_results", source_checks + mart_checks, run_time)
+    return Rebuild(marts, source_checks, mart_checks)
 
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -98,6 +100,21 @@ def _next_snapshot(warehouse: Warehouse, states: DataFrame) -> DataFrame:
     return scd2_snapshot(warehouse.table(COMPANY_SNAPSHOT).read(), states, "symbol", TRACKED)
 
 
+@contextmanager
+def _built_aside(
+    warehouse: Warehouse,
+    staged: Mapping[str, DataFrame],
+    calendar: TradingCalendar,
+    run_time: datetime,
+) -> Iterator[dict[str, DataFrame]]:
+    """The marts that publishing would give, with no stored table changed."""
+    snapshot = _next_snapshot(warehouse, company_states(staged["company_profile"], run_time))
+    with materialized(snapshot) as history:
+        marts = build_marts(staged, history, calendar)
+        with materialized(marts[FACT_NAME]) as fact:
+            yield marts | {FACT_NAME: fact}
+
+
 def _publish(
     warehouse: Warehouse,
     staged: Mapping[str, DataFrame],

@@ -130,8 +130,16 @@ def fact_full(
     open_price, close = F.col("open"), F.col("close")
     return _with_company(averaged, listings, companies, profiles).select(
         surrogate_key(F.col("symbol"), F.col("date_key"), F.col("company_id")).alias("fact_id"),
-        "symbol", "company_id", "date_key", "date",
-        "open", "close", "high", "low", "volume", "adjclose",
+        "symbol",
+        "company_id",
+        "date_key",
+        "date",
+        "open",
+        "close",
+        "high",
+        "low",
+        "volume",
+        "adjclose",
         *FIGURE_NAMES.values(),
         intraday_change(open_price, close).alias("daily_change"),
         intraday_return(open_price, close).alias("daily_change_pct"),

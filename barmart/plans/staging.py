@@ -1,20 +1,16 @@
-"""The staging layer: views over the sources, landing tables and rows that are set aside."""
-
-from collections.abc import Sequence
-from datetime import datetime
+"""The staging layer: views over the sources, and the tables in which raw data lands."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import audit_timestamp
-from barmart.operators.dedup import conflicting_rows, dedup_max
+from barmart.operators.dedup import dedup_max
 from barmart.plans.tables import PARSED_BARS, QUARANTINED_LINES
 from barmart.runtime import concurrently, materialized
 from barmart.schemas import BAR_KEY, STOCK_HISTORY, VENDOR_SOURCES
 from barmart.sources.catalog import Sources
 from barmart.sources.lines import LOADED, parse_bar_lines
-from barmart.sources.specs import BY_RUN, TableSpec
-from barmart.sources.warehouse import Table, Warehouse
+from barmart.sources.table import Table
+from barmart.sources.warehouse import Warehouse
 
 _STAGED_MEASURES = ("open", "high", "low", "close", "adjclose", "volume")
 
@@ -42,25 +38,6 @@ def bootstrap_staging(sources: Sources, warehouse: Warehouse) -> list[Table]:
     return [warehouse.table_like(f"stg_{name}", sources[name]) for name in VENDOR_SOURCES]
 
 
-def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, run_time: datetime) -> Table:
-    """Keep rows that a run could not load, under its run time. A retry replaces its own rows."""
-    stamped = rows.withColumn("run_time", audit_timestamp(run_time))
-    table = warehouse.table(TableSpec(name, stamped.schema, partitioning=BY_RUN))
-    table.overwrite_partitions(stamped)
-    return table
-
-
-def set_aside_conflicts(
-    warehouse: Warehouse,
-    source: str,
-    rows: DataFrame,
-    run_time: datetime,
-    keys: Sequence[str] = ("symbol",),
-) -> None:
-    """Keep the rows of keys whose rows disagree in the table ``conflicting_<source>``."""
-    set_aside(warehouse, f"conflicting_{source}", conflicting_rows(rows, keys), run_time)
-
-
 def load_bar_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Parse lines into the bar staging table and quarantine those that don't fit its schema.
 

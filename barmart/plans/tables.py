@@ -26,7 +26,7 @@ from barmart.schemas import (
     schema,
     types_of,
 )
-from barmart.sources.specs import BY_MONTH, BY_MONTH_OF_KEY, TableSpec
+from barmart.sources.specs import BY_MONTH, BY_MONTH_OF_KEY, SINGLE_FOLDER, TableSpec
 
 FACT_KEY = ("symbol", "date_key")
 
@@ -40,12 +40,14 @@ COMPANY_SNAPSHOT = TableSpec(
     "snap_company_profile",
     schema(symbol=TEXT, **dict.fromkeys(TRACKED, TEXT), valid_from=TIME, valid_to=TIME),
     key=("symbol", "valid_from"),
+    partitioning=SINGLE_FOLDER,
 )
 
 DIM_SYMBOL = TableSpec(
     "dim_symbol",
     SYMBOLS,
     key=("symbol",),
+    partitioning=SINGLE_FOLDER,
     required=("symbol",),
     widths={"symbol": 16, "name": 256, "exchange": 64},
 )
@@ -61,6 +63,7 @@ DIM_COMPANY = TableSpec(
         end_date=TIME,
     ),
     key=("symbol", "effective_date"),
+    partitioning=SINGLE_FOLDER,
     required=("symbol",),
     widths={
         "symbol": 16,

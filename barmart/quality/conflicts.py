@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barmart.functions.decimals import exact_difference
 from barmart.functions.keys import loose_key
 from barmart.operators.dedup import keyed
+from barmart.operators.joins import join_lookup
 from barmart.quality.checks import Tables
 from barmart.schemas import BAR_KEY, DATE, MEASURES
 
@@ -61,13 +62,14 @@ def orphan_symbols(children: Tables, listings: DataFrame) -> DataFrame:
 def duplicate_bar_conflicts(raw: DataFrame) -> DataFrame:
     """The bars whose deliveries disagree, and whether staging blends them into one nobody sent.
 
-    A row that holds every column's maximum is also the greatest row, so comparing the greatest row
-    with the maxima finds blends without a second look at the deliveries.
+    Few keys repeat, so they are found from the key columns alone before any measure is compared. A
+    row that holds every column's maximum is also the greatest row, which is how blends are told.
     """
+    repeated = keyed(raw).groupBy(*BAR_KEY).count().where("count > 1").select(*BAR_KEY)
     greatest_row = F.max(F.struct(*MEASURES))
     staged = F.struct(*(F.max(name).alias(name) for name in MEASURES))
     return (
-        _copies(keyed(raw))
+        _copies(join_lookup(raw, repeated, BAR_KEY, "left_semi"))
         .groupBy(*BAR_KEY)
         .agg(
             *_row_counts(),

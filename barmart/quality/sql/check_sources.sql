@@ -6,13 +6,16 @@ WITH counts(table_name, check_name, column_name, failures) AS (
     FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM symbols) ON COLUMNS(*))
     UNION ALL
     SELECT 'company_profile', 'not_null', *
-    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(['symbol', 'companyname'])) FROM company_profile) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(['symbol', 'companyname'])) FROM company_profile)
+          ON COLUMNS(*))
     UNION ALL
     SELECT 'stock_history', 'accepted_range', *
-    FROM (UNPIVOT (SELECT count(if(COLUMNS(* EXCLUDE (symbol, date)) < 0, 1, NULL)) FROM stock_history) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT count(if(COLUMNS(* EXCLUDE (symbol, date)) < 0, 1, NULL)) FROM stock_history)
+          ON COLUMNS(*))
     UNION ALL
     SELECT 'company_profile', 'accepted_range', *
-    FROM (UNPIVOT (SELECT count(if(COLUMNS(['mktcap', 'volavg', 'price']) < 0, 1, NULL)) FROM company_profile) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT count(if(COLUMNS(['mktcap', 'volavg', 'price']) < 0, 1, NULL)) FROM company_profile)
+          ON COLUMNS(*))
     UNION ALL
     SELECT 'symbols', 'unique', 'symbol', count(symbol)
     FROM (SELECT symbol FROM symbols GROUP BY symbol HAVING count(*) > 1)

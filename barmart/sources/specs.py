@@ -29,7 +29,8 @@ def _second_key(moment: str) -> Column:
     return date_key(moment).cast("long") * 1000000 + clock
 
 
-# For tables without a natural partition: one folder of as many files as there are writing tasks.
+# For tables that are rewritten whole from their own rows. With one constant partition Spark swaps
+# the new files in at commit instead of deleting the old ones first. Many tasks may write to it.
 SINGLE_FOLDER = Partitioning("part", lambda: F.lit(0))
 BY_MONTH = Partitioning("month", lambda: month_key("date"), spans_many=True)
 BY_MONTH_OF_KEY = Partitioning("month", lambda: F.floor(F.col("date_key") / 100), spans_many=True)
@@ -45,6 +46,7 @@ class TableSpec:
 
     Attributes:
         key: Columns that identify a row. Files are sorted by them.
+        partitioning: The units in which rows are replaced. Without it, rows are only appended.
         identity: A bigint column that gets a fresh, unique value wherever a written row has none.
         required: Columns in which a null fails the write.
         widths: The most code points that a text column may hold, enforced by
@@ -55,8 +57,13 @@ class TableSpec:
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
-    partitioning: Partitioning = SINGLE_FOLDER
+    partitioning: Partitioning | None = None
     identity: str | None = None
     required: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
     defaults: Mapping[str, Callable[[datetime], Column]] = field(default_factory=dict)
+
+    @property
+    def partition_columns(self) -> list[str]:
+        """The column that is stored besides ``schema``, if there is one."""
+        return [self.partitioning.column] if self.partitioning else []

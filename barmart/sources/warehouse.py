@@ -1,28 +1,13 @@
-"""Parquet tables in a namespace of the Spark catalog.
-
-Parquet cannot change a row in place, so a table that is maintained from run to run changes by
-Spark's dynamic partition overwrite: the new files are written aside and swapped in when the job
-commits. A job may therefore read the partitions it replaces, and a failed job leaves them as they
-were. The swap of several partitions is not atomic, and a table takes one writer at a time.
-"""
+"""A namespace of Parquet tables in the Spark catalog."""
 
 import uuid
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from barmart.runtime import at_exit, fresh_path, make_folder
-from barmart.schemas import LONG
+from barmart.runtime import at_exit, fresh_path
+from barmart.sources import ddl
 from barmart.sources.specs import Partitioning, TableSpec
-
-# The table property that marks a maintained table. It holds the name of the partition column.
-_MAINTAINED_BY = "barmart.partitioning"
-
-
-class WrongTableKind(Exception):
-    """A table of that name exists, but writing to it this way could destroy rows."""
+from barmart.sources.table import MAINTAINED_BY, Table, WrongTableKind
 
 
 class Warehouse:
@@ -31,8 +16,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
         self.spark = spark
         self.namespace = namespace
-        placement = f"LOCATION {_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} {placement}")
+        placement = f"LOCATION {ddl.literal(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ddl.identifier(namespace)} {placement}")
         self.location = location or spark.catalog.getDatabase(namespace).locationUri
 
     @classmethod
@@ -44,20 +29,9 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> "Table":
         """Open a maintained table, creating it if absent. An existing one is left as it is."""
-        name, folder = self._qualified(spec.name), f"{self.location}/{spec.name}"
-        if not self.spark.catalog.tableExists(name):
-            is_new = make_folder(self.spark, folder)
-            partition = StructField(spec.partitioning.column, LONG)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({_declarations([*spec.schema, partition])}) "
-                "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-                f"PARTITIONED BY ({_identifier(partition.name)}) LOCATION {_literal(folder)} "
-                f"TBLPROPERTIES ({_literal(_MAINTAINED_BY)} = {_literal(partition.name)})"
-            )
-            # Without a metastore the catalog starts empty in every session, but the files remain.
-            if not is_new:
-                self.spark.catalog.recoverPartitions(name)
-        return Table(self.spark, name, spec)
+        table = Table(self.spark, self._qualified(spec.name), spec)
+        table.create_if_absent(f"{self.location}/{spec.name}")
+        return table
 
     def table_like(self, name: str, source: DataFrame) -> "Table":
         """Open a table with the columns of ``source``, creating it empty if absent."""
@@ -74,7 +48,8 @@ class Warehouse:
             WrongTableKind: If the name belongs to a maintained table.
         """
         table = self._qualified(name)
-        if self.spark.catalog.tableExists(table) and _property(self.spark, table, _MAINTAINED_BY):
+        exists = self.spark.catalog.tableExists(table)
+        if exists and ddl.table_property(self.spark, table, MAINTAINED_BY) is not None:
             raise WrongTableKind(f"{table} is maintained by a load; use another namespace")
         partitions = {partitioning.column: partitioning.value()} if partitioning else {}
         rows.withColumns(partitions).write.saveAsTable(
@@ -89,156 +64,13 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table as SQL users see it, with its partition column."""
-        return _current(self.spark, self._qualified(name))
+        return ddl.read_afresh(self.spark, self._qualified(name))
 
     def _qualified(self, name: str) -> str:
-        return f"{_identifier(self.namespace)}.{_identifier(name)}"
-
-
-class Table:
-    """A stored table that loads change a few partitions at a time."""
-
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec):
-        self.spark = spark
-        self.name = name
-        self.spec = spec
-        self._partition = spec.partitioning.column
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given partitions, or all rows, without the partition column."""
-        rows = _current(self.spark, self.name)
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition).isin(list(partitions)))
-        return rows.drop(self._partition)
-
-    def describe(self) -> DataFrame:
-        """One row per stored column with its position and type, and the table's ``row_count``."""
-        rows = self.read()
-        columns = (
-            F.struct(
-                F.lit(self.spec.name).alias("table_name"),
-                F.lit(position).alias("position"),
-                F.lit(column.name).alias("column_name"),
-                F.lit(column.dataType.simpleString()).alias("data_type"),
-            )
-            for position, column in enumerate(rows.schema, start=1)
-        )
-        size = rows.agg(F.count("*").alias("row_count"))
-        return size.select(F.inline(F.array(*columns)), "row_count")
-
-    def partitions(self, since: int | None = None) -> list[int]:
-        """The stored partitions in order, as the catalog lists them."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (int(row.partition.partition("=")[2]) for row in listed)
-        return sorted(value for value in values if since is None or value >= since)
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions in which ``rows`` belong."""
-        return sorted(rows.agg(F.collect_set(self.spec.partitioning.value())).first()[0])
-
-    def highest(self, column: str, partitions: Collection[int] | None = None) -> int:
-        """The greatest value of an integer column; 0 if there is none."""
-        if not self.partitions():
-            return 0
-        return self.read(partitions).agg(F.max(column)).first()[0] or 0
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching any stored file."""
-        self._laid_out(rows).write.insertInto(self.name, overwrite=False)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition that ``rows`` reach with its share of them. Others stay."""
-        self._laid_out(rows).write.insertInto(self.name, overwrite=True)
-
-    def clear(self) -> None:
-        """Overwrite every partition with no rows."""
-        nulls = ", ".join("NULL" for _ in self.read().columns)
-        for value in self.partitions():
-            target = f"{self.name} PARTITION ({_identifier(self._partition)} = {value})"
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
-
-    def upsert(self, rows: DataFrame) -> list[int]:
-        """Store rows over those with the same key and return the partitions rewritten.
-
-        ``rows`` are read three times, so materialize them first. The key must decide the partition.
-        """
-        touched = self.partitions_of(rows)
-        if touched:
-            kept = self.read(touched).join(rows, list(self.spec.key), "left_anti")
-            self.overwrite_partitions(kept.unionByName(rows, allowMissingColumns=True))
-        return touched
-
-    def add_missing_columns(self) -> list[str]:
-        """Add the declared columns that the stored table lacks, and return their names.
-
-        Nothing is dropped or retyped and no file is rewritten: old rows read null in new columns.
-        """
-        stored = {name.lower() for name in self.spark.table(self.name).columns}
-        missing = [column for column in self.spec.schema if column.name.lower() not in stored]
-        if missing:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_declarations(missing)})")
-        return [column.name for column in missing]
-
-    def get_property(self, key: str) -> str | None:
-        """A table property from the catalog."""
-        return _property(self.spark, self.name, key)
-
-    def set_property(self, key: str, value: str) -> None:
-        """Keep a table property in the catalog."""
-        assignment = f"{_literal(key)} = {_literal(value)}"
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignment})")
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the stored columns and types, grouped into well-sized, sorted files."""
-        if self.get_property(_MAINTAINED_BY) != self._partition:
-            raise WrongTableKind(f"{self.name} was not created to be loaded by {self._partition}")
-        stored, given = self.spark.table(self.name).drop(self._partition).schema, set(rows.columns)
-        omitted = {c.name: F.lit(None).cast(c.dataType) for c in stored if c.name not in given}
-        required = {
-            name: F.coalesce(name, F.raise_error(f"{self.spec.name}.{name} is required"))
-            for name in self.spec.required
-        }
-        rows = rows.withColumns(omitted).to(stored).withColumns(required)
-        rows = rows.withColumn(self._partition, self.spec.partitioning.value().cast(LONG))
-        if self.spec.partitioning.spans_many:
-            rows = rows.hint("rebalance", self._partition)
-        rows = rows.sortWithinPartitions(self._partition, *self.spec.key)
-        return self._with_identity(rows) if self.spec.identity else rows
-
-    def _with_identity(self, rows: DataFrame) -> DataFrame:
-        """Give each writing task its own range of ids above all stored ones.
-
-        No shuffle follows and one attempt of each task commits, so ids stay unique when tasks are
-        retried. They have gaps; :func:`barmart.operators.ranking.identity_key` numbers without.
-        """
-        identity = self.spec.identity
-        fresh = F.monotonically_increasing_id() + (self.highest(identity) + 1)
-        return rows.withColumn(identity, F.coalesce(identity, fresh))
+        return f"{ddl.identifier(self.namespace)}.{ddl.identifier(name)}"
 
 
 def _drop_scratch_namespace(namespace: str) -> None:
     """Keep a shared metastore free of namespaces whose files are about to go."""
     if spark := SparkSession.getActiveSession():
-        spark.sql(f"DROP DATABASE IF EXISTS {_identifier(namespace)} CASCADE")
-
-
-def _property(spark: SparkSession, name: str, key: str) -> str | None:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key)
-
-
-def _current(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table afresh: a stream's session or another job may have replaced its files."""
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
-def _declarations(columns: list[StructField]) -> str:
-    return ", ".join(f"{_identifier(c.name)} {c.dataType.simpleString()}" for c in columns)
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"DROP DATABASE IF EXISTS {ddl.identifier(namespace)} CASCADE")

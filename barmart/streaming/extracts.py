@@ -12,7 +12,7 @@ from barmart.functions.dates import date_key
 from barmart.operators.history import versions_of
 from barmart.plans.marts import company_attributes
 from barmart.plans.tables import COMPANY_ATTRIBUTES
-from barmart.sources.warehouse import Table
+from barmart.sources.table import Table
 from barmart.streaming import tables
 from barmart.streaming.job import StreamJob, fold_into
 

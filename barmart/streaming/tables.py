@@ -20,7 +20,7 @@ from barmart.schemas import (
     schema,
     types_of,
 )
-from barmart.sources.specs import BY_BATCH, BY_EXTRACT_DAY, BY_MONTH, TableSpec
+from barmart.sources.specs import BY_BATCH, BY_EXTRACT_DAY, BY_MONTH, SINGLE_FOLDER, TableSpec
 
 _BATCH_OF_FEED = schema(**types_of(SOURCE_SCHEMAS["bar_feed"]), batch_id=LONG)
 
@@ -53,6 +53,7 @@ FEED_CHECKS = TableSpec(
         batch_id=LONG,
     ),
     key=("hour_start",),
+    partitioning=SINGLE_FOLDER,
 )
 
 LATEST_METRICS = TableSpec(
@@ -65,6 +66,7 @@ LATEST_METRICS = TableSpec(
         recent=ArrayType(schema(date=DATE, close=PRICE)),
     ),
     key=("symbol",),
+    partitioning=SINGLE_FOLDER,
 )
 
 TURNOVER_BARS = TableSpec(
@@ -78,6 +80,7 @@ SECTOR_TURNOVER = TableSpec(
     "sector_turnover",
     schema(date=DATE, sector=TEXT, bar_count=LONG, up_count=LONG, turnover=DOUBLE),
     key=("date", "sector"),
+    partitioning=SINGLE_FOLDER,
 )
 
 
@@ -106,10 +109,12 @@ COMPANY_VERSIONS = TableSpec(
         end_date=TIME,
     ),
     key=("symbol", "version"),
+    partitioning=SINGLE_FOLDER,
 )
 
 CURRENT_SYMBOLS = TableSpec(
     "current_symbols",
     schema(symbol=TEXT, name=TEXT, exchange=TEXT, first_seen=TIME, last_seen=TIME),
     key=("symbol",),
+    partitioning=SINGLE_FOLDER,
 )

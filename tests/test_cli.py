@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from barmart import cli
+from barmart.registry import ready_made_queries
 from tests.support import sql_pandas
 
 
@@ -56,6 +57,13 @@ def test_a_query_is_stored_where_asked(spark, folder, tmp_path):
     assert spark.read.parquet(output).count() == 25
 
 
+def test_every_query_is_listed_with_a_description(capsys):
+    assert cli.main(["queries"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(ready_made_queries())
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_an_unknown_source_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("load", "--source", "prices=/somewhere")

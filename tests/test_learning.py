@@ -255,6 +255,7 @@ def test_a_move_is_an_anomaly_only_for_the_kind_of_symbol_that_rarely_makes_it(s
         for number in range(8)
     }
     returns["Calm0"][9] = returns["Wild0"][9] = 0.12
+    returns["Calm0"][10] = 1 / 1.12 - 1
     bars = [list(bar) for bar in bars_from_returns(returns, start_price=20)]
     flooded = bars[100]
     flooded[6] *= 100_000

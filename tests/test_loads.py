@@ -15,7 +15,8 @@ from barmart.plans.incremental import refresh_incremental, refresh_range, stored
 from barmart.plans.queries import dim_date_calendar
 from barmart.quality.checks import ChecksFailed
 from barmart.sources.catalog import Sources
-from barmart.sources.warehouse import Table, Warehouse
+from barmart.sources.table import Table
+from barmart.sources.warehouse import Warehouse
 from tests.support import data_files, flat_bars, frame, rows_of, sources_of
 
 T1, T2 = datetime(2024, 1, 1), datetime(2024, 2, 1)
@@ -68,8 +69,8 @@ def test_a_rebuild_keeps_trading_days_of_known_companies_and_reports_checks(spar
     ]
     assert fact.first().company_id == "ea3e2f62f63c96ca0112fdddc8ae6ade"
     assert (len(rebuild.source_checks), len(rebuild.mart_checks)) == (25, 14)
-    failed = [r for r in rebuild.source_checks + rebuild.mart_checks if not r.passed]
-    assert [(r.column_name, r.check_name, r.failures) for r in failed] == [
+    failed = warehouse.read("check_results").where("NOT passed")
+    assert rows_of(failed, "column_name", "check_name", "failures") == [
         ("symbol", "not_null", 1),
         ("symbol", "relationships", 1),
         ("volume", "accepted_range", 1),
@@ -121,6 +122,7 @@ def test_a_first_load_keeps_every_keyed_bar_and_audits_itself(spark, warehouse):
     ]
     counts = {(audit, subject): count for audit, subject, count in audits}
     assert len(counts) == 8
+    assert rows_of(warehouse.read("audit_results"), "audit", "subject", "row_count") == audits
     assert (counts["row_count", "dim_date"], counts["orphan", "symbol"]) == (5, 1)
 
 

@@ -14,11 +14,12 @@ from barmart.runtime import concurrently, fresh_path, materialize, materialized,
 from barmart.schemas import INT, LONG, TEXT, schema
 from barmart.sources.catalog import Sources
 from barmart.sources.lines import parse_bar_lines
-from barmart.sources.specs import BY_YEAR, TableSpec
-from barmart.sources.warehouse import Warehouse, WrongTableKind
+from barmart.sources.specs import BY_YEAR, SINGLE_FOLDER, TableSpec
+from barmart.sources.table import WrongTableKind
+from barmart.sources.warehouse import Warehouse
 from tests.support import data_files, flat_bars, frame, rows_of, settings
 
-NOTES = TableSpec("notes", schema(k=TEXT, v=INT), key=("k",), required=("k",))
+NOTES = TableSpec("notes", schema(k=TEXT, v=INT), ("k",), SINGLE_FOLDER, required=("k",))
 LISTINGS = [("A", "Alpha, Ltd", "X"), ("B", None, "Börse")]
 
 
@@ -58,7 +59,18 @@ def test_a_line_gets_the_first_status_that_applies(spark, line, status, open_pri
 
 def test_opening_a_table_leaves_its_rows_and_schema_alone(spark, warehouse):
     warehouse.table(NOTES).append(frame(spark, NOTES.schema, [("a", 1)]))
-    assert rows_of(warehouse.table_like("notes", frame(spark, "symbols", [])).read()) == [("a", 1)]
+    declared = warehouse.read("notes").schema
+    warehouse.table_like("notes", frame(spark, "symbols", []))
+    assert warehouse.read("notes").schema == declared
+    assert rows_of(warehouse.table(NOTES).read()) == [("a", 1)]
+
+
+def test_a_table_like_a_source_has_exactly_its_columns_and_only_appends(spark, warehouse):
+    listings = frame(spark, "symbols", LISTINGS)
+    table = warehouse.table_like("copy", listings)
+    assert warehouse.read("copy").dtypes == listings.dtypes
+    with pytest.raises(WrongTableKind, match="only be appended to"):
+        table.overwrite_partitions(listings)
 
 
 def test_evolution_only_adds_columns(spark, warehouse):
@@ -132,10 +144,14 @@ def test_a_materialized_block_removes_its_own_copy_and_nothing_else(spark):
     assert set(folder.iterdir()) == before
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    assert shared_folder(session("local[2]")).startswith("file:/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session("yarn"))
 
 
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
