@@ -27,7 +27,7 @@ from barmart.quality.declared import MART_CHECKS, SOURCE_CHECKS
 from barmart.runtime import concurrently, materialized
 from barmart.schemas import TRACKED
 from barmart.sources.catalog import Sources
-from barmart.sources.specs import BY_YEAR
+from barmart.sources.specs import BY_YEAR, TableSpec
 from barmart.sources.warehouse import Warehouse
 
 
@@ -71,7 +71,8 @@ def refresh_full(
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The marts of the last rebuild that published, by table name."""
-    return {name: warehouse.read(name) for name in MART_NAMES}
+    marts = {name: warehouse.read(name) for name in MART_NAMES}
+    return marts | {FACT_NAME: marts[FACT_NAME].drop(BY_YEAR.column)}
 
 
 def snapshot_companies(warehouse: Warehouse, states: DataFrame) -> DataFrame:
@@ -123,15 +124,17 @@ def _publish(
     checked_fact: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     snapshot = snapshot_companies(warehouse, company_states(staged["company_profile"], run_time))
-    marts = build_marts(staged, snapshot, calendar)
-    if checked_fact is not None:
-        marts[FACT_NAME] = checked_fact
-    writes = [
-        partial(warehouse.replace, name, rows, BY_YEAR if name == FACT_NAME else None)
-        for name, rows in marts.items()
-    ]
-    conflicts = [
-        partial(set_aside_conflicts, warehouse, name, staged[name], run_time)
-        for name in ("symbols", "company_profile")
-    ]
-    return dict(zip(marts, concurrently(warehouse.spark, *writes, *conflicts)))
+    dimensions = build_marts(staged, snapshot, calendar)
+    fact = dimensions.pop(FACT_NAME)
+    fact_table = warehouse.table(TableSpec(FACT_NAME, fact.schema, partitioning=BY_YEAR))
+    fact_table.add_missing_columns()
+    concurrently(
+        warehouse.spark,
+        partial(fact_table.overwrite, fact if checked_fact is None else checked_fact),
+        *(partial(warehouse.replace, name, rows) for name, rows in dimensions.items()),
+        *(
+            partial(set_aside_conflicts, warehouse, name, staged[name], run_time)
+            for name in ("symbols", "company_profile")
+        ),
+    )
+    return stored_marts(warehouse)

@@ -76,7 +76,7 @@ class Table:
     def partitions(self, since: int | None = None) -> list[int]:
         """The stored partitions in order, as the catalog lists them."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (int(row.partition.partition("=")[2]) for row in listed)
+        values = (_partition_value(row.partition) for row in listed)
         return sorted(value for value in values if since is None or value >= since)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
@@ -103,10 +103,16 @@ class Table:
             raise WrongTableKind(f"{self.name} was not created to be loaded by {self._partition}")
         self._laid_out(rows).write.insertInto(self.name, overwrite=True)
 
-    def clear(self) -> None:
-        """Overwrite every partition with no rows."""
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows. The old ones stay readable until the new ones are complete.
+
+        Spark leaves alone the partitions that ``rows`` don't reach, so those are then emptied.
+        """
+        old_files = set(self.read().inputFiles())
+        self.overwrite_partitions(rows)
+        untouched = old_files.intersection(self.read().inputFiles())
         nulls = ", ".join("NULL" for _ in self.read().columns)
-        for value in self.partitions():
+        for value in {_partition_value(path.split("/")[-2]) for path in untouched}:
             target = f"{self.name} PARTITION ({ddl.identifier(self._partition)} = {value})"
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
@@ -178,3 +184,8 @@ class Table:
         identity = self.spec.identity
         fresh = F.monotonically_increasing_id() + (self.highest(identity) + 1)
         return rows.withColumn(identity, F.coalesce(identity, fresh))
+
+
+def _partition_value(name: str) -> int:
+    """The number in a partition's name, such as ``month=202602``."""
+    return int(name.partition("=")[2])

@@ -50,7 +50,7 @@ class CompanyHistoryStream(StreamJob):
                 "end_date": F.col("valid_to"),
             }
         )
-        _publish(table, versions, observations)
+        table.overwrite(versions)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(tables.COMPANY_VERSIONS).read()
@@ -84,7 +84,7 @@ class SymbolStream(StreamJob):
             )
             .select("symbol", "first_seen", "latest.*")
         )
-        _publish(table, listings, observations)
+        table.overwrite(listings)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(tables.CURRENT_SYMBOLS).read()
@@ -103,11 +103,3 @@ def _observe(observations: Table, batch: DataFrame, batch_id: int, state: Column
 def _agreed(observations: Table, days: list[int] | None = None) -> DataFrame:
     agreed = observations.read(days).where("NOT conflicted")
     return agreed.select("symbol", "extracted_at", "state.*")
-
-
-def _publish(table: Table, rows: DataFrame, observations: Table) -> None:
-    """Store a result. If every observation was taken back, no row is left to overwrite with."""
-    if _agreed(observations).isEmpty():
-        table.clear()
-    else:
-        table.overwrite_partitions(rows)

@@ -89,6 +89,15 @@ def test_a_rejected_strict_rebuild_changes_no_file(spark, warehouse):
     assert stored_marts(warehouse)["fact_stock_history"].count() == 3
 
 
+def test_a_rebuild_that_crashes_while_writing_leaves_the_old_fact(spark, warehouse):
+    sources = vendor(spark)
+    published = rows_of(refresh_full(sources, warehouse, T1).marts["fact_stock_history"])
+    too_large_to_average = [("AAA", date(2024, 1, day), *[1] * 5, 9 * 10**29) for day in (11, 12)]
+    with pytest.raises(Exception, match="OUT_OF_RANGE|OVERFLOW"):
+        refresh_full(vendor(spark, too_large_to_average), warehouse, T2)
+    assert rows_of(stored_marts(warehouse)["fact_stock_history"]) == published
+
+
 @pytest.mark.parametrize("load", [refresh_full, refresh_incremental])
 def test_conflicting_rows_are_set_aside_once_per_run(spark, warehouse, load):
     moved = ("BBB", "Beta", "Y")

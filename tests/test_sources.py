@@ -110,12 +110,12 @@ def test_replaced_and_maintained_tables_cannot_overwrite_each_other(spark, wareh
         warehouse.table(replace(NOTES, name="report")).overwrite_partitions(rows)
 
 
-def test_a_cleared_table_stays_usable(spark, warehouse):
-    table = warehouse.table(NOTES)
-    table.append(frame(spark, NOTES.schema, [("a", 1)]))
-    table.clear()
-    table.append(frame(spark, NOTES.schema, [("b", 2)]))
-    assert rows_of(table.read()) == [("b", 2)]
+def test_overwriting_empties_the_partitions_that_the_new_rows_do_not_reach(spark, warehouse):
+    table = warehouse.table(BARS)
+    for days in (70, 20, 0, 40):
+        bars = flat_bars("A", [days] * days)
+        table.overwrite(frame(spark, "stock_history", bars))
+        assert rows_of(table.read()) == bars
 
 
 def test_replacing_drops_stale_partitions_whatever_the_sessions_overwrite_mode(spark, warehouse):
