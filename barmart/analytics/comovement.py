@@ -63,12 +63,12 @@ def _industry_series(bars: DataFrame, profiles: DataFrame, min_days: int) -> Dat
 
 def _pair_rows(tile: Tile, min_days: int) -> pa.Table:
     rows, columns, shared, correlation = _correlate(tile, min_days)
-    lesser, greater = tile.names("symbol", rows, columns)
+    lesser, greater = tile.positions(rows, columns)
     return pa.table(
         {
-            "symbol_a": lesser,
-            "symbol_b": greater,
-            "industry": tile.members["industry"].take(tile.left[rows]),
+            "symbol_a": tile.members["symbol"].take(lesser),
+            "symbol_b": tile.members["symbol"].take(greater),
+            "industry": tile.members["industry"].take(lesser),
             "shared_days": shared.astype(np.int64),
             "correlation": pa.array(correlation, from_pandas=True),
         }
@@ -79,7 +79,7 @@ def _spanning_links(tile: Tile, min_days: int, threshold: float) -> pa.Table:
     rows, columns, _, correlation = _correlate(tile, min_days)
     strong = correlation >= threshold
     symbols = tile.members["symbol"]
-    roots = local_roots(len(symbols), tile.left[rows[strong]], tile.right[columns[strong]])
+    roots = local_roots(len(symbols), *tile.positions(rows[strong], columns[strong]))
     linked = np.flatnonzero(roots != np.arange(len(symbols)))
     return pa.table({"source": symbols.take(linked), "target": symbols.take(roots[linked])})
 

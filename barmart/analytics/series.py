@@ -18,8 +18,8 @@ from barmart.operators.metrics import previous
 # The fewest returns from which a statistic of one symbol, or of a pair, is reported.
 MIN_RETURNS = 60
 
-# How many series a task turns into a matrix at once.
-_PIECE_ROWS = 512
+# About how many points a task turns into a matrix at once.
+_PIECE_POINTS = 300_000
 
 
 def adjusted_prices(bars: DataFrame) -> DataFrame:
@@ -93,7 +93,9 @@ class Points:
 
 
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches of series into pieces whose matrices stay small."""
+    """Cut batches with a ``series`` column into pieces whose matrices stay small."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _PIECE_ROWS):
-            yield batch.slice(start, _PIECE_ROWS)
+        longest = pc.max(pc.list_value_length(batch["series"])).as_py() or 1
+        rows = max(_PIECE_POINTS // longest, 1)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

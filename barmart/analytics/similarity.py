@@ -1,8 +1,8 @@
 """Finds symbols with nearly the same return history, by random hyperplanes (Charikar, 2002).
 
 Each history is reduced to a signature of sign bits. Symbols that agree on a band of those bits
-meet in a bucket, where whole signatures are compared; only the pairs that pass get their true
-cosine computed. The series themselves are never copied per band.
+meet in a bucket, where whole signatures are compared. Only the symbols that pass fetch their series
+for the true cosines, once per tile, so no series is copied for every band or for every pair.
 """
 
 import math
@@ -11,11 +11,12 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.analytics.series import Points, pieces, return_series
-from barmart.operators.tiles import Tile, map_tiles
+from barmart.operators.tiles import TILE_KEY, Tile, map_tiles
 from barmart.runtime import materialize
 
 SIMILARITY = 0.8
@@ -25,8 +26,12 @@ BUCKET_SIZE = 128
 _SIGNATURE_BITS = 1024
 _SEED = 20_020_519
 
+_BUCKET = ("band", "bucket")
 _SIGNED = "symbol string, signature binary, buckets array<bigint>"
-_PAIR = "symbol_a string, symbol_b string"
+_SHORTLISTED = (
+    "band int, bucket bigint, left_block bigint, right_block bigint, "
+    "symbol string, partners array<int>"
+)
 
 # How many standard deviations a true pair's signatures may lie further apart than expected.
 _DISTANCE_SLACK = 4
@@ -48,16 +53,16 @@ def similar_symbols(
     flip_chance = math.acos(threshold) / math.pi
     bands = choose_bands(series.count() / bucket_size, flip_chance, miss_rate)
     signed = materialize(series.mapInArrow(partial(_sign, bands=bands), _SIGNED))
-    bucketed = signed.select("symbol", "signature", F.posexplode("buckets").alias("band", "bucket"))
+    bucketed = signed.select("symbol", "signature", F.posexplode("buckets").alias(*_BUCKET))
 
     flips = _SIGNATURE_BITS * flip_chance
     max_flips = flips + _DISTANCE_SLACK * math.sqrt(flips * (1 - flip_chance))
-    close_pairs = partial(_close_pairs, bands=bands, max_flips=max_flips)
+    shortlist = partial(_shortlist, bands=bands, max_flips=max_flips)
     return (
-        map_tiles(bucketed, ["band", "bucket"], "symbol", close_pairs, _PAIR)
-        .join(series.toDF("symbol_a", "series_a"), "symbol_a")
-        .join(series.toDF("symbol_b", "series_b"), "symbol_b")
-        .mapInArrow(_cosines, f"{_PAIR}, similarity double")
+        map_tiles(bucketed, _BUCKET, "symbol", shortlist, _SHORTLISTED)
+        .join(series, "symbol")
+        .groupBy(*_BUCKET, *TILE_KEY)
+        .applyInArrow(_cosines, "symbol_a string, symbol_b string, similarity double")
         .where(F.col("similarity") >= threshold)
     )
 
@@ -100,8 +105,11 @@ def _buckets(bits: np.ndarray, bands: np.ndarray) -> np.ndarray:
     return bits[:, bands] @ (1 << np.arange(bands.shape[1]))
 
 
-def _close_pairs(tile: Tile, bands: np.ndarray, max_flips: float) -> pa.Table:
-    """The tile's pairs with close signatures, except those that already met in an earlier band."""
+def _shortlist(tile: Tile, bands: np.ndarray, max_flips: float) -> pa.Table:
+    """The tile's symbols whose signature is close to one that they met in no earlier band.
+
+    ``partners`` are the positions, in this list, of the later symbols that each is close to.
+    """
     signatures = np.frombuffer(b"".join(tile.members["signature"].to_pylist()), np.uint8)
     signatures = signatures.reshape(tile.members.num_rows, -1)
     flips = np.zeros((len(tile.left), len(tile.right)), np.uint16)
@@ -113,15 +121,27 @@ def _close_pairs(tile: Tile, bands: np.ndarray, max_flips: float) -> pa.Table:
     for bucket in _buckets(np.unpackbits(signatures, axis=1), earlier_bands).T:
         apart = bucket[tile.left[rows]] != bucket[tile.right[columns]]
         rows, columns = rows[apart], columns[apart]
-    lesser, greater = tile.names("symbol", rows, columns)
-    return pa.table({"symbol_a": lesser, "symbol_b": greater})
-
 
-def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
-        first, second = Points.of(piece["series_a"]), Points.of(piece["series_b"])
-        days = np.union1d(first.days, second.days)
-        a, b = first.by_day(days), second.by_day(days)
-        cosines = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
-        pairs = piece.select(["symbol_a", "symbol_b"])
-        yield pairs.append_column("similarity", pa.array(np.minimum(cosines, 1)))
+    involved, (lesser, greater) = np.unique(tile.positions(rows, columns), return_inverse=True)
+    order = np.argsort(lesser)
+    starts = np.searchsorted(lesser[order], np.arange(len(involved) + 1))
+    partners = pa.ListArray.from_arrays(starts, greater[order].astype(np.int32))
+    members = tile.members.select([*_BUCKET, *TILE_KEY, "symbol"]).take(involved)
+    return members.append_column("partners", partners)
+
+
+def _cosines(shortlisted: pa.Table) -> pa.Table:
+    """The true cosine of each of a tile's shortlisted symbols with each of its partners."""
+    shortlisted = shortlisted.sort_by("symbol").combine_chunks()
+    symbols, partners = shortlisted["symbol"], shortlisted["partners"]
+    lesser, greater = pc.list_parent_indices(partners), pc.list_flatten(partners)
+    points = Points.of(shortlisted["series"])
+    returns = points.by_day(np.unique(points.days))
+    units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
+    return pa.table(
+        {
+            "symbol_a": symbols.take(lesser),
+            "symbol_b": symbols.take(greater),
+            "similarity": np.minimum((units @ units.T)[lesser, greater], 1),
+        }
+    )

@@ -16,6 +16,9 @@ from barmart.operators.joins import join_lookup
 
 BLOCK_SIZE = 512
 
+# The bigint columns that tell the tiles of one group apart.
+TILE_KEY = ("left_block", "right_block")
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -30,12 +33,9 @@ class Tile:
         same_block = np.array_equal(self.left, self.right)
         return np.nonzero(np.triu(wanted, 1) if same_block else wanted)
 
-    def names(
-        self, member: str, rows: np.ndarray, columns: np.ndarray
-    ) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
-        """The lesser and the greater name of each of the given pairs."""
-        left, right, names = self.left[rows], self.right[columns], self.members[member]
-        return names.take(np.minimum(left, right)), names.take(np.maximum(left, right))
+    def positions(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Where in ``members`` the lesser and the greater of each of those pairs are."""
+        return np.sort([self.left[rows], self.right[columns]], axis=0)
 
 
 def map_tiles(
@@ -60,14 +60,14 @@ def map_tiles(
         join_lookup(rows, large_groups, groups, "left")
         .withColumn("_block", F.pmod(F.xxhash64(member), blocks))
         .withColumn("_partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("_left", F.least("_block", "_partner"))
-        .withColumn("_right", F.greatest("_block", "_partner"))
+        .withColumn("left_block", F.least("_block", "_partner"))
+        .withColumn("right_block", F.greatest("_block", "_partner"))
         .drop("_blocks", "_partner")
     )
 
     def compare_tile(members: pa.Table) -> pa.Table:
         members = members.sort_by(member)
-        block, left, right = (members[name].to_numpy() for name in ("_block", "_left", "_right"))
+        block, left, right = (members[name].to_numpy() for name in ("_block", *TILE_KEY))
         return compare(Tile(members, np.flatnonzero(block == left), np.flatnonzero(block == right)))
 
-    return placed.groupBy(*groups, "_left", "_right").applyInArrow(compare_tile, result_schema)
+    return placed.groupBy(*groups, *TILE_KEY).applyInArrow(compare_tile, result_schema)

@@ -205,7 +205,8 @@ def test_every_pair_of_a_group_meets_in_exactly_one_small_tile(spark):
         members["hot" if number < 120 else None if number < 129 else "alone"].append(f"m{number}")
 
     def all_pairs(tile):
-        lesser, greater = tile.names("k", *tile.pairs(np.ones((len(tile.left), len(tile.right)))))
+        pairs = tile.pairs(np.ones((len(tile.left), len(tile.right))))
+        lesser, greater = (tile.members["k"].take(side) for side in tile.positions(*pairs))
         sizes = pa.array([tile.members.num_rows] * len(lesser), pa.int64())
         return pa.table({"a": lesser, "b": greater, "size": sizes})
 
