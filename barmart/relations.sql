@@ -159,7 +159,7 @@ adjclose_means AS (
 
 rebuilt_fact AS (
     SELECT md5(symbol || '-' || date_key || '-' || company_id) AS fact_id, s.*,
-           close::DECIMAL(19, 8) - open AS daily_change,
+           (close::DECIMAL(19, 8) - open)::DECIMAL(19, 8) AS daily_change,
            coalesce((close::DECIMAL(19, 8) - open) / nullif(open, 0), 0) AS daily_change_pct,
            moving_avg_7_days, moving_avg_30_days, moving_avg_90_days
     FROM star s JOIN adjclose_means USING (symbol, date)

@@ -1,6 +1,5 @@
 """Building small inputs and comparing results."""
 
-import math
 from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
@@ -9,6 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
@@ -90,19 +90,19 @@ def assert_matches_select(result, data_dir, select):
 
 def assert_matches_sql(result, data_dir, statement):
     """The same columns and rows: exactly, except for rounding noise in doubles."""
-    expected = sql_table(data_dir, statement)
-    assert sorted(result.columns) == sorted(expected.column_names)
+    actual, expected = result.toArrow(), sql_table(data_dir, statement)
+    assert sorted(actual.column_names) == sorted(expected.column_names)
+    assert actual.num_rows == expected.num_rows, f"row counts differ on {data_dir}"
     inexact = {name for name, kind in result.dtypes if kind == "double"}
-    columns = sorted(result.columns, key=lambda name: name in inexact)
-    actual_rows, expected_rows = (
-        _sorted(zip(*(table[name].to_pylist() for name in columns)))
-        for table in (result.toArrow(), expected)
-    )
-    assert len(actual_rows) == len(expected_rows), f"row counts differ on {data_dir}"
-    for actual, wanted in zip(actual_rows, expected_rows):
-        if actual != wanted:
-            wrong = {c: (a, w) for c, a, w in zip(columns, actual, wanted) if not _same(a, w)}
-            assert not wrong, f"{wrong} in {actual} on {data_dir}"
+    order = [(name, "ascending") for name in sorted(result.columns, key=inexact.__contains__)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        # The cast raises rather than lose a digit.
+        got, wanted = actual[name], expected[name].cast(actual[name].type)
+        same = _close(got, wanted) if name in inexact else pc.equal(got, wanted)
+        same = pc.coalesce(same, pc.and_(got.is_null(), wanted.is_null()))
+        row = pc.index(same, False).as_py()
+        assert row < 0, f"{name} is not {wanted[row]} in {actual.take([row])} on {data_dir}"
 
 
 def assert_unique_ids(result):
@@ -134,7 +134,6 @@ def _sorted(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def _same(actual, wanted):
-    if isinstance(actual, float) and wanted is not None:
-        return math.isclose(actual, wanted, rel_tol=1e-10, abs_tol=1e-10)
-    return actual == wanted
+def _close(got, wanted):
+    tolerance = pc.multiply(pc.max_element_wise(pc.abs(wanted), 1.0), 1e-10)
+    return pc.less_equal(pc.abs(pc.subtract(got, wanted)), tolerance)

@@ -26,6 +26,21 @@ def on_every_folder(spark, sample_dir, awkward_dir, empty_dir):
     return run
 
 
+@pytest.mark.parametrize(
+    ("value", "stated"),
+    [
+        ("1.00000001", "1.00000002"),
+        ("1.00000001", "1.000000011"),
+        ("1D", "1.000001::DOUBLE"),
+        ("double('nan')", "1::DOUBLE"),
+        ("string(NULL)", "''"),
+    ],
+)
+def test_the_comparison_notices_small_differences(spark, empty_dir, value, stated):
+    with pytest.raises((AssertionError, ValueError)):
+        assert_matches_sql(spark.sql(f"SELECT {value} AS v"), empty_dir, f"SELECT {stated} AS v")
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(on_every_folder, name):
     def check(spark, folder):
