@@ -110,7 +110,8 @@ def _source(text: str) -> tuple[str, str]:
     return name, location
 
 
-def _parser() -> argparse.ArgumentParser:
+def _place_options() -> argparse.ArgumentParser:
+    """The options that say where the sources and the warehouse are."""
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--folder", help="folder that holds <source>.parquet for each source")
     places.add_argument(
@@ -128,7 +129,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     places.add_argument("--namespace", required=True, help="catalog namespace of the tables")
     places.add_argument("--location", help="folder of the tables; by default the catalog's")
+    return places
+
 
+def _parser() -> argparse.ArgumentParser:
+    places = _place_options()
     timed = argparse.ArgumentParser(add_help=False, parents=[places])
     timed.add_argument(
         "--run-time",

@@ -41,7 +41,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         counted = _null_safe_join(side, F.broadcast(hot_keys), keys, "left")
         return counted.withColumn("_salt", salt).drop("_salts")
 
-    # The partition parts exact copies of a row, and unlike a random salt it is the same on a retry.
+    # Hashing the input partition too separates exact copies of a row. Unlike a random salt, the
+    # hash is the same when a task is retried.
     spread = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _null_safe_join(spread, copies, [*keys, "_salt"], how).drop("_salt")

@@ -135,10 +135,12 @@ def test_a_hot_sector_is_split_when_weights_are_joined_back(lopsided):
     "query",
     [
         analytics.calendar_seasonality,
+        analytics.comovement_clusters,
         analytics.company_screen,
         analytics.issuer_groups,
         analytics.momentum_deciles,
         plans.listing_changes,
+        quality.duplicate_bar_conflicts,
         quality.quarantine_bars,
     ],
 )
