@@ -4,58 +4,73 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.joins import join_lookup
-from barmart.runtime import materialize
+from barmart.runtime import materialize, release
 
-# A graph is contracted across the cluster until it has this few edges; one task labels the rest.
-TASK_EDGE_LIMIT = 200_000
 
-
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, key: str, task_edge_limit: int = TASK_EDGE_LIMIT
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Add ``component_id``, the least key that a node is connected to, and ``component_size``.
 
-    ``nodes`` has one row per text ``key``, and ``edges`` links them by ``source`` and ``target``.
-    In each step every node merges into the neighbour with the least hash. That removes a constant
-    share of the nodes whatever the shape of the graph, so even a chain takes logarithmically many
-    steps, and a hub's neighbours are only ever aggregated, never gathered.
+    ``nodes`` has one row per ``key``, and ``edges`` links them by ``source`` and ``target``.
     """
-    steps = []
-    edges = materialize(_simple(edges))
-    while edges.count() > task_edge_limit:
-        steps.append(materialize(_least_neighbours(edges, seed=len(steps))))
-        contracted = _renamed(_renamed(edges, "source", steps[-1]), "target", steps[-1])
-        edges = materialize(_simple(contracted))
-
-    roots = edges.repartition(1).mapInArrow(_label_remainder, "node string, root string")
-    for step in reversed(steps):
-        roots = _renamed(step, "root", roots)
-
-    labelled = materialize(_renamed(nodes.withColumn("_root", F.col(key)), "_root", roots))
+    roots = component_roots(edges)
+    labelled = materialize(renamed_to_roots(nodes.withColumn("_root", F.col(key)), "_root", roots))
+    release(roots)
     components = labelled.groupBy("_root").agg(
         F.min(key).alias("component_id"), F.count("*").alias("component_size")
     )
-    return join_lookup(labelled, components, ["_root"], "inner").drop("_root")
+    # Spark splits a hot key of a join only if no aggregation shares the join's shuffle.
+    return labelled.join(materialize(components), "_root").drop("_root")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """For each ``node`` that is linked to another a ``root``, which all of its component shares.
+
+    In each step every node merges into its least neighbour under a changing order, until no edge
+    is left. That removes a constant share of the nodes whatever the shape of the graph, so even a
+    chain takes logarithmically many steps. A hub's neighbours are aggregated, never gathered.
+    """
+    steps = []
+    edges = materialize(_thinned(edges))
+    while not steps or not edges.isEmpty():
+        steps.append(materialize(_least_neighbours(edges, len(steps))))
+        merged = renamed_to_roots(renamed_to_roots(edges, "source", steps[-1]), "target", steps[-1])
+        spent, edges = edges, materialize(_thinned(merged))
+        release(spent)
+    release(edges)
+
+    roots = steps.pop()
+    for step in reversed(steps):
+        spent, roots = roots, materialize(renamed_to_roots(step, "root", roots))
+        release(spent, step)
+    return roots
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """The edges without loops, repeats or direction."""
-    ends = ("source", "target")
+def renamed_to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` with their roots, where they have one."""
+    mapping = roots.select(F.col("node").alias(column), F.col("root").alias("_renamed"))
     return (
-        edges.where(F.col("source") != F.col("target"))
-        .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        .distinct()
+        rows.join(mapping, column, "left")
+        .withColumn(column, F.coalesce("_renamed", column))
+        .select(rows.columns)
     )
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node`` the ``root`` it merges into: itself or a neighbour, by least hash."""
+def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """For each ``node`` the ``root`` it merges into: the least of itself and its neighbours.
+
+    An order serves two steps, which is what a star needs. The first is that of the keys, under
+    which the stars of :func:`spanning_edges` need only one; the later ones are hashes.
+    """
+    seed = step // 2
     ranked = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("root"))
+        F.struct(
+            (F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)).alias("rank"),
+            F.col(end).alias("root"),
+        )
         for end in ("source", "target")
     ]
     return (
@@ -65,25 +80,23 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` with their roots, where they have one."""
-    mapping = roots.select(F.col("node").alias(column), F.col("root").alias("_renamed"))
-    return (
-        join_lookup(rows, mapping, [column], "left")
-        .withColumn(column, F.coalesce("_renamed", column))
-        .drop("_renamed")
-    )
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Drop loops and, on the map side, the edges that others in their Arrow batch make needless."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield spanning_edges(batch["source"], batch["target"])
+
+    proper = edges.where(F.col("source") != F.col("target")).select("source", "target")
+    return proper.mapInArrow(thin, proper.schema)
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("source", "target") for batch in batches])
-    encoded = ends.dictionary_encode()
-    names = encoded.dictionary
-    roots = local_roots(len(names), *np.split(encoded.indices.to_numpy(), 2))
-    yield pa.record_batch({"node": names, "root": names.take(roots)})
+def spanning_edges(sources: pa.Array, targets: pa.Array) -> pa.RecordBatch:
+    """Edges that connect the same nodes, each from a node to the least one that it can reach."""
+    nodes = pc.unique(pa.concat_arrays([sources, targets])).sort()
+    roots = local_roots(len(nodes), *(pc.index_in(e, nodes).to_numpy() for e in (sources, targets)))
+    leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch({"source": nodes.take(leaves), "target": nodes.take(roots[leaves])})
 
 
 def local_roots(node_count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark import SparkContext, inheritable_thread_target
@@ -26,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_COPY_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session in which overflow raises and skewed joins are split at run time."""
@@ -72,29 +75,34 @@ def at_exit(tidy_up: Callable[..., Any], *arguments: Any) -> None:
             tidy_up(*arguments)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This cuts the lineage, survives the loss of executors and tells the planner the true size.
+    This cuts the lineage, survives the loss of executors and tells the planner the true size. The
+    copy lasts until :func:`release` or the end of the process.
     """
-    return _write_and_read(rows, fresh_path(rows.sparkSession))
+    path = fresh_path(rows.sparkSession)
+    rows.write.parquet(path, mode="errorifexists", compression=compression)
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _COPY_PATHS[copy] = path
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the files of copies that :func:`materialize` returned and nothing will read again."""
+    for copy in copies:
+        file_system, folder = _resolve(copy.sparkSession.sparkContext, _COPY_PATHS.pop(copy))
+        file_system.delete(folder, True)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows needed only inside the block; removes its own copy."""
-    path = fresh_path(rows.sparkSession)
-    copy = _write_and_read(rows, path)
+    copy = materialize(rows)
     try:
         yield copy
     finally:
-        file_system, folder = _resolve(rows.sparkSession.sparkContext, path)
-        file_system.delete(folder, True)
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        release(copy)
 
 
 def make_folder(spark: SparkSession, path: str) -> bool:

@@ -182,18 +182,18 @@ def test_exact_medians_of_awkward_distributions(spark, many_tasks):
     assert dict(rows_of(medians)) == {name: statistics.median(v) for name, v in groups.items()}
 
 
-@pytest.mark.parametrize("task_edge_limit", [10, 10_000])
-def test_components_of_a_chain_a_hub_and_loners(spark, task_edge_limit):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_components_of_a_chain_a_hub_and_loners(spark, edges_per_batch):
     rng = random.Random(3)
     names = [f"n{number}" for number in rng.sample(range(10_000), 400)]
     chain, star, loners = names[:200], names[200:397], names[397:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), (chain[1], chain[0])]
-    components = connected_components(
-        frame(spark, "k string", [(name,) for name in names]),
-        frame(spark, "source string, target string", edges),
-        "k",
-        task_edge_limit,
-    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        components = connected_components(
+            frame(spark, "k string", [(name,) for name in names]),
+            frame(spark, "source string, target string", edges),
+            "k",
+        )
     groups = [chain, star, *([name] for name in loners)]
     expected = [(name, min(group), len(group)) for group in groups for name in group]
     assert rows_of(components) == sorted(expected)
