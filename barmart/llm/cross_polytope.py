@@ -9,6 +9,10 @@ from dataclasses import dataclass
 import numpy as np
 
 _ROUNDS = 3
+
+# In fewer dimensions there are too few ways to flip signs, so short vectors are padded.
+_LEAST_WIDTH = 64
+
 _NUMBERS_AT_A_TIME = 2**17
 
 
@@ -31,7 +35,7 @@ class CrossPolytopeHash:
         The others are the buckets in which a near vector is most likely to lie.
         """
         count, length = vectors.shape
-        width = 1 << (length - 1).bit_length()
+        width = max(_LEAST_WIDTH, 1 << (length - 1).bit_length())
         columns = np.zeros((width, 1, count), np.float32)
         columns[:length, 0] = vectors.T
         shape = (_ROUNDS, width, self.tables * self.hashes, 1)
