@@ -3,12 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmart.llm import embedding_dedup, language, packing, repeats, search, simhash, tokens
-from barmart.llm.frames import utf8
+from barmart.llm import (
+    embedding_dedup,
+    language,
+    packing,
+    repeats,
+    search,
+    sentence_pieces,
+    sharding,
+    simhash,
+    tokens,
+)
+from barmart.llm.frames import stage, utf8
+from barmart.llm.piece_model import read_piece_model
+from barmart.llm.pii.candidates import BASE_KINDS
+from barmart.llm.pii.model import default_span_model
+from barmart.llm.pii.redaction import find_personal_data
+from barmart.llm.warc.captures import assemble_captures, metadata_field
+from barmart.llm.warc.reading import read_records
+from barmart.llm.warc.writing import PAGE_ID_FIELD, write_archives
+from barmart.runtime import fresh_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+SHARD_BYTES = 16 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +41,18 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = read_piece_model(tokens.tokenizer_file(PIECE_MODEL))
+    encoded = sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), model)
+    return sentence_pieces.decode_ids(encoded, model, text_column="decoded").select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links to those of its label with a cosine of 0.93 or more, and its group."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -35,6 +67,51 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as shards of at most 16 MiB of text, and list what each file holds."""
+    sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARD_BYTES)
+    folder = fresh_path(spark)
+    sharding.write_shards(sharded, folder)
+    stored = spark.read.schema(sharded.schema).parquet(folder)
+    return stored.select(
+        "doc_id",
+        "shard",
+        F.length(F.regexp_extract("shard", "h([01]*)", 1)).alias("depth"),
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives and report each capture as it is read back from them.
+
+    A revisit has no payload of its own, so size and digest come from the response it refers to.
+    """
+    folder = fresh_path(spark)
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    captures = stage(
+        assemble_captures(read_records(spark, folder, response_payloads=False)).select(
+            F.coalesce("response.refers_to", "capture_id").alias("stored_in"),
+            metadata_field(PAGE_ID_FIELD).cast("long").alias("page_id"),
+            "response.payload_bytes",
+            F.col("response.payload_sha1").alias("payload_digest"),
+            "response.record_type",
+            F.size("requests").alias("n_requests"),
+        )
+    )
+    is_revisit = F.col("record_type") == "revisit"
+    responses = captures.where(~is_revisit).select(
+        "stored_in", F.struct("page_id", "payload_bytes", "payload_digest").alias("stored")
+    )
+    return captures.join(responses, "stored_in", "left").select(
+        "page_id",
+        "stored.payload_bytes",
+        "stored.payload_digest",
+        "record_type",
+        F.when(is_revisit, F.col("stored.page_id")).alias("refers_to"),
+        "n_requests",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 200 bytes, and a digest of what is left."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -48,6 +125,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the count of each kind of base span, a digest of those, and all spans."""
+    model = default_span_model(spark)
+    found = find_personal_data(read_table(spark, data_dir, "documents"), model)
+    base = F.filter("pii_spans", lambda span: span["base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
