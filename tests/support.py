@@ -65,10 +65,10 @@ def rows_of(result, *columns):
 
 
 def sql_table(data_dir, statement):
-    """Run a complete statement in DuckDB over the source tables of a folder."""
+    """Run a complete statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 
