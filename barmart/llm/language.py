@@ -18,10 +18,10 @@ UNDETERMINED = "und"
 # A text is rejected unless the best dictionary saves this share of the runner-up's bytes.
 MIN_MARGIN = 0.01
 
-_EXCERPT_CHARACTERS = 256
+_EXCERPT_CHARACTERS = 512
 
 # Texts are compressed in blocks; a longer stretch would learn more from itself than from a language.
-_BLOCK_BYTES = 2048
+_BLOCK_BYTES = 256
 
 # A block that zstandard cannot shrink is stored as it is, at the same size under every dictionary.
 # This tail makes even a single word worth compressing.
@@ -33,7 +33,7 @@ _NO_EVIDENCE = bytes(c for c in range(128) if not (bytes([c]).isalpha() or bytes
 
 def train_dictionaries(
     examples: DataFrame,
-    excerpts_per_language: int = 1000,
+    excerpts_per_language: int = 500,
     max_languages: int = 256,
     *,
     text_column: str = "text",
@@ -41,7 +41,7 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each language, from a sample of at most ``excerpts_per_language`` rows.
 
-    A row gives 256 characters, from a place that its hash picks; so the result depends on the rows
+    A row gives 512 characters, from a place that its hash picks; so the result depends on the rows
     alone, not on their order. Repeats count once, and rows without a label or a letter not at all.
     More than ``max_languages`` labels raise, which bounds what is collected and broadcast.
     """
@@ -62,8 +62,7 @@ def train_dictionaries(
     )
     if len(sample) > max_languages:
         raise ValueError(f"{label_column} has more than {max_languages} values")
-    excerpts = {language: [_evidence(bytes(e)) for e in drawn] for language, drawn in sample}
-    return _joined(_without_strays(excerpts))
+    return _joined(_without_strays({name: _distinct_lines(drawn) for name, drawn in sample}))
 
 
 def identify_languages(
@@ -116,12 +115,13 @@ class _Classifier:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    # With a target length, the fast strategy stores unmatched bytes as they are. Otherwise it would
+    # code them by their own frequencies, and a wrong dictionary would do nearly as well.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
-        window_log=max(len(content), 2 * _BLOCK_BYTES).bit_length(),
-        hash_log=17,
-        chain_log=16,
-        search_log=3,
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        window_log=max(len(content).bit_length(), zstandard.WINDOWLOG_MIN),
+        hash_log=18,
         min_match=5,
         write_content_size=False,
         write_dict_id=False,
@@ -140,22 +140,26 @@ def _evidence(text: bytes) -> bytes:
     return f" {decoded.lower()} ".encode().translate(_SPACES, _NO_EVIDENCE)
 
 
-def _without_strays(excerpts: Mapping[str, Sequence[bytes]]) -> dict[str, Sequence[bytes]]:
-    """Drop the excerpts that the other half of the sample puts in another language.
+def _distinct_lines(excerpts: Sequence[bytes]) -> list[bytes]:
+    return list(dict.fromkeys(filter(None, map(_evidence, b"\n".join(excerpts).splitlines()))))
+
+
+def _without_strays(lines: Mapping[str, Sequence[bytes]]) -> dict[str, Sequence[bytes]]:
+    """Drop the lines that the other half of the sample puts in another language.
 
     A foreign quotation in a dictionary would otherwise win every text that shares it. A language
-    that would lose half of its excerpts has too few to judge by, and keeps them all.
+    that would lose half of its lines has too few to judge by, and keeps them all.
     """
-    agreeing: dict[str, list[bytes]] = {language: [] for language in excerpts}
+    agreeing: dict[str, list[bytes]] = {name: [] for name in lines}
     for half in (0, 1):
-        judge = _Classifier(_joined({name: texts[half::2] for name, texts in excerpts.items()}))
-        for name, texts in excerpts.items():
-            agreeing[name] += [t for t in texts[1 - half :: 2] if judge.classify(t)[0] == name]
+        other = _Classifier(_joined({name: own[half::2] for name, own in lines.items()}))
+        for name, own in lines.items():
+            agreeing[name] += [line for line in own[1 - half :: 2] if other.classify(line)[0] == name]
     return {
-        name: texts if 2 * len(texts) > len(excerpts[name]) else excerpts[name]
-        for name, texts in agreeing.items()
+        name: kept if 2 * len(kept) > len(lines[name]) else lines[name]
+        for name, kept in agreeing.items()
     }
 
 
-def _joined(excerpts: Mapping[str, Sequence[bytes]]) -> dict[str, bytes]:
-    return {language: b"".join(texts) for language, texts in excerpts.items()}
+def _joined(lines: Mapping[str, Sequence[bytes]]) -> dict[str, bytes]:
+    return {name: b"".join(own) for name, own in lines.items()}
