@@ -20,7 +20,7 @@ class _Family(NamedTuple):
     kind: str | None
     leads: str
     shapes: str
-    tails: str = "|.|,|!!|,####| ~~~"
+    tails: str = "|.|,|?|,####| ~~~"
 
 
 _CLEAR_PHONES = (

@@ -41,16 +41,16 @@ def train_span_model(
 ) -> SpanModel:
     """Learn from a ``text`` and its true ``spans``, each with a ``kind``, ``start`` and ``end``.
 
-    A proposal is right if it covers a true span. The trees are fitted on the proposals of three
+    A proposal is right if it equals a true span. The trees are fitted on the proposals of three
     quarters of the texts, or on a hash sample of ``max_fitted_rows`` distinct ones if there are
     more. All proposals of the other quarter calibrate the probabilities and set each kind's
     threshold, at which a missed span costs ``recall_weight`` false ones. Both parts must have some.
     """
     span = F.col("span")
 
-    def is_covered(truth: Column) -> Column:
-        inside = (truth["start"] >= span["start"]) & (truth["end"] <= span["end"])
-        return inside & (truth["kind"] == span["kind"])
+    def is_same(truth: Column) -> Column:
+        same_place = (truth["start"] == span["start"]) & (truth["end"] == span["end"])
+        return same_place & (truth["kind"] == span["kind"])
 
     proposals = (
         examples.select("text", "spans", F.explode(propose(F.col("text"))).alias("span"))
@@ -59,7 +59,7 @@ def train_span_model(
             (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("held_out"),
             span["kind"].alias("kind"),
             features(span).alias("features"),
-            F.coalesce(F.exists("spans", is_covered), F.lit(False)).alias("label"),
+            F.coalesce(F.exists("spans", is_same), F.lit(False)).alias("label"),
         )
     )
     with materialized(proposals) as rows:
