@@ -94,6 +94,7 @@ _SHAPES = (
     r"^\d{1,3}([ .]\d{3})+$",
     r"^\d+(\.\d{1,3}){3}$",
     r"\d{3}\)?[ .-]\d{3}[ .-]\d{4}$",
+    r"\d{3}-\d{4} \d",
     r"^\d{4}([ -]\d{4}){3}$",
     "^(AKIA|gh[pos]_|sk[_-]|xox[bp]-)",
     "::",
