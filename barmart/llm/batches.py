@@ -1,7 +1,7 @@
 """Helpers for Python tasks that keep their memory bounded."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -17,30 +17,63 @@ SLICE_BYTES = 2**20
 
 
 class WordCache:
-    """Encodes texts word by word, and each word only once for as long as it is remembered."""
+    """Encodes texts word by word, and each word only once for as long as it is remembered.
+
+    ``is_boundary`` says, for arrays of neighbouring bytes, between which of them a word ends. A full
+    cache keeps what it has, since common words come early, and starts afresh only after many misses.
+    """
 
     MOST_WORDS = 2**19
-    LONGEST_WORD = 64
-
-    def __init__(self, encode_words: Callable[[list], Iterable[bytes]]):
-        self._encode_words = encode_words
-        self._known: dict[str | bytes, bytes] = {}
-
-    def encode(self, texts: list[list]) -> list[bytes]:
-        """The concatenated codes of each list of words."""
-        known = self._known
-        if len(known) >= self.MOST_WORDS:
-            known.clear()
-        new_words = list(set(chain.from_iterable(texts)).difference(known))
-        if new_words:
-            known.update(zip(new_words, self._encode_words(new_words), strict=True))
-        codes = [b"".join(map(known.__getitem__, words)) for words in texts]
-        for word in new_words:
-            if len(word) > self.LONGEST_WORD:
-                del known[word]
+    _LONGEST_WORD = 64
+    _MISSES_PER_WORD = 16
+    _WORDS_AT_A_TIME = 2**14
+
+    def __init__(
+        self,
+        encode_words: Callable[[list[bytes]], Iterable[bytes]],
+        is_boundary: Callable[[np.ndarray, np.ndarray], np.ndarray | bool],
+    ):
+        self._encode_words, self._is_boundary = encode_words, is_boundary
+        self._known: dict[bytes, bytes] = {}
+        self._misses = 0
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The concatenated codes of each text's words."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_edges = np.cumsum([0, *map(len, texts)])
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[1:-1] = self._is_boundary(data[:-1], data[1:])
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge)
+
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        codes = pa.array(self._codes(distinct), pa.binary()).take(words.indices)
+        by_text = pa.ListArray.from_arrays(np.searchsorted(edges, text_edges), codes)
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _codes(self, words: list[bytes]) -> list[bytes]:
+        if self._misses > self._MISSES_PER_WORD * self.MOST_WORDS:
+            self._known, self._misses = {}, 0
+        codes = list(map(self._known.get, words))
+        missing = [at for at, code in enumerate(codes) if code is None]
+        for start in range(0, len(missing), self._WORDS_AT_A_TIME):
+            some = missing[start : start + self._WORDS_AT_A_TIME]
+            for at, code in zip(some, self._encode_words([words[at] for at in some]), strict=True):
+                codes[at] = code
+        for at in missing[: max(0, self.MOST_WORDS - len(self._known))]:
+            if len(words[at]) <= self._LONGEST_WORD:
+                self._known[words[at]] = codes[at]
+        self._misses += len(missing)
         return codes
 
 
+def spaces_begin(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The word boundaries at which each word takes the spaces in front of it."""
+    return (after == ord(" ")) & (before != ord(" "))
+
+
 class PerWorker:
     """An object that each Python worker builds once from a broadcast model and its tasks share."""
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barmart.llm.batches import PerWorker, WordCache, map_texts
+from barmart.llm.batches import PerWorker, WordCache, map_texts, spaces_begin
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -58,10 +59,10 @@ def token_pieces(
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but asks about each word only once if it drops white space."""
+    """Gives the tokenizer's own ids. One that marks the ends of words is asked once about each."""
 
-    _PROBE_WORDS = (b"It's", b"1,", b"2", b"(or", b"three).")
-    _DIVIDER = b"\x01"
+    _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+    _PROBE = b" It's one,two  (or\tthree).\r\n\v\fFour... "
     _WORDS_PER_CALL = 256
 
     def __init__(self, definition: str):
@@ -70,33 +71,46 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._divider_ids = self._ids(self._DIVIDER)
-        apart = b"".join(self._ids(word).tobytes() for word in self._PROBE_WORDS)
-        by_word = len(self._divider_ids) == 1 and all(
-            self._ids(space.join(self._PROBE_WORDS)).tobytes() == apart
-            for space in (b" ", b"  ", b"\t", b"\n", b"\v", b"\f", b"\r")
-        )
-        self._words = WordCache(self._encode_words) if by_word else None
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each text."""
-        if self._words is None:
-            return [self._ids(text).tobytes() for text in texts]
-        return self._words.encode([text.split() for text in texts])
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        texts = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+        self.encode = self._encode_each
+
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(mark)]] = True
+            self._words = WordCache(self._encode_words, _is_word_boundary)
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            probes = [self._PROBE, *(token.content.encode() for token in added)]
+            if self._encode_by_word(probes) == self._encode_each(probes):
+                self.encode = self._encode_by_word
+
+    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
+        return self._words.encode([text.translate(self._SPACES) for text in texts])
 
     def _encode_words(self, words: list[bytes]) -> Iterable[bytes]:
-        """A call costs more than a word does, so words go in together with a divider after each."""
-        for start in range(0, len(words), self._WORDS_PER_CALL):
-            some = words[start : start + self._WORDS_PER_CALL]
-            ids = self._ids((b" %b " % self._DIVIDER).join([*some, b""]))
-            ends = (np.flatnonzero(ids == self._divider_ids) * ID_TYPE.itemsize).tolist()
-            if len(ends) == len(some):
-                packed, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-                yield from [packed[first:end] for first, end in zip(starts, ends)]
-            else:
-                yield from (self._ids(word).tobytes() for word in some)
+        """A call costs more than a word does, so words of letters alone go in together.
+
+        Each gives at least one end mark; if there are no more marks than words, they part them.
+        """
+        codes = {}
+        plain = [word for word in words if word.decode(errors="replace").lstrip(" ").isalpha()]
+        for start in range(0, len(plain), self._WORDS_PER_CALL):
+            some = plain[start : start + self._WORDS_PER_CALL]
+            (packed,) = self._encode_each([b" ".join(map(bytes.lstrip, some))])
+            marks = np.flatnonzero(self._ends_word[np.frombuffer(packed, ID_TYPE)])
+            if len(marks) == len(some):
+                edges = [0, *((marks + 1) * ID_TYPE.itemsize).tolist()]
+                codes.update(zip(some, [packed[first:end] for first, end in pairwise(edges)]))
+        others = [word for word in words if word not in codes]
+        codes.update(zip(others, self._encode_each(others)))
+        return map(codes.get, words)
+
+
+def _is_word_boundary(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Before spaces, and between a small letter and a full stop or comma."""
+    is_letter = (before >= ord("a")) & (before <= ord("z"))
+    return spaces_begin(before, after) | (is_letter & ((after == ord(".")) | (after == ord(","))))

@@ -21,17 +21,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from barmart.llm.batches import WordCache, runs
+from barmart.llm.batches import WordCache, runs, spaces_begin
 from barmart.llm.piece_model import PieceModel
 
 ID_TYPE = np.dtype("<i4")
 
 _SYMBOL_BITS = 21
-_WORD = re.compile(rb" *[^ ]+| +")
 
 
 class Transducer:
-    """Encodes texts to ids. No piece spans two words, so each word's path is found on its own."""
+    """Encodes texts to ids. Where no piece spans two words, each word's path is found on its own."""
 
     def __init__(self, model: PieceModel):
         self._model = model
@@ -39,21 +38,27 @@ class Transducer:
         self._fallback = len(model.surfaces)
         self._lexicon = _Lexicon(model.pieces, self._fallback)
         self._grammar = _MergeGrammar(model) if model.is_bpe else _UnigramGrammar(model)
-        self._by_word = not any(" " in piece.lstrip(" ") for piece in model.pieces)
-        self._symbols = {text.encode(): piece for text, piece in model.user_symbols.items()}
+        self._symbols = {
+            text.encode(): np.array(piece, ID_TYPE).tobytes()
+            for text, piece in model.user_symbols.items()
+        }
         longest_first = sorted(self._symbols, key=len, reverse=True)
         self._symbol = re.compile(b"(%b)" % b"|".join(map(re.escape, longest_first)))
-        self._words = WordCache(self._encode_words)
+        by_word = not any(" " in piece.lstrip(" ") for piece in model.pieces)
+        self._words = WordCache(self._encode_words, spaces_begin if by_word else lambda *_: False)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, packed as :data:`ID_TYPE`."""
-        return self._words.encode([self._split(text) for text in self._normaliser.apply(texts)])
-
-    def _split(self, text: bytes) -> list[bytes]:
-        words = []
-        for part in filter(None, self._symbol.split(text) if self._symbols else [text]):
-            words += _WORD.findall(part) if self._by_word and part not in self._symbols else [part]
-        return words
+        texts = self._normaliser.apply(texts)
+        if not self._symbols:
+            return self._words.encode(texts)
+        # The user's symbols are at the odd places, and only the text between them has a choice.
+        splits = [self._symbol.split(text) for text in texts]
+        between = iter(self._words.encode([part for parts in splits for part in parts[::2]]))
+        return [
+            b"".join(self._symbols[part] if at % 2 else next(between) for at, part in enumerate(parts))
+            for parts in splits
+        ]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         decoded = [word.decode(errors="replace") for word in words]
@@ -76,10 +81,7 @@ class Transducer:
         ids[ids == self._fallback] = fallback_ids
 
         packed, ends = ids.tobytes(), np.cumsum(counts)[word_ends - 1] * ID_TYPE.itemsize
-        return [
-            ID_TYPE.type(self._symbols[word]).tobytes() if word in self._symbols else packed[a:b]
-            for word, (a, b) in zip(words, itertools.pairwise([0, *ends.tolist()]))
-        ]
+        return [packed[start:end] for start, end in itertools.pairwise([0, *ends.tolist()])]
 
     def _shortest_paths(self, lattice: "_Arcs", size: int) -> tuple[np.ndarray, np.ndarray]:
         """For each character the best piece that ends with it, and 1 if that is on the best path.
@@ -124,12 +126,11 @@ class _Normaliser:
         end = 4 + int.from_bytes(model.rewrite_rules[:4], "little")
         self._units = np.frombuffer(model.rewrite_rules[4:end], "<u4").tolist()
         self._replacements = model.rewrite_rules[end:]
-        self._rewritten = WordCache(lambda words: map(self._rewrite, words))
+        self._rewritten = WordCache(lambda words: map(self._rewrite, words), spaces_begin)
 
     def apply(self, texts: list[bytes]) -> list[bytes]:
         """The normal form of each text, with plain spaces for the model's space mark."""
-        words = (_WORD.findall(text) for text in texts)
-        rewritten = self._rewritten.encode(list(words)) if self._units else texts
+        rewritten = self._rewritten.encode(texts) if self._units else texts
         return [original and self._spaced(text) for original, text in zip(texts, rewritten)]
 
     def _spaced(self, text: bytes) -> bytes:

@@ -81,7 +81,7 @@ def test_any_text_gets_the_ids_of_merging(transducer, library, texts):
 
 
 def test_forgetting_words_changes_nothing(transducer, library, monkeypatch):
-    monkeypatch.setattr(WordCache, "MOST_WORDS", 5)
+    monkeypatch.setattr(WordCache, "MOST_WORDS", 2)
     for text in (prose(1, 30), prose(1, 60), "x" * 100 + " y", "x" * 100):
         assert encoded(transducer, [text]) == [library.encode(text)]
 
