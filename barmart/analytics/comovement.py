@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from barmart.analytics.series import MIN_RETURNS, Points, return_series
 from barmart.functions.keys import is_filled
 from barmart.operators.components import connected_components, local_roots
-from barmart.operators.dedup import sole_rows
+from barmart.operators.dedup import sole_columns
 from barmart.operators.tiles import BLOCK_SIZE, Tile, map_tiles
 from barmart.runtime import materialize
 
@@ -57,7 +57,7 @@ def comovement_clusters(
 
 
 def _industry_series(bars: DataFrame, profiles: DataFrame, min_days: int) -> DataFrame:
-    industries = sole_rows(profiles).where(is_filled("industry")).select("symbol", "industry")
+    industries = sole_columns(profiles, ["industry"]).where(is_filled("industry"))
     return materialize(return_series(bars, min_days).join(industries, "symbol"))
 
 

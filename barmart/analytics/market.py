@@ -7,7 +7,7 @@ from barmart.functions.dates import month_key
 from barmart.functions.decimals import rounded_growth
 from barmart.functions.prices import growth, traded_value
 from barmart.functions.trading_days import TradingCalendar
-from barmart.operators.dedup import keyed, sole_rows
+from barmart.operators.dedup import keyed, sole_columns, sole_rows
 from barmart.operators.metrics import previous, with_trailing_totals
 from barmart.operators.ranking import with_running_count
 
@@ -120,7 +120,7 @@ def turnover_rollup(
     )
     return (
         quarters.join(sole_rows(listings).select("symbol", "exchange"), "symbol")
-        .join(sole_rows(profiles).select("symbol", "sector"), "symbol")
+        .join(sole_columns(profiles, ["sector"]), "symbol")
         .rollup(*_ROLLUP)
         .agg(
             (len(_ROLLUP) - F.bit_count(F.grouping_id())).alias("level"),

@@ -13,7 +13,7 @@ from barmart.analytics.series import (
     with_daily_return,
 )
 from barmart.functions.decimals import exact_difference, rounded_quotient
-from barmart.operators.dedup import sole_rows
+from barmart.operators.dedup import sole_columns
 from barmart.operators.metrics import FRAME_SIZES, by_date, previous, to_date
 from barmart.schemas import PRICE
 
@@ -108,5 +108,5 @@ def market_beta(bars: DataFrame, profiles: DataFrame, min_returns: int = MIN_RET
             F.when(varies(market) & varies(own), correlation).alias("correlation"),
         )
         .where(F.col("return_count") >= min_returns)
-        .join(sole_rows(profiles).selectExpr("symbol", "beta AS vendor_beta"), "symbol", "left")
+        .join(sole_columns(profiles, ["beta"]).toDF("symbol", "vendor_beta"), "symbol", "left")
     )

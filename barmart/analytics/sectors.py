@@ -15,7 +15,7 @@ from barmart.functions.decimals import rounded_growth
 from barmart.functions.keys import is_filled
 from barmart.functions.prices import growth, intraday_return
 from barmart.functions.trading_days import TradingCalendar
-from barmart.operators.dedup import sole_rows
+from barmart.operators.dedup import sole_columns
 from barmart.operators.joins import join_lookup
 from barmart.operators.ranking import exact_median, with_running_count
 from barmart.runtime import materialize
@@ -82,7 +82,7 @@ def calendar_seasonality(
 ) -> DataFrame:
     """Each sector's open-to-close returns by weekday (Monday is 2) and by month of the year."""
     day, change = F.col("date"), F.col("change")
-    sectors = sole_rows(profiles).where(is_filled("sector")).select("symbol", "sector")
+    sectors = sole_columns(profiles, ["sector"]).where(is_filled("sector"))
     returns = _intraday_returns(bars.where(calendar.is_trading_day(day))).join(sectors, "symbol")
     periods = F.create_map(F.lit("weekday"), F.dayofweek(day), F.lit("month"), F.month(day))
     group = ["sector", "period_type", "period_number"]
@@ -109,7 +109,7 @@ def return_quantiles(
     estimates = F.percentile_approx("change", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         _intraday_returns(bars)
-        .join(sole_rows(profiles).select("symbol", "sector"), "symbol", "left")
+        .join(sole_columns(profiles, ["sector"]), "symbol", "left")
         .groupBy("sector", F.year("date").alias("year"))
         .agg(
             F.count("*").alias("bar_count"),
@@ -134,7 +134,7 @@ def company_screen(
         .withColumn("last_date", F.max(day).over(Window.partitionBy("symbol")))
         .groupBy("symbol", "last_date")
         .agg(F.max_by(close, day).alias("close"), *(r.alias(name) for name, r in trailing.items()))
-        .join(sole_rows(profiles), "symbol")
+        .join(sole_columns(profiles, ["sector", "lastdiv", "dcf"]), "symbol")
         .select(
             "symbol",
             "sector",
@@ -154,8 +154,8 @@ def company_screen(
 
 
 def _index_members(profiles: DataFrame) -> DataFrame:
-    members = sole_rows(profiles).where(is_filled("sector") & (F.col("mktcap") > 0))
-    return members.select("symbol", "sector", "mktcap")
+    members = sole_columns(profiles, ["sector", "mktcap"])
+    return members.where(is_filled("sector") & (F.col("mktcap") > 0))
 
 
 def _intraday_returns(bars: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.analytics.series import Points, adjusted_prices, as_series, pieces
+from barmart.functions.decimals import weighted_sum_is_positive
 from barmart.operators.metrics import by_date, with_moving_averages
 from barmart.schemas import PRICE
 
@@ -62,22 +63,26 @@ def volume_surges(
     """
     position = F.col("position")
 
-    def twice_median(volumes: Column) -> Column:
+    def middle_two(volumes: Column) -> tuple[Column, Column]:
         ordered = F.sort_array(F.slice(volumes, position - frame + 1, frame))
-        return ordered[(frame - 1) // 2] + ordered[frame // 2]
+        return ordered[(frame - 1) // 2], ordered[frame // 2]
 
     traded = bars.where("volume > 0").select("symbol", "date", "volume").repartition("symbol")
-    volumes, rough, exact = F.col("series.value"), F.col("rough"), F.col("exact")
-    median = F.col("twice_median").cast("double") / 2
+    exact, rough = F.col("exact"), F.col("rough")
+    median = sum(middle_two(rough)) / 2
+    is_surge = weighted_sum_is_positive(
+        (2, exact[position]), *((-factor, F.col("middle")[side]) for side in (0, 1))
+    )
     return (
         as_series(traded, "volume")
         .where(F.size("series") > frame)
-        .withColumn("rough", F.array_compact(volumes.cast("array<double>")))
-        .withColumn("exact", volumes.cast("array<decimal(32,8)>"))
+        .withColumn("exact", F.col("series.value"))
+        .withColumn("rough", F.array_compact(exact.cast("array<double>")))
         .withColumn("position", F.explode(F.sequence(F.lit(frame), F.size(rough) - 1)))
-        .where(rough[position] * 2.000001 > twice_median(rough) * factor)
-        .withColumn("twice_median", twice_median(exact))
-        .where(exact[position] * 2 > F.col("twice_median") * factor)
+        .where(rough[position] * 1.000001 > median * factor)
+        # Exploding keeps Spark from copying the sort into every term of the comparison.
+        .withColumn("middle", F.explode(F.array(F.array(*middle_two(exact)))))
+        .where(is_surge)
         .select(
             "symbol",
             F.col("series")[position]["date"].alias("date"),

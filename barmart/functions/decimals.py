@@ -5,6 +5,8 @@ Spark gives up decimal places whenever a result would need more than 38 digits,
 """
 
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +33,19 @@ def exact_difference(left: Column, right: Column) -> Column:
     return left.cast(_SUBTRACTABLE) - right.cast(_SUBTRACTABLE)
 
 
+def weighted_sum_is_positive(*terms: tuple[int, Column]) -> Column:
+    """Whether a sum of decimals, each times a small integer, is above zero: exactly, at any size.
+
+    Where floating point cannot tell, whole parts and fractions are summed apart, since 38 digits do
+    not hold both.
+    """
+    rough = [weight * value.cast("double") for weight, value in terms]
+    proven = F.abs(sum(rough)) > sum(map(F.abs, rough)) * _DOUBLE_ERROR
+    wholes = reduce(add, (F.floor(value) * weight for weight, value in terms))
+    fractions = reduce(add, (F.pmod(value, F.lit(1)) * weight for weight, value in terms))
+    return F.when(proven, sum(rough) > 0).otherwise(wholes > F.floor(-fractions))
+
+
 def rounded_quotient(numerator: Column, denominator: Column, result: DecimalType) -> Column:
     """The true quotient of two numbers of up to eight places, rounded once to ``result``.
 

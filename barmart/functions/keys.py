@@ -21,6 +21,13 @@ def surrogate_key(*parts: Column, null_token: str = NULL_TOKEN) -> Column:
     return F.md5(F.concat_ws("-", *texts))
 
 
+def content_key(*columns: Column | str) -> Column:
+    """Sixteen hashed bytes that stand for the values of ``columns``, nulls included; never null."""
+    parts = F.struct(*(part for column in columns for part in (F.isnull(column), column)))
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), parts)), 16, "0") for seed in (0, 1))
+    return F.unhex(F.concat(*halves))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case the letters A to Z and no others."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

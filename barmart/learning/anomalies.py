@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions.keys import is_filled
-from barmart.operators.dedup import sole_rows
+from barmart.operators.dedup import sole_columns
 from barmart.operators.joins import join_lookup
 from barmart.operators.metrics import previous
 from barmart.operators.ranking import with_running_count
@@ -70,7 +70,7 @@ def _describe(bars: DataFrame, profiles: DataFrame) -> DataFrame:
 
     # A split moves the traded close but not the adjusted one; a misprint usually moves both.
     price_move = F.coalesce(_move("adjclose"), _move("price"))
-    sectors = sole_rows(profiles).where(is_filled("sector")).select("symbol", "sector")
+    sectors = sole_columns(profiles, ["sector"]).where(is_filled("sector"))
     return (
         bars.where("close > 0")
         .withColumns(logs | {"price": F.log("close")})

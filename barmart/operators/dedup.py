@@ -5,11 +5,12 @@ and over shrinks before the shuffle. Afterwards a symbol has at most one bar per
 bounds the per-symbol windows and lists in the rest of the library.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.functions.keys import content_key
 from barmart.operators.joins import join_lookup
 from barmart.schemas import BAR_KEY, MEASURES
 
@@ -40,6 +41,14 @@ def sole_rows(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     return agreed.select(*keys, "least.*")
 
 
+def sole_columns(
+    rows: DataFrame, columns: Collection[str], keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """Some columns of :func:`sole_rows`. The others must agree too, but travel only as a hash."""
+    others = content_key(*(name for name in rows.columns if name not in (*keys, *columns)))
+    return sole_rows(rows.select(*keys, *columns, others.alias("_others")), keys).drop("_others")
+
+
 def conflicting_rows(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Every row of the non-null keys whose rows disagree, which :func:`sole_rows` leaves out."""
     conflicts = _state_range(rows, keys).where(F.col("least") != F.col("greatest"))

@@ -16,7 +16,7 @@ from barmart.functions.dates import (
 from barmart.functions.keys import surrogate_key
 from barmart.functions.prices import intraday_change, intraday_return
 from barmart.functions.trading_days import TradingCalendar
-from barmart.operators.dedup import sole_rows
+from barmart.operators.dedup import sole_columns, sole_rows
 from barmart.operators.joins import join_current_version
 from barmart.operators.metrics import ADJCLOSE_AVERAGES, with_adjclose_averages
 from barmart.plans.tables import COMPANY_ATTRIBUTES
@@ -96,7 +96,7 @@ def dim_company_profile(snapshot: DataFrame) -> DataFrame:
 
 def profile_figures(profiles: DataFrame) -> DataFrame:
     """Today's figures of each symbol with exactly one profile, under the fact's names."""
-    return sole_rows(profiles).select("symbol", *FIGURE_NAMES).withColumnsRenamed(FIGURE_NAMES)
+    return sole_columns(profiles, FIGURE_NAMES).withColumnsRenamed(FIGURE_NAMES)
 
 
 def star_join(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barmart.functions.dates import date_key, date_literal
 from barmart.functions.keys import any_of
 from barmart.functions.trading_days import TradingCalendar
-from barmart.operators.dedup import daily_bars, keyed, sole_rows
+from barmart.operators.dedup import daily_bars, keyed, sole_columns, sole_rows
 from barmart.operators.lookback import Lookback, Mode, high_water_mark
 from barmart.operators.metrics import previous, with_context_from, with_moving_averages
 from barmart.schemas import PRICE
@@ -35,7 +35,7 @@ def reconcile_facts(
         )
     )
     listed = sole_rows(listings).select("symbol", F.lit(True).alias("listed"))
-    profiled = sole_rows(profiles).select("symbol", F.lit(True).alias("profiled"))
+    profiled = sole_columns(profiles, []).withColumn("profiled", F.lit(True))
     rebuilt = F.col("listed") & F.col("profiled")
     reason = (
         F.when(F.isnull("listed"), "no_listing")
