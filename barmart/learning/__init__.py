@@ -1 +1,5 @@
 """Models fitted to the bars and profiles. ``bars`` holds one row per symbol and date."""
+
+
+class NotConverged(RuntimeError):
+    """An iterative fit reached its limit of steps before it settled."""

@@ -1,4 +1,4 @@
-"""The strongest common factors of daily returns, by subspace iteration (Halko et al., 2011).
+"""The strongest common factors of daily returns, by restarted block Lanczos iteration.
 
 X has a row per symbol and a column per day, with zeros for missing returns. Its rows stay spread
 over the cluster; only matrices with one row per calendar day are gathered or broadcast.
@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.analytics.series import Points, pieces, return_series
+from barmart.learning import NotConverged
 from barmart.runtime import materialized
 
 FACTOR_COUNT = 3
 
-# The basis is as wide as fits in this many cells. Up to 1,448 days it spans them all, and the
-# first pass is exact.
-BASIS_CELLS = 2**21
+# Each pass over X multiplies it by this many new directions.
+BLOCK_WIDTH = 96
 
-_OVERSAMPLING = 12
-_MAX_PASSES = 30
-_CONVERGED = 1e-4
+# A factor is final once ``X.T @ X`` moves it off its own line by less than this share.
+_RESIDUAL = 1e-3
+
+_KEPT_BLOCKS = 3
 
 # Eigenvalues below this share of the largest are rounding noise, beyond the rank of X.
 _RANK_TOLERANCE = 1e-13
@@ -31,11 +32,14 @@ _MATRIX_ROWS = "position bigint, cells binary"
 
 
 def return_factors(
-    bars: DataFrame, count: int = FACTOR_COUNT, basis_cells: int = BASIS_CELLS
+    bars: DataFrame, count: int = FACTOR_COUNT, block_width: int = BLOCK_WIDTH, max_passes: int = 50
 ) -> DataFrame:
     """The leading right singular vectors of X as ``factor_1`` and so on, with one row per day.
 
     Each has length 1 and its largest entry positive. A factor beyond the rank of X is null.
+
+    Raises:
+        NotConverged: If ``max_passes`` over X do not settle the factors.
     """
     with materialized(return_series(bars)) as series:
         coverage = (
@@ -46,7 +50,8 @@ def return_factors(
             .sort_by("date")
         )
         days = coverage["date"].cast(pa.int32()).to_numpy()
-        factors = _leading_vectors(series, days, count, basis_cells) if len(days) else []
+        width = max(block_width, count)
+        factors = _leading_vectors(series, days, count, width, max_passes) if len(days) else []
 
     for index in range(count):
         values = factors[index] if index < len(factors) else [None] * len(days)
@@ -55,25 +60,24 @@ def return_factors(
 
 
 def _leading_vectors(
-    series: DataFrame, days: np.ndarray, count: int, basis_cells: int
+    series: DataFrame, days: np.ndarray, count: int, width: int, max_passes: int
 ) -> list[np.ndarray]:
-    width = max(count + _OVERSAMPLING, basis_cells // len(days))
-    is_complete = width >= len(days)
-    if is_complete:
-        basis = np.eye(len(days))
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(days), width))).Q
-
-    earlier = 0.0
-    for _ in range(_MAX_PASSES):
-        image = _gram_times(series, days, basis)
+    """Extend a basis by its best vectors' residuals until those of the first ``count`` vanish."""
+    basis = image = np.empty((len(days), 0))
+    directions = np.random.default_rng(0).standard_normal((len(days), width))
+    for _ in range(max_passes):
+        new = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
+        basis, image = np.hstack([basis, new]), np.hstack([image, _gram_times(series, days, new)])
         strengths, rotation = np.linalg.eigh(basis.T @ image)
-        strengths, vectors = strengths[::-1][:count], basis @ rotation[:, ::-1][:, :count]
-        noise = strengths[0] * _RANK_TOLERANCE
-        if is_complete or np.allclose(strengths, earlier, rtol=_CONVERGED, atol=noise):
-            break
-        basis, earlier = np.linalg.qr(image).Q, strengths
-    return [v * np.sign(v[np.abs(v).argmax()]) for v in vectors.T[strengths > noise]]
+        best = np.argsort(-strengths)[: _KEPT_BLOCKS * width]
+        strengths, basis, image = strengths[best], basis @ rotation[:, best], image @ rotation[:, best]
+
+        directions, noise = (image - basis * strengths)[:, :width], strengths[0] * _RANK_TOLERANCE
+        residuals = np.linalg.norm(directions[:, :count], axis=0)
+        if (residuals <= _RESIDUAL * strengths[:count] + noise).all():
+            factors = basis.T[:count][strengths[:count] > noise]
+            return [factor * np.sign(factor[np.abs(factor).argmax()]) for factor in factors]
+    raise NotConverged(f"the return factors did not settle in {max_passes} passes")
 
 
 def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:

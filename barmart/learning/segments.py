@@ -2,17 +2,16 @@
 
 from functools import partial
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.keys import is_filled
 from barmart.functions.prices import clipped, intraday_return
-from barmart.operators.dedup import sole_rows
+from barmart.learning import NotConverged
+from barmart.operators.dedup import sole_columns
+from barmart.operators.joins import join_lookup
 from barmart.runtime import concurrently, materialize
 from barmart.schemas import TEXT
 
@@ -23,16 +22,14 @@ RISK_FEATURES = ("volatility", "log_volume", "log_price")
 # A symbol is held out for testing if the hex MD5 of its name starts with one of these.
 _HELD_OUT_DIGITS = ("0", "1", "2")
 
-# The model keeps this many of the commonest words, which bounds its size. Words found in hardly any
-# descriptions are names and say nothing about a sector.
-_VOCABULARY = 20_000
-_MIN_DESCRIPTIONS = 3
-
-# Put in every description, so that the vocabulary is never empty.
-_ANY_TEXT = "<text>"
+# Log likelihoods are summed as whole multiples of this, so that their order cannot matter.
+_SCORE_UNIT = 1e-9
 
 _KMEANS_STARTS = 4
 
+# K-means has settled once no centre moves by this many standard deviations.
+_KMEANS_TOLERANCE = 1e-3
+
 # A feature that spreads no more than this is constant.
 _ROUNDING_NOISE = 1e-12
 
@@ -42,42 +39,61 @@ def sector_classifier(profiles: DataFrame) -> DataFrame:
 
     ``split`` is ``unlabelled`` for a company without a sector, else ``train`` or ``test`` by a hash
     of its symbol. Only train rows are learnt from. The model is complement naive Bayes (Rennie et
-    al., 2003), which unlike the plain kind does not favour the large sectors.
+    al., 2003), which unlike the plain kind does not favour the large sectors. It is a table with a
+    row for every word, however rare, and is joined to the descriptions.
     """
     held_out = F.substring(F.md5("symbol"), 1, 1).isin(*_HELD_OUT_DIGITS)
     split = F.when(~is_filled("sector"), "unlabelled").when(held_out, "test").otherwise("train")
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}+"), 0)
     companies = materialize(
-        sole_rows(profiles)
+        sole_columns(profiles, ["sector", "description"])
         .where(is_filled("description"))
-        .withColumns({"split": split, "words": F.array_append(words, _ANY_TEXT)})
-        .select("symbol", "split", "sector", "words")
+        .select("symbol", split.alias("split"), "sector", words.alias("words"))
     )
-    columns = ["symbol", "split", "sector"]
-    train = companies.where(F.col("split") == "train")
-    examples = train.count()
-    if not examples:
-        return companies.select(*columns, F.lit(None).cast(TEXT).alias("predicted_sector"))
-
-    sectors = StringIndexer(inputCol="sector", outputCol="label").fit(train)
-    counts = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_VOCABULARY,
-        minDF=min(_MIN_DESCRIPTIONS, examples),
+    labelled, train = companies.drop("words"), companies.where(F.col("split") == "train")
+    sizes = train.groupBy("sector").agg(F.count("*").alias("n"), F.sum(F.size("words")))
+    totals = {sector: total for sector, _, total in sizes.orderBy(F.desc("n"), "sector").collect()}
+    if not totals:
+        return labelled.withColumn("predicted_sector", F.lit(None).cast(TEXT))
+
+    mentions = companies.select("symbol", F.explode("words").alias("word"))
+    scores = F.array(*(F.sum(F.col("weights")[index]) for index in range(len(totals))))
+    choices = (
+        join_lookup(mentions, _word_weights(train, totals), ["word"], "inner")
+        .groupBy("symbol")
+        .agg(F.array_position(scores, F.array_max(scores)).cast("int").alias("choice"))
     )
-    pipeline = Pipeline(stages=[counts, NaiveBayes(modelType="complement")])
-    model = pipeline.fit(sectors.transform(train))
-    predicted = F.lit(list(sectors.labelsArray[0]))[F.col("prediction").cast("int")]
-    return model.transform(companies).select(*columns, predicted.alias("predicted_sector"))
+    # A description without a known word, and a tie, go to the commoner sector.
+    predicted = F.element_at(F.lit(list(totals)), F.coalesce("choice", F.lit(1)))
+    predictions = labelled.join(choices, "symbol", "left").withColumn("predicted_sector", predicted)
+    return predictions.drop("choice")
+
+
+def _word_weights(train: DataFrame, totals: dict[str, int]) -> DataFrame:
+    """Per ``word``, how unlikely it is outside each sector, given each sector's total of words."""
+    outside = F.array(*(F.count_if(F.col("sector") != sector) for sector in totals))
+    counts = train.select("sector", F.explode("words").alias("word")).groupBy("word")
+    counts = materialize(counts.agg(outside.alias("outside")))
+    smoothed_total = sum(totals.values()) + counts.count()
+    weights = (
+        F.rint(F.log((smoothed_total - total) / (F.col("outside")[index] + 1)) / _SCORE_UNIT)
+        for index, total in enumerate(totals.values())
+    )
+    return counts.select("word", F.array(*weights).cast("array<long>").alias("weights"))
 
 
 def symbol_risk_clusters(
-    bars: DataFrame, clusters: int = RISK_CLUSTERS, min_bars: int = MIN_RISK_BARS
+    bars: DataFrame,
+    clusters: int = RISK_CLUSTERS,
+    min_bars: int = MIN_RISK_BARS,
+    max_steps: int = 500,
 ) -> DataFrame:
     """Group symbols by standardised volatility, liquidity and price level.
 
     K-means can settle on a poor split, so it starts several times and the tightest result is kept.
+
+    Raises:
+        NotConverged: If that result was still moving after ``max_steps``.
     """
     symbols = materialize(risk_features(bars, min_bars))
     statistics = (F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in RISK_FEATURES)
@@ -91,12 +107,15 @@ def symbol_risk_clusters(
         return symbols.withColumn("cluster", F.lit(0))
 
     points = symbols.withColumn("features", array_to_vector(F.array(*varying)))
+    limits = {"maxIter": max_steps + 1, "tol": _KMEANS_TOLERANCE}
     starts = (
-        KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=0.01, seed=seed)
+        KMeans(k=clusters, predictionCol="cluster", seed=seed, **limits)
         for seed in range(_KMEANS_STARTS)
     )
     models = concurrently(bars.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter > max_steps:
+        raise NotConverged(f"the risk clusters did not settle in {max_steps} steps")
     return best.transform(points).drop("features")
 
 

@@ -1,12 +1,14 @@
 """The models against brute-force fits and held-out data."""
 
 from datetime import date
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barmart.learning import queries
+from barmart.learning import NotConverged, queries
 from barmart.learning.anomalies import bar_anomaly_scores
 from barmart.learning.factors import return_factors
 from barmart.learning.forecasts import next_bar_direction, volume_forecast
@@ -63,6 +65,18 @@ def test_sector_classifier_reads_descriptions_to_their_end(spark):
     assert all(row.symbol.startswith(row.predicted_sector) for row in rows)
 
 
+def test_sector_classifier_learns_a_word_rarer_than_twenty_thousand_others(spark):
+    boilerplate = " ".join(map("".join, islice(product(ascii_lowercase, repeat=4), 20_500)))
+    profiles = [
+        {"symbol": f"{sector}{number}", "sector": sector, "description": f"{boilerplate} {sector}s"}
+        for sector, size in {"Metal": 14, "Food": 9, "Energy": 8, "Bank": 11}.items()
+        for number in range(size)
+    ]
+    rows = sector_classifier(frame(spark, "company_profile", profiles)).collect()
+    assert {row.split for row in rows} == {"train", "test"}
+    assert all(row.predicted_sector == row.sector for row in rows)
+
+
 @pytest.mark.parametrize(("sector", "predicted"), [("Metal", "Metal"), ("", None)])
 def test_sector_classifier_copes_with_no_words_and_no_labels(spark, sector, predicted):
     profiles = [
@@ -209,7 +223,15 @@ def test_return_factors_are_the_leading_singular_vectors(spark, request, folder)
 
 def test_return_factors_converge_when_the_basis_cannot_span_all_days(spark, sample_dir):
     bars = daily_bars(Sources.in_folder(spark, sample_dir)["stock_history"])
-    assert_are_leading_factors(return_factors(bars, basis_cells=20_000), return_matrix(sample_dir))
+    assert_are_leading_factors(return_factors(bars, block_width=15), return_matrix(sample_dir))
+
+
+def test_a_fit_that_has_not_settled_raises(spark, sample_dir):
+    bars = daily_bars(Sources.in_folder(spark, sample_dir)["stock_history"])
+    with pytest.raises(NotConverged, match="1 passes"):
+        return_factors(bars, max_passes=1)
+    with pytest.raises(NotConverged, match="0 steps"):
+        symbol_risk_clusters(bars, max_steps=0)
 
 
 @pytest.mark.parametrize(("move", "rank"), [(0.01, 1), (0.0, 0)])
