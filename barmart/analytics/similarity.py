@@ -20,7 +20,7 @@ from barmart.operators.tiles import TILE_KEY, Tile, map_tiles
 from barmart.runtime import materialize
 
 SIMILARITY = 0.8
-MISS_RATE = 0.005
+MISS_RATE = 0.03
 BUCKET_SIZE = 128
 
 _SIGNATURE_BITS = 1024
@@ -116,13 +116,14 @@ def _shortlist(tile: Tile, bands: np.ndarray, max_flips: float) -> pa.Table:
     for word in signatures.view(np.uint64).T:
         flips += np.bitwise_count(word[tile.left, None] ^ word[tile.right])
 
-    rows, columns = tile.pairs(flips <= max_flips)
+    close, pairs = np.unique(tile.positions(*tile.pairs(flips <= max_flips)), return_inverse=True)
     earlier_bands = bands[: tile.members["band"][0].as_py()]
-    for bucket in _buckets(np.unpackbits(signatures, axis=1), earlier_bands).T:
-        apart = bucket[tile.left[rows]] != bucket[tile.right[columns]]
-        rows, columns = rows[apart], columns[apart]
+    for bucket in _buckets(np.unpackbits(signatures[close], axis=1), earlier_bands).T:
+        if not pairs.size:
+            break
+        pairs = pairs[:, bucket[pairs[0]] != bucket[pairs[1]]]
 
-    involved, (lesser, greater) = np.unique(tile.positions(rows, columns), return_inverse=True)
+    involved, (lesser, greater) = np.unique(close[pairs], return_inverse=True)
     order = np.argsort(lesser)
     starts = np.searchsorted(lesser[order], np.arange(len(involved) + 1))
     partners = pa.ListArray.from_arrays(starts, greater[order].astype(np.int32))
