@@ -11,8 +11,10 @@ from barmart.analytics import (
     sectors,
     signals,
     similarity,
+    studies,
 )
 from barmart.operators.dedup import daily_bars
+from barmart.plans.changes import company_changes
 from barmart.sources.catalog import Sources
 
 
@@ -134,6 +136,19 @@ def company_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.company_screen(bars, sources["company_profile"])
 
 
+def company_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's returns against the market's after every change in its history."""
+    sources = Sources.in_folder(spark, data_dir)
+    bars = daily_bars(sources.all_bars(), ["adjclose"])
+    return studies.event_study(bars, company_changes(sources["profile_extracts"]))
+
+
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of following the 30 and 90-bar averages with a trailing stop."""
+    bars, _ = _open(spark, data_dir)
+    return studies.trend_backtest(bars)
+
+
 def industry_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair of companies in an industry."""
     bars, sources = _open(spark, data_dir)

@@ -30,6 +30,11 @@ def profile_change_log(extracts: DataFrame) -> DataFrame:
     )
 
 
+def company_changes(extracts: DataFrame) -> DataFrame:
+    """The ``symbol`` and ``extracted_at`` of each extract that changed a company's tracked state."""
+    return profile_change_log(extracts).select("symbol", "extracted_at").distinct()
+
+
 def listing_changes(extracts: DataFrame) -> DataFrame:
     """The listings ``added``, ``removed``, ``moved`` or ``renamed`` from one extract to the next.
 

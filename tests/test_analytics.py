@@ -7,7 +7,8 @@ import pytest
 from barmart.analytics import comovement, queries
 from barmart.analytics.risk import rolling_volatility
 from barmart.analytics.sectors import capped_index_weights
-from barmart.analytics.signals import exponential_indicators
+from barmart.analytics.signals import exponential_indicators, volume_surges
+from barmart.analytics.studies import trend_backtest
 from barmart.operators.dedup import daily_bars
 from barmart.sources.catalog import Sources
 from barmart.statements import statement_of
@@ -84,3 +85,31 @@ def test_capped_weights_match_passing_on_the_excess_step_by_step(spark):
     profiles = [{"symbol": f"S{n:02}", "sector": "Ore", "mktcap": v} for n, v in enumerate(values)]
     result = rows_of(capped_index_weights(frame(spark, "company_profile", profiles)))
     np.testing.assert_allclose([row[-1] for row in result], weights, rtol=1e-9)
+
+
+def test_a_surge_is_decided_exactly_at_any_legal_volume(spark):
+    usual = {"small": "7", "huge": f"{10**29}.00000001"}
+    last = [("small", 10**25), ("huge", f"{5 * 10**29}.00000005"), ("huge", f"{5 * 10**29}.00000006")]
+    rows = [
+        {"symbol": f"{size} {number}", "date": bar[1], "volume": bar[2]}
+        for number, (size, volume) in enumerate(last)
+        for bar in flat_bars(size, [usual[size]] * 30 + [volume])
+    ]
+    surges = volume_surges(frame(spark, "stock_history", rows))
+    assert rows_of(surges, "symbol") == [("huge 2",), ("small 0",)]
+
+
+def test_trades_end_by_stop_by_trend_or_stay_open(spark):
+    prices = {
+        "stop": [10, 10, 10, 20, 100, 90, 89, 88],
+        "trend": [100, 100, 101, 102, 99, 98],
+        "lapsed sale": [100, 100, 101, 102, 99],
+        "lapsed purchase": [100, 100, 101],
+    }
+    bars = [bar for symbol, series in prices.items() for bar in flat_bars(symbol, series)]
+    trades = trend_backtest(frame(spark, "stock_history", bars), fast=1, slow=3)
+    assert rows_of(trades, "symbol", "entry_price", "exit_price", "exit_reason") == [
+        ("lapsed sale", 102, 99, "open"),
+        ("stop", 100, 88, "stop"),
+        ("trend", 102, 98, "trend"),
+    ]
