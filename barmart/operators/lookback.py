@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.dates import date_key, date_literal, first_date_from
-from barmart.operators.dedup import daily_bars
+from barmart.operators.dedup import bar_keys, daily_bars
+from barmart.operators.joins import join_lookup
 from barmart.operators.metrics import CONTEXT_ROWS, with_close_metrics, with_context_from
+from barmart.schemas import BAR_KEY
 
 RESTATEMENT_DAYS = 89
 
+# So many days hold the context of any symbol that trades on most. Others are read further back.
+CONTEXT_DAYS = 2 * CONTEXT_ROWS
+
 
 class Mode(StrEnum):
     """How a load steps back from the high-water mark.
@@ -55,14 +60,20 @@ class Lookback:
     def bars_in_reach(self, raw: DataFrame, mark: int) -> DataFrame:
         """The bars to restate, after the earlier ones that their metrics need.
 
-        Both date bounds reach the scan, and of the earlier bars only the close is read.
+        The date bounds reach the scan, and of the earlier bars only the close is read. Those beyond
+        the last few months are shuffled only for the symbols that the recent ones leave short.
         """
         if not mark:
             return daily_bars(raw)
         day, start = F.col("date"), self.restated_from(mark)
-        earlier = raw.where(day < date_literal(start))
+        earlier = raw.where(day < date_literal(start)).select(*BAR_KEY, "close")
         if self.mode == Mode.DATE_KEY:
             earlier = earlier.where(day >= date_literal(self.seen_from(mark)))
+        else:
+            is_recent = day >= F.date_sub(date_literal(start), CONTEXT_DAYS)
+            short = _short_of_context(raw.where(is_recent), start)
+            distant = join_lookup(earlier.where(~is_recent), short, ["symbol"], "left_semi")
+            earlier = earlier.where(is_recent).union(distant)
         bars = daily_bars(raw.where(day >= date_literal(start))).unionByName(
             daily_bars(earlier, ["close"]), allowMissingColumns=True
         )
@@ -74,6 +85,14 @@ class Lookback:
         return bars.where(F.col("date") >= date_literal(self.restated_from(mark)))
 
 
+def _short_of_context(recent: DataFrame, start: date) -> DataFrame:
+    """The symbols that have bars from ``start`` on, and too few ``recent`` ones before it."""
+    is_context = F.col("date") < date_literal(start)
+    is_short = (F.count_if(is_context) < CONTEXT_ROWS) & ~F.bool_and(is_context)
+    symbols = bar_keys(recent).groupBy("symbol").agg(is_short.alias("is_short"))
+    return symbols.where("is_short").select("symbol")
+
+
 def above_mark(raw: DataFrame, mark: int) -> DataFrame:
     """The rows whose date key is above ``mark``, by a bound that reaches the scan."""
     day = F.col("date")

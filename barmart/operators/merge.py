@@ -47,6 +47,7 @@ def merge_changed(
     keys: Sequence[str],
     run_time: datetime | None = None,
     keep_absent: bool = True,
+    rising: Sequence[str] = (),
 ) -> DataFrame:
     """The merged target, with an ``action`` that says what happened to each row.
 
@@ -54,20 +55,23 @@ def merge_changed(
     ``update`` and takes them all, nulls included. Only those two get ``run_time`` as their
     ``load_time``, if the target has that column. An equal match is ``same`` and a key that the
     source lacks is ``absent``, or left out unless ``keep_absent``. Columns that only the target
-    has, such as its id, keep their values and are null on inserted rows.
+    has, such as its id, keep their values and are null on inserted rows. Those named in ``rising``
+    take the source's value only where it is greater.
     """
     incoming = {name: f"_new_{name}" for name in source.columns if name not in keys}
     stored = target.withColumn("_stored", F.lit(True))
     sent = assert_unique(source, keys).withColumnsRenamed(incoming).withColumn("_sent", F.lit(True))
 
-    changed = any_of(~F.col(old).eqNullSafe(F.col(new)) for old, new in incoming.items())
+    new_values = {
+        old: F.greatest(old, new) if old in rising else F.col(new) for old, new in incoming.items()
+    }
+    changed = any_of(~F.col(name).eqNullSafe(new) for name, new in new_values.items())
     action = (
         F.when(F.col("_stored").isNull(), INSERT)
         .when(F.col("_sent").isNull(), ABSENT)
         .when(changed, UPDATE)
         .otherwise(SAME)
     )
-    new_values = {old: F.col(new) for old, new in incoming.items()}
     if "load_time" in target.columns:
         new_values["load_time"] = audit_timestamp(run_time)
     is_new = is_change()
