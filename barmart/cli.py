@@ -5,15 +5,21 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from barmart.operators.lookback import RESTATEMENT_DAYS, Lookback, Mode
-from barmart.plans.full import refresh_full
+from barmart.plans.full import refresh_full, stored_marts
 from barmart.plans.incremental import refresh_incremental, refresh_range
+from barmart.plans.reports import industry_months
+from barmart.plans.revisions import bars_as_known, store_bar_versions
 from barmart.plans.staging import bootstrap_staging, load_bar_lines
 from barmart.quality.checks import ChecksFailed
+from barmart.quality.inspection import check_warehouse
 from barmart.registry import ready_made_queries
 from barmart.runtime import build_session
 from barmart.schemas import SOURCE_SCHEMAS
 from barmart.sources.catalog import Sources
+from barmart.sources.stored import StoredTables
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming import bars, extracts
 
@@ -34,14 +40,14 @@ STREAM_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if strict checks rejected it."""
+    """Run one job. The exit status is 1 if strict checks failed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barmart").setLevel(logging.INFO)
     try:
         arguments.job(arguments)
     except ChecksFailed as failure:
-        logger.error("nothing was published: %s", failure)
+        logger.error("%s; no table was changed", failure)
         return 1
     return 0
 
@@ -80,13 +86,31 @@ def _stream(arguments: argparse.Namespace) -> None:
     job.run(arguments.landing, arguments.max_files_per_batch)
 
 
+def _check(arguments: argparse.Namespace) -> None:
+    """Check a stored warehouse of either kind without loading it again."""
+    for result in check_warehouse(_stored(arguments), arguments.strict):
+        print(f"{result.table_name}.{result.column_name} {result.check_name}: {result.failures}")
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    """Report each industry's monthly coverage and trend from the stored marts."""
+    _deliver(industry_months(stored_marts(_stored(arguments))), arguments.output)
+
+
+def _revisions(arguments: argparse.Namespace) -> None:
+    """Store every version of each bar with the span in which it was known."""
+    store_bar_versions(*_open(arguments))
+
+
+def _as_known(arguments: argparse.Namespace) -> None:
+    """Give the bars as they were known at a past time, from the stored versions."""
+    _deliver(bars_as_known(_stored(arguments), arguments.time), arguments.output)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query and store or show its result."""
     result = ready_made_queries()[arguments.name](build_session("barmart"), arguments.folder)
-    if arguments.output:
-        result.write.mode("errorifexists").parquet(arguments.output)
-    else:
-        result.show()
+    _deliver(result, arguments.output)
 
 
 def _list_queries(arguments: argparse.Namespace) -> None:
@@ -95,6 +119,17 @@ def _list_queries(arguments: argparse.Namespace) -> None:
         print(f"{name:32}{query.__doc__}")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.mode("errorifexists").parquet(output)
+    else:
+        result.show()
+
+
+def _stored(arguments: argparse.Namespace) -> StoredTables:
+    return StoredTables(build_session("barmart"), arguments.location)
+
+
 def _open(arguments: argparse.Namespace) -> tuple[Sources, Warehouse]:
     spark = build_session("barmart")
     sources = Sources.in_folder(spark, arguments.folder) if arguments.folder else Sources(spark, {})
@@ -141,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
         help="UTC time that stamps the run, by default now; give a retry the same one",
     )
 
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--location", required=True, help="folder of the stored tables")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the result; without it, rows are shown")
+
     parser = argparse.ArgumentParser(prog="barmart", description="A warehouse of stock prices.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -168,10 +208,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--max-files-per-batch", type=int)
 
+    check = command("check", _check, stored)
+    check.add_argument(
+        "--strict",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="fail if any check does, or else list all results",
+    )
+
+    command("report", _report, stored, output)
+    command("revisions", _revisions, places)
+    as_known = command("as-known", _as_known, stored, output)
+    as_known.add_argument("--time", type=datetime.fromisoformat, required=True, help="UTC time")
+
     command("queries", _list_queries)
 
-    query = command("query", _query)
+    query = command("query", _query, output)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.add_argument("--folder", required=True, help="folder of the source tables")
-    query.add_argument("--output", help="new folder for the result; without it, rows are shown")
     return parser

@@ -18,7 +18,7 @@ from barmart.sources.warehouse import Warehouse
 def append_new_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     """Append the bars whose keys the table lacks, and return them. Stored bars never change."""
     table = warehouse.table(BARS)
-    inserted = materialize(merge_insert_only(table.read(), bars, BAR_KEY))
+    inserted = materialize(merge_insert_only(table.read(table.partitions_of(bars)), bars, BAR_KEY))
     table.append(inserted)
     return inserted
 
@@ -50,8 +50,8 @@ def merge_stamped_bars(warehouse: Warehouse, bars: DataFrame, run_time: datetime
     ``bars`` repeats a key.
     """
     table = warehouse.table(STAMPED_BARS)
-    merged = merge_changed(table.read(), bars, BAR_KEY, run_time, keep_absent=False)
-    outcomes = materialize(merged)
+    stored = table.read(table.partitions_of(bars))
+    outcomes = materialize(merge_changed(stored, bars, BAR_KEY, run_time, keep_absent=False))
     table.upsert(outcomes.where(is_change()))
     return outcomes.select(*BAR_KEY, "action")
 

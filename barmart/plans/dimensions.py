@@ -15,6 +15,7 @@ from barmart.plans.marts import company_attributes
 from barmart.plans.records import record, set_aside_conflicts
 from barmart.plans.tables import COMPANY_ATTRIBUTES, DIM_COMPANY, DIM_DATE, DIM_SYMBOL
 from barmart.runtime import concurrently, materialized
+from barmart.sources.specs import CURRENT
 from barmart.sources.warehouse import Warehouse
 
 
@@ -49,14 +50,15 @@ def load_symbols(warehouse: Warehouse, listings: DataFrame, run_time: datetime)
 def load_companies(warehouse: Warehouse, profiles: DataFrame, run_time: datetime) -> None:
     """Close the versions of changed companies and open new ones. Conflicts are set aside.
 
-    Both steps go into one write, so no reader finds a company without a current version.
+    The current versions change in one write, so no reader finds a company without one.
     """
     table = warehouse.table(DIM_COMPANY)
 
     def close_and_open() -> None:
-        with materialized(sole_rows(company_rows(profiles))) as states:
-            closed = scd2_close(table.read(), states, "symbol", COMPANY_ATTRIBUTES, run_time)
-            table.overwrite_partitions(scd2_insert(closed, states, "symbol", run_time))
+        states, current = sole_rows(company_rows(profiles)), table.read([CURRENT])
+        closed = scd2_close(current, states, "symbol", COMPANY_ATTRIBUTES, run_time)
+        with materialized(scd2_insert(closed, states, "symbol", run_time)) as versions:
+            table.store_versions(versions)
 
     concurrently(
         warehouse.spark,

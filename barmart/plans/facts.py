@@ -1,27 +1,22 @@
-"""Loads of the incremental fact: the daily merge, and late bars of any age."""
+"""The daily merge of the incremental fact."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.dates import audit_timestamp, date_key, key_date, month_of
-from barmart.operators.dedup import daily_bars, dedup_max, sole_rows
+from barmart.functions.dates import audit_timestamp, date_key, month_of
+from barmart.operators.dedup import daily_bars, sole_columns
 from barmart.operators.lookback import Lookback, above_mark
-from barmart.operators.merge import is_change, merge_changed
-from barmart.operators.metrics import CONTEXT_ROWS, previous, to_date, with_close_metrics
+from barmart.operators.merge import merge_changed
 from barmart.plans.tables import FACT, FACT_FIGURES, FACT_KEY
-from barmart.runtime import materialize, materialized
-from barmart.schemas import BAR_KEY, MEASURES
 from barmart.sources.table import Table
 from barmart.sources.warehouse import Warehouse
 
-_LAST_RUN = "barmart.last_run"
-
 
 def with_profile(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``company_id`` and today's figures; nulls unless the symbol has exactly one profile."""
-    figures = sole_rows(profiles).selectExpr("symbol", "symbol AS company_id", *FACT_FIGURES)
+    figures = sole_columns(profiles, FACT_FIGURES).withColumn("company_id", F.col("symbol"))
     return bars.join(figures, "symbol", "left")
 
 
@@ -56,28 +51,25 @@ def load_fact(
     """
     mark = _mark_of_run(fact, run_time)
     restated = fact_rows(lookback.restated_bars(raw, mark), profiles)
-    _merge(fact, restated, fact.partitions(since=month_of(lookback.restated_from(mark))), run_time)
-
-
-def _merge(fact: Table, rows: DataFrame, months: list[int], run_time: datetime) -> None:
-    """Merge ``rows`` in one pass; ``months`` must include every stored month that they reach."""
+    months = fact.partitions(since=month_of(lookback.restated_from(mark)))
     if months:
-        fact.overwrite_partitions(merge_changed(fact.read(months), rows, FACT_KEY, run_time))
+        merged = merge_changed(fact.read(months), restated, FACT_KEY, run_time)
     else:
-        fact.overwrite_partitions(rows.withColumn("load_time", audit_timestamp(run_time)))
+        merged = restated.withColumn("load_time", audit_timestamp(run_time))
+    fact.overwrite_partitions(merged, months)
+    fact.descriptor.update(load_finished=True)
 
 
 def _mark_of_run(fact: Table, run_time: datetime) -> int:
-    """The mark that the fact had when this run was first attempted.
+    """The mark that the fact had when this run, or an unfinished one before it, was first attempted.
 
-    An attempt that died while swapping its months in may already have raised the stored mark. Its
-    retry must restate the same window, so the mark is noted with the table before the write.
+    An attempt that died while swapping its months in may already have raised the stored mark. The
+    next must restate the same window, so the mark is noted with the files before the write.
     """
-    noted_run, _, noted_mark = (fact.get_property(_LAST_RUN) or "").partition(" ")
-    if noted_run == run_time.isoformat():
-        return int(noted_mark)
-    mark = stored_mark(fact)
-    fact.set_property(_LAST_RUN, f"{run_time.isoformat()} {mark}")
+    noted, run = fact.descriptor.read(), run_time.isoformat()
+    is_retry = noted.get("load_run") == run or noted.get("load_finished") is False
+    mark = noted["load_mark"] if is_retry else stored_mark(fact)
+    fact.descriptor.update(load_run=run, load_mark=mark, load_finished=False)
     return mark
 
 
@@ -87,56 +79,5 @@ def append_bars(fact: Table, raw: DataFrame, run_time: datetime) -> None:
     This makes new prices readable at once; the next daily load fills in their other columns.
     """
     new = daily_bars(above_mark(raw, stored_mark(fact)))
-    fact.append(fact_rows(new, None).withColumn("load_time", audit_timestamp(run_time)))
-
-
-def absorb_late_bars(
-    fact: Table, late: DataFrame, profiles: DataFrame | None, run_time: datetime
-) -> None:
-    """Merge raw bars of any age into the fact, rewriting only the months that they can affect."""
-    with materialized(fact_rows(_restated_by(late, fact), profiles)) as restated:
-        _merge(fact, restated, fact.partitions_of(restated), run_time)
-
-
-def backfill(
-    fact: Table,
-    raw: DataFrame,
-    first: date,
-    last: date,
-    run_time: datetime,
-    profiles: DataFrame | None = None,
-) -> DataFrame:
-    """Admit the raw bars dated ``first`` through ``last`` and repair the later metrics they affect.
-
-    Returns the inserted and updated facts with their ``action``. Only their months are rewritten.
-    """
-    late = raw.where(F.col("date").between(first, last))
-    restated = fact_rows(_restated_by(late, fact), profiles)
-    stored = fact.read(fact.partitions(since=month_of(first)))
-    merged = merge_changed(stored, restated, FACT_KEY, run_time, keep_absent=False)
-    changes = materialize(merged.where(is_change()))
-    fact.upsert(changes)
-    return changes
-
-
-def _restated_by(late: DataFrame, fact: Table) -> DataFrame:
-    """The bars whose measures or metrics the late raw bars can change, with their new values.
-
-    A stored measure is the maximum of all earlier deliveries, so the fact itself stands in for the
-    raw history. Only the late bars' symbols are recomputed, and only from each late bar through the
-    last one whose frames reach back to it.
-    """
-    arrivals = daily_bars(late).withColumn("arrived", F.col("date"))
-    history = (
-        fact.read()
-        .join(arrivals.select("symbol").distinct(), "symbol", "left_semi")
-        .select("symbol", key_date(F.col("date_key")).alias("date"), *MEASURES)
-    )
-    # Both sides already hold one bar per key, so a single shuffle by symbol is free of hot keys.
-    both = history.unionByName(arrivals, allowMissingColumns=True).repartition("symbol")
-    bars = dedup_max(both, BAR_KEY, [*MEASURES, "arrived"])
-
-    last_arrival = F.max("arrived").over(to_date())
-    affected = last_arrival >= F.coalesce(previous("date", CONTEXT_ROWS), last_arrival)
-    restated = with_close_metrics(bars.withColumn("affected", affected)).where("affected")
-    return restated.drop("arrived", "affected")
+    stamped = fact_rows(new, None).withColumn("load_time", audit_timestamp(run_time))
+    fact.append(stamped, reached=fact.partitions()[-1:])

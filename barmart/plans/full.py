@@ -1,7 +1,6 @@
 """The daily full rebuild. Only the company snapshot carries over from one run to the next."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -9,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from barmart.functions.dates import resolve_run_time
-from barmart.functions.trading_days import TradingCalendar
 from barmart.operators.history import scd2_snapshot
 from barmart.plans.marts import (
     FACT_NAME,
@@ -27,7 +25,8 @@ from barmart.quality.declared import MART_CHECKS, SOURCE_CHECKS
 from barmart.runtime import concurrently, materialized
 from barmart.schemas import TRACKED
 from barmart.sources.catalog import Sources
-from barmart.sources.specs import BY_YEAR, TableSpec
+from barmart.sources.specs import BY_YEAR, CURRENT, TableSpec
+from barmart.sources.stored import StoredTables
 from barmart.sources.warehouse import Warehouse
 
 
@@ -55,21 +54,30 @@ def refresh_full(
     run_time = resolve_run_time(run_time)
     staged, calendar = stage_sources(sources), sources.calendar()
     check_sources = partial(run_checks, SOURCE_CHECKS, sources.vendor_tables(), strict)
-    publish = partial(_publish, warehouse, staged, calendar, run_time)
+
+    def rebuild() -> list[Row]:
+        stored = warehouse.table(COMPANY_SNAPSHOT).read()
+        states = company_states(staged["company_profile"], run_time)
+        with materialized(scd2_snapshot(stored, states, "symbol", TRACKED)) as snapshot:
+            marts = build_marts(staged, snapshot, calendar)
+            publish = partial(_publish, warehouse, staged, snapshot, run_time)
+            if not strict:
+                publish(marts)
+                return run_checks(MART_CHECKS, stored_marts(warehouse))
+            with materialized(marts[FACT_NAME]) as fact:
+                results = run_checks(MART_CHECKS, marts | {FACT_NAME: fact}, strict)
+                publish(marts | {FACT_NAME: fact})
+                return results
 
     if strict:
-        source_checks = check_sources()
-        with _built_aside(warehouse, staged, calendar, run_time) as candidates:
-            mart_checks = run_checks(MART_CHECKS, candidates, strict)
-            marts = publish(checked_fact=candidates[FACT_NAME])
+        source_checks, mart_checks = check_sources(), rebuild()
     else:
-        marts, source_checks = concurrently(warehouse.spark, publish, check_sources)
-        mart_checks = run_checks(MART_CHECKS, marts)
+        source_checks, mart_checks = concurrently(warehouse.spark, check_sources, rebuild)
     record_report(warehouse, "check_results", source_checks + mart_checks, run_time)
-    return Rebuild(marts, source_checks, mart_checks)
+    return Rebuild(stored_marts(warehouse), source_checks, mart_checks)
 
 
-def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+def stored_marts(warehouse: StoredTables) -> dict[str, DataFrame]:
     """The marts of the last rebuild that published, by table name."""
     marts = {name: warehouse.read(name) for name in MART_NAMES}
     return marts | {FACT_NAME: marts[FACT_NAME].drop(BY_YEAR.column)}
@@ -78,7 +86,8 @@ def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
 def snapshot_companies(warehouse: Warehouse, states: DataFrame) -> DataFrame:
     """Continue the stored company snapshot with ``states`` and read it back."""
     table = warehouse.table(COMPANY_SNAPSHOT)
-    table.overwrite_partitions(_next_snapshot(warehouse, states))
+    with materialized(scd2_snapshot(table.read([CURRENT]), states, "symbol", TRACKED)) as versions:
+        table.store_versions(versions)
     return table.read()
 
 
@@ -97,44 +106,25 @@ def load_profile_extracts(
     return warehouse.replace("dim_company_profile", dim_company_profile(snapshot))
 
 
-def _next_snapshot(warehouse: Warehouse, states: DataFrame) -> DataFrame:
-    return scd2_snapshot(warehouse.table(COMPANY_SNAPSHOT).read(), states, "symbol", TRACKED)
-
-
-@contextmanager
-def _built_aside(
-    warehouse: Warehouse,
-    staged: Mapping[str, DataFrame],
-    calendar: TradingCalendar,
-    run_time: datetime,
-) -> Iterator[dict[str, DataFrame]]:
-    """The marts that publishing would give, with no stored table changed."""
-    snapshot = _next_snapshot(warehouse, company_states(staged["company_profile"], run_time))
-    with materialized(snapshot) as history:
-        marts = build_marts(staged, history, calendar)
-        with materialized(marts[FACT_NAME]) as fact:
-            yield marts | {FACT_NAME: fact}
-
-
 def _publish(
     warehouse: Warehouse,
     staged: Mapping[str, DataFrame],
-    calendar: TradingCalendar,
+    snapshot: DataFrame,
     run_time: datetime,
-    checked_fact: DataFrame | None = None,
-) -> dict[str, DataFrame]:
-    snapshot = snapshot_companies(warehouse, company_states(staged["company_profile"], run_time))
-    dimensions = build_marts(staged, snapshot, calendar)
+    marts: Mapping[str, DataFrame],
+) -> None:
+    """Store the fact and only then the rest, so that if it fails the old tables still agree."""
+    dimensions = dict(marts)
     fact = dimensions.pop(FACT_NAME)
     fact_table = warehouse.table(TableSpec(FACT_NAME, fact.schema, partitioning=BY_YEAR))
     fact_table.add_missing_columns()
+    fact_table.overwrite(fact)
     concurrently(
         warehouse.spark,
-        partial(fact_table.overwrite, fact if checked_fact is None else checked_fact),
+        partial(warehouse.table(COMPANY_SNAPSHOT).store_versions, snapshot),
         *(partial(warehouse.replace, name, rows) for name, rows in dimensions.items()),
         *(
             partial(set_aside_conflicts, warehouse, name, staged[name], run_time)
             for name in ("symbols", "company_profile")
         ),
     )
-    return stored_marts(warehouse)

@@ -17,7 +17,10 @@ from barmart.plans import (
     facts,
     full,
     incremental,
+    late_bars,
     marts,
+    reports,
+    revisions,
     staging,
     tables,
 )
@@ -25,6 +28,7 @@ from barmart.runtime import materialize
 from barmart.sample_runs import BACKFILL_RANGE, FIRST_RUN, SECOND_RUN
 from barmart.schemas import BAR_KEY, MEASURES, QUANTITY
 from barmart.sources.catalog import Sources, first_delivery, latest_extract, latest_rows
+from barmart.sources.stored import StoredTables
 from barmart.sources.warehouse import Warehouse
 
 
@@ -44,6 +48,15 @@ def staged_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("stg_company_profile")
 
 
+def stage_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the extracts, which have an undeclared column, and describe each staged column."""
+    sources = Sources.in_folder(spark, data_dir)
+    widened = {"symbols": "symbol_extracts", "company_profile": "profile_extracts"}
+    for name, extracts in widened.items():
+        staging.staging_view(sources.replacing(**{name: sources.locations[extracts]}), name)
+    return reduce(DataFrame.unionByName, (staging.describe_staging(spark, name) for name in widened))
+
+
 def bootstrap_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the three empty staging tables twice over, and describe what is stored."""
     sources, warehouse = _open(spark, data_dir)
@@ -121,6 +134,13 @@ def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return full.refresh_full(*_open(spark, data_dir), FIRST_RUN).marts[marts.FACT_NAME]
 
 
+def report_stored_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's monthly coverage and trend, from marts opened by their location alone."""
+    sources, warehouse = _open(spark, data_dir)
+    full.refresh_full(sources, warehouse, FIRST_RUN)
+    return reports.industry_months(full.stored_marts(StoredTables(spark, warehouse.location)))
+
+
 def refresh_full_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild on two days, and return each company version with the facts now keyed to it."""
     sources, warehouse = _open(spark, data_dir)
@@ -214,7 +234,7 @@ def backfill_fact_range(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = facts.open_fact(warehouse)
     facts.load_fact(fact, sources["stock_history"], None, FIRST_RUN)
     changed, changed_again = (
-        facts.backfill(fact, sources["bar_feed"], *BACKFILL_RANGE, SECOND_RUN) for _ in range(2)
+        late_bars.backfill(fact, sources["bar_feed"], *BACKFILL_RANGE, SECOND_RUN) for _ in range(2)
     )
     columns = [*tables.FACT_KEY, "action", *MEASURES, *CLOSE_METRICS]
     return changed.unionByName(changed_again).select(columns)
@@ -307,6 +327,11 @@ def materialize_bars_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each bar with the span in which it was known, and read them back."""
+    return revisions.store_bar_versions(*_open(spark, data_dir))
+
+
 def profile_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a tracked company attribute across the extracts."""
     return changes.profile_change_log(Sources.in_folder(spark, data_dir)["profile_extracts"])

@@ -9,9 +9,9 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from barmart.functions.dates import audit_timestamp
+from barmart.functions.dates import audit_timestamp, resolve_run_time
 from barmart.operators.dedup import conflicting_rows
-from barmart.sources.specs import BY_RUN, TableSpec
+from barmart.sources.specs import BY_RUN, TableSpec, run_key
 from barmart.sources.table import Table
 from barmart.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def record(warehouse: Warehouse, name: str, rows: DataFrame, run_time: datetime)
     """Keep ``rows`` in the table ``name``, with the ``run_time`` as a further column."""
     stamped = rows.withColumn("run_time", audit_timestamp(run_time))
     table = warehouse.table(TableSpec(name, stamped.schema, partitioning=BY_RUN))
-    table.overwrite_partitions(stamped)
+    table.overwrite(stamped, [run_key(resolve_run_time(run_time))])
     return table
 
 

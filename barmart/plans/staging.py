@@ -1,12 +1,13 @@
 """The staging layer: views over the sources, and the tables in which raw data lands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmart.operators.dedup import dedup_max
-from barmart.plans.tables import PARSED_BARS, QUARANTINED_LINES
+from barmart.plans.tables import LOADED_LINES, QUARANTINED_LINES, STAGING_BARS
+from barmart.quality.profiling import column_profile
 from barmart.runtime import concurrently, materialized
-from barmart.schemas import BAR_KEY, STOCK_HISTORY, VENDOR_SOURCES
+from barmart.schemas import BAR_KEY, SOURCE_SCHEMAS, STOCK_HISTORY, VENDOR_SOURCES
 from barmart.sources.catalog import Sources
 from barmart.sources.lines import LOADED, parse_bar_lines
 from barmart.sources.table import Table
@@ -18,45 +19,62 @@ _STAGED_MEASURES = ("open", "high", "low", "close", "adjclose", "volume")
 def staging_view(sources: Sources, name: str) -> DataFrame:
     """Expose a source as the view ``stg_<name>``, which stores nothing.
 
-    Listings and profiles pass through whole. Bars collapse to one per symbol and date, where a null
-    symbol or date is a key like any other.
+    Listings and profiles pass through whole, with any column that the vendor has added. Bars
+    collapse to one per symbol and date, where a null symbol or date is a key like any other.
     """
-    rows = sources[name]
-    if name == "stock_history":
-        rows = dedup_max(rows, BAR_KEY, _STAGED_MEASURES)
+    is_bars = name == "stock_history"
+    rows = dedup_max(sources[name], BAR_KEY, _STAGED_MEASURES) if is_bars else sources.whole(name)
     rows.createOrReplaceTempView(f"stg_{name}")
     return rows
 
 
 def stage_sources(sources: Sources) -> dict[str, DataFrame]:
-    """Expose the three staging views and return them by source name."""
-    return {name: staging_view(sources, name) for name in VENDOR_SOURCES}
+    """Expose the three staging views, and return their declared columns by source name."""
+    return {name: staging_view(sources, name).to(SOURCE_SCHEMAS[name]) for name in VENDOR_SOURCES}
+
+
+def describe_staging(spark: SparkSession, name: str) -> DataFrame:
+    """The profile of each column of the view ``stg_<name>``, and whether it ``is_declared``."""
+    view = f"stg_{name}"
+    profile = column_profile(spark.table(view))
+    declared = F.col("column_name").isin(SOURCE_SCHEMAS[name].names).alias("is_declared")
+    layout, counts = profile.columns[:3], profile.columns[3:]
+    return profile.select(F.lit(view).alias("view_name"), *layout, declared, *counts)
 
 
 def bootstrap_staging(sources: Sources, warehouse: Warehouse) -> list[Table]:
     """Create an empty ``stg_<name>`` table like each source. Existing tables are left alone."""
-    return [warehouse.table_like(f"stg_{name}", sources[name]) for name in VENDOR_SOURCES]
+    return [warehouse.table_like(f"stg_{name}", sources.whole(name)) for name in VENDOR_SOURCES]
 
 
 def load_bar_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Parse lines into the bar staging table and quarantine those that don't fit its schema.
 
-    A line already in either table is skipped, so loading a file again adds nothing and a load that
-    stopped between the two writes is completed.
+    The staging table has only the columns of a bar; ``loaded_bar_lines`` says which line gave which.
+    A line that is there or in quarantine is skipped, so loading a file again adds nothing. A load
+    that stopped between its writes is completed by the next.
     """
+    bars, loaded = warehouse.table(STAGING_BARS), warehouse.table(LOADED_LINES)
+    if loaded.descriptor.read().get("unfinished"):
+        from_lines, staged = (table.read().select(STOCK_HISTORY.names) for table in (loaded, bars))
+        bars.append(from_lines.exceptAll(staged))
+
     seen = line_outcomes(warehouse).select("line_id")
     is_loaded = F.col("status") == LOADED
     with materialized(parse_bar_lines(lines.join(seen, "line_id", "left_anti"))) as parsed:
+        loaded.descriptor.update(unfinished=True)
         concurrently(
             warehouse.spark,
-            lambda: warehouse.table(PARSED_BARS).append(parsed.where(is_loaded)),
+            lambda: loaded.append(parsed.where(is_loaded)),
             lambda: warehouse.table(QUARANTINED_LINES).append(parsed.where(~is_loaded)),
         )
+        bars.append(parsed.where(is_loaded))
+        loaded.descriptor.update(unfinished=False)
 
 
 def line_outcomes(warehouse: Warehouse) -> DataFrame:
     """Every line taken in so far, with its status and, if it was loaded, its values."""
-    loaded = warehouse.table(PARSED_BARS).read().withColumn("status", F.lit(LOADED))
+    loaded = warehouse.table(LOADED_LINES).read().withColumn("status", F.lit(LOADED))
     quarantined = warehouse.table(QUARANTINED_LINES).read()
     return loaded.unionByName(quarantined, allowMissingColumns=True).select(
         "line_id", "status", *STOCK_HISTORY.names

@@ -26,7 +26,14 @@ from barmart.schemas import (
     schema,
     types_of,
 )
-from barmart.sources.specs import BY_MONTH, BY_MONTH_OF_KEY, SINGLE_FOLDER, TableSpec
+from barmart.sources.specs import (
+    BY_BATCH,
+    BY_MONTH,
+    BY_MONTH_OF_KEY,
+    SINGLE_FOLDER,
+    TableSpec,
+    by_currency,
+)
 
 FACT_KEY = ("symbol", "date_key")
 
@@ -40,7 +47,7 @@ COMPANY_SNAPSHOT = TableSpec(
     "snap_company_profile",
     schema(symbol=TEXT, **dict.fromkeys(TRACKED, TEXT), valid_from=TIME, valid_to=TIME),
     key=("symbol", "valid_from"),
-    partitioning=SINGLE_FOLDER,
+    partitioning=by_currency("valid_to"),
 )
 
 DIM_SYMBOL = TableSpec(
@@ -63,7 +70,7 @@ DIM_COMPANY = TableSpec(
         end_date=TIME,
     ),
     key=("symbol", "effective_date"),
-    partitioning=SINGLE_FOLDER,
+    partitioning=by_currency("end_date"),
     required=("symbol",),
     widths={
         "symbol": 16,
@@ -144,7 +151,30 @@ CORRECTED_BARS = TableSpec(
     required=BAR_KEY,
 )
 
-PARSED_BARS = TableSpec("stg_bar_lines", schema(**types_of(STOCK_HISTORY), line_id=LONG))
+BAR_VERSIONS = TableSpec(
+    "bar_versions",
+    schema(
+        symbol=TEXT,
+        date=DATE,
+        version=INT,
+        **MEASURE_TYPES,
+        known_from=TIME,
+        known_to=TIME,
+        is_current=FLAG,
+    ),
+    key=(*BAR_KEY, "version"),
+    partitioning=BY_MONTH,
+)
+
+LANDED_FEED = TableSpec(
+    "landed_bar_feed",
+    schema(**types_of(SOURCE_SCHEMAS["bar_feed"]), batch_id=LONG),
+    partitioning=BY_BATCH,
+)
+
+STAGING_BARS = TableSpec("stg_stock_history", STOCK_HISTORY)
+
+LOADED_LINES = TableSpec("loaded_bar_lines", schema(line_id=LONG, **types_of(STOCK_HISTORY)))
 
 QUARANTINED_LINES = TableSpec(
     "quarantined_bar_lines", schema(**types_of(SOURCE_SCHEMAS["bar_lines"]), status=TEXT)

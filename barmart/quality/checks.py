@@ -1,6 +1,6 @@
 """Declarative data checks.
 
-A null fails only :class:`NotNull`. Text compares exactly.
+A null fails only :class:`NotNull` and :class:`PrimaryKey`. Text compares exactly.
 """
 
 import logging
@@ -51,13 +51,16 @@ class RowCheck(Check):
 class ValueCheck(Check):
     """A rule on a column's distinct values, which are counted first so a hot one shrinks early."""
 
+    sees_nulls: ClassVar[bool] = False
+
     def failing(self, tables: Tables) -> DataFrame:
-        values = tables[self.table].dropna(subset=[self.column]).groupBy(self.column)
+        rows = tables[self.table]
+        values = (rows if self.sees_nulls else rows.dropna(subset=self.column)).groupBy(self.column)
         return self.offenders(values.agg(F.count("*").alias("row_count")), tables)
 
     @abstractmethod
     def offenders(self, values: DataFrame, tables: Tables) -> DataFrame:
-        """Those of the non-null ``values``, each with its ``row_count``, that break the rule."""
+        """Those of the ``values``, each with its ``row_count``, that break the rule."""
 
     def failure_count(self) -> Column:
         """The aggregate over the offending values that the report gives."""
@@ -88,6 +91,18 @@ class AcceptedRange(RowCheck):
         return value < self.min_value if self.inclusive else value <= self.min_value
 
 
+@dataclass(frozen=True)
+class Width(RowCheck):
+    """The text has at most ``limit`` code points."""
+
+    kind = "width"
+
+    limit: int
+
+    def is_broken(self) -> Column:
+        return F.length(self.column) > self.limit
+
+
 @dataclass(frozen=True)
 class Unique(ValueCheck):
     """No value occurs twice. Failures count values."""
@@ -127,6 +142,27 @@ class Relationships(ValueCheck):
         return F.coalesce(F.sum("row_count"), F.lit(0))
 
 
+@dataclass(frozen=True)
+class ForeignKey(Relationships):
+    """A relationship that the warehouse declares as a key."""
+
+    kind = "foreign"
+
+
+@dataclass(frozen=True)
+class PrimaryKey(ValueCheck):
+    """The column is neither null nor repeated. Failures count rows, every copy included."""
+
+    kind = "primary"
+    sees_nulls = True
+
+    def offenders(self, values: DataFrame, tables: Tables) -> DataFrame:
+        return values.where(F.isnull(self.column) | (F.col("row_count") > 1))
+
+    def failure_count(self) -> Column:
+        return F.zeroifnull(F.sum("row_count"))
+
+
 class ChecksFailed(Exception):
     """Checks of severity ``error`` failed in strict mode. ``results`` are their report rows."""
 

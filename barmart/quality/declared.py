@@ -1,6 +1,16 @@
 """The checks that the warehouse declares on its sources, its marts and its keys."""
 
-from barmart.quality.checks import AcceptedRange, AcceptedValues, NotNull, Relationships, Unique
+from barmart.plans.tables import DIM_COMPANY, DIM_SYMBOL, FACT
+from barmart.quality.checks import (
+    AcceptedRange,
+    AcceptedValues,
+    ForeignKey,
+    NotNull,
+    PrimaryKey,
+    Relationships,
+    Unique,
+    Width,
+)
 from barmart.schemas import MEASURES, STOCK_HISTORY, SYMBOLS
 
 BAR_CHECKS = (
@@ -44,13 +54,21 @@ MART_CHECKS = (
 
 # The incremental warehouse's keys. Parquet tables cannot enforce them, so they run as checks.
 PRIMARY_KEYS = (
-    Unique("dim_symbol", "symbol"),
-    Unique("dim_date", "date_key"),
-    Unique("fact_stock_history", "fact_id"),
+    PrimaryKey("dim_symbol", "symbol"),
+    PrimaryKey("dim_date", "date_key"),
+    PrimaryKey("fact_stock_history", "fact_id"),
 )
 
 FOREIGN_KEYS = (
-    Relationships("fact_stock_history", "symbol", parent="dim_symbol"),
-    Relationships("fact_stock_history", "date_key", parent="dim_date"),
-    Relationships("fact_stock_history", "company_id", parent="dim_company_profile"),
+    ForeignKey("fact_stock_history", "symbol", parent="dim_symbol"),
+    ForeignKey("fact_stock_history", "date_key", parent="dim_date"),
+    ForeignKey("fact_stock_history", "company_id", parent="dim_company_profile"),
 )
+
+WIDTHS = tuple(
+    Width(spec.name, column, limit)
+    for spec in (DIM_SYMBOL, DIM_COMPANY, FACT)
+    for column, limit in spec.widths.items()
+)
+
+INCREMENTAL_CHECKS = (*PRIMARY_KEYS, *FOREIGN_KEYS, *WIDTHS)

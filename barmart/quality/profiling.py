@@ -1,4 +1,4 @@
-"""Sketches of the raw bars: one scan each, and no shuffle that grows with the rows."""
+"""Profiles of sources in one scan each. The sketches have no shuffle that grows with the rows."""
 
 import math
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from barmart.functions.keys import any_of
 from barmart.operators.dedup import keyed
 from barmart.operators.metrics import FRAME_SIZES
 from barmart.schemas import BAR_KEY
+from barmart.sources.ddl import identifier
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -18,6 +19,30 @@ _SKETCH_BITS = 14
 _TRACKED_SYMBOLS = 10_000
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Each column's position and type, and its exact counts of rows, nulls and distinct values."""
+    values = F.array(*(F.col(identifier(name)).cast("string") for name in rows.columns))
+    counts = (
+        rows.select(F.posexplode(values).alias("index", "value"))
+        .groupBy("index", "value")
+        .count()
+        .groupBy("index")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+    )
+    index, (names, types) = F.col("index"), map(list, zip(*rows.dtypes))
+    columns = rows.sparkSession.range(len(names)).select(F.col("id").cast("int").alias("index"))
+    return columns.join(counts, "index", "left").select(
+        F.lit(names)[index].alias("column_name"),
+        (index + 1).alias("position"),
+        F.lit(types)[index].alias("data_type"),
+        *(F.zeroifnull(name).alias(name) for name in counts.columns[1:]),
+    )
+
+
 def source_profile(raw: DataFrame) -> DataFrame:
     """Per column, and for the bar key, the exact nulls and the estimated distinct values."""
     subjects = {name: [name] for name in raw.columns} | {"+".join(BAR_KEY): BAR_KEY}

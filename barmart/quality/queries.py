@@ -12,6 +12,7 @@ from barmart.plans.staging import stage_sources
 from barmart.quality import (
     audits,
     conflicts,
+    inspection,
     plausibility,
     profiling,
     quarantine,
@@ -24,6 +25,7 @@ from barmart.runtime import materialize
 from barmart.sample_runs import FIRST_RUN
 from barmart.schemas import TRACKED
 from barmart.sources.catalog import Sources
+from barmart.sources.stored import StoredTables
 from barmart.sources.warehouse import Warehouse
 
 
@@ -81,6 +83,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.orphan_symbols(children, sources["symbols"])
 
 
+def check_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key and width checks of a first incremental load, opened from its location alone."""
+    warehouse = Warehouse.scratch(spark)
+    refresh_incremental(Sources.in_folder(spark, data_dir), warehouse, FIRST_RUN)
+    return inspection.warehouse_report(StoredTables(spark, warehouse.location)).drop("severity")
+
+
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three audits after two incremental loads in date-key mode."""
     return audits.audit_warehouse(stored_tables(loaded_twice(spark, data_dir, Mode.DATE_KEY)))

@@ -1,4 +1,4 @@
-"""Session setup, durable intermediate results and concurrent Spark actions."""
+"""Session setup, durable intermediate results, small files and concurrent Spark actions."""
 
 import atexit
 import functools
@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -36,17 +36,21 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return SparkSession.builder.appName(app_name).config(map=configuration).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, so that its machine's folders serve all tasks."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session falls back to the
     machine's temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] == "local":
+    if is_local(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
@@ -111,8 +115,52 @@ def make_folder(spark: SparkSession, path: str) -> bool:
     return not file_system.exists(folder) and file_system.mkdirs(folder)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of its file system."""
+    file_system, place = _resolve(spark.sparkContext, path)
+    return file_system.makeQualified(place).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, place = _resolve(spark.sparkContext, path)
+    return file_system.exists(place)
+
+
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one file that Spark would read under ``folder``, if there is one."""
+    file_system, place = _resolve(spark.sparkContext, folder)
+    if not file_system.exists(place):
+        return None
+    entries = file_system.listStatusIterator(place)
+    while entries.hasNext():
+        entry = entries.next()
+        path = entry.getPath().toString()
+        if path.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if found := path if entry.isFile() else any_data_file(spark, path):
+            return found
+    return None
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is no such file."""
+    file_system, file = _resolve(spark.sparkContext, path)
+    if not file_system.exists(file):
+        return None
+    with closing(file_system.open(file)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, file = _resolve(spark.sparkContext, path)
+    with closing(file_system.create(file, True)) as stream:
+        stream.write(text.encode())
+
+
 def _resolve(context: SparkContext, path: str) -> tuple[Any, Any]:
-    resolved = context._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(context._jsc.hadoopConfiguration()), resolved
 
 

@@ -5,12 +5,15 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barmart.functions.trading_days import TradingCalendar
 from barmart.schemas import SOURCE_SCHEMAS, STOCK_HISTORY, TIME, VENDOR_SOURCES
 
 Location = str | DataFrame
 
+_TEXT_FORMATS = ("csv", "json")
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -34,14 +37,29 @@ class Sources:
         return cls(spark, locations, file_format, options)
 
     def __getitem__(self, name: str) -> DataFrame:
+        location = self._location(name)
+        if _is_path(location):
+            return self._load(location, SOURCE_SCHEMAS[name])
+        return self.whole(name).to(SOURCE_SCHEMAS[name])
+
+    def whole(self, name: str) -> DataFrame:
+        """A source with the columns, order and types that it really has.
+
+        Text files have no types of their own, and so are read as declared.
+        """
+        location = self._location(name)
+        if not _is_path(location):
+            return self.spark.table(location) if isinstance(location, str) else location
+        return self[name] if self.file_format in _TEXT_FORMATS else self._load(location, None)
+
+    def _location(self, name: str) -> Location:
         if name not in self.locations or name not in SOURCE_SCHEMAS:
             known = sorted(self.locations.keys() & SOURCE_SCHEMAS.keys())
             raise KeyError(f"no source named {name!r}; the configured ones are {known}")
-        location, declared = self.locations[name], SOURCE_SCHEMAS[name]
-        if isinstance(location, str) and "/" in location:
-            return self.spark.read.load(location, self.file_format, declared, **self.options)
-        rows = self.spark.table(location) if isinstance(location, str) else location
-        return rows.to(declared)
+        return self.locations[name]
+
+    def _load(self, path: str, columns: StructType | None) -> DataFrame:
+        return self.spark.read.load(path, self.file_format, columns, **self.options)
 
     def replacing(self, **locations: Location) -> "Sources":
         """The same sources, with some of them taken from elsewhere."""
@@ -74,6 +92,10 @@ class Sources:
         )
 
 
+def _is_path(location: Location) -> bool:
+    return isinstance(location, str) and "/" in location
+
+
 def latest_rows(extracts: DataFrame) -> DataFrame:
     """The rows with the greatest ``extracted_at``, chosen by a literal that reaches the scan."""
     latest = extracts.agg(F.max("extracted_at").cast("string")).first()[0]

@@ -1,4 +1,4 @@
-"""Quoting for catalog statements, and two lookups that the DataFrame API lacks."""
+"""Quoting for catalog statements, and reading past the catalog's cache."""
 
 from collections.abc import Iterable
 
@@ -21,11 +21,6 @@ def declarations(columns: Iterable[StructField]) -> str:
     return ", ".join(f"{identifier(c.name)} {c.dataType.simpleString()}" for c in columns)
 
 
-def table_property(spark: SparkSession, table: str, key: str) -> str | None:
-    """A property of a catalog table."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(key)
-
-
 def read_afresh(spark: SparkSession, table: str) -> DataFrame:
     """Read a table whose files a stream's session or another job may have replaced."""
     spark.catalog.refreshTable(table)

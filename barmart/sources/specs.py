@@ -29,6 +29,19 @@ def _second_key(moment: str) -> Column:
     return date_key(moment).cast("long") * 1000000 + clock
 
 
+def run_key(run_time: datetime) -> int:
+    """The partition of :data:`BY_RUN` that holds a run's rows."""
+    return int(f"{run_time:%Y%m%d%H%M%S}")
+
+
+CURRENT, CLOSED = 0, 1
+
+
+def by_currency(end_column: str) -> Partitioning:
+    """Two partitions for a history: the ``CURRENT`` versions, and the ``CLOSED`` ones."""
+    return Partitioning("part", lambda: F.when(F.isnull(end_column), CURRENT).otherwise(CLOSED))
+
+
 # For tables that are rewritten whole from their own rows. With one constant partition Spark swaps
 # the new files in at commit instead of deleting the old ones first. Many tasks may write to it.
 SINGLE_FOLDER = Partitioning("part", lambda: F.lit(0))

@@ -8,17 +8,15 @@ atomic, and a table takes one writer at a time.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from barmart.runtime import make_folder
+from barmart.runtime import any_data_file, exists, make_folder
 from barmart.schemas import LONG
 from barmart.sources import ddl
-from barmart.sources.specs import TableSpec
-
-# The table property that marks a maintained table. It holds the name of the partition column.
-MAINTAINED_BY = "barmart.partitioning"
+from barmart.sources.specs import CLOSED, TableSpec
+from barmart.sources.stored import Descriptor
 
 
 class WrongTableKind(Exception):
@@ -28,27 +26,33 @@ class WrongTableKind(Exception):
 class Table:
     """A catalog table that loads append to or change a few partitions at a time."""
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec):
-        self.spark = spark
+    def __init__(self, name: str, spec: TableSpec, descriptor: Descriptor):
+        self.spark = descriptor.spark
         self.name = name
         self.spec = spec
-
-    def create_if_absent(self, folder: str) -> None:
-        """Declare the table over ``folder``. An existing one keeps its rows and its schema."""
+        self.descriptor = descriptor
+
+    def create_if_absent(self) -> None:
+        """Declare the table in the catalog. One that is stored keeps its rows and its schema."""
+        stored = self.descriptor.read()
+        if not stored:
+            partitions = [StructField(name, LONG) for name in self.spec.partition_columns]
+            columns = StructType([*self.spec.schema, *partitions])
+            declared = Descriptor.entries(columns, self._partition, maintained=True)
+            stored = (self.descriptor.read_or_infer() or declared) | {"maintained": True}
+            self.descriptor.update(**stored)
         if self.spark.catalog.tableExists(self.name):
             return
-        is_new = make_folder(self.spark, folder)
-        partitions = self.spec.partition_columns
-        columns = [*self.spec.schema, *(StructField(name, LONG) for name in partitions)]
-        layout = f"PARTITIONED BY ({ddl.identifier(self._partition)})" if partitions else ""
+
+        is_new, partition = make_folder(self.spark, self.descriptor.folder), stored["partition"]
+        declarations = ddl.declarations(StructType.fromJson(stored["schema"]))
+        layout = f"PARTITIONED BY ({ddl.identifier(partition)})" if partition else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl.declarations(columns)}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({declarations}) "
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
-            f"LOCATION {ddl.literal(folder)} "
-            f"TBLPROPERTIES ({ddl.literal(MAINTAINED_BY)} = {ddl.literal(''.join(partitions))})"
+            f"LOCATION {ddl.literal(self.descriptor.folder)}"
         )
-        # Without a metastore the catalog starts empty in every session, but the files remain.
-        if partitions and not is_new:
+        if partition and not is_new:
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
@@ -89,32 +93,50 @@ class Table:
             return 0
         return self.read(partitions).agg(F.max(column)).first()[0] or 0
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching any stored file."""
-        self._laid_out(rows).write.insertInto(self.name, overwrite=False)
+    def append(self, rows: DataFrame, reached: Collection[int] | None = None) -> None:
+        """Add rows without touching any stored file. See :meth:`overwrite_partitions`."""
+        self._write(rows, reached, overwrite=False)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, reached: Collection[int] | None = None) -> None:
         """Replace each partition that ``rows`` reach with its share of them. Others stay.
 
+        If ``reached`` names the stored partitions that they can reach, no other is searched for ids.
+
         Raises:
             WrongTableKind: If the stored table was made in another way. Spark would replace it all.
         """
-        if self.get_property(MAINTAINED_BY) != self._partition:
-            raise WrongTableKind(f"{self.name} was not created to be loaded by {self._partition}")
-        self._laid_out(rows).write.insertInto(self.name, overwrite=True)
+        if not self.spec.partitioning:
+            raise WrongTableKind(f"{self.name} has no partitions and can only be appended to")
+        self._write(rows, reached, overwrite=True)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. The old ones stay readable until the new ones are complete.
+    def overwrite(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Replace all rows, or those of ``partitions``. They stay until the new ones are complete.
 
-        Spark leaves alone the partitions that ``rows`` don't reach, so those are then emptied.
+        Spark leaves alone the partitions that ``rows`` don't reach. One old file of each shows which
+        those are, and they are then emptied.
+        """
+        witnesses = {
+            value: any_data_file(self.spark, f"{self.descriptor.folder}/{self._partition}={value}")
+            for value in (self.partitions() if partitions is None else partitions)
+        }
+        self.overwrite_partitions(rows, partitions)
+        for value, witness in witnesses.items():
+            if witness and exists(self.spark, witness):
+                nulls = ", ".join("NULL" for _ in self.read().columns)
+                target = f"{self.name} PARTITION ({ddl.identifier(self._partition)} = {value})"
+                self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+
+    def store_versions(self, versions: DataFrame) -> None:
+        """Continue a history: append the newly closed versions, then replace the current ones.
+
+        History cannot be built again, so the files of closed versions are never rewritten, and a
+        retry between the two writes adds none twice. Materialize ``versions`` first.
         """
-        old_files = set(self.read().inputFiles())
-        self.overwrite_partitions(rows)
-        untouched = old_files.intersection(self.read().inputFiles())
-        nulls = ", ".join("NULL" for _ in self.read().columns)
-        for value in {_partition_value(path.split("/")[-2]) for path in untouched}:
-            target = f"{self.name} PARTITION ({ddl.identifier(self._partition)} = {value})"
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+        is_closed = self.spec.partitioning.value() == CLOSED
+        closed = versions.where(is_closed)
+        if not closed.isEmpty():
+            self.append(closed.join(self.read([CLOSED]), list(self.spec.key), "left_anti"))
+        self.overwrite_partitions(versions.where(~is_closed))
 
     def upsert(self, rows: DataFrame) -> list[int]:
         """Store rows over those with the same key and return the partitions rewritten.
@@ -124,7 +146,7 @@ class Table:
         touched = self.partitions_of(rows)
         if touched:
             kept = self.read(touched).join(rows, list(self.spec.key), "left_anti")
-            self.overwrite_partitions(kept.unionByName(rows, allowMissingColumns=True))
+            self.overwrite_partitions(kept.unionByName(rows, allowMissingColumns=True), touched)
         return touched
 
     def add_missing_columns(self) -> list[str]:
@@ -132,26 +154,45 @@ class Table:
 
         Nothing is dropped or retyped and no file is rewritten: old rows read null in new columns.
         """
-        stored = {name.lower() for name in self.spark.table(self.name).columns}
-        missing = [column for column in self.spec.schema if column.name.lower() not in stored]
+        self._require_maintained()
+        stored = self.spark.table(self.name).schema
+        names = {name.lower() for name in stored.names}
+        missing = [column for column in self.spec.schema if column.name.lower() not in names]
+        widened = sorted([*stored, *missing], key=lambda column: column.name == self._partition)
+        self.descriptor.update(schema=StructType(widened).toNullable().jsonValue())
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl.declarations(missing)})")
         return [column.name for column in missing]
 
-    def get_property(self, key: str) -> str | None:
-        """A table property from the catalog."""
-        return ddl.table_property(self.spark, self.name, key)
+    @property
+    def _partition(self) -> str | None:
+        return self.spec.partitioning.column if self.spec.partitioning else None
 
-    def set_property(self, key: str, value: str) -> None:
-        """Keep a table property in the catalog."""
-        assignment = f"{ddl.literal(key)} = {ddl.literal(value)}"
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignment})")
+    def _require_maintained(self) -> None:
+        stored = self.descriptor.read()
+        if not stored["maintained"] or stored["partition"] != self._partition:
+            raise WrongTableKind(f"{self.name} was not created to be loaded in this way")
 
-    @property
-    def _partition(self) -> str:
-        if not self.spec.partitioning:
-            raise WrongTableKind(f"{self.name} has no partitions and can only be appended to")
-        return self.spec.partitioning.column
+    def _write(self, rows: DataFrame, reached: Collection[int] | None, overwrite: bool) -> None:
+        """Write rows, giving each task its own range of ids above all stored ones.
+
+        No shuffle follows the ids and one attempt of each task commits, so they stay unique when
+        tasks are retried. They have gaps; :func:`barmart.operators.ranking.identity_key` has none.
+        """
+        self._require_maintained()
+        rows, identity = self._laid_out(rows), self.spec.identity
+        if not identity:
+            rows.write.insertInto(self.name, overwrite)
+            return
+
+        # The highest id is unknown only after a write that did not finish.
+        highest = self.descriptor.read().get("highest_id") or self.highest(identity)
+        untouched = set() if reached is None else set(self.partitions()) - set(reached)
+        fresh = F.monotonically_increasing_id() + (highest + 1)
+        self.descriptor.update(highest_id=None)
+        rows.withColumn(identity, F.coalesce(identity, fresh)).write.insertInto(self.name, overwrite)
+        written = set(self.partitions()) - untouched if untouched else None
+        self.descriptor.update(highest_id=max(highest, self.highest(identity, written)))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """``rows`` ready to be written, grouped into well-sized, sorted files."""
@@ -162,7 +203,7 @@ class Table:
                 rows = rows.hint("rebalance", partitioning.column)
         if self.spec.key:
             rows = rows.sortWithinPartitions(*self.spec.partition_columns, *self.spec.key)
-        return self._with_identity(rows) if self.spec.identity else rows
+        return rows
 
     def _in_stored_columns(self, rows: DataFrame) -> DataFrame:
         """Extra columns are dropped and omitted ones are null, unless they are required."""
@@ -175,16 +216,6 @@ class Table:
         }
         return rows.withColumns(omitted).to(stored).withColumns(required)
 
-    def _with_identity(self, rows: DataFrame) -> DataFrame:
-        """Give each writing task its own range of ids above all stored ones.
-
-        No shuffle follows and one attempt of each task commits, so ids stay unique when tasks are
-        retried. They have gaps; :func:`barmart.operators.ranking.identity_key` numbers without.
-        """
-        identity = self.spec.identity
-        fresh = F.monotonically_increasing_id() + (self.highest(identity) + 1)
-        return rows.withColumn(identity, F.coalesce(identity, fresh))
-
 
 def _partition_value(name: str) -> int:
     """The number in a partition's name, such as ``month=202602``."""

@@ -4,21 +4,30 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.runtime import at_exit, fresh_path
+from barmart.runtime import at_exit, fresh_path, is_local, qualified
 from barmart.sources import ddl
 from barmart.sources.specs import Partitioning, TableSpec
-from barmart.sources.table import MAINTAINED_BY, Table, WrongTableKind
+from barmart.sources.stored import Descriptor, StoredTables
+from barmart.sources.table import Table, WrongTableKind
 
 
-class Warehouse:
-    """A catalog namespace whose tables lie under ``location``, by default the catalog's choice."""
+class Warehouse(StoredTables):
+    """A catalog namespace whose tables lie under ``location``, by default the catalog's choice.
+
+    Raises:
+        ValueError: If on a cluster that choice is a folder on the submitting machine.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
-        self.spark = spark
-        self.namespace = namespace
+        # The catalog would take a relative path to start from its own folder.
+        if location and not location.startswith("/"):
+            location = qualified(spark, location)
         placement = f"LOCATION {ddl.literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ddl.identifier(namespace)} {placement}")
-        self.location = location or spark.catalog.getDatabase(namespace).locationUri
+        super().__init__(spark, location or spark.catalog.getDatabase(namespace).locationUri)
+        self.namespace = namespace
+        if not location and self.location.startswith("file:") and not is_local(spark):
+            raise ValueError(f"give {namespace} a location that all executors share")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -27,13 +36,13 @@ class Warehouse:
         at_exit(_drop_scratch_namespace, warehouse.namespace)
         return warehouse
 
-    def table(self, spec: TableSpec) -> "Table":
+    def table(self, spec: TableSpec) -> Table:
         """Open a maintained table, creating it if absent. An existing one is left as it is."""
-        table = Table(self.spark, self._qualified(spec.name), spec)
-        table.create_if_absent(f"{self.location}/{spec.name}")
+        table = Table(self._qualified(spec.name), spec, self.descriptor(spec.name))
+        table.create_if_absent()
         return table
 
-    def table_like(self, name: str, source: DataFrame) -> "Table":
+    def table_like(self, name: str, source: DataFrame) -> Table:
         """Open a table with the columns of ``source``, creating it empty if absent."""
         return self.table(TableSpec(name, source.schema))
 
@@ -47,25 +56,22 @@ class Warehouse:
         Raises:
             WrongTableKind: If the name belongs to a maintained table.
         """
-        table = self._qualified(name)
-        exists = self.spark.catalog.tableExists(table)
-        if exists and ddl.table_property(self.spark, table, MAINTAINED_BY) is not None:
-            raise WrongTableKind(f"{table} is maintained by a load; use another namespace")
-        partitions = {partitioning.column: partitioning.value()} if partitioning else {}
-        rows.withColumns(partitions).write.saveAsTable(
+        table, descriptor = self._qualified(name), self.descriptor(name)
+        if descriptor.read_or_infer().get("maintained"):
+            raise WrongTableKind(f"{table} is maintained by a load; use another location")
+        partition = partitioning.column if partitioning else None
+        stored = rows.withColumn(partition, partitioning.value()) if partition else rows
+        descriptor.update(**Descriptor.entries(stored.schema, partition, maintained=False))
+        stored.write.saveAsTable(
             table,
             format="parquet",
             mode="overwrite",
-            partitionBy=list(partitions),
-            path=f"{self.location}/{name}",
+            partitionBy=partition,
+            path=descriptor.folder,
             partitionOverwriteMode="static",
         )
         return self.read(name).select(rows.columns)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as SQL users see it, with its partition column."""
-        return ddl.read_afresh(self.spark, self._qualified(name))
-
     def _qualified(self, name: str) -> str:
         return f"{ddl.identifier(self.namespace)}.{ddl.identifier(name)}"
 

@@ -3,7 +3,7 @@
 from pyspark.sql.types import ArrayType
 
 from barmart.operators.metrics import CLOSE_METRICS
-from barmart.plans.tables import COMPANY_ATTRIBUTES
+from barmart.plans.tables import COMPANY_ATTRIBUTES, LANDED_FEED
 from barmart.schemas import (
     BAR_KEY,
     DATE,
@@ -13,7 +13,6 @@ from barmart.schemas import (
     LONG,
     PRICE,
     QUANTITY,
-    SOURCE_SCHEMAS,
     STOCK_HISTORY,
     TEXT,
     TIME,
@@ -22,11 +21,7 @@ from barmart.schemas import (
 )
 from barmart.sources.specs import BY_BATCH, BY_EXTRACT_DAY, BY_MONTH, SINGLE_FOLDER, TableSpec
 
-_BATCH_OF_FEED = schema(**types_of(SOURCE_SCHEMAS["bar_feed"]), batch_id=LONG)
-
-LANDED_FEED = TableSpec("landed_bar_feed", _BATCH_OF_FEED, partitioning=BY_BATCH)
-
-UNKEYED_FEED = TableSpec("unkeyed_bar_feed", _BATCH_OF_FEED, partitioning=BY_BATCH)
+UNKEYED_FEED = TableSpec("unkeyed_bar_feed", LANDED_FEED.schema, partitioning=BY_BATCH)
 
 STAGED_BARS = TableSpec(
     "staged_bars",

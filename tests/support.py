@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import uuid
 from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
@@ -14,6 +15,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from barmart.schemas import SOURCE_SCHEMAS, VENDOR_SOURCES
 from barmart.sources.catalog import Sources
+from barmart.sources.warehouse import Warehouse
 from barmart.statements import with_relations
 
 
@@ -52,6 +54,11 @@ def bars_from_returns(returns, start_price=1000):
     ]
 
 
+def reopened(warehouse):
+    """A warehouse as a new process finds it: the same location, and nothing in the catalog."""
+    return Warehouse(warehouse.spark, f"reopened_{uuid.uuid4().hex}", warehouse.location)
+
+
 def data_files(warehouse, folder=""):
     """The Parquet files of a warehouse or of one of its folders. Every write makes new names."""
     files = set(Path(warehouse.location, folder).rglob("*.parquet"))

@@ -5,8 +5,10 @@ import shutil
 import pytest
 
 from barmart import cli
+from barmart.plans.incremental import refresh_incremental
+from barmart.plans.tables import FACT
 from barmart.registry import ready_made_queries
-from tests.support import sql_pandas
+from tests.support import data_files, flat_bars, frame, sources_of, sql_pandas
 
 
 @pytest.fixture
@@ -42,11 +44,25 @@ def test_a_load_a_backfill_and_a_stream_share_one_warehouse(run, warehouse, fold
     assert warehouse.read("fact_stock_history").count() == len(expected)
 
 
+def test_a_check_finds_a_planted_orphan(spark, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    check = ["check", "--location", warehouse.location]
+    sources = sources_of(spark, stock_history=flat_bars("A", [1]), symbols=[("A", "Alpha", "X")])
+    refresh_incremental(sources, warehouse)
+    assert cli.main(check) == 0
+
+    warehouse.table(FACT).append(frame(spark, "symbol string, date_key int", [("B", 20240101)]))
+    stored = data_files(warehouse)
+    assert (cli.main(check), cli.main([*check, "--no-strict"])) == (1, 0)
+    assert "fact_stock_history.symbol foreign: 1" in capsys.readouterr().out
+    assert data_files(warehouse) == stored
+
+
 def test_staging_commands_create_their_tables(run, warehouse):
     assert (run("bootstrap"), run("load-lines")) == (0, 0)
     assert stored_names(warehouse) == {
         "stg_stock_history", "stg_symbols", "stg_company_profile",
-        "stg_bar_lines", "quarantined_bar_lines",
+        "loaded_bar_lines", "quarantined_bar_lines",
     }
 
 

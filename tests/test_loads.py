@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barmart.operators.dedup import daily_bars
 from barmart.operators.lookback import Lookback, Mode
 from barmart.operators.metrics import CLOSE_METRICS
-from barmart.plans import deliveries, facts, incremental, staging, tables
+from barmart.plans import deliveries, facts, incremental, late_bars, staging, tables
 from barmart.plans.full import refresh_full, stored_marts
 from barmart.plans.incremental import refresh_incremental, refresh_range, stored_tables
 from barmart.plans.queries import dim_date_calendar
@@ -89,13 +89,15 @@ def test_a_rejected_strict_rebuild_changes_no_file(spark, warehouse):
     assert stored_marts(warehouse)["fact_stock_history"].count() == 3
 
 
-def test_a_rebuild_that_crashes_while_writing_leaves_the_old_fact(spark, warehouse):
-    sources = vendor(spark)
-    published = rows_of(refresh_full(sources, warehouse, T1).marts["fact_stock_history"])
+def test_a_rebuild_that_crashes_while_writing_its_fact_changes_no_table(spark, warehouse):
+    fact = rows_of(refresh_full(vendor(spark), warehouse, T1).marts["fact_stock_history"])
+    published = data_files(warehouse)
     too_large_to_average = [("AAA", date(2024, 1, day), *[1] * 5, 9 * 10**29) for day in (11, 12)]
+    changed = vendor(spark, too_large_to_average, LISTINGS[:1], [ALPHA | {"ceo": "New"}])
     with pytest.raises(Exception, match="OUT_OF_RANGE|OVERFLOW"):
-        refresh_full(vendor(spark, too_large_to_average), warehouse, T2)
-    assert rows_of(stored_marts(warehouse)["fact_stock_history"]) == published
+        refresh_full(changed, warehouse, T2)
+    assert data_files(warehouse) == published
+    assert rows_of(stored_marts(warehouse)["fact_stock_history"]) == fact
 
 
 @pytest.mark.parametrize("load", [refresh_full, refresh_incremental])
@@ -169,6 +171,16 @@ def test_a_load_leaves_everything_before_its_window_and_a_backfill_repairs_it(sp
     assert data_files(warehouse, "fact_stock_history") == repaired
 
 
+def test_a_symbol_whose_frames_span_years_stays_exact(spark, warehouse):
+    thin, fact = flat_bars("AAA", range(1, 2200), date(2018, 1, 1))[::11], facts.open_fact(warehouse)
+    correction = flat_bars("AAA", [9999], thin[95][1])
+    profiles = vendor(spark)["company_profile"]
+    for bars, run_time in ((thin[:-1], T1), (thin, T2)):
+        facts.load_fact(fact, frame(spark, "stock_history", bars), profiles, run_time)
+    late_bars.absorb_late_bars(fact, frame(spark, "stock_history", correction), profiles, T2)
+    assert values_of(fact.read()) == first_load_of(vendor(spark, thin + correction))
+
+
 def test_a_backfill_may_not_raise_the_mark(spark, warehouse):
     facts.load_fact(facts.open_fact(warehouse), frame(spark, "stock_history", RISING[:5]), None, T1)
     with pytest.raises(ValueError, match="loaded through 20231005"):
@@ -208,7 +220,7 @@ def test_a_retry_restates_the_first_attempts_window_even_if_the_mark_has_moved(
         patch.setattr(
             Table,
             "overwrite_partitions",
-            lambda table, rows: overwrite(table, rows.where("date_key > 20240000")),
+            lambda table, rows, months: overwrite(table, rows.where("date_key > 20240000"), months),
         )
         facts.load_fact(fact, raw, profiles, T2, lookback)
     facts.load_fact(fact, raw, profiles, T2, lookback)
@@ -273,6 +285,6 @@ def test_lines_are_loaded_once_and_quarantined_with_their_origin(spark, warehous
     staging.load_bar_lines(warehouse, frame(spark, "bar_lines", lines))
     lines.append((3, "b.csv", lines[0][2]))
     staging.load_bar_lines(warehouse, frame(spark, "bar_lines", lines))
-    assert rows_of(warehouse.table(tables.PARSED_BARS).read(), "line_id") == [(1,), (3,)]
+    assert rows_of(warehouse.table(tables.LOADED_LINES).read(), "line_id") == [(1,), (3,)]
     quarantined = warehouse.table(tables.QUARANTINED_LINES).read()
     assert rows_of(quarantined) == [(2, "a.csv", "oops", "field_count")]

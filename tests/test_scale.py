@@ -8,17 +8,30 @@ from pyspark.sql import functions as F
 
 from barmart.analytics import queries as analytics
 from barmart.analytics.sectors import capped_index_weights
-from barmart.operators import joins
+from barmart.operators import joins, lookback
 from barmart.operators import queries as operators
-from barmart.operators.dedup import conflicting_rows
+from barmart.operators.dedup import conflicting_rows, daily_bars
+from barmart.plans import deliveries
 from barmart.plans import queries as plans
+from barmart.plans.facts import load_fact, open_fact
+from barmart.plans.late_bars import absorb_late_bars
 from barmart.plans.tables import BARS
 from barmart.quality import queries as quality
 from barmart.quality.checks import Relationships
 from barmart.quality.quarantine import split_rows
+from barmart.sample_runs import FIRST_RUN, SECOND_RUN
 from barmart.schemas import STOCK_HISTORY
+from barmart.sources.table import Table
 from barmart.statements import statement_of
-from tests.support import assert_matches_sql, executed_plan, flat_bars, frame, settings
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    executed_plan,
+    flat_bars,
+    frame,
+    rows_of,
+    settings,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -68,6 +81,62 @@ def test_an_incremental_load_reads_only_the_close_of_older_bars(spark, sample_di
     assert shuffles(plan).count("symbol") == 1
 
 
+def test_older_bars_are_shuffled_only_for_symbols_that_lack_context(spark, monkeypatch):
+    daily, thin = (flat_bars(name, [1] * 1500, date(2020, 1, 1)) for name in ("daily", "thin"))
+    gone, collapsed = flat_bars("gone", [1] * 900, date(2020, 1, 1)), []
+
+    def noting_input(raw, *measures):
+        collapsed.append(raw.select("symbol", "date"))
+        return daily_bars(raw, *measures)
+
+    monkeypatch.setattr(lookback, "daily_bars", noting_input)
+    lookback.Lookback().bars_in_reach(frame(spark, "stock_history", daily + thin[::9] + gone), 20240201)
+    oldest = collapsed[0].union(collapsed[1]).groupBy("symbol").agg(F.min(F.year("date")))
+    assert rows_of(oldest) == [("daily", 2023), ("thin", 2020)]
+
+
+@pytest.fixture
+def months_read(monkeypatch):
+    """The partitions that are asked of any table; None stands for a read of all."""
+    asked, read = set(), Table.read
+
+    def noting_partitions(table, partitions=None):
+        asked.update([None] if partitions is None else partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", noting_partitions)
+    return asked
+
+
+def test_late_bars_and_daily_loads_read_and_write_only_recent_months(spark, warehouse, months_read):
+    history, fact = flat_bars("A", range(1, 732), date(2023, 1, 1)), open_fact(warehouse)
+    raw = frame(spark, "stock_history", history)
+    load_fact(fact, raw, None, FIRST_RUN)
+    loaded = data_files(warehouse)
+    absorb_late_bars(fact, raw, None, SECOND_RUN)
+    assert data_files(warehouse) == loaded
+
+    months_read.clear()
+    load_fact(fact, raw, None, SECOND_RUN)
+    assert months_read == {202410, 202411, 202412}
+
+    loaded, busier = data_files(warehouse), (*history[-40][:-2], 9999, 1)
+    absorb_late_bars(fact, frame(spark, "stock_history", [busier]), None, SECOND_RUN)
+    assert months_read == set(range(202405, 202413))
+    assert {file.parent.name for file in data_files(warehouse) - loaded} == {"month=202411"}
+
+
+def test_a_delivery_of_one_month_reads_one_month(spark, warehouse, months_read):
+    bars = frame(spark, "stock_history", flat_bars("A", [1] * 90))
+    warehouse.table(BARS).append(bars)
+    deliveries.store_stamped_bars(warehouse, bars, FIRST_RUN)
+    months_read.clear()
+    delivered = frame(spark, "stock_history", flat_bars("B", [2], date(2024, 2, 9)))
+    deliveries.append_new_bars(warehouse, delivered)
+    deliveries.merge_stamped_bars(warehouse, delivered, SECOND_RUN)
+    assert months_read == {202402}
+
+
 def test_reading_some_months_of_a_table_opens_no_other_files(spark, warehouse):
     table = warehouse.table(BARS)
     table.append(frame(spark, "stock_history", flat_bars("A", [1] * 90, date(2024, 1, 1))))
@@ -90,6 +159,7 @@ def test_all_row_checks_of_the_bars_share_one_scan(spark, sample_dir):
         analytics.moving_average_crossovers,
         analytics.rolling_volatility,
         analytics.volume_surges,
+        analytics.trend_backtest,
         analytics.exponential_indicators,
         quality.implausible_bars,
         quality.missing_trading_days,

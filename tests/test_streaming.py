@@ -6,10 +6,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barmart.plans.facts import load_fact, open_fact
+from barmart.plans.incremental import refresh_incremental
+from barmart.plans.tables import LANDED_FEED
 from barmart.sources.catalog import Sources
 from barmart.statements import statement_of
 from barmart.streaming import bars, extracts, queries, tables
-from tests.support import assert_matches_sql, assert_unique_ids, frame, rows_of, sources_of
+from tests.support import (
+    assert_matches_sql,
+    assert_unique_ids,
+    flat_bars,
+    frame,
+    rows_of,
+    sources_of,
+)
 
 T1, T2 = datetime(2024, 1, 1), datetime(2024, 2, 1)
 
@@ -85,7 +94,7 @@ def test_the_warehouse_stream_lands_rows_once_and_keeps_ids(
     assert_matches_sql(fact.drop("fact_id", "load_time"), awkward_dir, statement)
     assert_unique_ids(fact)
     assert set(ids) < set(rows_of(fact, *identity))
-    landed = warehouse.table(tables.LANDED_FEED).read().drop("batch_id")
+    landed = warehouse.table(LANDED_FEED).read().drop("batch_id")
     assert rows_of(landed) == rows_of(sources["bar_feed"])
 
 
@@ -103,3 +112,13 @@ def test_a_late_conflict_takes_an_observation_back(spark, warehouse, job_class,
         held.append({value for (value,) in rows_of(job.result(), column)})
     assert "new" in held[1]
     assert [held[0], *held[2:]] == [{"old"}, {"old"}, set()]
+
+
+def test_a_daily_load_keeps_what_the_stream_corrected(spark, warehouse):
+    history = flat_bars("A", [1, 3, 4])
+    job = bars.WarehouseStream(sources_of(spark, stock_history=history), warehouse)
+    job.prepare()
+    job.process(frame(spark, "bar_feed", [(1, T1, *flat_bars("A", [1, 9])[1])]), 0)
+    refresh_incremental(job.sources, warehouse, T2)
+    changes = rows_of(job.result(), "date_key", "close", "daily_change")
+    assert changes == [(20240101, 1, None), (20240102, 9, 8), (20240103, 4, -5)]
