@@ -19,6 +19,7 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 
 _EXCERPT_CHARACTERS = 512
+_OVERSAMPLING = 16
 
 # Texts are compressed in blocks; a longer stretch would learn more from itself than from a language.
 _BLOCK_BYTES = 256
@@ -45,23 +46,31 @@ def train_dictionaries(
     alone, not on their order. Repeats count once, and rows without a label or a letter not at all.
     More than ``max_languages`` labels raise, which bounds what is collected and broadcast.
     """
-    text = F.col(text_column)
-    places = F.greatest(F.length(text) - (_EXCERPT_CHARACTERS - 1), F.lit(1))
-    excerpt = F.substring(text, F.pmod(F.hash(text), places) + 1, _EXCERPT_CHARACTERS)
-    draw = Window.partitionBy("language").orderBy(F.xxhash64("excerpt"), "excerpt")
+    labelled = examples.select(F.col(label_column).alias("language"), F.col(text_column).alias("text"))
+    labelled = labelled.where("language IS NOT NULL")
+    counts = dict(labelled.groupBy("language").count().take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"{label_column} has more than {max_languages} values")
+    if not counts:
+        return {}
+
+    # The texts with the least hashes are drawn. Those whose hash is far too high are dropped
+    # before the shuffle, so that a language does not send all of its rows to one task.
+    shares = F.lit([_OVERSAMPLING * excerpts_per_language / count for count in counts.values()])
+    share = F.map_from_arrays(F.lit(list(counts)), shares)[F.col("language")]
+    places = F.greatest(F.length("text") - (_EXCERPT_CHARACTERS - 1), F.lit(1))
+    excerpt = F.substring("text", F.pmod(F.hash("text"), places) + 1, _EXCERPT_CHARACTERS)
+    lot = F.xxhash64("text") / 2.0**64 + 0.5
     sample = (
-        examples.where(F.col(label_column).isNotNull() & text.rlike(r"\p{L}"))
-        .select(F.col(label_column).alias("language"), excerpt.cast("binary").alias("excerpt"))
+        labelled.where((lot < share) & F.col("text").rlike(r"\p{L}"))
+        .select("language", lot.alias("lot"), excerpt.cast("binary").alias("excerpt"))
         .distinct()
-        .withColumn("draw", F.row_number().over(draw))
+        .withColumn("draw", F.row_number().over(Window.partitionBy("language").orderBy("lot")))
         .where(F.col("draw") <= excerpts_per_language)
         .groupBy("language")
         .agg(F.sort_array(F.collect_list(F.struct("draw", "excerpt")))["excerpt"])
-        .orderBy("language")
-        .take(max_languages + 1)
+        .collect()
     )
-    if len(sample) > max_languages:
-        raise ValueError(f"{label_column} has more than {max_languages} values")
     return _joined(_without_strays({name: _distinct_lines(drawn) for name, drawn in sample}))
 
 
