@@ -52,7 +52,7 @@ def pack_pieces(
         pieces.select(
             F.struct("*").alias("row"),
             F.col(length_column).cast("long").alias("length"),
-            F.xxhash64("*").alias("draw"),
+            F.xxhash64(F.struct("*").cast("string")).alias("draw"),
         )
     )
     histogram = rows.where("length > 0").groupBy(F.least("length", F.lit(capacity + 1))).count()

@@ -6,16 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barmart.llm.frames import let
+
 _BLOCK_CHARACTERS = 256
 
 Cut = Callable[[Column, Column], Column]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``; inside a lambda it would be evaluated per element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def constant(value: object, data_type: str) -> Column:
     """A literal of nested lists and dictionaries."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

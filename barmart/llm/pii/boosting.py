@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barmart.llm.pii.arrays import constant, let
+from barmart.llm.frames import let
+from barmart.llm.pii.arrays import constant
 
 _DEPTH = 4
 _LEARNING_RATE = 0.3

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barmart.llm.pii.arrays import Cut, constant, let, running, with_cuts
+from barmart.llm.frames import let
+from barmart.llm.pii.arrays import Cut, constant, running, with_cuts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban", "birthdate", "secret")

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.pii.arrays import Cut, constant, let, running, with_cuts
+from barmart.llm.frames import let
+from barmart.llm.pii.arrays import Cut, constant, running, with_cuts
 from barmart.llm.pii.candidates import KINDS, is_valid_base, propose
 from barmart.llm.pii.model import SpanModel
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from barmart.functions.keys import content_key
 from barmart.llm.batches import runs, slices, whole_groups
 from barmart.llm.bwt import build_suffix_array
-from barmart.llm.frames import content_key, stage, unused_name, utf8, with_fields
+from barmart.llm.frames import let, stage, unused_name, utf8, with_fields
 from barmart.llm.segments import cut_segments
 from barmart.runtime import release
 
@@ -119,16 +120,13 @@ def _with_content(variants: DataFrame, texts: DataFrame, window: int) -> DataFra
     request = F.struct(*_VARIANT, "rivals", "example.start", "windows")
     requests = variants.groupBy("example.key").agg(F.collect_list(request).alias("requests"))
 
-    def answer(wanted: Column) -> Column:
-        content = F.substring("content", wanted["start"] + 1, wanted["windows"] + (window - 1))
+    def answer(wanted: Column, text: Column) -> Column:
+        content = F.substring(text, wanted["start"] + 1, wanted["windows"] + (window - 1))
         carried = (wanted[name].alias(name) for name in (*_VARIANT, "rivals"))
         return F.struct(*carried, content.alias("content"))
 
-    return (
-        texts.join(requests.hint("shuffle_hash"), "key")
-        .select(F.inline(F.transform("requests", answer)))
-        .distinct()
-    )
+    answers = let(F.col("content"), lambda text: F.transform("requests", lambda r: answer(r, text)))
+    return texts.join(requests.hint("shuffle_hash"), "key").select(F.inline(answers)).distinct()
 
 
 def _search_suffix_arrays(variants: DataFrame, window: int) -> DataFrame:

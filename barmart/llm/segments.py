@@ -45,14 +45,7 @@ def _segments_of(texts: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.Re
     lengths = pc.binary_length(texts["content"]).to_numpy()
     text_stops = np.cumsum(lengths)
     text_starts, window_stops = text_stops - lengths, text_stops - window + 1
-    anchors = np.concatenate(
-        [
-            _anchors(data[start : start + _CHUNK_WINDOWS + window - 1], window, anchor_bytes)
-            for start in range(0, window_stops[-1], _CHUNK_WINDOWS)
-        ]
-    )
-
-    changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+    changes, anchors = _anchor_changes(data, window, anchor_bytes)
     edges = np.sort(np.concatenate([changes, text_starts, window_stops]))
     # Only periodic text keeps an anchor for longer than one place of it stays in the window.
     most = window - anchor_bytes + 1
@@ -70,7 +63,7 @@ def _segments_of(texts: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.Re
             "key": texts["key"].take(text),
             "start": (starts - text_starts[text]).astype(np.int32),
             "windows": (stops - starts).astype(np.int32),
-            "anchor": anchors[starts].view(np.int64),
+            "anchor": anchors[np.searchsorted(changes, starts, side="right") - 1].view(np.int64),
             "digest": digests.view(np.int64),
             "periodic": [_may_repeat_itself(content, window) for content in contents],
         }
@@ -83,6 +76,17 @@ def _may_repeat_itself(segment: bytes, window: int) -> bool:
     return segment.find(middle) != segment.rfind(middle)
 
 
+def _anchor_changes(data: bytes, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of ``data`` whose anchor is not that of the window before, and those anchors."""
+    positions, values = [[0]], [_anchors(data[:window], window, anchor_bytes)]
+    for start in range(0, len(data) - window, _CHUNK_WINDOWS):
+        anchors = _anchors(data[start : start + _CHUNK_WINDOWS + window], window, anchor_bytes)
+        changed = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+        positions.append(start + changed)
+        values.append(anchors[changed])
+    return np.concatenate(positions), np.concatenate(values)
+
+
 def _anchors(data: bytes, window: int, anchor_bytes: int) -> np.ndarray:
     """The anchor of every window of ``data``. Hashes and minima both grow by doubling."""
     values = np.frombuffer(data, np.uint8).astype(np.uint64)

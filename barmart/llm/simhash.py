@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from barmart.functions.keys import content_key
 from barmart.llm.batches import map_texts
 from barmart.llm.buckets import (
     BLOCK_SIZE,
@@ -27,7 +28,7 @@ from barmart.llm.buckets import (
     read_tiles,
     with_component_ids,
 )
-from barmart.llm.frames import content_key, stage, unused_name
+from barmart.llm.frames import stage, unused_name
 from barmart.operators.components import spanning_edges
 
 SHINGLE_WORDS = 3
