@@ -5,6 +5,8 @@ but the last return the columns that they were given. :func:`run` stores every s
 Parquet and reads it back for the next, so no stage is computed twice.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from barmart.llm import language, packing, queries, repeats, simhash, tokens
 from barmart.llm.frames import stage
 from barmart.llm.pii.model import default_span_model
 from barmart.llm.pii.redaction import find_personal_data
-from barmart.runtime import release
+from barmart.runtime import build_session, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Turn a folder's documents into packed training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--folder", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    arguments = parser.parse_args()
+    pieces = run(build_session("corpus-pipeline"), arguments.folder)
+    packing.assemble_sequences(pieces).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and the text, beside a ``row`` in which no operator can replace the other columns."""
     without_text = F.struct("*").withField("text", F.lit(""))
@@ -82,3 +94,7 @@ def _unwrapped(wrapped: DataFrame, **changes: Column) -> DataFrame:
 
 def _with_text(wrapped: DataFrame, text: Column) -> DataFrame:
     return _unwrapped(wrapped.withColumn("text", text), n_chars=F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
