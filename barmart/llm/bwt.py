@@ -7,8 +7,10 @@ longest common prefixes (LCP). Between rounds the two lie in a file, which is on
 written from start to end. A round costs a pass over that file, so strings should be short.
 """
 
+import io
 import tempfile
 from collections.abc import Sequence
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -26,8 +28,12 @@ class SuffixArray(NamedTuple):
     lcp: np.ndarray
 
 
-def build_suffix_array(strings: Sequence[bytes]) -> SuffixArray:
-    """Index a collection of at least one string."""
+def build_suffix_array(strings: Sequence[bytes], folder: str | None = None) -> SuffixArray:
+    """Index a collection of at least one string.
+
+    The two files that take turns are nameless ones in ``folder``, and vanish with the task however
+    it ends. Without a folder they are kept in memory.
+    """
     # Strings are aligned at their starts and read backwards. A short one thus joins late, and all
     # end in the last round, so no byte value has to be set aside as an end marker.
     lengths = np.array([len(string) for string in strings])
@@ -39,7 +45,8 @@ def build_suffix_array(strings: Sequence[bytes]) -> SuffixArray:
     lcp_type = np.min_scalar_type(width)
 
     rows, size = np.empty(0, np.intp), 0
-    with tempfile.TemporaryFile() as current, tempfile.TemporaryFile() as following:
+    new_file = partial(tempfile.TemporaryFile, dir=folder) if folder else io.BytesIO
+    with new_file() as current, new_file() as following:
         for offset in range(width, -1, -1):
             bwt, lcp = _read(current, size, lcp_type)
             bwt, lcp, rows = _extend(bwt, lcp, rows, symbol_before[offset, : reaching[offset]])

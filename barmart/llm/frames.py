@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmart.runtime import materialize
+from barmart.runtime import fresh_path, make_folder, materialize, qualified
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -49,6 +49,14 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows, compression="zstd")
 
 
+def mounted_scratch_folder(spark: SparkSession) -> str | None:
+    """A new folder within the shared one, if that is a mount whose files tasks can simply open."""
+    path = qualified(spark, fresh_path(spark))
+    if path.startswith("file:") and make_folder(spark, path):
+        return path.removeprefix("file:")
+    return None
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Have each action in the block drop its shuffle files as it ends.

@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 from barmart.functions.keys import content_key
 from barmart.llm.batches import runs, slices, whole_groups
 from barmart.llm.bwt import build_suffix_array
-from barmart.llm.frames import let, stage, unused_name, utf8, with_fields
+from barmart.llm.frames import let, mounted_scratch_folder, stage, unused_name, utf8, with_fields
 from barmart.llm.segments import cut_segments
 from barmart.runtime import release
 
@@ -53,8 +53,8 @@ def remove_repeats(
     strings are judged on the input. With ``whole_characters``, a run grows to the ends of the
     characters that it touches, so that ``kept`` is valid UTF-8.
 
-    A null text counts as empty, and a text shorter than the window stays whole. Ids may be null or
-    equal: each row is a document, so a repeated row repeats its text.
+    A null text counts as empty, one shorter than the window stays whole, and a long one is searched
+    to its end. Ids may be null or equal: each row is a document, so a repeated row repeats its text.
     """
     key, found = unused_name(documents, "_key"), unused_name(documents, "_found")
     row_key, content = content_key(id_column, text_column), utf8(text_column)
@@ -62,6 +62,7 @@ def remove_repeats(
     repeated = _repeated_windows(texts, window, max(1, min(64, window // 3)), crowd_limit)
     covered = F.array("start", F.col("start") + F.col("windows") + (window - 1))
     spans = stage(repeated.groupBy("key").agg(F.collect_set(covered)).toDF(key, found))
+    release(repeated)
     matched = documents.withColumn(key, row_key).join(spans.hint("shuffle_hash"), key, "left")
     return with_fields(matched, _cut_out(content, F.col(found), whole_characters)).drop(key, found)
 
@@ -79,7 +80,9 @@ def _repeated_windows(
             F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("example")
         )
     )
-    contested = stage(_with_content(_contested(variants), texts, window))
+    open_anchors = stage(_open_anchors(variants))
+    contested = stage(_with_content(variants.join(open_anchors, "anchor"), texts, window))
+    spent = [segments, variants, open_anchors, contested]
 
     indexed = _search_suffix_arrays(contested.where(F.col("rivals") <= crowd_limit), window)
     crowds = contested.where(F.col("rivals") > crowd_limit)
@@ -88,13 +91,17 @@ def _repeated_windows(
         crowd_texts = crowds.select(F.struct(*_VARIANT).alias("key"), "content")
         parted = _repeated_windows(crowd_texts, window, window, CROWD_LIMIT)
         indexed = indexed.union(parted.select("key.*", "start", "windows"))
+        spent.append(parted)
 
     copied = variants.where("copies > 1").select(*_VARIANT, F.lit(0), "windows")
-    return (
+    found = stage(indexed.union(copied))
+    repeated = stage(
         segments.drop("windows")
-        .join(stage(indexed.union(copied)), _VARIANT)
+        .join(found, _VARIANT)
         .select("key", (F.col("start") + F.col("offset")).alias("start"), "windows")
     )
+    release(found, *spent)
+    return repeated
 
 
 def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -107,12 +114,12 @@ def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
     return candidates
 
 
-def _contested(variants: DataFrame) -> DataFrame:
-    """The variants of anchors that counting copies leaves open, with their number as ``rivals``."""
+def _open_anchors(variants: DataFrame) -> DataFrame:
+    """The anchors under which some variant has only one copy, and their number of ``rivals``."""
     anchors = variants.groupBy("anchor").agg(
         F.count("*").alias("rivals"), F.min("copies").alias("fewest_copies")
     )
-    return variants.join(stage(anchors.where("fewest_copies = 1")), "anchor")
+    return anchors.where("fewest_copies = 1").drop("fewest_copies")
 
 
 def _with_content(variants: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -131,6 +138,7 @@ def _with_content(variants: DataFrame, texts: DataFrame, window: int) -> DataFra
 
 def _search_suffix_arrays(variants: DataFrame, window: int) -> DataFrame:
     """The runs of repeated windows in each variant, as ``offset`` and number of ``windows``."""
+    folder = mounted_scratch_folder(variants.sparkSession)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "anchor"):
@@ -139,7 +147,7 @@ def _search_suffix_arrays(variants: DataFrame, window: int) -> DataFrame:
             sizes = np.add.reduceat(lengths, [anchor.start for anchor in anchors])
             for part in slices(sizes, _COLLECTION_BYTES):
                 collection = batch[anchors[part.start].start : anchors[part.stop - 1].stop]
-                yield _repeats_in(collection, window)
+                yield _repeats_in(collection, window, folder)
 
     return (
         variants.select(*_VARIANT, "content")
@@ -149,8 +157,8 @@ def _search_suffix_arrays(variants: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _repeats_in(collection: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    suffixes = build_suffix_array(collection["content"].to_pylist())
+def _repeats_in(collection: pa.RecordBatch, window: int, folder: str | None) -> pa.RecordBatch:
+    suffixes = build_suffix_array(collection["content"].to_pylist(), folder)
     later = np.flatnonzero(suffixes.lcp >= window)
     both = np.concatenate([later - 1, later])
     repeats = np.zeros((len(collection), suffixes.offset.max() + 1), np.int8)

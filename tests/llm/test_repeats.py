@@ -50,8 +50,9 @@ def test_suffixes_come_out_sorted_with_their_common_prefixes(strings):
     assert index.lcp.tolist() == [0, *(len(os.path.commonprefix(p)) for p in pairwise(suffixes))]
 
 
-def test_common_prefixes_may_exceed_a_byte():
-    assert build_suffix_array([b"a" * 300, b"a" * 299]).lcp.max() == 299
+def test_long_common_prefixes_pass_through_files_that_leave_no_trace(tmp_path):
+    assert build_suffix_array([b"a" * 300, b"a" * 299], str(tmp_path)).lcp.max() == 299
+    assert not any(tmp_path.iterdir())
 
 
 def test_odd_rows_and_repeats_right_at_the_window_length(spark):
