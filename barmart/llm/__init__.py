@@ -4,6 +4,7 @@ Nothing else in the library depends on this package. Its operators share these r
 
 - One that adds columns keeps every row and every other column. A column of the input that has the
   name of an added one is replaced.
+- Texts are processed whole, however long: about a megabyte of them at a time, or one longer text.
 - An empty table gives an empty result with the usual columns.
 - Intermediate results lie in the session's shared folder, so that losing an executor loses none.
 """

@@ -19,8 +19,8 @@ SLICE_BYTES = 2**20
 class WordCache:
     """Encodes texts word by word, and each word only once for as long as it is remembered.
 
-    ``is_boundary`` says, for arrays of neighbouring bytes, between which of them a word ends. A full
-    cache keeps what it has, since common words come early, and starts afresh only after many misses.
+    ``is_boundary`` says, for arrays of neighbouring bytes, between which of them a word ends.
+    Common words come early, so a full cache keeps what it has and restarts only after many misses.
     """
 
     MOST_WORDS = 2**19
@@ -47,7 +47,8 @@ class WordCache:
         edges = np.flatnonzero(is_edge)
 
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        in_order = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        words = in_order.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         codes = pa.array(self._codes(distinct), pa.binary()).take(words.indices)
         by_text = pa.ListArray.from_arrays(np.searchsorted(edges, text_edges), codes)

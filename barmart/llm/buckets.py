@@ -53,7 +53,7 @@ def in_shared_buckets(
 
 
 def dealt_into_tiles(entries: DataFrame, member: str) -> DataFrame:
-    """Copy each entry into the tiles of its block, so that any two of a bucket meet exactly once."""
+    """Copy each entry into the tiles of its block, so that any two of a bucket meet just once."""
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
         entries.withColumn("block", F.pmod(F.hash(member), "blocks"))
@@ -66,7 +66,7 @@ def dealt_into_tiles(entries: DataFrame, member: str) -> DataFrame:
 
 
 def read_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Tile]]]:
-    """The batches of :func:`dealt_into_tiles` with the tiles that each holds whole; at least one."""
+    """The batches of :func:`dealt_into_tiles` with the one or more whole tiles of each."""
     for batch in whole_groups(batches, "tile"):
         tile, bucket, block, partner = (
             batch[name].to_numpy() for name in ("tile", "bucket", "block", "partner")

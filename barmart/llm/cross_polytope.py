@@ -1,7 +1,7 @@
 """Cross-polytope hashing of directions (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
 A vector is rotated at random and hashed to the nearest signed coordinate axis. A rotation is three
-rounds of random sign flips and a fast Hadamard transform, which costs ``d log d`` and not ``d * d``.
+rounds of random sign flips and a fast Hadamard transform, which costs ``d log d``, not ``d * d``.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ _NUMBERS_AT_A_TIME = 2**17
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """``tables`` independent hash tables, each keyed by ``hashes`` axes and probed ``probes`` times.
+    """``tables`` hash tables, each keyed by ``hashes`` axes and probed ``probes`` times.
 
     In ``d`` dimensions a table has ``(2 * d) ** hashes`` buckets. One more hash suits ``2 * d``
     times as many vectors, and needs about twice the tables to find as many of the near pairs.

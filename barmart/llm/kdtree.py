@@ -39,7 +39,11 @@ class KDTree:
         self._lows, self._highs = np.array(lows), np.array(highs)
 
     def search(
-        self, queries: np.ndarray, k: int, floors: Sequence[Match | None], barred: Sequence[int | None]
+        self,
+        queries: np.ndarray,
+        k: int,
+        floors: Sequence[Match | None],
+        barred: Sequence[int | None],
     ) -> Iterator[list[Match]]:
         """Each query's best ``k`` matches as (score, id), where a tie goes to the lesser id.
 
@@ -47,11 +51,11 @@ class KDTree:
         returned. Its barred id is no match.
         """
         reach = np.maximum(np.abs(self._lows[0]), np.abs(self._highs[0]))
-        whole = self._points.dtype == object or not (np.any(self._points % 1) or np.any(queries % 1))
+        may_round = np.any(self._points % 1) or np.any(queries % 1)
         for query, floor, barred_id in zip(queries, floors, barred, strict=True):
             # No point of a box scores more than the corner that lies furthest along the query.
             bounds = self._highs @ np.maximum(query, 0) + self._lows @ np.minimum(query, 0)
-            if not whole:
+            if may_round:
                 bounds += 2 * len(query) * np.finfo(np.float64).eps * (reach @ np.abs(query))
             yield self._best_first(query, bounds.tolist(), k, floor or (-math.inf, 0), barred_id)
 

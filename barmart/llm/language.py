@@ -21,7 +21,7 @@ MIN_MARGIN = 0.01
 _EXCERPT_CHARACTERS = 512
 _OVERSAMPLING = 16
 
-# Texts are compressed in blocks; a longer stretch would learn more from itself than from a language.
+# Texts are compressed in blocks; a long stretch would learn more from itself than from a language.
 _BLOCK_BYTES = 256
 
 # A block that zstandard cannot shrink is stored as it is, at the same size under every dictionary.
@@ -46,8 +46,8 @@ def train_dictionaries(
     alone, not on their order. Repeats count once, and rows without a label or a letter not at all.
     More than ``max_languages`` labels raise, which bounds what is collected and broadcast.
     """
-    labelled = examples.select(F.col(label_column).alias("language"), F.col(text_column).alias("text"))
-    labelled = labelled.where("language IS NOT NULL")
+    pairs = examples.select(label_column, text_column).toDF("language", "text")
+    labelled = pairs.where("language IS NOT NULL")
     counts = dict(labelled.groupBy("language").count().take(max_languages + 1))
     if len(counts) > max_languages:
         raise ValueError(f"{label_column} has more than {max_languages} values")
@@ -163,7 +163,8 @@ def _without_strays(lines: Mapping[str, Sequence[bytes]]) -> dict[str, Sequence[
     for half in (0, 1):
         other = _Classifier(_joined({name: own[half::2] for name, own in lines.items()}))
         for name, own in lines.items():
-            agreeing[name] += [line for line in own[1 - half :: 2] if other.classify(line)[0] == name]
+            unseen = own[1 - half :: 2]
+            agreeing[name] += [line for line in unseen if other.classify(line)[0] == name]
     return {
         name: kept if 2 * len(kept) > len(lines[name]) else lines[name]
         for name, kept in agreeing.items()

@@ -72,7 +72,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its pieces' ``ids`` joined, and the ``offsets`` they start at."""
+    """One row per ``sequence_id``: its pieces' ``ids`` joined, and their ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return (
         packed.where("sequence_id IS NOT NULL")

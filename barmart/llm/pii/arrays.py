@@ -46,7 +46,7 @@ def with_cuts(text: Column, body: Callable[[Cut], Column]) -> Column:
     def given(blocks: Column) -> Column:
         def cut(start: Column, end: Column) -> Column:
             touched = F.slice(blocks, block_of(start) + 1, block_of(end) - block_of(start) + 1)
-            return F.substring(F.array_join(touched, ""), start % _BLOCK_CHARACTERS + 1, end - start)
+            return F.array_join(touched, "").substr(start % _BLOCK_CHARACTERS + 1, end - start)
 
         return body(cut)
 

@@ -25,7 +25,9 @@ class Tree(NamedTuple):
     leaves: list[float]
 
 
-def fit_trees(values: np.ndarray, labels: np.ndarray, weights: np.ndarray, count: int) -> list[Tree]:
+def fit_trees(
+    values: np.ndarray, labels: np.ndarray, weights: np.ndarray, count: int
+) -> list[Tree]:
     """Fit each tree by a Newton step on the logistic loss that the earlier ones leave."""
     tests = [(f, int(limit)) for f, column in enumerate(values.T) for limit in np.unique(column)]
     features, thresholds = np.array(tests).T

@@ -56,11 +56,15 @@ GENERATORS = (
     ),
     Generator("phone", _DIGIT, r"(?<![\w+(])[+(]?\d(?:[ ()./-]{0,2}+\d){6,14}(?!\w)"),
     Generator("ssn", _DIGIT, r"(?<![\w-])\d{3}([ -]?)\d{2}\1\d{4}(?![\w-])"),
-    Generator("iban", _DIGIT, r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)"),
+    Generator(
+        "iban", _DIGIT, r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)"
+    ),
     Generator(
         "birthdate", _DIGIT, r"(?<![\w.])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w-])"
     ),
-    Generator("secret", _DIGIT, r"(?<![\w-])(?=[\w-]{20})(?=[\d_-]*+[A-Za-z])[A-Za-z_-]*+\d[\w-]*+"),
+    Generator(
+        "secret", _DIGIT, r"(?<![\w-])(?=[\w-]{20})(?=[\d_-]*+[A-Za-z])[A-Za-z_-]*+\d[\w-]*+"
+    ),
     Generator(
         "email",
         _SPELT_AT,

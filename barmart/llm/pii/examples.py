@@ -15,7 +15,7 @@ from barmart.llm.pii.arrays import constant
 
 
 class _Family(NamedTuple):
-    """Values of ``kind``, or harmless ones if it is None. The choices of a part are split by ``|``."""
+    """Values of ``kind``, or harmless ones if it is None. ``|`` separates the choices."""
 
     kind: str | None
     leads: str
@@ -34,6 +34,7 @@ _DIGESTS = "|".join("%" * length for length in (24, 32, 40, 64))
 _CODES = "|".join("*" * length + "#" for length in (20, 31, 43))
 _UUID = "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"
 _DATES = "19##-0^-1#|20##-1#-2#|1#.0^.19##|^/2#/19##|0^/1#/20##"
+_AMOUNTS = "^ ### ###|^#.###.###|^## ### ### ###|^######.##"
 _REFERENCES = "order |invoice no. |tracking number: |serial |ticket |SKU |Rechnung |pedido |item "
 
 _FAMILIES = (
@@ -71,7 +72,7 @@ _FAMILIES = (
     _Family(None, _REFERENCES, f"{_BARE_NUMBERS}|^##-###-####|^##-##-####|AB##########"),
     _Family(None, _REFERENCES, f"{_CARDS}|{_LONG_NUMBERS}|{_CODES}"),
     _Family(None, "|about |n = ", f"{_BARE_NUMBERS}|{_LONG_NUMBERS}|^######|#.#########"),
-    _Family(None, "|total |price: $|€ ", "^ ### ###|^#.###.###|^## ### ### ###|^######.##", "| EUR"),
+    _Family(None, "|total |price: $|€ ", _AMOUNTS, "| EUR"),
     _Family(None, "|ISBN |isbn: ", "978-#-###-#####-#|978##########|#-###-#####-#"),
     _Family(None, "|on |published |updated: |from ", f"{_DATES}|19##-20##|20##-0^-1# 1#"),
     _Family(None, "|in |years ", "19## 19## 19## 20##|20## 20## 20##|19## 20##|^# ^# ^# ^# ^#"),

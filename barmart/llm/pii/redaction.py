@@ -61,7 +61,8 @@ def _redacted(text: Column, spans: Column) -> Column:
     def rebuilt(cut: Cut, covered: Column) -> Column:
         def up_to_and_with(span: Column, i: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= covered[i], F.concat(cut(covered[i], span["start"]), mark))
+            gap = cut(covered[i], span["start"])
+            return F.when(span["start"] >= covered[i], F.concat(gap, mark))
 
         rest = F.substr(text, F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to_and_with), ""), rest)

@@ -54,7 +54,7 @@ def remove_repeats(
     characters that it touches, so that ``kept`` is valid UTF-8.
 
     A null text counts as empty, one shorter than the window stays whole, and a long one is searched
-    to its end. Ids may be null or equal: each row is a document, so a repeated row repeats its text.
+    to its end. Each row is a document, whatever its id, so a repeated row repeats its text.
     """
     key, found = unused_name(documents, "_key"), unused_name(documents, "_found")
     row_key, content = content_key(id_column, text_column), utf8(text_column)

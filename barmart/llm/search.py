@@ -111,9 +111,10 @@ def _cell_search(
         floors = [floor and (floor["score"], floor["id"]) for floor in block["floor"].to_pylist()]
         barred = ids if exclude_self else [None] * len(ids)
         as_score = _clamped if pa.types.is_integer(score_type) else float
+        found = tree.search(queries.astype(number), k, floors, barred)
         rows = [
             {"query_id": query_id, "id": match_id, "score": as_score(score)}
-            for query_id, matches in zip(ids, tree.search(queries.astype(number), k, floors, barred))
+            for query_id, matches in zip(ids, found)
             for score, match_id in matches
         ]
         return pa.Table.from_pylist(rows, schema)

@@ -98,7 +98,7 @@ def assign_shards(
     limit raises, which bounds the directory that the tasks receive.
     """
     row_address = address(key_column, text_column)
-    sizes = documents.select(row_address.alias("address"), F.length(utf8(text_column)).alias("size"))
+    sizes = documents.select(row_address, F.length(utf8(text_column))).toDF("address", "size")
     directory = build_directory(sizes, max_bytes, max_shards)
 
     def page_rows(bucket: Bucket) -> int:
@@ -160,9 +160,10 @@ def build_directory(sizes: DataFrame, max_bytes: int, max_shards: int) -> Direct
 def _cells(sizes: DataFrame, directory: Directory, depths: list[int | None]) -> list[Row]:
     """The totals of each bucket's rows by their first ``depth`` bits, in order of address."""
     entries = pa.array([{"bucket": at, "depth": depth} for at, depth in enumerate(depths)])
+    prefix = F.expr(f"shiftright(address, {ADDRESS_BITS} - int(at.depth))")
     cells = (
         sizes.withColumn("at", directory.lookup(F.col("address"), entries))
-        .groupBy("at.bucket", F.expr(f"shiftright(address, {ADDRESS_BITS} - int(at.depth)) AS cell"))
+        .groupBy("at.bucket", prefix.alias("cell"))
         .agg(
             F.count("*").alias("rows"),
             F.sum("size").alias("n_bytes"),
@@ -176,7 +177,7 @@ def _cells(sizes: DataFrame, directory: Directory, depths: list[int | None]) ->
 
 
 def _split(bucket: Bucket, cells: list[Row], max_bytes: int) -> Iterator[Bucket]:
-    """Split a bucket bit by bit for as long as it is oversized and its cells tell how it divides."""
+    """Split a bucket bit by bit while it is oversized and its cells tell how it divides."""
     if not cells:
         yield bucket
         return

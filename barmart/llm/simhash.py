@@ -69,7 +69,7 @@ def near_duplicate_groups(
 
     See :func:`fingerprint` and :func:`group_fingerprints`. Other columns are ignored.
     """
-    prints = documents.select(id_column, fingerprint(text_column, shingle_words).alias("fingerprint"))
+    prints = documents.withColumn("fingerprint", fingerprint(text_column, shingle_words))
     return group_fingerprints(prints, max_distance, id_column=id_column)
 
 
@@ -169,5 +169,6 @@ def _links(
     pairs = np.concatenate([survivors(tile) for tile in tiles], axis=1)
     for distances in table[_DENSE_PIVOTS:]:
         pairs = pairs.compress(np.abs(distances[pairs[0]] - distances[pairs[1]]) <= max_distance, 1)
-    left, right = pairs.compress(np.bitwise_count(bits[pairs[0]] ^ bits[pairs[1]]) <= max_distance, 1)
+    verified = np.bitwise_count(bits[pairs[0]] ^ bits[pairs[1]]) <= max_distance
+    left, right = pairs.compress(verified, 1)
     return spanning_edges(prints.take(left), prints.take(right))

@@ -30,7 +30,7 @@ _SYMBOL_BITS = 21
 
 
 class Transducer:
-    """Encodes texts to ids. Where no piece spans two words, each word's path is found on its own."""
+    """Encodes texts to ids. Where no piece spans two words, each word has a path of its own."""
 
     def __init__(self, model: PieceModel):
         self._model = model
@@ -56,7 +56,7 @@ class Transducer:
         splits = [self._symbol.split(text) for text in texts]
         between = iter(self._words.encode([part for parts in splits for part in parts[::2]]))
         return [
-            b"".join(self._symbols[part] if at % 2 else next(between) for at, part in enumerate(parts))
+            b"".join(self._symbols[p] if at % 2 else next(between) for at, p in enumerate(parts))
             for parts in splits
         ]
 
@@ -96,8 +96,8 @@ class Transducer:
         origins = np.repeat(np.append(0, finals[:-1] + 1), np.diff(finals, prepend=-1))
         columns = lattice.stops - origins[lattice.starts]
         order = np.argsort(columns.astype(np.min_scalar_type(columns.max())), kind="stable")
-        starts, targets, pieces = lattice.starts[order], lattice.stops[order] - 1, lattice.pieces[order]
-        initial = size
+        starts, stops, pieces = (values[order] for values in lattice)
+        initial, targets = size, stops - 1
         sources = np.where(origins[starts] == starts, initial, starts - 1)
 
         distance = np.append(np.full(size, np.inf), 0)
@@ -182,7 +182,7 @@ class _Lexicon:
                 state = targets.setdefault(state << _SYMBOL_BITS | ord(character), len(targets) + 1)
             outputs[state] = piece
         self._transitions = pd.Index(list(targets))
-        self._outputs = np.array([outputs.get(state, fallback) for state in range(len(targets) + 1)])
+        self._outputs = np.array([outputs.get(n, fallback) for n in range(len(targets) + 1)])
         self._fallback = fallback
 
     def compose(self, symbols: np.ndarray, limits: np.ndarray) -> _Arcs:
@@ -237,7 +237,8 @@ class _MergeGrammar:
             self._trace(text, model.pieces, priorities)
             for left, right in ((text[:cut], text[cut:]) for cut in range(1, len(text))):
                 if left in priorities and right in priorities:
-                    merges[model.pieces[left] * self._size + model.pieces[right]] = model.scores[piece]
+                    pair = model.pieces[left] * self._size + model.pieces[right]
+                    merges[pair] = model.scores[piece]
         self._merges = pd.Index(list(merges), np.int64)
         self._merge_priorities = np.float32([*merges.values(), -np.inf])
         self._pairs = np.full(self._REMEMBERED_PAIRS, -1)

@@ -53,11 +53,11 @@ def metadata_field(name: str) -> Column:
 
 
 def _owners(records: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each ``record_id`` that has one, the ``owner`` that is the fewest links away; ids only."""
+    """For each ``record_id`` that has one, the ``owner`` that is the fewest links away."""
     named = records.select("record_id", F.explode("concurrent_to").alias("via"))
     links = named.union(named.select("via", "record_id"))
     captures = responses.select(F.col("record_id").alias("via"))
-    direct = links.join(captures, "via", "left_semi").select("record_id", F.col("via").alias("owner"))
+    direct = links.join(captures, "via", "left_semi").selectExpr("record_id", "via AS owner")
     indirect = (
         links.join(direct.withColumnRenamed("record_id", "via"), "via")
         .where("record_id != owner")

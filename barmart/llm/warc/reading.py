@@ -71,7 +71,9 @@ def _record_batches(archive: str, response_payloads: bool) -> Iterator[pa.Record
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
 
-def _record(fields: list[tuple[str, str]], block: bytes, place: str, response_payloads: bool) -> dict:
+def _record(
+    fields: list[tuple[str, str]], block: bytes, place: str, response_payloads: bool
+) -> dict:
     header = dict(fields)
     kind, http_headers, payload = header.get("warc-type", "").lower(), None, block
     if header.get("content-type", "").lower().startswith("application/http"):

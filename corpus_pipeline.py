@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that its predecessor kept and the folder of tables. All
 but the last return the columns that they were given. :func:`run` stores every stage's result as
 Parquet and reads it back for the next, so no stage is computed twice.
+
+Every stage reads texts whole, takes an empty table and nulls in any column, and leaves alone the
+columns that it does not know, whatever their names.
 """
 
 import argparse
@@ -18,31 +21,47 @@ from barmart.runtime import build_session, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of no clear language, and set ``lang`` of the others to the one found."""
+    """Drop the documents of no clear language, and set ``lang`` of the others to the one found.
+
+    Languages are learnt from the documents that have a ``lang``. A text that is null, has no letter
+    or ties between two languages goes, and repeated rows stay or go together.
+    """
     dictionaries = language.train_dictionaries(docs.where(~queries.is_held_out()))
     identified = language.identify_languages(_wrapped(docs), dictionaries)
     return _unwrapped(identified.where("accepted"), lang=F.col("lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    A repeated row stays once at most, a null id comes last, and null and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that repeats. A document may be left empty."""
+    """Cut out every passage of 200 bytes or more that repeats, and update ``n_chars``.
+
+    Every row stays, though copies and repeated rows are left empty. A null text stays null.
+    """
     cut = repeats.remove_repeats(_wrapped(docs), whole_characters=True)
     return _with_text(cut, F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets with marks such as ``[EMAIL]``."""
+    """Replace personal data and secrets with marks such as ``[EMAIL]``, and update ``n_chars``.
+
+    Every row stays and is judged alone. A null or empty text stays as it is.
+    """
     model = default_span_model(spark)
     return _with_text(find_personal_data(_wrapped(docs), model), F.col("redacted"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece with its ``ids`` a place in a sequence."""
+    """Tokenise the documents, and give each piece with its ``ids`` a place in a sequence.
+
+    A null or empty text is one end mark, a long one is cut, and a repeated row is packed each time.
+    """
     tokenizer = tokens.tokenizer_file(queries.PACKING_TOKENIZER)
     capacity = queries.SEQUENCE_TOKENS
     pieces = tokens.token_pieces(docs, tokenizer, capacity, queries.END_OF_DOCUMENT_ID)

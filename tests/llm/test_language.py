@@ -51,13 +51,15 @@ def test_odd_rows(spark, dictionaries):
     identified = identify_languages(documents.withColumn("score", F.lit("old")), dictionaries)
     rows = collect_checking_other_columns(identified)
     assert [(row["text"], row["lang_pred"]) for row in rows] == expected
-    assert all(row["accepted"] == (0 < row["score"] < 1) == (row["lang_pred"] != "und") for row in rows)
+    for row in rows:
+        assert row["accepted"] == (0 < row["score"] < 1) == (row["lang_pred"] != "und")
 
 
 def test_narrow_margins_keep_their_guess_but_are_rejected(spark, dictionaries):
     foreign, known = prose(1, 300, "bcdfghpqrs"), prose(100, 50, ALPHABETS["north"])
     documents = documents_of(spark, [(1, foreign), (2, known)])
-    assert rows_of(identify_languages(documents, dictionaries).where("accepted"), "doc_id") == [(2,)]
+    accepted = identify_languages(documents, dictionaries).where("accepted")
+    assert rows_of(accepted, "doc_id") == [(2,)]
     twins = dict.fromkeys("ba", dictionaries["north"])
     tied = identify_languages(documents, twins)
     assert set(rows_of(tied, "lang_pred", "score", "accepted")) == {("a", 0.0, False)}
@@ -68,7 +70,8 @@ def test_one_language_or_none(spark, dictionaries):
     alone = identify_languages(documents, {"east": dictionaries["east"]})
     assert rows_of(alone, "lang_pred", "accepted") == [("east", True)]
     nothing = train_dictionaries(frame(spark, "text string, lang string", []))
-    assert rows_of(identify_languages(documents, nothing), "lang_pred", "accepted") == [("und", False)]
+    unknown = identify_languages(documents, nothing)
+    assert rows_of(unknown, "lang_pred", "accepted") == [("und", False)]
     assert identify_languages(documents_of(spark, []), dictionaries).collect() == []
 
 

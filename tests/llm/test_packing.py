@@ -98,8 +98,10 @@ def test_hot_lengths_repeats_and_unusable_lengths(spark):
     rows = [(n // 3, length) for n, length in enumerate([*lengths, None, 0, -4])]
     pieces = with_clashing_columns(frame(spark, "n int, size int", rows))
     packed = pack_pieces(pieces.withColumn("offset", F.lit("old")), 30, 16, length_column="size")
-    places = [(r["sequence_id"], r["offset"], r["size"]) for r in collect_checking_other_columns(packed)]
-    assert {place for place in places if place[0] is None} == {(None, None, n) for n in (None, 0, -4)}
+    placed = collect_checking_other_columns(packed)
+    places = [(row["sequence_id"], row["offset"], row["size"]) for row in placed]
+    unplaced = {place for place in places if place[0] is None}
+    assert unplaced == {(None, None, n) for n in (None, 0, -4)}
     assert loads_of(place for place in places if place[0] is not None) == one_at_a_time(lengths, 30)
 
 

@@ -83,4 +83,5 @@ def test_a_run_packs_the_tokens_of_the_cleaned_texts(spark, corpus, tmp_path):
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_an_empty_table(spark, name):
-    assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, DOCUMENTS, []), "").collect() == []
+    step = dict(corpus_pipeline.STAGES)[name]
+    assert step(spark, frame(spark, DOCUMENTS, []), "").collect() == []

@@ -90,8 +90,9 @@ def test_a_passage_in_many_contexts(spark, window, crowd_limit):
 
 
 def test_whole_characters_are_cut_on_request(spark):
-    documents = documents_of(spark, [(1, f"aé{'-' * 3}0123é1"), (2, f"bũ{'-' * 3}0123è2")])
-    assert rows_of(remove_repeats(documents, 8, whole_characters=True), "kept") == [(b"a1",), (b"b2",)]
+    documents = documents_of(spark, [(1, "aé---0123é1"), (2, "bũ---0123è2")])
+    cut = remove_repeats(documents, 8, whole_characters=True)
+    assert rows_of(cut, "kept") == [(b"a1",), (b"b2",)]
 
 
 def test_an_empty_table(spark):

@@ -57,7 +57,8 @@ def test_odd_rows_and_scores_beyond_doubles(spark):
         (10, [float("inf")], None),
     ]
     embeddings = embeddings_of(spark, rows).withColumn("embedding", quantise(F.col("embedding"), 1))
-    found = top_inner_products(embeddings, embeddings, 9, exclude_self=True, shard_rows=2, leaf_size=1)
+    sizes = {"shard_rows": 2, "leaf_size": 1}
+    found = top_inner_products(embeddings, embeddings, 9, exclude_self=True, **sizes)
     assert rows_of(found) == list(full_scan(usable, usable, 9))
 
 

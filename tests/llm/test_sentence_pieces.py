@@ -103,7 +103,7 @@ def test_a_word_vocabulary_is_refused(tmp_path):
 
 def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, model, library):
     texts = [None, *ODD_TEXTS, prose(3, 200_000)]
-    documents = documents_of(spark, [(None, text) for text in texts]).withColumn("ids", F.lit("old"))
+    documents = documents_of(spark, [(None, text) for text in texts]).withColumn("ids", F.lit(0))
     both = decode_ids(encode_texts(documents, model), model, text_column="decoded")
     rows = collect_checking_other_columns(both)
     assert [row["text"] for row in rows] == texts
@@ -116,7 +116,8 @@ def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, model, librar
 def test_odd_ids_are_decoded(spark, model, library):
     word, space, first_byte = (library.piece_to_id(piece) for piece in ("▁the", "▁", "<0x00>"))
     cut_short = [first_byte + value for value in "漢".encode()[:2]]
-    known = [[], [1, word, 2], [space, word], [0, word], [first_byte + 32, word], [*cut_short, word]]
+    beginnings = [[1], [space], [0], [first_byte + 32], cut_short]
+    known = [[], *([*beginning, word, 2] for beginning in beginnings)]
     rows = frame(spark, "n int, ids array<int>", enumerate([*known, [word, None, -5, 10**6]]))
     expected = [library.decode(ids) for ids in [*known, [word, 0, 0, 0]]]
     assert rows_of(decode_ids(rows, model), "n", "text") == list(enumerate(expected))

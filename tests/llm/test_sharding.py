@@ -75,5 +75,6 @@ def test_an_empty_table_and_a_directory_beyond_its_bound(spark):
 
 
 def test_the_sample_corpus_is_read_back_whole(spark, sample_dir):
-    sizes = [(row["doc_id"], len(row["text"].encode())) for row in table_rows(sample_dir, "documents")]
+    documents = table_rows(sample_dir, "documents")
+    sizes = [(row["doc_id"], len(row["text"].encode())) for row in documents]
     assert rows_of(queries.document_shards(spark, sample_dir), "doc_id", "n_bytes") == sorted(sizes)

@@ -54,7 +54,7 @@ def plain_groups(ids, prints, max_distance=3):
 
 
 def unsigned(groups):
-    return Counter((doc_id, bits % 2**64, component) for doc_id, bits, component in groups.collect())
+    return Counter((doc_id, bits % 2**64, least) for doc_id, bits, least in groups.collect())
 
 
 def test_odd_rows(spark):
@@ -66,7 +66,8 @@ def test_odd_rows(spark):
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     documents = documents_of(spark, ODD_ROWS)
     survivors = drop_near_duplicates(documents)
-    kept = Counter((row["doc_id"], row["text"]) for row in collect_checking_other_columns(survivors))
+    rows = collect_checking_other_columns(survivors)
+    kept = Counter((row["doc_id"], row["text"]) for row in rows)
     assert kept == Counter(ODD_ROWS[n] for n in (2, 4, 5, 6, 7, 8, 11, 12, 14))
     assert survivors.columns == documents.columns
 
