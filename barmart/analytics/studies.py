@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.analytics.series import clipped_returns
@@ -20,8 +20,8 @@ def event_study(
     """How far a symbol's returns departed from the market's after each of its ``events``.
 
     An event has a ``symbol`` and an ``extracted_at``. ``alpha`` and ``beta`` are fitted on the last
-    ``estimation`` returns before its day, and ``abnormal_N`` sums what they leave unexplained of the
-    next N. Each is null if there are too few returns, or if the market's were constant.
+    ``estimation`` returns before its day, and ``abnormal_N`` sums what they leave unexplained of
+    the next N. Each is null if there are too few returns, or if the market's were constant.
     """
     returns = clipped_returns(bars)
     # One row per calendar day, however many symbols there are.
@@ -38,12 +38,15 @@ def event_study(
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
     def comoment(name: str) -> Column:
-        market_mean, mean = F.col("market_mean"), F.col(f"{name}_mean")
-        return total(F.transform("before", lambda p: (p["market"] - market_mean) * (p[name] - mean)))
+        def product(day: Column) -> Column:
+            return (day["market"] - F.col("market_mean")) * (day[name] - F.col(f"{name}_mean"))
+
+        return total(F.transform("before", product))
 
     def abnormal(count: int) -> Column:
         after = F.slice("series", earlier + 1, count)
-        excess = total(after["own"]) - count * F.col("alpha") - F.col("beta") * total(after["market"])
+        expected = count * F.col("alpha") + F.col("beta") * total(after["market"])
+        excess = total(after["own"]) - expected
         return F.when(F.size(after) == count, excess).alias(f"abnormal_{count}")
 
     earlier, day = F.col("earlier"), F.col("extracted_at").cast("date")
@@ -73,14 +76,17 @@ def trend_backtest(
     depend on each other. Windows find them all in one shuffle, and every comparison is exact.
     """
     price, rising, bar = F.col("adjclose"), F.col("rising"), F.struct("date", "adjclose")
-    fast_leads = weighted_sum_is_positive((slow, F.col(f"sum_{fast}")), (-fast, F.col(f"sum_{slow}")))
+    fast_sum, slow_sum = F.col(f"sum_{fast}"), F.col(f"sum_{slow}")
+    fast_leads = weighted_sum_is_positive((slow, fast_sum), (-fast, slow_sum))
     trade = ("symbol", "trend")
-    since_entry = Window.partitionBy(*trade).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    since_entry = to_date().partitionBy(*trade)
     stopped = weighted_sum_is_positive((100 - stop_percent, F.col("peak")), (-100, price))
     reason = F.when(stopped, "stop").when(~rising, "trend")
-    sale = F.when(reason.isNotNull() & F.isnotnull("next"), F.struct("next", reason.alias("reason")))
+    is_sold = reason.isNotNull() & F.isnotnull("next")
+    sale = F.when(is_sold, F.struct("next", reason.alias("reason")))
 
     entry, exit_bar = F.col("entry"), F.coalesce("sale.next", "last")
+    bought, sold = (end["adjclose"].cast("double") for end in (entry, exit_bar))
     return (
         with_trailing_totals(bars.where(price > 0), "adjclose", [fast, slow])
         .withColumn("rising", (F.col(f"count_{slow}") == slow) & fast_leads)
@@ -97,6 +103,6 @@ def trend_backtest(
             exit_bar["date"].alias("exit_date"),
             exit_bar["adjclose"].alias("exit_price"),
             F.coalesce("sale.reason", F.lit("open")).alias("exit_reason"),
-            growth(*(b["adjclose"].cast("double") for b in (exit_bar, entry))).alias("trade_return"),
+            growth(sold, bought).alias("trade_return"),
         )
     )

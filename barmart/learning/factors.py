@@ -70,7 +70,8 @@ def _leading_vectors(
         basis, image = np.hstack([basis, new]), np.hstack([image, _gram_times(series, days, new)])
         strengths, rotation = np.linalg.eigh(basis.T @ image)
         best = np.argsort(-strengths)[: _KEPT_BLOCKS * width]
-        strengths, basis, image = strengths[best], basis @ rotation[:, best], image @ rotation[:, best]
+        strengths, rotation = strengths[best], rotation[:, best]
+        basis, image = basis @ rotation, image @ rotation
 
         directions, noise = (image - basis * strengths)[:, :width], strengths[0] * _RANK_TOLERANCE
         residuals = np.linalg.norm(directions[:, :count], axis=0)

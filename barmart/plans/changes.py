@@ -31,7 +31,7 @@ def profile_change_log(extracts: DataFrame) -> DataFrame:
 
 
 def company_changes(extracts: DataFrame) -> DataFrame:
-    """The ``symbol`` and ``extracted_at`` of each extract that changed a company's tracked state."""
+    """The ``symbol`` and ``extracted_at`` of every change in a company's tracked state."""
     return profile_change_log(extracts).select("symbol", "extracted_at").distinct()
 
 

@@ -61,7 +61,7 @@ def load_fact(
 
 
 def _mark_of_run(fact: Table, run_time: datetime) -> int:
-    """The mark that the fact had when this run, or an unfinished one before it, was first attempted.
+    """The mark that the fact had when this run, or an unfinished one before it, first began.
 
     An attempt that died while swapping its months in may already have raised the stored mark. The
     next must restate the same window, so the mark is noted with the files before the write.

@@ -54,7 +54,7 @@ def stage_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     widened = {"symbols": "symbol_extracts", "company_profile": "profile_extracts"}
     for name, extracts in widened.items():
         staging.staging_view(sources.replacing(**{name: sources.locations[extracts]}), name)
-    return reduce(DataFrame.unionByName, (staging.describe_staging(spark, name) for name in widened))
+    return reduce(DataFrame.union, (staging.describe_staging(spark, name) for name in widened))
 
 
 def bootstrap_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def bootstrap_staging(sources: Sources, warehouse: Warehouse) -> list[Table]:
 def load_bar_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Parse lines into the bar staging table and quarantine those that don't fit its schema.
 
-    The staging table has only the columns of a bar; ``loaded_bar_lines`` says which line gave which.
+    The staging table has only a bar's columns; ``loaded_bar_lines`` says which line gave which.
     A line that is there or in quarantine is skipped, so loading a file again adds nothing. A load
     that stopped between its writes is completed by the next.
     """

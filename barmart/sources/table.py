@@ -100,7 +100,7 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame, reached: Collection[int] | None = None) -> None:
         """Replace each partition that ``rows`` reach with its share of them. Others stay.
 
-        If ``reached`` names the stored partitions that they can reach, no other is searched for ids.
+        If ``reached`` names the stored partitions they can reach, no other is searched for ids.
 
         Raises:
             WrongTableKind: If the stored table was made in another way. Spark would replace it all.
@@ -112,8 +112,8 @@ class Table:
     def overwrite(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Replace all rows, or those of ``partitions``. They stay until the new ones are complete.
 
-        Spark leaves alone the partitions that ``rows`` don't reach. One old file of each shows which
-        those are, and they are then emptied.
+        Spark leaves alone the partitions that ``rows`` don't reach. One old file of each shows
+        which those are, and they are then emptied.
         """
         witnesses = {
             value: any_data_file(self.spark, f"{self.descriptor.folder}/{self._partition}={value}")
@@ -189,8 +189,9 @@ class Table:
         highest = self.descriptor.read().get("highest_id") or self.highest(identity)
         untouched = set() if reached is None else set(self.partitions()) - set(reached)
         fresh = F.monotonically_increasing_id() + (highest + 1)
+        numbered = rows.withColumn(identity, F.coalesce(identity, fresh))
         self.descriptor.update(highest_id=None)
-        rows.withColumn(identity, F.coalesce(identity, fresh)).write.insertInto(self.name, overwrite)
+        numbered.write.insertInto(self.name, overwrite)
         written = set(self.partitions()) - untouched if untouched else None
         self.descriptor.update(highest_id=max(highest, self.highest(identity, written)))
 

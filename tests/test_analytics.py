@@ -89,7 +89,7 @@ def test_capped_weights_match_passing_on_the_excess_step_by_step(spark):
 
 def test_a_surge_is_decided_exactly_at_any_legal_volume(spark):
     usual = {"small": "7", "huge": f"{10**29}.00000001"}
-    last = [("small", 10**25), ("huge", f"{5 * 10**29}.00000005"), ("huge", f"{5 * 10**29}.00000006")]
+    last = [("small", 10**25), *(("huge", f"{5 * 10**29}.0000000{digit}") for digit in (5, 6))]
     rows = [
         {"symbol": f"{size} {number}", "date": bar[1], "volume": bar[2]}
         for number, (size, volume) in enumerate(last)

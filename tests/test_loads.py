@@ -172,8 +172,8 @@ def test_a_load_leaves_everything_before_its_window_and_a_backfill_repairs_it(sp
 
 
 def test_a_symbol_whose_frames_span_years_stays_exact(spark, warehouse):
-    thin, fact = flat_bars("AAA", range(1, 2200), date(2018, 1, 1))[::11], facts.open_fact(warehouse)
-    correction = flat_bars("AAA", [9999], thin[95][1])
+    thin = flat_bars("AAA", range(1, 2200), date(2018, 1, 1))[::11]
+    correction, fact = flat_bars("AAA", [9999], thin[95][1]), facts.open_fact(warehouse)
     profiles = vendor(spark)["company_profile"]
     for bars, run_time in ((thin[:-1], T1), (thin, T2)):
         facts.load_fact(fact, frame(spark, "stock_history", bars), profiles, run_time)

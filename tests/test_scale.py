@@ -90,7 +90,8 @@ def test_older_bars_are_shuffled_only_for_symbols_that_lack_context(spark, monke
         return daily_bars(raw, *measures)
 
     monkeypatch.setattr(lookback, "daily_bars", noting_input)
-    lookback.Lookback().bars_in_reach(frame(spark, "stock_history", daily + thin[::9] + gone), 20240201)
+    raw = frame(spark, "stock_history", daily + thin[::9] + gone)
+    lookback.Lookback().bars_in_reach(raw, 20240201)
     oldest = collapsed[0].union(collapsed[1]).groupBy("symbol").agg(F.min(F.year("date")))
     assert rows_of(oldest) == [("daily", 2023), ("thin", 2020)]
 

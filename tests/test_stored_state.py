@@ -34,7 +34,7 @@ OLD_FACT = replace(
 def die_while_swapping(monkeypatch):
     """Run a job of whose write only the rows that meet a condition arrive before it dies."""
 
-    def run(condition, job):
+    def run(condition, job, *arguments):
         overwrite = Table.overwrite_partitions
 
         def in_part(table, rows, reached=None):
@@ -43,17 +43,17 @@ def die_while_swapping(monkeypatch):
 
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
             patch.setattr(Table, "overwrite_partitions", in_part)
-            job()
+            job(*arguments)
 
     return run
 
 
 @pytest.mark.parametrize("next_run", [T2, T3], ids=["retry", "next day"])
-def test_a_load_after_a_partial_swap_keeps_every_fact(spark, warehouse, die_while_swapping, next_run):
-    sources, lookback = vendor(spark, RISING), Lookback(days=5)
-    raw, profiles, fact = sources["stock_history"], sources["company_profile"], facts.open_fact(warehouse)
+def test_a_partial_swap_loses_no_fact(spark, warehouse, die_while_swapping, next_run):
+    sources, lookback, fact = vendor(spark, RISING), Lookback(days=5), facts.open_fact(warehouse)
+    raw, profiles = sources["stock_history"], sources["company_profile"]
     facts.load_fact(fact, raw.where("close <= 20"), profiles, T1, lookback)
-    die_while_swapping("date_key > 20240000", lambda: facts.load_fact(fact, raw, profiles, T2, lookback))
+    die_while_swapping("date_key > 20240000", facts.load_fact, fact, raw, profiles, T2, lookback)
 
     later = facts.open_fact(reopened(warehouse))
     facts.load_fact(later, raw, profiles, next_run, lookback)
@@ -68,7 +68,7 @@ def test_a_late_bar_that_was_stored_without_its_averages_is_no_mere_repeat(
     sources, late = vendor(spark, RISING), frame(spark, "stock_history", correction)
     profiles = sources["company_profile"]
     facts.load_fact(fact, sources["stock_history"], profiles, T1)
-    die_while_swapping("date_key < 20231100", lambda: late_bars.absorb_late_bars(fact, late, profiles, T2))
+    die_while_swapping("date_key < 20231100", late_bars.absorb_late_bars, fact, late, profiles, T2)
 
     later = facts.open_fact(reopened(warehouse))
     late_bars.absorb_late_bars(later, late, profiles, T2)
@@ -124,7 +124,7 @@ def test_loads_leave_the_files_of_closed_versions_alone(spark, warehouse, die_wh
         load_companies(reopened(warehouse), profiles, run_time)
 
     load("first", T1)
-    die_while_swapping("false", lambda: load("second", T2))
+    die_while_swapping("false", load, "second", T2)
     load("second", T2)
     closed = data_files(warehouse, "dim_company_profile/part=1")
     load("third", T3)
@@ -160,7 +160,8 @@ def test_lines_reach_the_staging_table_once_though_a_load_dies(spark, warehouse,
 
 
 def test_staging_follows_the_columns_that_a_source_really_has(spark, warehouse, tmp_path):
-    listings = frame(spark, "exchange string, symbol string, name string, isin int", [("X", "A", "a", 1)])
+    columns = "exchange string, symbol string, name string, isin int"
+    listings = frame(spark, columns, [("X", "A", "a", 1)])
     listings.write.parquet(str(tmp_path / "symbols"))
     sources = vendor(spark).replacing(symbols=str(tmp_path / "symbols"))
     staging.bootstrap_staging(sources, warehouse)
@@ -173,7 +174,8 @@ def test_staging_follows_the_columns_that_a_source_really_has(spark, warehouse,
 def test_bars_are_given_as_they_were_known(spark, warehouse):
     (bar,), (higher,), (lower,) = (flat_bars("A", [price]) for price in (2, Decimal("2.5"), 1))
     feed = [(1, T2, *higher), (2, T3, *lower), (3, T3, "B", *bar[1:])]
-    assert store_bar_versions(sources_of(spark, stock_history=[bar], bar_feed=feed), warehouse).count() == 3
+    sources = sources_of(spark, stock_history=[bar], bar_feed=feed)
+    assert store_bar_versions(sources, warehouse).count() == 3
     found = StoredTables(spark, warehouse.location)
     known = [rows_of(bars_as_known(found, moment), "symbol", "close") for moment in (T1, T2, T3)]
     assert known == [[("A", 2)], [("A", 2.5)], [("A", 2.5), ("B", 2)]]
