@@ -38,10 +38,10 @@ _AMOUNTS = "^ ### ###|^#.###.###|^## ### ### ###|^######.##"
 _REFERENCES = "order |invoice no. |tracking number: |serial |ticket |SKU |Rechnung |pedido |item "
 
 _FAMILIES = (
-    _Family("phone", "||call |Tel: |phone number is ", _CLEAR_PHONES),
+    _Family("phone", "||~#,|call |Tel: |phone number is ", _CLEAR_PHONES),
     _Family("phone", "phone: |call me on |mobile |Telefon |fax |teléfono ", _BARE_NUMBERS),
     _Family("phone", "|call ", "+1 (###) ###-####|^##-###-####", " 1##.##.#.1##| ^#.#.^#.#| 20##"),
-    _Family("card", "||card |Visa: |Kreditkarte ", _CARDS),
+    _Family("card", "||~#,|card |Visa: |Kreditkarte ", _CARDS),
     _Family("card", "card number |credit card: |amex |tarjeta |carte ", _LONG_NUMBERS),
     _Family("ssn", "|SSN |social security number: ", "^##-##-####"),
     _Family("ssn", "SSN: |social security no. |taxpayer id ", "^########|^## ## ####"),

@@ -31,6 +31,7 @@ REDACTIONS = {
     "a@b.example+c@d.example": "[EMAIL][EMAIL]",
     "root@10.0.0.1 and 010.0.0.0255, not 10.0.0.256": "[EMAIL] and [IP], not 10.0.0.256",
     "4111 1111 1111 1111": "[CARD]",
+    "5500000000000004 4111111111111111": "[CARD] [CARD]",
     "+1 (826) 555-4081 190.137.223.204": "[PHONE] [IP]",
     "You can call (212) 555-0187 today": "You can call [PHONE] today",
     "Telefon 03012345678": "Telefon [PHONE]",
