@@ -44,13 +44,9 @@ def is_held_out() -> Column:
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = read_piece_model(tokens.tokenizer_file(PIECE_MODEL))
-    encoded = sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), model)
-    return sentence_pieces.decode_ids(encoded, model, text_column="decoded").select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = sentence_pieces.encode_and_verify(read_table(spark, data_dir, "documents"), model)
+    n_tokens = F.array_size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.llm.batches import PerWorker, map_texts, slices
+from barmart.llm.frames import with_fields
 from barmart.llm.piece_model import PieceModel
 from barmart.llm.transducer import ID_TYPE, Transducer
 
@@ -24,14 +25,27 @@ def encode_texts(
     and an empty one has none. Of equally short paths, the one with the longer last piece is taken.
     """
     transducer = _per_worker(documents, Transducer, model)
+    ids = map_texts(lambda texts: _ids_of(transducer.get(), texts), text_column, "array<int>")
+    return documents.withColumn(ids_column, ids)
 
-    def encode(texts: list[bytes | None]) -> pa.Array:
-        packed = transducer.get().encode([text or b"" for text in texts])
-        offsets = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
-        ids = np.frombuffer(b"".join(packed), ID_TYPE)
-        return pa.ListArray.from_arrays(offsets, ids, mask=pa.array([t is None for t in texts]))
 
-    return documents.withColumn(ids_column, map_texts(encode, text_column, "array<int>"))
+def encode_and_verify(
+    documents: DataFrame, model: PieceModel, *, text_column: str = "text"
+) -> DataFrame:
+    """Add the ``ids`` of :func:`encode_texts`, and as ``round_trip`` if they decode to the text.
+
+    They do unless the normaliser changed it; a null text counts as given back. Both directions run
+    in one Python worker, which takes far less memory than two in a row.
+    """
+    transducer, decoder = (_per_worker(documents, kind, model) for kind in (Transducer, _Decoder))
+
+    def there_and_back(texts: list[bytes | None]) -> pa.Array:
+        ids = _ids_of(transducer.get(), texts)
+        same = pc.equal(decoder.get().decode(ids).cast(pa.binary()), pa.array(texts, pa.binary()))
+        return pa.StructArray.from_arrays([ids, same.fill_null(True)], ["ids", "round_trip"])
+
+    checked = map_texts(there_and_back, text_column, "ids array<int>, round_trip boolean")
+    return with_fields(documents, checked)
 
 
 def decode_ids(
@@ -54,6 +68,13 @@ def decode_ids(
     return rows.withColumn(text_column, decode(ids_column))
 
 
+def _ids_of(transducer: Transducer, texts: list[bytes | None]) -> pa.Array:
+    packed = transducer.encode([text or b"" for text in texts])
+    offsets = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
+    ids = np.frombuffer(b"".join(packed), ID_TYPE)
+    return pa.ListArray.from_arrays(offsets, ids, mask=pa.array([text is None for text in texts]))
+
+
 def _per_worker(rows: DataFrame, kind: type, model: PieceModel) -> PerWorker:
     return PerWorker(rows.sparkSession, lambda fields: kind(PieceModel(**fields)), vars(model))
 

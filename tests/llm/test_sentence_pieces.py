@@ -14,7 +14,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from barmart.llm import queries
 from barmart.llm.batches import WordCache
 from barmart.llm.piece_model import read_piece_model
-from barmart.llm.sentence_pieces import decode_ids, encode_texts
+from barmart.llm.sentence_pieces import decode_ids, encode_and_verify, encode_texts
 from barmart.llm.tokens import tokenizer_file
 from barmart.llm.transducer import ID_TYPE, Transducer
 from tests.llm.support import collect_checking_other_columns, documents_of, prose, table_rows
@@ -113,6 +113,12 @@ def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, model, librar
         assert row["decoded"] == library.decode(row["ids"]) == row["text"].replace("▁", " ")
 
 
+def test_verifying_finds_the_texts_that_the_normaliser_changes(spark, model):
+    documents = documents_of(spark, list(enumerate([None, *ODD_TEXTS])))
+    for row in collect_checking_other_columns(encode_and_verify(documents, model)):
+        assert row["round_trip"] == ("▁" not in (row["text"] or ""))
+
+
 def test_odd_ids_are_decoded(spark, model, library):
     word, space, first_byte = (library.piece_to_id(piece) for piece in ("▁the", "▁", "<0x00>"))
     cut_short = [first_byte + value for value in "漢".encode()[:2]]
