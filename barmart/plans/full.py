@@ -113,18 +113,21 @@ def _publish(
     run_time: datetime,
     marts: Mapping[str, DataFrame],
 ) -> None:
-    """Store the fact and only then the rest, so that if it fails the old tables still agree."""
+    """Store the fact before the dimensions, so that if it fails the old tables still agree."""
     dimensions = dict(marts)
     fact = dimensions.pop(FACT_NAME)
     fact_table = warehouse.table(TableSpec(FACT_NAME, fact.schema, partitioning=BY_YEAR))
     fact_table.add_missing_columns()
-    fact_table.overwrite(fact)
     concurrently(
         warehouse.spark,
-        partial(warehouse.table(COMPANY_SNAPSHOT).store_versions, snapshot),
-        *(partial(warehouse.replace, name, rows) for name, rows in dimensions.items()),
+        partial(fact_table.overwrite, fact),
         *(
             partial(set_aside_conflicts, warehouse, name, staged[name], run_time)
             for name in ("symbols", "company_profile")
         ),
     )
+    concurrently(
+        warehouse.spark,
+        partial(warehouse.table(COMPANY_SNAPSHOT).store_versions, snapshot),
+        *(partial(warehouse.replace, name, rows) for name, rows in dimensions.items()),
+    )
