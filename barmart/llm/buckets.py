@@ -35,31 +35,43 @@ class Tile(NamedTuple):
         return left[once], right[once]
 
 
-def in_shared_buckets(
-    entries: DataFrame, block_size: int, condition: Column | None = None
-) -> DataFrame:
-    """The entries whose ``bucket`` has another one, with the bucket's number of ``blocks``.
+class Core(NamedTuple):
+    """Members of a bucket that need not meet: whether an entry is one, and how many there are."""
+
+    contains: Column
+    size: Column
+
+
+def shared_buckets(entries: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each ``bucket`` that has several entries, with its ``size`` and any further aggregates.
 
-    ``condition`` is a further aggregate that a bucket must meet. ``entries`` are read twice.
+    They are staged, which gives a later join a shuffle of its own, in which Spark splits hot keys.
     """
-    size = F.count("*")
-    wanted = size > 1 if condition is None else (size > 1) & condition
-    buckets = entries.groupBy("bucket").agg(
-        F.ceil(size / block_size).cast("int").alias("blocks"), wanted.alias("wanted")
-    )
-    # Staging the sizes gives the join a shuffle of its own, in which Spark splits hot buckets.
-    shared = stage(buckets.where("wanted").drop("wanted"))
-    return entries.join(shared.hint("shuffle_hash"), "bucket")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), *aggregates)
+    return stage(buckets.where("size > 1"))
+
 
+def dealt_into_tiles(
+    entries: DataFrame, member: str, block_size: int, core: Core | None = None
+) -> DataFrame:
+    """Copy each entry into the tiles of its block, so that any two of a bucket meet just once.
 
-def dealt_into_tiles(entries: DataFrame, member: str) -> DataFrame:
-    """Copy each entry into the tiles of its block, so that any two of a bucket meet just once."""
+    Entries have their bucket's ``size``. Those of a ``core`` get blocks of their own, with negative
+    numbers, which meet only the other blocks.
+    """
+    in_core, core_size = core or Core(F.lit(False), F.lit(0))
+    blocks = F.ceil((F.col("size") - core_size) / block_size).cast("int")
+    core_blocks = F.ceil(core_size / block_size).cast("int")
+    lot = F.hash(member)
+    block = F.when(in_core, -1 - F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, blocks))
+    partners = F.sequence(F.when(in_core, 0).otherwise(-core_blocks), blocks - 1)
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        entries.withColumn("block", F.pmod(F.hash(member), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        entries.where(blocks > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(partners))
         .withColumn("tile", tile)
-        .drop("blocks")
+        .drop("size")
         .repartition("tile")
         .sortWithinPartitions("tile", "bucket", "block")
     )

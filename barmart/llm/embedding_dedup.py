@@ -20,8 +20,8 @@ from barmart.llm.buckets import (
     BLOCK_SIZE,
     Tile,
     dealt_into_tiles,
-    in_shared_buckets,
     read_tiles,
+    shared_buckets,
     with_component_ids,
 )
 from barmart.llm.cross_polytope import CrossPolytopeHash
@@ -120,7 +120,9 @@ def _search(classes: DataFrame, min_cosine: float, tables: int, block_size: int)
         (F.col("slot") % F.col("probes") == 0).alias("lives"),
         F.xxhash64("space", table, "code").alias("bucket"),
     )
-    members = in_shared_buckets(entries, block_size, F.bool_or("lives")).join(
+    shared = shared_buckets(entries, F.bool_or("lives").alias("inhabited"))
+    buckets = shared.where("inhabited").drop("inhabited")
+    members = entries.join(buckets.hint("shuffle_hash"), "bucket").join(
         classes.select("key", "vector", "copies", "codes"), "key"
     )
 
@@ -128,7 +130,7 @@ def _search(classes: DataFrame, min_cosine: float, tables: int, block_size: int)
         for batch, tiles in read_tiles(batches):
             yield _verified(batch, tiles, min_cosine, tables)
 
-    tiles = dealt_into_tiles(members, "key")
+    tiles = dealt_into_tiles(members, "key", block_size)
     return tiles.mapInArrow(verify, "key binary, links long, root binary")
 
 

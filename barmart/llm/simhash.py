@@ -6,10 +6,12 @@ the survivors are compared bit by bit.
 
 One table of the whole corpus would still have to look at every pair. Fingerprints are therefore
 first dealt into buckets by some of their bits, in so many ways that every near pair shares one
-(Manku, Jain and Das Sarma, 2007), and each tile of a bucket has its own table. No link is lost.
+(Manku, Jain and Das Sarma, 2007), and each tile of a bucket has its own table. A crowded bucket is
+dealt again by further bits, until none holds more than a few blocks. No link is lost.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -24,18 +26,20 @@ from barmart.llm.buckets import (
     BLOCK_SIZE,
     Tile,
     dealt_into_tiles,
-    in_shared_buckets,
     read_tiles,
+    shared_buckets,
     with_component_ids,
 )
 from barmart.llm.frames import stage, unused_name
 from barmart.operators.components import spanning_edges
+from barmart.runtime import release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 PIVOTS = 32
 
 _BITS = 64
+_SINGLE_BITS = np.int64(1) << np.arange(_BITS)
 _SEED = 42
 _SHINGLES_AT_A_TIME = 2**15
 
@@ -115,12 +119,8 @@ def group_fingerprints(
     """
     prints = stage(prints.select(id_column, "fingerprint"))
     classes = stage(prints.groupBy("fingerprint").agg(F.min(id_column).alias("least_id")))
-    keys = [
-        F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask))
-        for mask in _bucket_masks(max_distance)
-    ]
-    entries = classes.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    tiles = dealt_into_tiles(in_shared_buckets(entries, block_size), "fingerprint")
+    members = bucket_members(classes, max_distance, (max_distance + 1) * block_size)
+    tiles = dealt_into_tiles(members, "fingerprint", block_size)
     references = np.random.default_rng(_SEED).integers(2**_BITS, size=pivots, dtype=np.uint64)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +132,43 @@ def group_fingerprints(
     return prints.join(components, "fingerprint", "left").select(*prints.columns, "component_id")
 
 
+def bucket_members(prints: DataFrame, max_distance: int, crowd_limit: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with every ``bucket`` that it shares, and that one's ``size``.
+
+    A bucket holds the fingerprints that agree on the bits of some mask, and any near pair has one
+    in common. One with more than ``crowd_limit`` members gives way to buckets of wider masks. Masks
+    only grow, so that ends after a few steps however large the crowd.
+    """
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    is_crowded = (F.col("size") > crowd_limit) & (F.bit_count("mask") < _BITS - max_distance)
+    masks, parts = F.lit(_bucket_masks(max_distance)).cast("array<long>"), []
+    pending = prints.select("fingerprint", masks.alias("masks"))
+    while True:
+        masked = pending.select("fingerprint", F.explode("masks").alias("mask"))
+        entries = masked.withColumn("bucket", bucket)
+        buckets = shared_buckets(entries, F.min("mask").alias("mask"))
+        settled = buckets.where(~is_crowded).drop("mask").hint("shuffle_hash")
+        parts.append(entries.drop("mask").join(settled, "bucket"))
+        crowded = buckets.where(is_crowded)
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, parts)
+        wider = stage(crowded.select("bucket", _wider_masks(max_distance).alias("masks")))
+        pending = stage(entries.join(wider, "bucket").select("fingerprint", "masks"))
+        release(wider)
+
+
+def _wider_masks(max_distance: int) -> Column:
+    """The ``mask`` joined with each of so many shares of its free bits that one has no change."""
+    mask, shares = F.col("mask"), max_distance + 1
+    free = F.filter(F.lit(_SINGLE_BITS.tolist()), lambda bit: bit.bitwiseAND(mask) == 0)
+
+    def widened(share: Column) -> Column:
+        bits = F.filter(free, lambda _, place: place % shares == share)
+        return F.aggregate(bits, mask, lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.lit(list(range(shares))), widened)
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     width = min(shingle_words, len(words))
@@ -150,7 +187,7 @@ def _bucket_masks(max_distance: int) -> list[int]:
 
     The bits form ``max_distance + 3`` blocks, so the differences leave some three untouched.
     """
-    blocks = np.array_split(np.int64(1) << np.arange(_BITS), max_distance + 3)
+    blocks = np.array_split(_SINGLE_BITS, max_distance + 3)
     return [int(np.bitwise_or.reduce(np.concatenate(three))) for three in combinations(blocks, 3)]
 
 

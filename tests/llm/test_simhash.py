@@ -2,14 +2,19 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
 
 from barmart.llm import queries
-from barmart.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from barmart.llm.simhash import (
+    bucket_members,
+    drop_near_duplicates,
+    group_fingerprints,
+    near_duplicate_groups,
+)
 from tests.llm.support import (
     collect_checking_other_columns,
     documents_of,
@@ -92,6 +97,21 @@ def test_no_link_is_lost_in_crowds_chains_or_at_the_limit(spark, max_distance, b
     assert unsigned(groups) == plain_groups(ids, prints, max_distance)
 
 
+def test_a_crowd_is_dealt_into_small_buckets_that_keep_every_near_pair(spark):
+    rng = random.Random(6)
+    unsteady = [-(2**63), *(1 << bit for bit in rng.sample(range(40, 63), 11))]
+    prints = {sum(bit for bit in unsteady if rng.random() < 0.5) for _ in range(400)}
+    rows = frame(spark, "fingerprint long", [(bits,) for bits in prints])
+    members = bucket_members(rows, 3, crowd_limit=64).collect()
+    assert max(Counter(member.bucket for member in members).values()) <= 64
+
+    buckets = defaultdict(set)
+    for member in members:
+        buckets[member.fingerprint].add(member.bucket)
+    near = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
+    assert near and all(buckets[a] & buckets[b] for a, b in near)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents_of(spark, [])).collect() == []
 
