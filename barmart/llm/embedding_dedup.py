@@ -4,6 +4,9 @@ In each table a vector *lives* in one bucket and *visits* a few more. Two vector
 pair if one lives where the other lives or visits, and are linked if their exact cosine passes. A
 pair may meet in many buckets. Since each vector carries all of its codes, a bucket can tell whether
 it is the pair's first; links are thus counted exactly once without ever being shuffled as pairs.
+
+In crowded buckets, close copies first form cliques (:mod:`barmart.llm.cliques`). Links within a
+clique are counted from its size, and its members are compared only with vectors outside it.
 """
 
 from collections.abc import Iterator
@@ -18,12 +21,14 @@ from barmart.functions.keys import content_key
 from barmart.llm.batches import padded_matrix
 from barmart.llm.buckets import (
     BLOCK_SIZE,
+    Core,
     Tile,
     dealt_into_tiles,
     read_tiles,
     shared_buckets,
     with_component_ids,
 )
+from barmart.llm.cliques import find_cliques, unit_vectors
 from barmart.llm.cross_polytope import CrossPolytopeHash
 from barmart.llm.frames import is_finite_vector, stage
 from barmart.operators.components import local_roots
@@ -44,9 +49,9 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For each row its id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
-    Rows are linked if the hashing brings them together and their cosine, in double precision, is at
-    least ``min_cosine``. ``n_links`` counts the other rows linked directly, ``component_id`` is the
-    least id that links reach, and the row with that id is kept.
+    Rows are linked if the hashing brings them into one bucket or clique and their cosine, in double
+    precision, is at least ``min_cosine``. ``n_links`` counts the other rows linked directly,
+    ``component_id`` is the least id that links reach, and the row with that id is kept.
 
     Only vectors of one length, and of one non-null ``group_column`` if that is given, are compared.
     One that is null, empty or zero, or has a null or non-finite component, links with nothing.
@@ -68,7 +73,7 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
         .withColumn("codes", _codes(F.col("vector"), hashing))
     )
-    found = stage(_search(classes, min_cosine, hashing.tables, block_size))
+    found = _search(classes, min_cosine, hashing.tables, block_size)
     links = found.select(F.col("key").alias("source"), F.col("root").alias("target"))
     labelled = stage(
         with_component_ids(classes.select("key", "copies", "least_id"), links, "key").join(
@@ -95,7 +100,7 @@ def _codes(vector: Column, hashing: CrossPolytopeHash) -> Column:
         by_row = {}
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            hashed = hashing.codes(_directions(vectors.take(rows)))
+            hashed = hashing.codes(unit_vectors(vectors.take(rows)))
             by_row.update(zip(rows.tolist(), hashed.reshape(len(rows), -1)))
         return pa.array([by_row[row] for row in range(len(vectors))], pa.list_(pa.int64()))
 
@@ -103,10 +108,38 @@ def _codes(vector: Column, hashing: CrossPolytopeHash) -> Column:
 
 
 def _search(classes: DataFrame, min_cosine: float, tables: int, block_size: int) -> DataFrame:
-    """Per tile and linked ``key``, the rows that it ``links`` with there and a ``root`` it reaches.
+    """Per tile or clique, a ``key``, the rows that it ``links`` with there and a ``root``; staged.
 
     Only keys go through the buckets at first; vectors follow where there is something to compare.
     """
+    entries = _entries(classes, tables)
+    shared = shared_buckets(entries, F.bool_or("lives").alias("inhabited"))
+    buckets = shared.where("inhabited").drop("inhabited")
+    large = stage(buckets.where(F.col("size") > block_size).select("bucket"))
+    crowded = stage(entries.join(large, "bucket", "left_semi"))
+    cliques = find_cliques(crowded, classes, min_cosine)
+    contested = stage(_with_cores(buckets, crowded.join(cliques, "key")).where("size > core_size"))
+
+    described = classes.select("key", "vector", "copies", "codes").join(cliques, "key", "left")
+    members = entries.join(contested.hint("shuffle_hash"), "bucket").join(described, "key")
+    core = Core(F.col("clique") == F.col("core"), F.col("core_size"))
+    tiles = dealt_into_tiles(members, "key", block_size, core).drop("core", "core_size")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, batch_tiles in read_tiles(batches):
+            yield _verified(batch, batch_tiles, min_cosine, tables)
+
+    compared = tiles.mapInArrow(verify, "key binary, links long, root binary")
+    followers = cliques.join(classes.select("key", "copies"), "key")
+    sizes = stage(followers.groupBy("clique").agg(F.sum("copies").alias("rows")))
+    proved = followers.join(sizes, "clique").selectExpr("key", "rows - copies", "clique")
+    found = stage(compared.union(proved))
+    release(shared, large, crowded, cliques, contested, sizes)
+    return found
+
+
+def _entries(classes: DataFrame, tables: int) -> DataFrame:
+    """Each ``key`` with every ``bucket`` of every ``table`` in which it ``lives`` or visits."""
     probed = classes.select(
         "key",
         "space",
@@ -114,37 +147,36 @@ def _search(classes: DataFrame, min_cosine: float, tables: int, block_size: int)
         F.posexplode("codes").alias("slot", "code"),
     )
     table = (F.col("slot") / F.col("probes")).cast("int")
-    entries = probed.select(
+    return probed.select(
         "key",
         table.alias("table"),
         (F.col("slot") % F.col("probes") == 0).alias("lives"),
         F.xxhash64("space", table, "code").alias("bucket"),
     )
-    shared = shared_buckets(entries, F.bool_or("lives").alias("inhabited"))
-    buckets = shared.where("inhabited").drop("inhabited")
-    members = entries.join(buckets.hint("shuffle_hash"), "bucket").join(
-        classes.select("key", "vector", "copies", "codes"), "key"
-    )
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, tiles in read_tiles(batches):
-            yield _verified(batch, tiles, min_cosine, tables)
 
-    tiles = dealt_into_tiles(members, "key", block_size)
-    return tiles.mapInArrow(verify, "key binary, links long, root binary")
+def _with_cores(buckets: DataFrame, followers: DataFrame) -> DataFrame:
+    """Add each bucket's ``core``, the clique with the most members there, and ``core_size``."""
+    present = followers.groupBy("bucket", "clique").count().toDF("bucket", "core", "core_size")
+    cores = present.groupBy("bucket").agg(F.max(F.struct("core_size", "core")).alias("largest"))
+    return buckets.join(cores.select("bucket", "largest.*"), "bucket", "left").fillna(0)
 
 
 def _verified(
     batch: pa.RecordBatch, tiles: list[Tile], min_cosine: float, tables: int
 ) -> pa.RecordBatch:
-    directions, codes = _directions(batch["vector"]), padded_matrix(batch["codes"])
+    directions, codes = unit_vectors(batch["vector"]), padded_matrix(batch["codes"])
     probes = pc.list_value_length(batch["codes"]).to_numpy() // tables
     table, copies = batch["table"].to_numpy(), batch["copies"].to_numpy()
     lives = batch["lives"].to_numpy(zero_copy_only=False)
+    clique = pc.coalesce(batch["clique"], batch["key"]).dictionary_encode().indices.to_numpy()
     links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
 
     for tile in tiles:
         near = directions[tile.left] @ directions[tile.right].T >= min_cosine
+        near &= clique[tile.left, None] != clique[tile.right]
+        if not near.any():
+            continue
         left, right = tile.pairs(near & (lives[tile.left, None] | lives[tile.right]))
         first, rows = tile.left.start, slice(tile.left.start, tile.right.stop)
         so_far = codes[rows, : (table[first] + 1) * probes[first]]
@@ -180,10 +212,3 @@ def _first_meetings(
     hosts, guests = np.where(lives[left], left, right), np.where(lives[left], right, left)
     elsewhere = visits(hosts, guests, -1) & (codes[guests, -1, 0] < codes[hosts, -1, 0])
     return left[~elsewhere], right[~elsewhere]
-
-
-def _directions(vectors: pa.Array) -> np.ndarray:
-    """Unit vectors. Dividing by the largest component first keeps the squares from overflowing."""
-    matrix = padded_matrix(vectors).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from barmart.llm import queries
+from barmart.llm.cliques import find_cliques
 from barmart.llm.cross_polytope import CrossPolytopeHash, hadamard
 from barmart.llm.embedding_dedup import near_duplicate_vectors
 from barmart.statements import statement_of
 from tests.llm.support import embeddings_of, least_reachable
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, frame, rows_of
 
 
 def units(vectors):
@@ -78,6 +79,27 @@ def test_each_candidate_pair_counts_once_across_tables_probes_and_tiles(spark, v
     assert rows_of(found) == expected_rows(near & candidates)
 
 
+def test_close_copies_and_their_fringe_have_exactly_the_links_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    centre = units(rng.standard_normal((1, 64)))
+    centres = np.concatenate([centre, at_cosine(rng, centre, 0.94)])
+    close = at_cosine(rng, np.repeat(centres, 60, axis=0), 0.995)
+    fringe = at_cosine(rng, np.repeat(centre, 20, axis=0), 0.935)
+    crowd = np.concatenate([close, fringe, close[:5]])
+    embeddings = embeddings_of(spark, [(n, v.tolist(), None) for n, v in enumerate(crowd)])
+    found = near_duplicate_vectors(embeddings, hashing=CrossPolytopeHash(16, 2), block_size=16)
+    assert rows_of(found) == expected_rows(crowd @ crowd.T >= 0.93)
+
+
+def test_a_clique_takes_only_vectors_within_half_the_angle_of_its_leader(spark):
+    half = np.arccos(0.93) / 2
+    angles = [0, 0.999 * half, -0.999 * half, 1.001 * half]
+    rows = [(n, [float(np.cos(angle)), float(np.sin(angle))]) for n, angle in enumerate(angles)]
+    vectors = frame(spark, "key long, vector array<double>", rows)
+    crowded = vectors.selectExpr("key", "7 AS bucket", "true AS lives")
+    assert rows_of(find_cliques(crowded, vectors, 0.93)) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [
