@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from barmart.functions.dates import audit_timestamp, resolve_run_time
 from barmart.operators.dedup import conflicting_rows
+from barmart.runtime import scratch_scope
 from barmart.sources.specs import BY_RUN, TableSpec, run_key
 from barmart.sources.table import Table
 from barmart.sources.warehouse import Warehouse
@@ -38,4 +39,5 @@ def set_aside_conflicts(
     keys: Sequence[str] = ("symbol",),
 ) -> None:
     """Keep the rows of keys whose rows disagree in the table ``conflicting_<source>``."""
-    record(warehouse, f"conflicting_{source}", conflicting_rows(rows, keys), run_time)
+    with scratch_scope():
+        record(warehouse, f"conflicting_{source}", conflicting_rows(rows, keys), run_time)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager, suppress
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -28,6 +29,7 @@ SESSION_SETTINGS = {
 }
 
 _COPY_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[set[DataFrame]] = ContextVar("scratch_scope")
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
@@ -83,12 +85,13 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size. The
-    copy lasts until :func:`release` or the end of the process.
+    copy lasts until :func:`release`, or the end of its :func:`scratch_scope` or of the process.
     """
     path = fresh_path(rows.sparkSession)
     rows.write.parquet(path, mode="errorifexists", compression=compression)
     copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _COPY_PATHS[copy] = path
+    _SCOPE.get(set()).add(copy)
     return copy
 
 
@@ -109,6 +112,22 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         release(copy)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[set[DataFrame]]:
+    """Release, when the block ends, whatever :func:`materialize` has made within it.
+
+    An operator cannot release the copies that its result still reads; the job that stores the
+    result can. A copy that is to outlive the block must be taken out of the yielded set.
+    """
+    copies: set[DataFrame] = set()
+    token = _SCOPE.set(copies)
+    try:
+        yield copies
+    finally:
+        _SCOPE.reset(token)
+        release(*(copy for copy in copies if copy in _COPY_PATHS))
+
+
 def make_folder(spark: SparkSession, path: str) -> bool:
     """Create a folder on whichever file system ``path`` names; false if it was there already."""
     file_system, folder = _resolve(spark.sparkContext, path)
@@ -169,6 +188,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised once all of them have ended.
     """
+    targets = (inheritable_thread_target(spark)(action) for action in actions)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

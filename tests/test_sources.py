@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmart.plans.tables import BARS
-from barmart.runtime import concurrently, fresh_path, materialize, materialized, shared_folder
+from barmart.runtime import (
+    concurrently,
+    exists,
+    fresh_path,
+    materialize,
+    materialized,
+    scratch_scope,
+    shared_folder,
+)
 from barmart.schemas import INT, LONG, TEXT, schema
 from barmart.sources.catalog import Sources
 from barmart.sources.lines import parse_bar_lines
@@ -133,6 +141,18 @@ def test_a_new_catalog_finds_the_tables_of_an_earlier_session(spark, tmp_path):
     assert rows_of(Warehouse(spark, "later", location).table(NOTES).read()) == [("a", 1)]
 
 
+def test_a_scope_releases_the_copies_of_all_its_threads_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with pytest.raises(KeyError), scratch_scope() as copies:
+        spent, kept = concurrently(spark, *[lambda: materialize(spark.range(2))] * 2)
+        files = spent.inputFiles()
+        copies.remove(kept)
+        with materialized(spark.range(3)):
+            raise KeyError
+    assert files and not any(exists(spark, file) for file in files)
+    assert (earlier.count(), kept.count()) == (1, 2)
+
+
 def test_a_materialized_block_removes_its_own_copy_and_nothing_else(spark):
     folder = Path(fresh_path(spark)).parent
     assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
