@@ -1,6 +1,7 @@
 """The daily merge of the incremental fact."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,18 @@ from barmart.operators.dedup import daily_bars, sole_columns
 from barmart.operators.lookback import Lookback, above_mark
 from barmart.operators.merge import merge_changed
 from barmart.plans.tables import FACT, FACT_FIGURES, FACT_KEY
+from barmart.runtime import scratch_scope
 from barmart.sources.table import Table
 from barmart.sources.warehouse import Warehouse
 
 
+class PlannedLoad(NamedTuple):
+    """The facts that a load is going to write, and the stored months that they replace."""
+
+    rows: DataFrame
+    months: list[int]
+
+
 def with_profile(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``company_id`` and today's figures; nulls unless the symbol has exactly one profile."""
     figures = sole_columns(profiles, FACT_FIGURES).withColumn("company_id", F.col("symbol"))
@@ -49,6 +58,14 @@ def load_fact(
 
     Only the window's months are read from the table and rewritten.
     """
+    with scratch_scope():
+        store_load(fact, plan_load(fact, raw, profiles, run_time, lookback))
+
+
+def plan_load(
+    fact: Table, raw: DataFrame, profiles: DataFrame | None, run_time: datetime, lookback: Lookback
+) -> PlannedLoad:
+    """The first half of :func:`load_fact`: note the mark and find the context. No fact changes."""
     mark = _mark_of_run(fact, run_time)
     restated = fact_rows(lookback.restated_bars(raw, mark), profiles)
     months = fact.partitions(since=month_of(lookback.restated_from(mark)))
@@ -56,7 +73,12 @@ def load_fact(
         merged = merge_changed(fact.read(months), restated, FACT_KEY, run_time)
     else:
         merged = restated.withColumn("load_time", audit_timestamp(run_time))
-    fact.overwrite_partitions(merged, months)
+    return PlannedLoad(merged, months)
+
+
+def store_load(fact: Table, load: PlannedLoad) -> None:
+    """The second half of :func:`load_fact`: swap the months in and note that the load is over."""
+    fact.overwrite_partitions(load.rows, load.months)
     fact.descriptor.update(load_finished=True)
 
 

@@ -119,6 +119,15 @@ def test_the_stored_calendar_comes_back_in_date_order(spark, sample_dir):
     assert (len(days), sum(day.is_trading_day for day in days)) == (36_525, 26_060)
 
 
+def test_no_fact_is_written_unless_the_dimensions_were(spark, warehouse, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(incremental, "load_dimensions", lambda *arguments: 1 / 0)
+        refresh_incremental(vendor(spark, RISING), warehouse, T1)
+    assert facts.open_fact(warehouse).read().isEmpty()
+    refresh_incremental(vendor(spark, RISING), warehouse, T2)
+    assert facts.open_fact(warehouse).read().count() == len(RISING)
+
+
 def test_a_first_load_keeps_every_keyed_bar_and_audits_itself(spark, warehouse):
     audits = refresh_incremental(vendor(spark), warehouse, T1)
     columns = ("symbol", "date_key", "company_id", *CLOSE_METRICS[:3])
@@ -194,7 +203,7 @@ def test_a_load_that_died_before_its_fact_is_retried_and_then_repeats_without_ch
     ids = rows_of(fact_of(warehouse), "date_key", "fact_id")
     later = vendor(spark, RISING, profiles=[ALPHA | {"ceo": "New"}])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(incremental, "load_fact", lambda *arguments: 1 / 0)
+        patch.setattr(incremental, "store_load", lambda *arguments: 1 / 0)
         refresh_incremental(later, warehouse, T2)
 
     def run_again():
