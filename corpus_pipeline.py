@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept and the folder of tables. All
 but the last return the columns that they were given. :func:`run` stores every stage's result as
-Parquet and reads it back for the next, so no stage is computed twice.
+Parquet and reads it back for the next, so no stage is computed twice. A stage's input and working
+tables are removed as soon as its result is stored.
 
 Every stage reads texts whole, takes an empty table and nulls in any column, and leaves alone the
 columns that it does not know, whatever their names.
@@ -17,7 +18,7 @@ from barmart.llm import language, packing, queries, repeats, simhash, tokens
 from barmart.llm.frames import stage
 from barmart.llm.pii.model import default_span_model
 from barmart.llm.pii.redaction import find_personal_data
-from barmart.runtime import build_session, release
+from barmart.runtime import build_session, release, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,7 +82,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``<sf_dir>/documents.parquet`` through all stages and return the packed pieces."""
     docs, stored = queries.read_table(spark, sf_dir, "documents"), []
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        with scratch_scope() as working_tables:
+            docs = stage(step(spark, docs, sf_dir))
+            working_tables.remove(docs)
         release(*stored)
         stored = [docs]
     return docs

@@ -1,6 +1,7 @@
 """The corpus pipeline on planted cases. The languages and the address are made up for the test."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from barmart.llm import queries
 from barmart.llm.tokens import ID_TYPE, tokenizer_file
-from barmart.runtime import materialize
+from barmart.runtime import fresh_path, materialize
 from tests.llm.support import collect_checking_other_columns, prose, with_clashing_columns
 from tests.support import frame
 
@@ -72,10 +73,13 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, corpus):
 
 def test_a_run_packs_the_tokens_of_the_cleaned_texts(spark, corpus, tmp_path):
     pq.write_table(corpus.toArrow(), tmp_path / "documents.parquet")
+    scratch = Path(fresh_path(spark)).parent
+    before = set(scratch.glob("*/_SUCCESS"))
     found = {doc_id: [] for doc_id in SURVIVORS}
     for row in corpus_pipeline.run(spark, str(tmp_path)).orderBy("piece").collect():
         assert row.offset + row.length <= queries.SEQUENCE_TOKENS
         found[row.doc_id] += np.frombuffer(row.ids, ID_TYPE).tolist()
+    assert len(set(scratch.glob("*/_SUCCESS")) - before) == 1
     tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER)))
     for doc_id, text in SURVIVORS.items():
         assert found[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
