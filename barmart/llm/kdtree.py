@@ -1,16 +1,27 @@
-"""A KD-tree over one shard of vectors, searched for the largest inner products."""
+"""A KD-tree over one shard of vectors, searched for the largest inner products.
+
+Every query opens nodes in its own best-first order, but all take their steps together. Those that
+reach the same leaf in a step are then scored by one matrix product.
+"""
 
-import heapq
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from barmart.llm.batches import runs
+
 # Integers below this are exact as doubles, and so are sums of products that stay below it.
 _EXACT_DOUBLES = 2**53
 
+# The most bounds or scores that a search holds at once, however many queries it has.
+_NUMBERS_AT_A_TIME = 2**22
+
 Match = tuple[float, int]
 
+_NO_FLOOR: Match = (-math.inf, np.iinfo(np.int64).min)
+_NO_CHILDREN = (0, 0)
+
 
 class KDTree:
     """Nodes split at the median of their widest coordinate, and each keeps its tight box."""
@@ -18,25 +29,26 @@ class KDTree:
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int):
         self._ids, self._points = ids.copy(), points.copy()
         self._rows = [slice(0, len(ids))]
-        self._children: list[Sequence[int]] = []
-        self._least_ids: list[int] = []
-        lows, highs = [], []
+        children, least_ids, lows, highs = [], [], [], []
         for rows in self._rows:
             inside = self._points[rows]
             lows.append(inside.min(axis=0))
             highs.append(inside.max(axis=0))
-            self._least_ids.append(int(self._ids[rows].min()))
+            least_ids.append(self._ids[rows].min())
             if len(inside) <= leaf_size:
-                self._children.append(())
-                continue
-            # Ids settle equal coordinates, so that among many copies the low ids stay together.
-            widest = np.argmax(highs[-1] - lows[-1])
-            order = np.lexsort((self._ids[rows], inside[:, widest].astype(np.float64)))
+                order = np.argsort(self._ids[rows])
+                children.append(_NO_CHILDREN)
+            else:
+                # Ids settle equal coordinates, so that among many copies the low ids stay together.
+                widest = np.argmax(highs[-1] - lows[-1])
+                order = np.lexsort((self._ids[rows], inside[:, widest].astype(np.float64)))
+                median = (rows.start + rows.stop) // 2
+                children.append((len(self._rows), len(self._rows) + 1))
+                self._rows += [slice(rows.start, median), slice(median, rows.stop)]
             self._points[rows], self._ids[rows] = inside[order], self._ids[rows][order]
-            median = (rows.start + rows.stop) // 2
-            self._children.append((len(self._rows), len(self._rows) + 1))
-            self._rows += [slice(rows.start, median), slice(median, rows.stop)]
+        self._children, self._least_ids = np.array(children), np.array(least_ids)
         self._lows, self._highs = np.array(lows), np.array(highs)
+        self._queries_at_a_time = max(1, _NUMBERS_AT_A_TIME // max(len(children), leaf_size))
 
     def search(
         self,
@@ -50,45 +62,97 @@ class KDTree:
         A query's floor is the kth best match known from elsewhere, and only better ones are
         returned. Its barred id is no match.
         """
-        reach = np.maximum(np.abs(self._lows[0]), np.abs(self._highs[0]))
         may_round = np.any(self._points % 1) or np.any(queries % 1)
-        for query, floor, barred_id in zip(queries, floors, barred, strict=True):
-            # No point of a box scores more than the corner that lies furthest along the query.
-            bounds = self._highs @ np.maximum(query, 0) + self._lows @ np.minimum(query, 0)
-            if may_round:
-                bounds += 2 * len(query) * np.finfo(np.float64).eps * (reach @ np.abs(query))
-            yield self._best_first(query, bounds.tolist(), k, floor or (-math.inf, 0), barred_id)
-
-    def _best_first(
-        self, query: np.ndarray, bounds: list[float], k: int, floor: Match, barred_id: int | None
-    ) -> list[Match]:
-        """Open nodes in order of their bounds until none can beat the kth match.
-
-        Nodes and matches are both ranked by (-score, id), in which less is better.
-        """
-        best: list[Match] = []
-        kth = (-floor[0], floor[1])
-        frontier = [((-bounds[0], self._least_ids[0]), 0)]
-        while frontier and frontier[0][0] < kth:
-            _, node = heapq.heappop(frontier)
-            for child in self._children[node]:
-                heapq.heappush(frontier, ((-bounds[child], self._least_ids[child]), child))
-            if self._children[node]:
-                continue
-            rows = self._rows[node]
-            scores = self._points[rows] @ query
-            close = np.flatnonzero(scores >= -kth[0])
-            if len(close):
-                ranked = zip((-scores[close]).tolist(), self._ids[rows][close].tolist())
-                better = (match for match in ranked if match < kth and match[1] != barred_id)
-                best = heapq.nsmallest(k, [*best, *better])
-                kth = best[-1] if len(best) == k else kth
-        return [(-negated, match_id) for negated, match_id in best]
+        for start in range(0, len(queries), self._queries_at_a_time):
+            some = slice(start, start + self._queries_at_a_time)
+            best = _BestMatches(k, floors[some], barred[some], queries.dtype)
+            self._best_first(queries[some], self._bounds(queries[some], may_round), best)
+            yield from best.above_floors()
+
+    def _bounds(self, queries: np.ndarray, may_round: bool) -> np.ndarray:
+        """By query and node, the score of the box's corner that lies furthest along the query."""
+        bounds = np.maximum(queries, 0) @ self._highs.T + np.minimum(queries, 0) @ self._lows.T
+        if may_round:
+            reach = np.abs(queries) @ np.maximum(np.abs(self._lows[0]), np.abs(self._highs[0]))
+            bounds += 2 * queries.shape[1] * np.finfo(np.float64).eps * reach[:, None]
+        return bounds
+
+    def _best_first(self, queries: np.ndarray, bounds: np.ndarray, best: "_BestMatches") -> None:
+        """Open each query's nodes in order of their bounds until none can beat its kth match."""
+        # Columns are in order of least id, because ``argmax`` takes the first of equal bounds.
+        node_at = np.argsort(self._least_ids)
+        column_of = np.argsort(node_at)
+        frontier = np.full_like(bounds, -math.inf)
+        frontier[:, column_of[0]] = bounds[:, 0]
+        asking = np.arange(len(queries))
+        while len(asking):
+            nodes = node_at[frontier[asking].argmax(axis=1)]
+            highest = frontier[asking, column_of[nodes]]
+            hopeful = best.admits(asking, highest, self._least_ids[nodes])
+            order = np.flatnonzero(hopeful)[np.argsort(nodes[hopeful])]
+            asking, nodes = asking[order], nodes[order]
+            frontier[asking, column_of[nodes]] = -math.inf
+
+            inner = self._children[nodes].any(axis=1)
+            parents, children = asking[inner, None], self._children[nodes[inner]]
+            frontier[parents, column_of[children]] = bounds[parents, children]
+            at_leaves, leaves = asking[~inner], nodes[~inner]
+            for same in runs(leaves):
+                rows, here = self._rows[leaves[same.start]], at_leaves[same]
+                best.offer(here, queries[here] @ self._points[rows].T, self._ids[rows])
+
+
+class _BestMatches:
+    """Each query's ``k`` best matches so far, in order. Places not yet taken hold its floor."""
+
+    def __init__(
+        self, k: int, floors: Sequence[Match | None], barred: Sequence[int | None], number: np.dtype
+    ):
+        scores, ids = zip(*(floor or _NO_FLOOR for floor in floors))
+        self._floors = np.array(scores, number)[:, None], np.array(ids, np.int64)[:, None]
+        self._scores, self._ids = (np.repeat(column, k, axis=1) for column in self._floors)
+        self._barred = np.array(barred, object)
+
+    def admits(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether a match for each of the queries ``asking`` would beat that one's kth."""
+        return _beats(scores, ids, self._scores[asking, -1], self._ids[asking, -1])
+
+    def offer(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take the best from a row of ``scores`` per query, whose columns have rising ``ids``."""
+        while True:
+            top = scores.argmax(axis=1)
+            highest = scores[np.arange(len(top)), top]
+            admitted = self.admits(asking, highest, ids[top])
+            if not admitted.any():
+                return
+            asking, scores, top, highest = (v[admitted] for v in (asking, scores, top, highest))
+            allowed = ids[top] != self._barred[asking]
+            self._insert(asking[allowed], highest[allowed], ids[top[allowed]])
+            scores[np.arange(len(top)), top] = -math.inf
+
+    def above_floors(self) -> Iterator[list[Match]]:
+        """The matches that each query has found."""
+        found = _beats(self._scores, self._ids, *self._floors).sum(axis=1)
+        for scores, ids, count in zip(self._scores.tolist(), self._ids.tolist(), found):
+            yield list(zip(scores[:count], ids[:count]))
+
+    def _insert(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        beaten = _beats(scores[:, None], ids[:, None], self._scores[asking], self._ids[asking])
+        for kept, new in ((self._scores, scores), (self._ids, ids)):
+            kept[asking, 1:] = np.where(beaten[:, 1:], kept[asking, :-1], kept[asking, 1:])
+            kept[asking, beaten.argmax(axis=1)] = new
+
+
+def _beats(
+    scores: np.ndarray, ids: np.ndarray, rival_scores: np.ndarray, rival_ids: np.ndarray
+) -> np.ndarray:
+    return (scores > rival_scores) | ((scores == rival_scores) & (ids < rival_ids))
 
 
 def exact_type(points: np.ndarray, queries: np.ndarray) -> type:
-    """Doubles, unless these are integers whose inner products doubles might round."""
-    if points.dtype.kind == "f":
-        return np.float64
+    """Doubles, unless they might round the inner products of integers or overflow on others."""
     sizes = (max(-int(side.min()), int(side.max()), 1) for side in (points, queries))
-    return np.float64 if math.prod(sizes) * points.shape[1] < _EXACT_DOUBLES else object
+    largest = math.prod(sizes) * points.shape[1]
+    if points.dtype.kind == "f":
+        return np.float64 if 4 * largest < int(np.finfo(np.float64).max) else np.longdouble
+    return np.float64 if largest < _EXACT_DOUBLES else object

@@ -3,6 +3,7 @@
 Queries travel in blocks, and a task holds one block and one shard, so neither side is broadcast or
 has to be small. A block first searches one shard alone. The kth score found there then goes with
 each query to all other shards, which skip the boxes that cannot beat it and return only what does.
+A shard is shuffled once per block, so blocks should be as large as a task can comfortably hold.
 """
 
 import math
@@ -36,7 +37,7 @@ def top_inner_products(
     *,
     exclude_self: bool = False,
     shard_rows: int = 2**15,
-    block_rows: int = 2**12,
+    block_rows: int = 2**14,
     leaf_size: int = 512,
     id_column: str = "vec_id",
     vector_column: str = "embedding",

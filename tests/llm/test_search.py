@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barmart.llm import queries
+from barmart.llm import kdtree, queries
 from barmart.llm.kdtree import KDTree
 from barmart.llm.search import quantise, top_inner_products
 from barmart.statements import statement_of
@@ -31,6 +31,30 @@ def test_a_tree_returns_only_what_beats_the_floor(whole_numbers):
         assert list(found) == [ranked[1:8], ranked[:3]]
 
 
+@pytest.mark.parametrize(("k", "leaf_size"), [(1, 1), (5, 16), (300, 7)])
+def test_queries_that_step_together_each_get_their_own_answer(monkeypatch, k, leaf_size):
+    monkeypatch.setattr(kdtree, "_NUMBERS_AT_A_TIME", 2000)
+    rng = np.random.default_rng(3)
+    points, ids = rng.integers(-2, 3, (200, 5)), rng.permutation(200) - 100
+    vectors = dict(zip(ids.tolist(), points.tolist()))
+    tree = KDTree(ids, points.astype(float), leaf_size)
+    found = tree.search(points.astype(float), k, [None] * len(ids), list(vectors))
+    rows = [
+        (query_id, rank, match_id, score)
+        for query_id, matches in zip(vectors, found, strict=True)
+        for rank, (score, match_id) in enumerate(matches, start=1)
+    ]
+    assert sorted(rows) == list(full_scan(vectors, vectors, k))
+
+
+def test_products_beyond_the_range_of_doubles_hide_no_match():
+    points, query = np.array([[1e200, -1e200], [1.0, 0.0], [-1.0, 0.0]]), np.array([[1e200, 1e200]])
+    number = kdtree.exact_type(points, query)
+    tree = KDTree(np.arange(3), points.astype(number), leaf_size=2)
+    (matches,) = tree.search(query.astype(number), 3, [None], [None])
+    assert matches == [(1e200, 1), (0, 0), (-1e200, 2)]
+
+
 def test_many_shards_and_blocks_with_ties_and_copies(spark):
     rng = np.random.default_rng(2)
     vectors = dict(enumerate(rng.integers(-2, 3, (300, 4)).tolist() + [[2, 2, 2, 2]] * 150))
