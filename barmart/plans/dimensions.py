@@ -55,7 +55,7 @@ def load_companies(warehouse: Warehouse, profiles: DataFrame, run_time: datetime
     table = warehouse.table(DIM_COMPANY)
 
     def close_and_open() -> None:
-        states, current = sole_rows(company_rows(profiles)), table.read([CURRENT])
+        states, current = sole_rows(company_rows(profiles)), table.resume_history([CURRENT])
         closed = scd2_close(current, states, "symbol", COMPANY_ATTRIBUTES, run_time)
         with materialized(scd2_insert(closed, states, "symbol", run_time)) as versions:
             table.store_versions(versions)

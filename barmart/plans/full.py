@@ -56,7 +56,7 @@ def refresh_full(
     check_sources = partial(run_checks, SOURCE_CHECKS, sources.vendor_tables(), strict)
 
     def rebuild() -> list[Row]:
-        stored = warehouse.table(COMPANY_SNAPSHOT).read()
+        stored = warehouse.table(COMPANY_SNAPSHOT).resume_history()
         states = company_states(staged["company_profile"], run_time)
         with materialized(scd2_snapshot(stored, states, "symbol", TRACKED)) as snapshot:
             marts = build_marts(staged, snapshot, calendar)
@@ -86,7 +86,8 @@ def stored_marts(warehouse: StoredTables) -> dict[str, DataFrame]:
 def snapshot_companies(warehouse: Warehouse, states: DataFrame) -> DataFrame:
     """Continue the stored company snapshot with ``states`` and read it back."""
     table = warehouse.table(COMPANY_SNAPSHOT)
-    with materialized(scd2_snapshot(table.read([CURRENT]), states, "symbol", TRACKED)) as versions:
+    current = table.resume_history([CURRENT])
+    with materialized(scd2_snapshot(current, states, "symbol", TRACKED)) as versions:
         table.store_versions(versions)
     return table.read()
 

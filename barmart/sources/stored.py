@@ -29,6 +29,7 @@ class Descriptor:
     def __init__(self, spark: SparkSession, location: str, name: str):
         self.spark = spark
         self.folder = f"{location}/{name}"
+        self.versions_folder = f"{location}/_tables/{name}.versions"
         self._path = f"{location}/_tables/{name}.json"
         self._spare = f"{self._path}.spare"
 

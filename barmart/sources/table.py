@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from barmart.runtime import any_data_file, exists, make_folder
 from barmart.schemas import LONG
 from barmart.sources import ddl
-from barmart.sources.specs import CLOSED, TableSpec
+from barmart.sources.specs import CLOSED, CURRENT, TableSpec
 from barmart.sources.stored import Descriptor
 
 
@@ -129,14 +129,21 @@ class Table:
     def store_versions(self, versions: DataFrame) -> None:
         """Continue a history: append the newly closed versions, then replace the current ones.
 
-        History cannot be built again, so the files of closed versions are never rewritten, and a
-        retry between the two writes adds none twice. Materialize ``versions`` first.
+        History cannot be built again, so the files of closed versions are never rewritten. Before
+        any current ones are, ``versions`` are stored beside the table, from where
+        :meth:`resume_history` completes a write that died. Materialize ``versions`` first.
         """
-        is_closed = self.spec.partitioning.value() == CLOSED
-        closed = versions.where(is_closed)
-        if not closed.isEmpty():
-            self.append(closed.join(self.read([CLOSED]), list(self.spec.key), "left_anti"))
-        self.overwrite_partitions(versions.where(~is_closed))
+        self._require_maintained()
+        if CURRENT in self.partitions():
+            versions.write.parquet(self.descriptor.versions_folder, mode="overwrite")
+            self.descriptor.update(versions_pending=True)
+        self._swap_versions(versions)
+
+    def resume_history(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Complete an unfinished :meth:`store_versions`, then read the versions to continue."""
+        if self.descriptor.read().get("versions_pending"):
+            self._swap_versions(self.spark.read.parquet(self.descriptor.versions_folder))
+        return self.read(partitions)
 
     def upsert(self, rows: DataFrame) -> list[int]:
         """Store rows over those with the same key and return the partitions rewritten.
@@ -173,6 +180,15 @@ class Table:
         if not stored["maintained"] or stored["partition"] != self._partition:
             raise WrongTableKind(f"{self.name} was not created to be loaded in this way")
 
+    def _swap_versions(self, versions: DataFrame) -> None:
+        """Doing this again, from any point, adds no version twice."""
+        is_closed = self.spec.partitioning.value() == CLOSED
+        closed = versions.where(is_closed)
+        if not closed.isEmpty():
+            self.append(closed.join(self.read([CLOSED]), list(self.spec.key), "left_anti"))
+        self.overwrite_partitions(versions.where(~is_closed))
+        self.descriptor.update(versions_pending=False)
+
     def _write(self, rows: DataFrame, reached: Collection[int] | None, overwrite: bool) -> None:
         """Write rows, giving each task its own range of ids above all stored ones.
 

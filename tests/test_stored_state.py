@@ -10,13 +10,15 @@ import pytest
 from barmart.operators.lookback import Lookback
 from barmart.plans import facts, late_bars, staging, tables
 from barmart.plans.dimensions import load_companies
-from barmart.plans.full import refresh_full, stored_marts
+from barmart.plans.full import refresh_full, snapshot_companies, stored_marts
 from barmart.plans.incremental import refresh_incremental
+from barmart.plans.marts import company_states
 from barmart.plans.records import set_aside_conflicts
 from barmart.plans.revisions import bars_as_known, store_bar_versions
 from barmart.quality.inspection import check_warehouse
 from barmart.schemas import INT, LONG, QUANTITY, STOCK_HISTORY, TEXT, schema
 from barmart.sources import warehouse as warehouse_module
+from barmart.sources.specs import CURRENT
 from barmart.sources.stored import NoSuchTable, StoredTables
 from barmart.sources.table import Table, WrongTableKind
 from barmart.sources.warehouse import Warehouse
@@ -133,6 +135,45 @@ def test_loads_leave_the_files_of_closed_versions_alone(spark, warehouse, die_wh
     assert versions == [(T1, T2, "first"), (T2, T3, "second"), (T3, None, "third")]
 
 
+def snapshot_profiles(warehouse, profiles, run_time):
+    snapshot_companies(warehouse, company_states(profiles, run_time))
+
+
+@pytest.mark.parametrize(
+    ("load", "spec", "period"),
+    [
+        (load_companies, tables.DIM_COMPANY, ("effective_date", "end_date")),
+        (snapshot_profiles, tables.COMPANY_SNAPSHOT, ("valid_from", "valid_to")),
+    ],
+    ids=["dimension", "snapshot"],
+)
+def test_current_versions_lost_in_mid_swap_come_back(
+    spark, warehouse, monkeypatch, load, spec, period
+):
+    def run(run_time, *profiles):
+        load(reopened(warehouse), frame(spark, "company_profile", list(profiles)), run_time)
+
+    def lose_old_files(table, rows):
+        nulls = ", ".join("NULL" for _ in spec.schema)
+        target = f"{table.name} PARTITION (part = {CURRENT})"
+        spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+        raise ConnectionError("died while swapping")
+
+    run(T1, ALPHA | {"ceo": "first"}, {"symbol": "GONE", "ceo": "last"})
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "overwrite_partitions", lose_old_files)
+        run(T2, ALPHA | {"ceo": "second"})
+    assert rows_of(warehouse.read(spec.name), "ceo") == [("first",)]
+
+    run(T3, ALPHA | {"ceo": "third"})
+    assert rows_of(warehouse.read(spec.name), "symbol", *period, "ceo") == [
+        ("AAA", T1, T2, "first"),
+        ("AAA", T2, T3, "second"),
+        ("AAA", T3, None, "third"),
+        ("GONE", T1, None, "last"),
+    ]
+
+
 def test_a_retry_with_repaired_sources_clears_only_its_own_conflicts(spark, warehouse):
     conflicting = frame(spark, "symbols", [*LISTINGS, ("BBB", "Beta", "Y")])
     for run_time in (T1, T2):
