@@ -2,7 +2,13 @@
 
 import pytest
 
-from barmart.quality.audits import audit_null_keys, audit_orphans, check_declared_keys
+from barmart.quality.audits import (
+    audit_null_keys,
+    audit_orphans,
+    audit_row_counts,
+    audit_warehouse,
+    check_declared_keys,
+)
 from barmart.quality.checks import (
     WARN,
     AcceptedRange,
@@ -82,6 +88,12 @@ def test_audits_count_a_null_key_as_an_orphan_too(broken_warehouse):
     assert rows_of(audit_orphans(broken_warehouse), *counts) == [("date_key", 2), ("symbol", 3)]
 
 
+def test_the_whole_audit_equals_its_three_parts(broken_warehouse):
+    parts = (audit_row_counts, audit_null_keys, audit_orphans)
+    expected = sorted(row for audit in parts for row in rows_of(audit(broken_warehouse)))
+    assert rows_of(audit_warehouse(broken_warehouse)) == expected
+
+
 def test_clean_and_quarantined_bars_together_are_the_input(spark, warehouse, awkward_dir):
     sources = Sources.in_folder(spark, awkward_dir)
     clean, quarantined = quarantine_bars(sources, warehouse)
