@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barmart.llm.frames import stage
 from barmart.llm.warc.reading import RECORD
+from barmart.runtime import release
 
 _CAPTURED_TYPES = ("response", "revisit", "resource")
 _COMPANION_TYPES = ("request", "metadata")
@@ -53,19 +54,26 @@ def metadata_field(name: str) -> Column:
 
 
 def _owners(records: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each ``record_id`` that has one, the ``owner`` that is the fewest links away."""
+    """For each ``record_id`` that has one, the ``owner`` that is the fewest links away.
+
+    A record passes on only the least of its captures. One that names a whole crawl would otherwise
+    pair each of them with all the others.
+    """
     named = records.select("record_id", F.explode("concurrent_to").alias("via"))
     links = named.union(named.select("via", "record_id"))
     captures = responses.select(F.col("record_id").alias("via"))
-    direct = links.join(captures, "via", "left_semi").selectExpr("record_id", "via AS owner")
+    to_captures = links.join(captures, "via", "left_semi")
+    direct = stage(to_captures.groupBy("record_id").agg(F.min("via").alias("owner")))
     indirect = (
         links.join(direct.withColumnRenamed("record_id", "via"), "via")
         .where("record_id != owner")
         .select("record_id", "owner")
     )
-    return stage(
+    owners = stage(
         direct.withColumn("hops", F.lit(1))
         .union(indirect.withColumn("hops", F.lit(2)))
         .groupBy("record_id")
         .agg(F.min(F.struct("hops", "owner"))["owner"].alias("owner"))
     )
+    release(direct)
+    return owners

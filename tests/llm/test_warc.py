@@ -6,12 +6,13 @@ from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from barmart.llm import queries
 from barmart.llm.warc.captures import assemble_captures, metadata_field
-from barmart.llm.warc.reading import read_records
+from barmart.llm.warc.reading import RECORD, read_records
 from barmart.llm.warc.writing import PAGE_ID_FIELD, write_archives
 from barmart.statements import statement_of
 from tests.llm.support import prose, with_clashing_columns
@@ -119,3 +120,15 @@ def test_the_query_on_built_tables(spark, tmp_path, rows):
 def test_the_sample_pages(spark, sample_dir):
     result = queries.archived_pages(spark, sample_dir)
     assert_matches_sql(result, sample_dir, statement_of(queries.archived_pages))
+
+
+def test_a_record_that_names_a_whole_crawl_goes_to_its_first_capture(spark):
+    names = [f"<page-{number:05}>" for number in range(30_000)]
+    records = [
+        *({"record_id": name, "record_type": "response"} for name in names),
+        {"record_id": "<crawl>", "record_type": "metadata", "concurrent_to": names},
+        {"record_id": "<seed>", "record_type": "request", "concurrent_to": ["<crawl>"]},
+    ]
+    captures = assemble_captures(spark.createDataFrame(pa.Table.from_pylist(records, RECORD)))
+    found = rows_of(captures, "capture_id", "requests.record_id", "metadata.record_id")
+    assert found == [(names[0], ["<seed>"], ["<crawl>"]), *((name, [], []) for name in names[1:])]
