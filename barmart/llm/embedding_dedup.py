@@ -7,9 +7,13 @@ it is the pair's first; links are thus counted exactly once without ever being s
 
 In crowded buckets, close copies first form cliques (:mod:`barmart.llm.cliques`). Links within a
 clique are counted from its size, and its members are compared only with vectors outside it.
+
+Every table copies a vector into several buckets. The tables are therefore searched a few at a time,
+and each pass frees its shuffles before the next begins.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ from barmart.operators.components import local_roots
 from barmart.runtime import release
 
 MIN_COSINE = 0.93
+TABLES_PER_PASS = 4
 
 
 def near_duplicate_vectors(
@@ -43,6 +48,7 @@ def near_duplicate_vectors(
     hashing: CrossPolytopeHash = CrossPolytopeHash(),
     block_size: int = BLOCK_SIZE,
     *,
+    tables_per_pass: int = TABLES_PER_PASS,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     group_column: str | None = None,
@@ -57,7 +63,11 @@ def near_duplicate_vectors(
     One that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Equal vectors are searched once and always link, so a repeated row links with its repeats. A
     null id is kept only in a component that has no other. Other columns are ignored.
+
+    Fewer ``tables_per_pass`` need less disk and more jobs, and give the same result.
     """
+    if tables_per_pass < 1:
+        raise ValueError("tables_per_pass must be at least 1")
     vector = F.col(vector_column)
     group = F.col(group_column) if group_column else F.lit(0)
     usable = group.isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
@@ -73,14 +83,15 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
         .withColumn("codes", _codes(F.col("vector"), hashing))
     )
-    found = _search(classes, min_cosine, hashing.tables, block_size)
+    parts = _search(classes, min_cosine, hashing.tables, tables_per_pass, block_size)
+    found = reduce(DataFrame.unionByName, parts)
     links = found.select(F.col("key").alias("source"), F.col("root").alias("target"))
     labelled = stage(
         with_component_ids(classes.select("key", "copies", "least_id"), links, "key").join(
             found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left"
         )
     )
-    release(classes, found)
+    release(classes, *parts)
 
     component = F.coalesce("component_id", "id")
     return rows.join(labelled, "key", "left").select(
@@ -107,35 +118,56 @@ def _codes(vector: Column, hashing: CrossPolytopeHash) -> Column:
     return codes(vector)
 
 
-def _search(classes: DataFrame, min_cosine: float, tables: int, block_size: int) -> DataFrame:
-    """Per tile or clique, a ``key``, the rows that it ``links`` with there and a ``root``; staged.
+def _search(
+    classes: DataFrame, min_cosine: float, tables: int, tables_per_pass: int, block_size: int
+) -> list[DataFrame]:
+    """Staged parts with, per tile or clique, a ``key``, its ``links`` there and a ``root``.
 
     Only keys go through the buckets at first; vectors follow where there is something to compare.
     """
     entries = _entries(classes, tables)
-    shared = shared_buckets(entries, F.bool_or("lives").alias("inhabited"))
-    buckets = shared.where("inhabited").drop("inhabited")
-    large = stage(buckets.where(F.col("size") > block_size).select("bucket"))
+    passes = [
+        entries.where(F.col("table").between(first, first + tables_per_pass - 1))
+        for first in range(0, tables, tables_per_pass)
+    ]
+    shared = [shared_buckets(in_pass, F.bool_or("lives").alias("inhabited")) for in_pass in passes]
+    large = reduce(DataFrame.union, shared).where(F.col("inhabited") & (F.col("size") > block_size))
+    large = stage(large.select("bucket"))
     crowded = stage(entries.join(large, "bucket", "left_semi"))
     cliques = find_cliques(crowded, classes, min_cosine)
-    contested = stage(_with_cores(buckets, crowded.join(cliques, "key")).where("size > core_size"))
+    cores = stage(_cores(crowded.join(cliques, "key")))
+    release(large, crowded)
 
+    parts = [_links_within_cliques(cliques, classes)]
     described = classes.select("key", "vector", "copies", "codes").join(cliques, "key", "left")
-    members = entries.join(contested.hint("shuffle_hash"), "bucket").join(described, "key")
+    for in_pass, buckets in zip(passes, shared, strict=True):
+        members = in_pass.join(_contested(buckets, cores).hint("shuffle_hash"), "bucket")
+        parts.append(_links_within_buckets(members.join(described, "key"), min_cosine, block_size))
+        release(buckets)
+    release(cliques, cores)
+    return parts
+
+
+def _links_within_cliques(cliques: DataFrame, classes: DataFrame) -> DataFrame:
+    followers = cliques.join(classes.select("key", "copies"), "key")
+    sizes = stage(followers.groupBy("clique").agg(F.sum("copies").alias("rows")))
+    sized = followers.join(sizes, "clique")
+    proved = stage(sized.selectExpr("key", "rows - copies AS links", "clique AS root"))
+    release(sizes)
+    return proved
+
+
+def _links_within_buckets(members: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+    codes_so_far = F.slice("codes", 1, (F.col("table") + 1) * F.col("probes"))
+    members = members.withColumn("codes", codes_so_far)
     core = Core(F.col("clique") == F.col("core"), F.col("core_size"))
     tiles = dealt_into_tiles(members, "key", block_size, core).drop("core", "core_size")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, batch_tiles in read_tiles(batches):
-            yield _verified(batch, batch_tiles, min_cosine, tables)
+            yield _verified(batch, batch_tiles, min_cosine)
 
-    compared = tiles.mapInArrow(verify, "key binary, links long, root binary")
-    followers = cliques.join(classes.select("key", "copies"), "key")
-    sizes = stage(followers.groupBy("clique").agg(F.sum("copies").alias("rows")))
-    proved = followers.join(sizes, "clique").selectExpr("key", "rows - copies", "clique")
-    found = stage(compared.union(proved))
-    release(shared, large, crowded, cliques, contested, sizes)
-    return found
+    return stage(tiles.mapInArrow(verify, "key binary, links long, root binary"))
 
 
 def _entries(classes: DataFrame, tables: int) -> DataFrame:
@@ -149,25 +181,29 @@ def _entries(classes: DataFrame, tables: int) -> DataFrame:
     table = (F.col("slot") / F.col("probes")).cast("int")
     return probed.select(
         "key",
+        "probes",
         table.alias("table"),
         (F.col("slot") % F.col("probes") == 0).alias("lives"),
         F.xxhash64("space", table, "code").alias("bucket"),
     )
 
 
-def _with_cores(buckets: DataFrame, followers: DataFrame) -> DataFrame:
-    """Add each bucket's ``core``, the clique with the most members there, and ``core_size``."""
+def _cores(followers: DataFrame) -> DataFrame:
+    """Each ``bucket``'s ``core``, the clique with the most members there, and ``core_size``."""
     present = followers.groupBy("bucket", "clique").count().toDF("bucket", "core", "core_size")
     cores = present.groupBy("bucket").agg(F.max(F.struct("core_size", "core")).alias("largest"))
-    return buckets.join(cores.select("bucket", "largest.*"), "bucket", "left").fillna(0)
+    return cores.select("bucket", "largest.*")
+
+
+def _contested(buckets: DataFrame, cores: DataFrame) -> DataFrame:
+    """The buckets that have an inhabitant, and some member outside their core."""
+    inhabited = buckets.where("inhabited").drop("inhabited")
+    return inhabited.join(cores, "bucket", "left").fillna(0).where("size > core_size")
 
 
-def _verified(
-    batch: pa.RecordBatch, tiles: list[Tile], min_cosine: float, tables: int
-) -> pa.RecordBatch:
+def _verified(batch: pa.RecordBatch, tiles: list[Tile], min_cosine: float) -> pa.RecordBatch:
     directions, codes = unit_vectors(batch["vector"]), padded_matrix(batch["codes"])
-    probes = pc.list_value_length(batch["codes"]).to_numpy() // tables
-    table, copies = batch["table"].to_numpy(), batch["copies"].to_numpy()
+    table, probes, copies = (batch[name].to_numpy() for name in ("table", "probes", "copies"))
     lives = batch["lives"].to_numpy(zero_copy_only=False)
     clique = pc.coalesce(batch["clique"], batch["key"]).dictionary_encode().indices.to_numpy()
     links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))

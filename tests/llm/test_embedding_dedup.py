@@ -69,13 +69,14 @@ def test_the_query_finds_every_link_of_each_label(spark, vectors, tmp_path):
     assert_matches_sql(result, tmp_path, statement_of(queries.embedding_duplicates))
 
 
-def test_each_candidate_pair_counts_once_across_tables_probes_and_tiles(spark, vectors):
+@pytest.mark.parametrize("per_pass", [2, 3])
+def test_each_candidate_pair_counts_once_across_tables_probes_and_tiles(spark, vectors, per_pass):
     weak = CrossPolytopeHash(tables=3, hashes=2, probes=5)
     codes, directions = weak.codes(units(vectors)), units(vectors)
     near, candidates = directions @ directions.T >= 0.93, meet(codes[:, None], codes[None])
     assert (near & ~candidates).any()
     embeddings = embeddings_of(spark, [(n, v.tolist(), None) for n, v in enumerate(vectors)])
-    found = near_duplicate_vectors(embeddings, hashing=weak, block_size=8)
+    found = near_duplicate_vectors(embeddings, hashing=weak, block_size=8, tables_per_pass=per_pass)
     assert rows_of(found) == expected_rows(near & candidates)
 
 
