@@ -86,6 +86,14 @@ def matching_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return near.join(others, list(keys), "left_semi")
 
 
+def join_sparse(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that shuffles few of the rows without a match."""
+    if is_small(rows):
+        return rows.join(others, list(keys), "left")
+    near, rest = split_by_keys(rows, others, keys)
+    return near.join(others, list(keys), "left").unionByName(rest, allowMissingColumns=True)
+
+
 def join_current_version(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Give every row, however old, today's version of its key; rows without one are dropped."""
     return rows.join(dimension.where("is_current").drop("is_current"), key)

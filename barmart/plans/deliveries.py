@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from barmart.functions.dates import audit_timestamp, date_key
 from barmart.operators.dedup import bar_keys, daily_bars, dedup_max, keyed
+from barmart.operators.joins import matching_rows
 from barmart.operators.merge import assert_unique, is_change, merge_changed, merge_insert_only
 from barmart.operators.ranking import identity_key
 from barmart.plans.tables import BARS, CORRECTED_BARS, FACT_IDS, FACT_KEY, STAMPED_BARS
 from barmart.runtime import materialize, materialized
 from barmart.schemas import BAR_KEY, MEASURES
+from barmart.sizing import is_small
+from barmart.sources.table import COMPRESSION, Table
 from barmart.sources.warehouse import Warehouse
 
 
@@ -40,7 +43,7 @@ def absorb_delivery(warehouse: Warehouse, raw: DataFrame) -> list[int]:
 def store_stamped_bars(warehouse: Warehouse, bars: DataFrame, run_time: datetime) -> None:
     """Make the first load of the table that :func:`merge_stamped_bars` maintains."""
     stamped = assert_unique(bars, BAR_KEY).withColumn("load_time", audit_timestamp(run_time))
-    warehouse.table(STAMPED_BARS).overwrite_partitions(stamped)
+    _store_first(warehouse.table(STAMPED_BARS), stamped)
 
 
 def merge_stamped_bars(warehouse: Warehouse, bars: DataFrame, run_time: datetime) -> DataFrame:
@@ -50,8 +53,9 @@ def merge_stamped_bars(warehouse: Warehouse, bars: DataFrame, run_time: datetime
     ``bars`` repeats a key.
     """
     table = warehouse.table(STAMPED_BARS)
-    stored = table.read(table.partitions_of(bars))
-    outcomes = materialize(merge_changed(stored, bars, BAR_KEY, run_time, keep_absent=False))
+    stored = matching_rows(table.read(table.partitions_of(bars)), bars, BAR_KEY)
+    merged = merge_changed(stored, bars, BAR_KEY, run_time, keep_absent=False)
+    outcomes = materialize(merged, COMPRESSION)
     table.upsert(outcomes.where(is_change()))
     return outcomes.select(*BAR_KEY, "action")
 
@@ -88,3 +92,9 @@ def register_fact_ids(warehouse: Warehouse, raw: DataFrame, run: int) -> None:
     with materialized(facts.join(table.read(), list(FACT_KEY), "left_anti")) as unnumbered:
         numbered = identity_key(unnumbered, table.highest("fact_id"))
         table.append(numbered.withColumn("run", F.lit(run)))
+
+
+def _store_first(table: Table, bars: DataFrame) -> None:
+    """Many bars are written by the tasks that collapsed them."""
+    target = table if is_small(bars) else table.without_regrouping()
+    target.overwrite_partitions(bars)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.dates import month_key
 from barmart.operators.dedup import daily_bars
+from barmart.operators.joins import join_sparse
 from barmart.operators.lookback import Lookback, Mode
 from barmart.operators.merge import ABSENT
 from barmart.operators.metrics import CLOSE_METRICS
@@ -280,7 +281,7 @@ def merge_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = deliveries.merge_stamped_bars(warehouse, delivered, SECOND_RUN)
     deliveries.merge_stamped_bars(warehouse, delivered, SECOND_RUN)
     stored = warehouse.table(tables.STAMPED_BARS).read()
-    merged = stored.join(actions, list(BAR_KEY), "left")
+    merged = join_sparse(stored, actions, BAR_KEY)
     return merged.select(*stored.columns, "action").fillna({"action": ABSENT})
 
 

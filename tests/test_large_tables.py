@@ -77,6 +77,7 @@ def assert_right(name, result, folder):
     ("name", "shuffles_per_bar"),
     [
         ("refresh_stream", 2),
+        ("merge_changed", 1.5),
     ],
 )
 def test_large_writes_seldom_shuffle_a_bar(spark, market_dir, monkeypatch, name, shuffles_per_bar):
@@ -120,3 +121,11 @@ def test_overlapping_writes_put_the_settings_back_though_they_fail(spark):
         assert spark.conf.getAll == during != before
         raise ConnectionError("died while writing")
     assert spark.conf.getAll == before
+
+
+@pytest.mark.usefixtures("large")
+def test_a_sparse_join_leaves_unmatched_rows_in_place(spark):
+    rows, others = spark.range(5000), spark.range(0, 6000, 100).selectExpr("id", "-id AS value")
+    joined = joins.join_sparse(rows, others.hint("merge"), ["id"])
+    assert shuffled_rows(joined) < 500
+    assert rows_of(joined) == rows_of(rows.join(others, "id", "left"))
