@@ -28,6 +28,7 @@ from barmart.plans import (
 from barmart.runtime import materialize
 from barmart.sample_runs import BACKFILL_RANGE, FIRST_RUN, SECOND_RUN
 from barmart.schemas import BAR_KEY, MEASURES, QUANTITY
+from barmart.sizing import deal_by
 from barmart.sources.catalog import Sources, first_delivery, latest_extract, latest_rows
 from barmart.sources.stored import StoredTables
 from barmart.sources.warehouse import Warehouse
@@ -193,7 +194,8 @@ def refresh_incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame
     fact, companies = (warehouse.table(spec).read() for spec in (tables.FACT, tables.DIM_COMPANY))
     versions = companies.groupBy("symbol").agg(F.count_if("is_current").alias("current_versions"))
     return (
-        fact.groupBy("symbol")
+        deal_by(fact.select("symbol", "fact_id", "close"), "symbol")
+        .groupBy("symbol")
         .agg(
             F.count("*").alias("fact_rows"),
             F.count_distinct("fact_id").alias("fact_ids"),
