@@ -80,6 +80,7 @@ def assert_right(name, result, folder):
         ("merge_changed", 1.5),
         ("refresh_incremental_restart", 3.5),
         ("backfill_fact_range", 1.5),
+        ("refresh_incremental", 2.5),
     ],
 )
 def test_large_writes_seldom_shuffle_a_bar(spark, market_dir, monkeypatch, name, shuffles_per_bar):
