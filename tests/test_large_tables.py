@@ -81,6 +81,7 @@ def assert_right(name, result, folder):
         ("refresh_incremental_restart", 3.5),
         ("backfill_fact_range", 1.5),
         ("refresh_incremental", 2.5),
+        ("fact_incremental", 2.5),
     ],
 )
 def test_large_writes_seldom_shuffle_a_bar(spark, market_dir, monkeypatch, name, shuffles_per_bar):
