@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmart.operators.dedup import dedup_max
+from barmart.operators.dedup import collapse_bars
 from barmart.plans.tables import LOADED_LINES, QUARANTINED_LINES, STAGING_BARS
 from barmart.quality.profiling import column_profile
 from barmart.runtime import concurrently, materialized
-from barmart.schemas import BAR_KEY, SOURCE_SCHEMAS, STOCK_HISTORY, VENDOR_SOURCES
+from barmart.schemas import SOURCE_SCHEMAS, STOCK_HISTORY, VENDOR_SOURCES
 from barmart.sources.catalog import Sources
 from barmart.sources.lines import LOADED, parse_bar_lines
 from barmart.sources.table import Table
@@ -23,7 +23,7 @@ def staging_view(sources: Sources, name: str) -> DataFrame:
     collapse to one per symbol and date, where a null symbol or date is a key like any other.
     """
     is_bars = name == "stock_history"
-    rows = dedup_max(sources[name], BAR_KEY, _STAGED_MEASURES) if is_bars else sources.whole(name)
+    rows = collapse_bars(sources[name], _STAGED_MEASURES) if is_bars else sources.whole(name)
     rows.createOrReplaceTempView(f"stg_{name}")
     return rows
 

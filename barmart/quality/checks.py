@@ -13,6 +13,10 @@ from typing import Any, ClassVar
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from barmart.operators.joins import join_lookup
+from barmart.runtime import scratch_scope
+from barmart.sizing import is_small
+
 logger = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
@@ -109,6 +113,15 @@ class Unique(ValueCheck):
 
     kind = "unique"
 
+    def failing(self, tables: Tables) -> DataFrame:
+        """Of a large table, hashes are counted first, and values only where their hash repeats."""
+        rows = tables[self.table].select(self.column).dropna()
+        if not is_small(rows):
+            hashed = rows.withColumn("_hash", F.xxhash64(self.column))
+            repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+            rows = join_lookup(hashed, repeated, ["_hash"], "left_semi")
+        return super().failing({**tables, self.table: rows})
+
     def offenders(self, values: DataFrame, tables: Tables) -> DataFrame:
         return values.where(F.col("row_count") > 1)
 
@@ -191,7 +204,8 @@ def run_checks(checks: Sequence[Check], tables: Tables, strict: bool = False) ->
     Raises:
         ChecksFailed: If ``strict`` and a check of severity ``error`` failed.
     """
-    results = sorted(check_report(checks, tables).collect())
+    with scratch_scope():
+        results = sorted(check_report(checks, tables).collect())
     failed = [result for result in results if not result.passed]
     if failed:
         logger.warning("failed checks: %s", "; ".join(_describe(result) for result in failed))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from barmart import sizing
 from barmart.operators import dedup, joins
+from barmart.quality.checks import Unique
 from barmart.registry import ready_made_queries
 from barmart.schemas import BAR_KEY, COMPANY_PROFILE, MEASURES
 from barmart.statements import statement_of
@@ -82,6 +83,7 @@ def assert_right(name, result, folder):
         ("backfill_fact_range", 1.5),
         ("refresh_incremental", 2.5),
         ("fact_incremental", 2.5),
+        ("refresh_full_second_run", 2.5),
     ],
 )
 def test_large_writes_seldom_shuffle_a_bar(spark, market_dir, monkeypatch, name, shuffles_per_bar):
@@ -133,3 +135,11 @@ def test_a_sparse_join_leaves_unmatched_rows_in_place(spark):
     joined = joins.join_sparse(rows, others.hint("merge"), ["id"])
     assert shuffled_rows(joined) < 500
     assert rows_of(joined) == rows_of(rows.join(others, "id", "left"))
+
+
+@pytest.mark.usefixtures("large")
+def test_only_values_whose_hash_repeats_are_shuffled_to_check_uniqueness(spark):
+    ids = frame(spark, "id string", [(str(n),) for n in (*range(5000), 7, 7)] + [(None,)] * 2)
+    repeated = Unique("ids", "id").failing({"ids": ids})
+    assert shuffled_rows(repeated) < 10
+    assert rows_of(repeated) == [("7", 3)]
