@@ -9,6 +9,7 @@ from barmart.functions.keys import any_of
 from barmart.functions.trading_days import TradingCalendar
 from barmart.operators.metrics import by_date, previous
 from barmart.schemas import QUANTITY
+from barmart.sizing import deal_by
 
 GRAINS = ("week", "month", "quarter", "year")
 YEAR_SPAN_DAYS = 364
@@ -101,14 +102,11 @@ def range_52_week(bars: DataFrame, span_days: int = YEAR_SPAN_DAYS) -> DataFrame
     """
     high, low, carried = F.col("high"), F.col("low"), F.col("carried")
     day = F.unix_date("date")
+    positive = bars.select(
+        "symbol", "date", F.when(high > 0, high).alias("high"), F.when(low > 0, low).alias("low")
+    )
     copies = (
-        bars.select(
-            "symbol",
-            "date",
-            F.when(high > 0, high).alias("high"),
-            F.when(low > 0, low).alias("low"),
-        )
-        .repartition("symbol")
+        deal_by(positive, "symbol")
         .withColumn("carried", F.explode(F.lit([False, True])))
         .withColumn("block", F.floor(day / span_days) + carried.cast("int"))
         .withColumn("offset", F.pmod(day, F.lit(span_days)))

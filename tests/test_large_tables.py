@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -143,3 +144,12 @@ def test_only_values_whose_hash_repeats_are_shuffled_to_check_uniqueness(spark):
     repeated = Unique("ids", "id").failing({"ids": ids})
     assert shuffled_rows(repeated) < 10
     assert rows_of(repeated) == [("7", 3)]
+
+
+@pytest.mark.parametrize("name", ["range_52_week"])
+def test_more_bars_get_more_tasks_not_larger_ones(spark, market_dir, monkeypatch, name):
+    stored = Path(market_dir, "stock_history.parquet").stat().st_size
+    monkeypatch.setattr(sizing, "TASK_BYTES", stored // 40)
+    result = QUERIES[name](spark, market_dir)
+    assert result.rdd.getNumPartitions() >= 40
+    assert_right(name, result, market_dir)
