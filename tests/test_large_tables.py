@@ -86,6 +86,7 @@ def assert_right(name, result, folder):
         ("fact_incremental", 2.5),
         ("refresh_full_second_run", 2.5),
         ("refresh_incremental_date_key", 1.5),
+        ("fact_incremental_date_key", 1.5),
     ],
 )
 def test_large_writes_seldom_shuffle_a_bar(spark, market_dir, monkeypatch, name, shuffles_per_bar):
