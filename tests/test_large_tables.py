@@ -87,6 +87,7 @@ def assert_right(name, result, folder):
         ("refresh_full_second_run", 2.5),
         ("refresh_incremental_date_key", 1.5),
         ("fact_incremental_date_key", 1.5),
+        ("audit_warehouse", 1.5),
     ],
 )
 def test_large_writes_seldom_shuffle_a_bar(spark, market_dir, monkeypatch, name, shuffles_per_bar):
