@@ -62,7 +62,7 @@ def merge_stamped_bars(warehouse: Warehouse, bars: DataFrame, run_time: datetime
 
 def store_uncorrected_bars(warehouse: Warehouse, bars: DataFrame) -> None:
     """Make the first load of the table that :func:`apply_corrections` maintains."""
-    warehouse.table(CORRECTED_BARS).overwrite_partitions(bars.withColumn("deliveries", F.lit(0)))
+    _store_first(warehouse.table(CORRECTED_BARS), bars.withColumn("deliveries", F.lit(0)))
 
 
 def apply_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -71,18 +71,20 @@ def apply_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
     The table remembers which delivery won, so the pieces of a feed may be applied in any order.
     Each piece must be applied once, or its rows are counted again in ``deliveries``.
     """
-    table = warehouse.table(CORRECTED_BARS)
     delivered = keyed(feed).withColumn("deliveries", F.lit(1))
-    stored = table.read(table.partitions_of(delivered))
-    table.overwrite_partitions(
-        stored.unionByName(delivered)
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.max(F.struct("arrived_at", "feed_id", *MEASURES)).alias("latest"),
-            F.sum("deliveries").alias("deliveries"),
+
+    def corrected(stored: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(delivered)
+            .groupBy(*BAR_KEY)
+            .agg(
+                F.max(F.struct("arrived_at", "feed_id", *MEASURES)).alias("latest"),
+                F.sum("deliveries").alias("deliveries"),
+            )
+            .select(*BAR_KEY, "latest.*", "deliveries")
         )
-        .select(*BAR_KEY, "latest.*", "deliveries")
-    )
+
+    warehouse.table(CORRECTED_BARS).revise(delivered, corrected)
 
 
 def register_fact_ids(warehouse: Warehouse, raw: DataFrame, run: int) -> None:
