@@ -34,7 +34,7 @@ def absorb_delivery(warehouse: Warehouse, raw: DataFrame) -> list[int]:
     table = warehouse.table(BARS)
     delivered = daily_bars(raw)
     stored = table.read(table.partitions_of(keyed(raw)))
-    known = stored.join(delivered, list(BAR_KEY), "left_semi")
+    known = matching_rows(stored, delivered, BAR_KEY)
     combined = dedup_max(known.unionByName(delivered), BAR_KEY, MEASURES)
     with materialized(merge_changed(known, combined, BAR_KEY).where(is_change())) as changes:
         return table.upsert(changes)
