@@ -151,7 +151,7 @@ def test_only_values_whose_hash_repeats_are_shuffled_to_check_uniqueness(spark):
     assert rows_of(repeated) == [("7", 3)]
 
 
-@pytest.mark.parametrize("name", ["range_52_week"])
+@pytest.mark.parametrize("name", ["range_52_week", "implausible_bars"])
 def test_more_bars_get_more_tasks_not_larger_ones(spark, market_dir, monkeypatch, name):
     stored = Path(market_dir, "stock_history.parquet").stat().st_size
     monkeypatch.setattr(sizing, "TASK_BYTES", stored // 40)
