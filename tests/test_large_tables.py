@@ -90,6 +90,7 @@ def assert_right(name, result, folder):
         ("audit_warehouse", 1.5),
         ("merge_latest_delivery", 1.5),
         ("materialize_bars_by_month", 2.5),
+        ("refresh_incremental_first_load", 1.5),
     ],
 )
 def test_large_writes_seldom_shuffle_a_bar(spark, market_dir, monkeypatch, name, shuffles_per_bar):
