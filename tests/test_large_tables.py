@@ -19,7 +19,7 @@ from tests.awkward import write_tables
 from tests.support import assert_matches_sql, assert_unique_ids, flat_bars, frame, rows_of
 
 QUERIES = ready_made_queries()
-SYMBOLS, DAYS = "ABCDEFGHIJKL", 400
+SYMBOLS, DAYS, WEEKDAYS = "ABCDEFGHIJKL", 400, 286
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +91,7 @@ def assert_right(name, result, folder):
         ("merge_latest_delivery", 1.5),
         ("materialize_bars_by_month", 2.5),
         ("refresh_incremental_first_load", 1.5),
+        ("refresh_full", 1.5),
     ],
 )
 def test_large_writes_seldom_shuffle_a_bar(spark, market_dir, monkeypatch, name, shuffles_per_bar):
@@ -103,7 +104,9 @@ def test_large_writes_seldom_shuffle_a_bar(spark, market_dir, monkeypatch, name,
 
     monkeypatch.setattr(DataFrameWriter, "insertInto", counting)
     assert_right(name, QUERIES[name](spark, market_dir), market_dir)
-    assert 1 <= sum(shuffled) / (len(SYMBOLS) * DAYS) < shuffles_per_bar
+    # A rebuild drops the weekends before its shuffle.
+    loaded_days = WEEKDAYS if name == "refresh_full" else DAYS
+    assert loaded_days <= sum(shuffled) / len(SYMBOLS) < shuffles_per_bar * loaded_days
 
 
 @pytest.mark.usefixtures("large")
