@@ -14,9 +14,10 @@ from barmart.operators import dedup, joins
 from barmart.quality.checks import Unique
 from barmart.registry import ready_made_queries
 from barmart.schemas import BAR_KEY, COMPANY_PROFILE, MEASURES
+from barmart.sources.specs import BY_MONTH, TableSpec
 from barmart.statements import statement_of
 from tests.awkward import write_tables
-from tests.support import assert_matches_sql, assert_unique_ids, flat_bars, frame, rows_of
+from tests.support import assert_matches_sql, assert_unique_ids, flat_bars, frame, rows_of, settings
 
 QUERIES = ready_made_queries()
 SYMBOLS, DAYS, WEEKDAYS = "ABCDEFGHIJKL", 400, 286
@@ -162,3 +163,51 @@ def test_more_bars_get_more_tasks_not_larger_ones(spark, market_dir, monkeypatch
     result = QUERIES[name](spark, market_dir)
     assert result.rdd.getNumPartitions() >= 40
     assert_right(name, result, market_dir)
+
+
+def test_a_full_filter_still_passes_over_rows_outside_the_delivered_span(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    rows = frame(spark, "symbol string, day int", [("A", day) for day in range(1000)])
+    others = rows.where("day BETWEEN 300 AND 599")
+    near, rest = joins.split_by_keys(rows, others, ["symbol", "day"])
+    assert rows_of(near) == rows_of(others)
+    assert rows_of(near.union(rest)) == rows_of(rows)
+
+
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS], ids=["full filter", "sparse filter"])
+def test_unmatched_rows_keep_repeated_and_null_keys(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    keys = [(symbol, day) for symbol in ("A", "B", None) for day in (None, *range(98))]
+    rows = frame(spark, "symbol string, day bigint", keys * 2)
+    others = frame(spark, "symbol string, day int", keys[::3] * 2 + [("C", 1)])
+    unmatched = joins.unmatched_rows(rows, others, rows.columns)
+    assert rows_of(unmatched) == rows_of(rows.join(others, rows.columns, "left_anti"))
+
+
+@pytest.mark.usefixtures("large")
+def test_a_large_upsert_shuffles_keys_and_not_whole_rows(spark, warehouse, monkeypatch):
+    def notes(days, letter):
+        rows = [("A", date(2024, 1, 1) + timedelta(day), letter * 10_000) for day in days]
+        return frame(spark, "symbol string, date date, note string", rows)
+
+    stored, sent = notes(range(300), "a"), notes(range(100, 320), "b")
+    table = warehouse.table(TableSpec("notes", stored.schema, BAR_KEY, BY_MONTH))
+    table.append(stored)
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def noting_plan(writer, name, overwrite):
+        plans.append(final_plan(writer._df))
+        insert(writer, name, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", noting_plan)
+    assert table.upsert(sent) == list(range(202404, 202412))
+    units = re.findall(r"ShuffleQueryStage .*sizeInBytes=[\d.]+ (\w+)", plans[0])
+    assert units and set(units) <= {"B", "KiB"}
+    assert rows_of(table.read()) == rows_of(notes(range(100), "a").union(sent))
+
+
+@pytest.mark.usefixtures("large")
+def test_a_backfill_is_right_when_it_outgrows_the_sessions_shuffles(spark, market_dir):
+    name = "backfill_fact_range"
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert_right(name, QUERIES[name](spark, market_dir), market_dir)
