@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.runtime import materialize
-from barmart.sizing import is_small
+from barmart.sizing import deal_by, is_small
 
 # A lookup is broadcast only if it measures at most this many bytes.
 BROADCAST_BYTES = 32 * 2**20
@@ -126,6 +126,15 @@ def join_sparse(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return near.join(others, list(keys), "left").unionByName(rest, allowMissingColumns=True)
 
 
+def join_in_place(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a lookup to rows that are dealt out by ``key``, leaving the rows where they are.
+
+    If both sides already lie by the key, Spark moves the one with fewer tasks, however large it is.
+    It spares the rows only if the lookup ends in a shuffle of its own.
+    """
+    return rows.join(lookup if is_small(rows) else deal_by(lookup, key, like=rows), key, how)
+
+
 def join_current_version(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Give every row, however old, today's version of its key; rows without one are dropped."""
     return rows.join(dimension.where("is_current").drop("is_current"), key)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.dates import audit_timestamp, date_key, month_of
 from barmart.operators.dedup import daily_bars, sole_columns
+from barmart.operators.joins import join_in_place
 from barmart.operators.lookback import Lookback, above_mark
 from barmart.operators.merge import merge_changed
 from barmart.plans.tables import FACT, FACT_FIGURES, FACT_KEY
@@ -32,7 +33,7 @@ class PlannedLoad(NamedTuple):
 def with_profile(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``company_id`` and today's figures; nulls unless the symbol has exactly one profile."""
     figures = sole_columns(profiles, FACT_FIGURES).withColumn("company_id", F.col("symbol"))
-    return bars.join(figures, "symbol", "left")
+    return join_in_place(bars, figures, "symbol", "left")
 
 
 def fact_rows(bars: DataFrame, profiles: DataFrame | None) -> DataFrame:

@@ -48,9 +48,12 @@ def outgrows_shuffle(rows: DataFrame) -> bool:
     return tasks_for(rows) > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def deal_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys``, none of which may be hot, into as many tasks as the data calls for."""
-    tasks = tasks_for(rows)
+def deal_by(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
+    """Shuffle by ``keys``, none of which may be hot, into as many tasks as the data calls for.
+
+    Rows that are to meet others name those as ``like``, and get as many tasks as they do.
+    """
+    tasks = tasks_for(rows if like is None else like)
     if tasks == 1:
         return rows.repartition(*keys)
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

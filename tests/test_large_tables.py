@@ -211,3 +211,36 @@ def test_a_backfill_is_right_when_it_outgrows_the_sessions_shuffles(spark, marke
     name = "backfill_fact_range"
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         assert_right(name, QUERIES[name](spark, market_dir), market_dir)
+
+
+@pytest.fixture
+def wide_session(spark):
+    """No table is small enough to broadcast, and plain shuffles have more tasks than the bars."""
+    wanted = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 5),
+    }
+    with settings(spark, wanted):
+        yield
+
+
+@pytest.mark.usefixtures("large", "wide_session")
+@pytest.mark.parametrize(
+    ("name", "shuffles_per_bar"),
+    [
+        ("refresh_incremental", 2.5),
+    ],
+)
+def test_facts_are_not_shuffled_to_meet_their_profiles(
+    spark, market_dir, monkeypatch, name, shuffles_per_bar
+):
+    shuffled, insert = [], DataFrameWriter.insertInto
+
+    def counting(writer, table, overwrite):
+        if table.endswith("fact_stock_history`"):
+            shuffled.append(shuffled_rows(writer._df))
+        insert(writer, table, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", counting)
+    assert_right(name, QUERIES[name](spark, market_dir), market_dir)
+    assert WEEKDAYS <= sum(shuffled) / len(SYMBOLS) < shuffles_per_bar * DAYS
