@@ -29,16 +29,21 @@ def keyed(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
 
 
-def daily_bars(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def daily_bars(
+    raw: DataFrame, measures: Sequence[str] = MEASURES, like: DataFrame | None = None
+) -> DataFrame:
     """One bar per non-null symbol and date, each measure at its greatest delivered value."""
-    return collapse_bars(keyed(raw), measures)
+    return collapse_bars(keyed(raw), measures, like)
 
 
-def collapse_bars(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
+def collapse_bars(
+    raw: DataFrame, measures: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """:func:`dedup_max` by symbol and date, where null is a key like any other.
 
     A large table is dealt out by symbol, so that the windows and joins that follow need no shuffle
-    of their own. Only the bars of hot symbols are shuffled twice.
+    of their own. Only the bars of hot symbols are shuffled twice. For ``like``, see
+    :func:`barmart.sizing.deal_by`.
     """
     rows = raw.select(*BAR_KEY, *measures)
     if not is_small(rows):
@@ -46,7 +51,7 @@ def collapse_bars(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
         hot = F.broadcast(sizes.where(F.col("count") > HOT_SYMBOL_ROWS).select("_hot"))
         is_hot = F.col("symbol").eqNullSafe(F.col("_hot"))
         thinned = dedup_max(rows.join(hot, is_hot, "left_semi"), BAR_KEY, measures)
-        rows = deal_by(rows.join(hot, is_hot, "left_anti").union(thinned), "symbol")
+        rows = deal_by(rows.join(hot, is_hot, "left_anti").union(thinned), "symbol", like=like)
     return dedup_max(rows, BAR_KEY, measures)
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.dates import date_key, date_literal, first_date_from
-from barmart.operators.dedup import bar_keys, daily_bars
+from barmart.operators.dedup import daily_bars, keyed
 from barmart.operators.joins import join_lookup
 from barmart.operators.metrics import CONTEXT_ROWS, with_close_metrics, with_context_from
-from barmart.schemas import BAR_KEY
+from barmart.schemas import BAR_KEY, MEASURES
 
 RESTATEMENT_DAYS = 89
 
@@ -74,8 +74,10 @@ class Lookback:
             short = _short_of_context(raw.where(is_recent), start)
             distant = join_lookup(earlier.where(~is_recent), short, ["symbol"], "left_semi")
             earlier = earlier.where(is_recent).union(distant)
-        bars = daily_bars(raw.where(day >= date_literal(start))).unionByName(
-            daily_bars(earlier, ["close"]), allowMissingColumns=True
+        # Dealt out alike, the two parts need no further shuffle to meet in a symbol's window.
+        restated = raw.where(day >= date_literal(start))
+        bars = daily_bars(restated, MEASURES, raw).unionByName(
+            daily_bars(earlier, ["close"], raw), allowMissingColumns=True
         )
         return with_context_from(bars, start)
 
@@ -86,10 +88,18 @@ class Lookback:
 
 
 def _short_of_context(recent: DataFrame, start: date) -> DataFrame:
-    """The symbols that have bars from ``start`` on, and too few ``recent`` ones before it."""
-    is_context = F.col("date") < date_literal(start)
-    is_short = (F.count_if(is_context) < CONTEXT_ROWS) & ~F.bool_and(is_context)
-    symbols = bar_keys(recent).groupBy("symbol").agg(is_short.alias("is_short"))
+    """The symbols that have bars from ``start`` on, and too few ``recent`` ones before it.
+
+    Each day of the context is one bit, so a symbol's rows combine into one before the shuffle.
+    """
+    age = F.date_diff(date_literal(start), "date") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), age % 64)
+    words = (
+        F.bit_or(F.when(age.between(first, first + 63), bit).otherwise(0))
+        for first in range(0, CONTEXT_DAYS, 64)
+    )
+    is_short = (sum(map(F.bit_count, words)) < CONTEXT_ROWS) & F.bool_or(age < 0)
+    symbols = keyed(recent).groupBy("symbol").agg(is_short.alias("is_short"))
     return symbols.where("is_short").select("symbol")
 
 

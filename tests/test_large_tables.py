@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from barmart import sizing
-from barmart.operators import dedup, joins
+from barmart.operators import dedup, joins, lookback
 from barmart.quality.checks import Unique
 from barmart.registry import ready_made_queries
 from barmart.schemas import BAR_KEY, COMPANY_PROFILE, MEASURES
@@ -229,6 +229,7 @@ def wide_session(spark):
     ("name", "shuffles_per_bar"),
     [
         ("refresh_incremental", 2.5),
+        ("fact_incremental", 2.5),
     ],
 )
 def test_facts_are_not_shuffled_to_meet_their_profiles(
@@ -244,3 +245,23 @@ def test_facts_are_not_shuffled_to_meet_their_profiles(
     monkeypatch.setattr(DataFrameWriter, "insertInto", counting)
     assert_right(name, QUERIES[name](spark, market_dir), market_dir)
     assert WEEKDAYS <= sum(shuffled) / len(SYMBOLS) < shuffles_per_bar * DAYS
+
+
+def test_restated_bars_and_their_context_meet_in_one_shuffle(spark, monkeypatch):
+    least = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(sizing, "tasks_for", lambda rows: least + len(rows.inputFiles()))
+    bars = flat_bars("A", [1] * 268, date(2024, 1, 1))
+    in_reach = lookback.Lookback().bars_in_reach(frame(spark, "stock_history", bars), 20240924)
+    assert len(bars) <= shuffled_rows(in_reach) < 1.5 * len(bars)
+    assert rows_of(in_reach, *BAR_KEY) == [bar[:2] for bar in bars[-(89 + 90) :]]
+
+
+def test_days_of_context_are_counted_once_without_shuffling_each(spark):
+    start = date(2024, 7, 1)
+    days = [start - timedelta(age) for age in range(lookback.CONTEXT_DAYS + 1)]
+    traded = {"enough": days[::2], "short": days[:89] * 2, "new": days[:1], "gone": days[1:9]}
+    rows = [(symbol, day) for symbol, dates in traded.items() for day in dates] + [(None, start)]
+    recent = frame(spark, "symbol string, date date", rows).coalesce(2)
+    short = lookback._short_of_context(recent, start)
+    assert shuffled_rows(short) < 10
+    assert rows_of(short) == [("new",), ("short",)]
