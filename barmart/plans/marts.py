@@ -17,7 +17,7 @@ from barmart.functions.keys import surrogate_key
 from barmart.functions.prices import intraday_change, intraday_return
 from barmart.functions.trading_days import TradingCalendar
 from barmart.operators.dedup import sole_columns, sole_rows
-from barmart.operators.joins import join_current_version
+from barmart.operators.joins import join_current_version, join_in_place
 from barmart.operators.metrics import ADJCLOSE_AVERAGES, with_adjclose_averages
 from barmart.plans.tables import COMPANY_ATTRIBUTES
 from barmart.schemas import TIME, TRACKED
@@ -168,4 +168,4 @@ def _with_company(
 ) -> DataFrame:
     listed = profile_figures(profiles).join(sole_rows(listings), "symbol", "left_semi")
     versions = companies.select("symbol", "company_id", "is_current")
-    return bars.join(join_current_version(listed, versions, "symbol"), "symbol")
+    return join_in_place(bars, join_current_version(listed, versions, "symbol"), "symbol")

@@ -234,6 +234,7 @@ def wide_session(spark):
         ("fact_incremental_date_key", 1.5),
         ("audit_warehouse", 1.5),
         ("refresh_incremental_first_load", 1.2),
+        ("refresh_full", 1),
     ],
 )
 def test_facts_are_not_shuffled_to_meet_their_profiles(
