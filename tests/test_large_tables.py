@@ -256,7 +256,8 @@ def test_restated_bars_and_their_context_meet_in_one_shuffle(spark, monkeypatch)
     least = spark.sparkContext.defaultParallelism + 1
     monkeypatch.setattr(sizing, "tasks_for", lambda rows: least + len(rows.inputFiles()))
     bars = flat_bars("A", [1] * 268, date(2024, 1, 1))
-    in_reach = lookback.Lookback().bars_in_reach(frame(spark, "stock_history", bars), 20240924)
+    raw = frame(spark, "stock_history", flat_bars("A", [1], date(2020, 1, 1)) + bars)
+    in_reach = lookback.Lookback().bars_in_reach(raw, 20240924)
     assert len(bars) <= shuffled_rows(in_reach) < 1.5 * len(bars)
     assert rows_of(in_reach, *BAR_KEY) == [bar[:2] for bar in bars[-(89 + 90) :]]
 
